@@ -1,0 +1,49 @@
+"""How finely to cut work, and the small samples from which cuts are chosen."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+T = TypeVar("T")
+
+MAX_SLICES = 8192
+SLICES_PER_TASK = 4
+SAMPLED_ROWS_PER_SLICE = 32
+MAX_CONCURRENT_JOBS = 8
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that the session is sized for."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def slice_sample(rows: DataFrame) -> DataFrame:
+    """A sample in which every ``SAMPLED_ROWS_PER_SLICE`` rows stand for one slice of the input.
+
+    A slice is a fraction of one task's fair share. There are at most ``MAX_SLICES``, so the sample's size
+    does not depend on the input's. It only decides which task gets a row, never what the result is.
+    """
+    slices = min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
+    wanted = slices * SAMPLED_ROWS_PER_SLICE
+    return rows.sample(wanted / max(rows.count(), wanted), seed=0)
+
+
+def spread(stored: DataFrame, key: str) -> DataFrame:
+    """Share a stored table among all cores before costly row-by-row work, if it has too few files to do so.
+
+    A table of many files is returned as it is, so this never shuffles a large one.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores, key) if len(stored.inputFiles()) < cores else stored
+
+
+def run_together(actions: Iterable[Callable[[], T]], spark: SparkSession) -> list[T]:
+    """Run independent Spark actions side by side, and return their results in order."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

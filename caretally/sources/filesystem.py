@@ -1,0 +1,51 @@
+"""The few folder operations that jobs need, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that file system names it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(hadoop_path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to the folder ran to its end."""
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create the folder if need be, and return its full URI."""
+    file_system, hadoop_path = resolve(spark, folder)
+    file_system.mkdirs(hadoop_path)
+    return hadoop_path.toUri().toASCIIString()
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if it does not exist."""
+    file_system, hadoop_path = resolve(spark, folder)
+    if not file_system.exists(hadoop_path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+
+
+def folder_size(spark: SparkSession, folder: str) -> DataFrame:
+    """One row with the ``file_count`` and ``size_bytes`` of a folder's data files, none of which is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.agg(
+        F.count("*").alias("file_count"),
+        F.coalesce(F.sum("length"), F.lit(0)).alias("size_bytes"),
+    )

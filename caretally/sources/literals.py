@@ -1,0 +1,21 @@
+"""Small tables from values that the caller holds, such as settings and lookup rows."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def literal_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of the given rows.
+
+    They travel as Arrow, which makes them part of the plan: the optimizer knows their size, and no Python
+    worker is started to read them.
+    """
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)

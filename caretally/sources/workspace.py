@@ -1,0 +1,60 @@
+"""Where jobs put what they write: always storage that every executor can reach and that outlives them."""
+
+from __future__ import annotations
+
+import logging
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from caretally.sources.filesystem import resolve
+from caretally.sources.parquet import write_table
+
+log = logging.getLogger(__name__)
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all executors are threads of this very process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names.
+
+    Where that is unset, a single-machine session gets a temporary folder. A cluster does not, since other
+    machines could not see it.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not is_single_machine(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="caretally-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
+    """The folder that the caller chose for a job's tables, or else a new one in the shared folder."""
+    if chosen:
+        return chosen.rstrip("/")
+    folder = f"{shared_folder(spark)}/caretally/{job}-{uuid.uuid4().hex}"
+    log.info("%s writes to %s", job, folder)
+    return folder
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table, and return that table.
+
+    This cuts lineage in a way that survives the loss of executors. Unlike after ``checkpoint()``, the
+    optimizer then knows the rows' true size and can prune their columns. The scratch folder is new, and
+    goes when the application ends.
+    """
+    spark = rows.sparkSession
+    scratch = f"{shared_folder(spark)}/caretally/scratch-{uuid.uuid4().hex}"
+    staged = write_table(rows, scratch)
+    file_system, path = resolve(spark, scratch)
+    file_system.deleteOnExit(path)
+    return staged
