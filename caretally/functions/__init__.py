@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +14,22 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column name wherever a column is expected."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of any number of conditions."""
+    return reduce(lambda left, right: left & right, conditions, F.lit(True))
+
+
+def not_null(*values: ColumnOrName) -> Column:
+    """Whether none of the values is null. Unlike ``dropna``, this reaches the scan as a pushed filter."""
+    return all_of(as_column(value).isNotNull() for value in values)
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value that later filters must not compute again. At most one may stand in a ``select``.
+
+    The optimizer pushes a filter below a projection by copying the projected expression into it, once for each
+    use. It does not push one below a generator.
+    """
+    return F.explode_outer(F.array(value))

@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 from caretally.functions import ColumnOrName, as_column
 from caretally.functions.text import empty_to_null
 
-_FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_COMMA_AND_FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"(?=,|\z)|([^,]*+))'
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """The untrimmed fields of a line. A field may be double-quoted, with inner quotes doubled."""
+    """The untrimmed fields of a line. A field may be double-quoted, with inner quotes doubled.
+
+    A line with quotes first has them taken off, and its separators turned into line feeds, which it cannot hold.
+    """
     line = as_column(line)
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(raw_fields, _unquote)).otherwise(F.split(line, ","))
+    unwrapped = F.regexp_replace(F.concat(F.lit(","), line), _COMMA_AND_FIELD, "\n$1$2")
+    unquoted = F.replace(F.substr(unwrapped, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
 def trim_names(names: ColumnOrName) -> Column:
@@ -35,8 +39,3 @@ def field_at(fields: ColumnOrName, position: Column | int) -> Column:
 def field_named(fields: ColumnOrName, header: ColumnOrName, name: Column | str) -> Column:
     """The field under the first header cell that holds ``name``; null if it is absent or empty."""
     return field_at(fields, F.array_position(header, name).cast("int") - 1)
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from caretally.functions import ColumnOrName
+from caretally.functions import ColumnOrName, computed_once
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -31,10 +31,9 @@ def with_object(rows: DataFrame, text: ColumnOrName, schema: str, name: str) ->
         F.try_variant_get(F.try_parse_json(envelope), "$", layout)
     )
     document = F.when(parsed["closed"] & (F.size(parsed["documents"]) == 1), F.get(parsed["documents"], 0))
-    # Filters are not pushed through a generator, so one on the new column cannot cause a second parse.
     return (
         rows.withColumn("_quick", F.from_json(envelope, layout, _STRICT))
-        .withColumn("_parsed", F.explode_outer(F.array(settled)))
+        .withColumn("_parsed", computed_once(settled))
         .select(*rows.columns, document.alias(name))
     )
 

@@ -68,4 +68,10 @@ def floor_div(dividend: ColumnOrName, divisor: Column | int) -> Column:
 
 def count_true(conditions: Iterable[Column]) -> Column:
     """How many of the conditions hold for a row; an unknown one does not."""
-    return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
+    return _balanced_sum([F.when(condition, 1).otherwise(0) for condition in conditions] or [F.lit(0)])
+
+
+def _balanced_sum(terms: list[Column]) -> Column:
+    """Add in halves, since a chain of hundreds of additions overflows the optimizer's stack."""
+    half = len(terms) // 2
+    return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:]) if half else terms[0]

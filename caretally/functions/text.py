@@ -66,8 +66,9 @@ def full_name(first: ColumnOrName = "first_name", last: ColumnOrName = "last_nam
 
 def two_word_name(text: ColumnOrName) -> Column:
     """A typed-in name as ``First Last``; null unless it has exactly two words."""
+    is_tidy = matches(text, r"\P{IsWhite_Space}++ \P{IsWhite_Space}++")
     words = F.split(strip(text), WHITE_SPACE_RUN)
-    return F.when(F.size(words) == 2, F.array_join(words, " "))
+    return F.when(is_tidy, as_column(text)).when(F.size(words) == 2, F.array_join(words, " "))
 
 
 def first_match(text: ColumnOrName, pattern: str, groups: int = 0) -> Column:

@@ -21,7 +21,7 @@ from caretally.sources.workspace import shared_folder
 UNKNOWN = "Unknown"
 PREDICTION = "prediction"
 MAX_INDICATORS = 100_000
-MIN_TRAINING_ROWS_PER_TASK = 10_000
+MIN_TRAINING_ROWS_PER_TASK = 2_000
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,12 @@ def random_forest(trees: int = 100, depth: int = 8, bins: int = 128, features_pe
 
     def estimator() -> Estimator:
         return RandomForestRegressor(
-            numTrees=trees, maxDepth=depth, maxBins=bins, featureSubsetStrategy=features_per_split, seed=SEED
+            numTrees=trees,
+            maxDepth=depth,
+            maxBins=bins,
+            featureSubsetStrategy=features_per_split,
+            cacheNodeIds=True,
+            seed=SEED,
         )
 
     return Learner(estimator, standardise=True, averages_labels=True)
@@ -128,7 +133,8 @@ def _preparation(rows: DataFrame, features: Sequence[str], standardise: bool) ->
         _require_few_categories(rows, text)
         filled, indexed, hot = ([f"_{step}_{name}" for name in text] for step in ("text", "index", "hot"))
         stages += [
-            _adding({f"_text_{name}": f"coalesce(`{name}`, '{UNKNOWN}')" for name in text}),
+            # The encoder names each indicator after its category and refuses an empty name, hence the prefix.
+            _adding({f"_text_{name}": f"concat('is ', coalesce(`{name}`, '{UNKNOWN}'))" for name in text}),
             # Unseen values get the last index, which is the very one that the encoder drops.
             StringIndexer(inputCols=filled, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
             OneHotEncoder(inputCols=indexed, outputCols=hot, dropLast=True),

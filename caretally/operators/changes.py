@@ -14,6 +14,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretally.functions import not_null
 from caretally.functions.arrays import names_that_hold
 from caretally.functions.temporal import is_before
 from caretally.operators.ranking import latest_rows
@@ -105,7 +106,7 @@ class ChangeLog:
             .running_sum("version_no", F.col("state").isNotNull().cast("int"))
             .result()
         )
-        return periods.where(F.col("state").isNotNull()).select(
+        return periods.where(not_null("state")).select(
             *self.keys,
             F.col("version_no").cast("int"),
             "state.*",

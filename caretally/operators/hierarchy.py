@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretally.functions import not_null
 from caretally.operators.joins import skew_join
 from caretally.sources.workspace import stage
 
@@ -32,7 +33,7 @@ def root_paths(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     finished, before = [], None
     while True:
         finished.append(state.where(F.col("_ancestor").isNull()))
-        climbing = state.where(F.col("_ancestor").isNotNull())
+        climbing = state.where(not_null("_ancestor"))
         remaining = climbing.count()
         if remaining in (0, before):
             break
@@ -58,7 +59,7 @@ def subtree_totals(nodes: DataFrame, key: str, parent: str, measures: Sequence[s
     state = stage(linked.select(key, "_ancestor", *measures, F.lit(0).alias("levels_below")))
     distance, before = 1, None
     while True:
-        climbing = state.where(F.col("_ancestor").isNotNull())
+        climbing = state.where(not_null("_ancestor"))
         remaining = climbing.count()
         if remaining in (0, before):
             return state.where(F.col("_ancestor").isNull()).drop("_ancestor")

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretally.functions import not_null
 from caretally.functions.arrays import names_that_hold
 
 
@@ -97,4 +98,4 @@ def _check_table(tables: Mapping[str, DataFrame], table: str, rules: Sequence[Ru
 
 
 def _key_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.dropna(subset=list(columns)).groupBy(*columns).count()
+    return rows.where(not_null(*columns)).groupBy(*columns).count()

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.functions import ColumnOrName, as_column
+from caretally.functions import ColumnOrName, as_column, not_null
 from caretally.operators.joins import skew_join
 
 # For each comparison: the member that is easiest to satisfy it with, and the comparison that negates it.
@@ -37,7 +37,7 @@ def flag_matches(
     rows: DataFrame, others: DataFrame, on: Sequence[str], name: str, *, sample_from: DataFrame | None = None
 ) -> DataFrame:
     """Add a boolean for ``EXISTS (others with the same non-null values of on)``."""
-    found = others.select(*on).dropna().distinct().withColumn(name, F.lit(True))
+    found = others.select(*on).where(not_null(*on)).distinct().withColumn(name, F.lit(True))
     return skew_join(rows, found, on, "left", sample_from=sample_from).fillna({name: False})
 
 

@@ -1,7 +1,7 @@
 """Exact quantiles in bounded memory.
 
 Spark's ``median`` and ``percentile`` gather every distinct value of a group in one task's memory. Here the
-values are counted, the counts are accumulated by a :class:`SplitWindow`, and the wanted positions picked.
+values are counted in one scan, the counts are accumulated by a :class:`SplitWindow`, and the wanted positions picked.
 """
 
 from __future__ import annotations
@@ -12,14 +12,16 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretally.functions import not_null
 from caretally.functions.numeric import floor_div, nan_to_null
 from caretally.operators.windows import SplitWindow
+from caretally.sources.workspace import stage
 
 
 def numeric_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row with ``column_name`` and ``value`` for each number in the columns; null and NaN are left out."""
     numbers = rows.select(*keep, *(nan_to_null(F.col(name).cast("double")).alias(name) for name in columns))
-    return numbers.unpivot(list(keep), list(columns), "column_name", "value").dropna(subset="value")
+    return numbers.unpivot(list(keep), list(columns), "column_name", "value").where(not_null("value"))
 
 
 def medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -47,9 +49,8 @@ def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
 
 def _accumulated(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Each distinct value with the last position that it occupies, and the size of its group."""
-    counts = rows.groupBy(*by, value).agg(F.count("*").alias("_count"))
-    window = SplitWindow.over(counts, by, [value], sample_from=rows)
-    return window.running_sum("_last_position", "_count", total="_size").result()
+    counts = stage(rows.groupBy(*by, value).agg(F.count("*").alias("_count")))
+    return SplitWindow.over(counts, by, [value]).running_sum("_last_position", "_count", total="_size").result()
 
 
 def _value_at(value: str, position: Column) -> Column:

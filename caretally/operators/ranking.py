@@ -40,7 +40,9 @@ def latest_rows(
     """
     others = F.struct(*(name for name in rows.columns if name not in keys))
     counted = [copies] if copies else []
-    latest = rows.groupBy(*keys).agg(
+    # This aggregate sorts its input. With a hash in front, the sort seldom has to compare the keys themselves.
+    grouping = [F.xxhash64(*keys).alias("_hash"), *keys] if len(keys) > 1 else keys
+    latest = rows.groupBy(*grouping).agg(
         F.max_by(others, F.struct(*order)).alias("_latest"),
         *(F.count("*").alias(name) for name in counted),
     )

@@ -8,21 +8,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.functions.delimited import field_at, field_named, trim_names
+from caretally.functions import not_null
+from caretally.functions.delimited import field_at, field_named
+from caretally.functions.numeric import count_true
 from caretally.functions.text_types import TEXT_TYPES, breaks_type, convert
 
 MAX_COLUMNS = 1000
-OTHER_FIELDS = "other_fields"
+RAW_FIELDS = "raw_fields"
 
 _RECORD_PARTS = ("header", "line", "fields")
 _USABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_ ]*")
 
 
-def with_trimmed_header(records: DataFrame) -> DataFrame:
-    """The records with their header names free of padding."""
-    return records.withColumn("header", trim_names("header"))
-
-
 def fits_header() -> Column:
     """Whether a record has as many fields as its header; null for the row that stands for the header."""
     return F.array_size("fields") == F.array_size("header")
@@ -34,7 +31,7 @@ def by_position(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
     malformed = F.size("fields") != len(types)
     for name, type_name in types.items():
         malformed |= breaks_type(fields[name], type_name)
-    judged = records.where(F.col("line").isNotNull()).withColumn("bad_line", F.when(malformed, F.col("line")))
+    judged = records.where(not_null("line")).withColumn("bad_line", F.when(malformed, F.col("line")))
     is_good = F.col("bad_line").isNull()
     values = [F.when(is_good, convert(fields[name], kind)).alias(name) for name, kind in types.items()]
     return judged.select("file_name", *values, "bad_line")
@@ -43,21 +40,16 @@ def by_position(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def by_header_name(records: DataFrame, types: Mapping[str, str], existing: Sequence[str] = ()) -> DataFrame:
     """Give each header name a column, as text unless ``types`` says otherwise. Other columns are kept.
 
-    Nothing is lost to an odd header. A field whose name is repeated, cannot name a column, or differs only
-    in case from a name in ``types`` or in the table's ``existing`` columns is listed in ``other_fields``.
-    So are surplus fields, and the rarest names if there are more than ``MAX_COLUMNS``.
+    A field gets no column if it is surplus, or if its name is repeated, cannot name a column, differs only in
+    case from one in ``types`` or in the table's ``existing`` columns, or is not among the ``MAX_COLUMNS`` commonest.
+    Nothing is lost by that: such a record also has all its names and values in ``raw_fields``, which is otherwise null.
     """
     kept = [name for name in records.columns if name not in _RECORD_PARTS]
-    names = _column_names(records, preferred=[*types, *existing], taken=[*kept, OTHER_FIELDS])
-    values = [convert(field_named("fields", "header", n), types.get(n, "string")).alias(n) for n in names]
-
-    def unplaced(value: Column, position: Column) -> Column:
-        name = F.get("header", position)
-        has_column = name.isin(names) & (F.array_position("header", name) == position + 1)
-        return F.when(~has_column.eqNullSafe(True), F.struct(name.alias("name"), value.alias("value")))
-
-    others = F.array_compact(F.transform("fields", unplaced)).alias(OTHER_FIELDS)
-    return records.where(F.col("line").isNotNull()).select(*kept, *values, others)
+    names = _column_names(records, preferred=[*types, *existing], taken=[*kept, RAW_FIELDS])
+    values = [convert(field_named("fields", "header", name), types.get(name, "string")).alias(name) for name in names]
+    placed = count_true(F.array_contains("header", name) for name in names)
+    raw = F.arrays_zip("header", "fields").cast("array<struct<name: string, value: string>>")
+    return records.where(not_null("line")).select(*kept, *values, F.when(placed < F.size("fields"), raw).alias(RAW_FIELDS))
 
 
 def validate_schema(records: DataFrame, expected: Mapping[str, str]) -> DataFrame:

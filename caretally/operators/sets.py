@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,3 +23,15 @@ def occurrences(tables: Mapping[str, DataFrame]) -> DataFrame:
     rows = stack(tables, "_table")
     counts = [F.count_if(F.col("_table") == name).alias(name) for name in tables]
     return rows.groupBy(*rows.columns[1:]).agg(*counts)
+
+
+def fingerprint(rows: DataFrame) -> Column:
+    """Aggregate: a 64-bit checksum of all rows, in any order. Hashing passes over nulls, so they are marked."""
+    row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
+    return F.sum(row_hash.cast("decimal(28,0)"))
+
+
+def differing_rows(left: DataFrame, right: DataFrame) -> int:
+    """How many rows, counting repeats, only one of two tables has."""
+    surplus = F.abs(F.col("_left") - F.col("_right"))
+    return occurrences({"_left": left, "_right": right}).agg(F.sum(surplus)).first()[0] or 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.functions import not_null
 from caretally.functions.text import WHITE_SPACE_RUN, first_match
 from caretally.sources.tables import read_table
 
@@ -19,7 +20,7 @@ def case_note_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives whether it opens as urgent, its numbers and the text around them, the note without white space,
     and the groups and span of its first pair of numbers.
     """
-    notes = read_table(spark, data_dir, "patient_cases").where(F.col("notes").isNotNull())
+    notes = read_table(spark, data_dir, "patient_cases").where(not_null("notes"))
     return notes.withColumn("pair", first_match("notes", NUMBER_PAIR, groups=2)).select(
         "case_id",
         F.col("notes").rlike(URGENT_OPENING).alias("starts_urgent"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.functions import not_null
 from caretally.functions.numeric import money_total
 from caretally.operators.joins import skew_join
 from caretally.operators.parallelism import spread
@@ -21,8 +22,8 @@ FIRST_ACCOUNT_KEY = 100
 def account_visit_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each claim in its account's history: the visits around it, and the first, second and last procedure."""
     claims = read_typed_claims(spark, data_dir).select("claim_id", "account", "service_date", "cpt_code")
-    visits = claims.dropna(subset=["account", "service_date"])
-    history = SplitWindow.over(visits, ["account"], ["service_date", "claim_id"]).navigate(
+    visits = claims.where(not_null("account", "service_date"))
+    history = SplitWindow.over(visits, ["account"], ["service_date", "claim_id"], sample_from=claims).navigate(
         previous_claim_id=lag("claim_id"),
         previous_date=lag("service_date"),
         next_claim_id=lead("claim_id"),

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.functions import not_null
 from caretally.functions.numeric import nan_to_null
 from caretally.operators.joins import summary_join
 from caretally.operators.quantiles import medians, numeric_values
@@ -78,7 +79,7 @@ def carrier_pair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def days_to_pay_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each carrier's exact median days to full payment and median amount paid, over its settled claims."""
-    settled = read_typed_claims(spark, data_dir).withColumn("days", days_after_service("paid_date")).dropna(subset="days")
+    settled = read_typed_claims(spark, data_dir).withColumn("days", days_after_service("paid_date")).where(not_null("days"))
     values = numeric_values(settled, ["days", "total_payments"], keep=["primary_carrier"])
     of_days = F.col("column_name") == "days"
     return medians(values, ["primary_carrier", "column_name"], "value").groupBy("primary_carrier").agg(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.functions.numeric import nan_to_null, total
+from caretally.operators.cube import cube_with_distinct
 from caretally.operators.joins import shared_columns, skew_join, summary_join
 from caretally.operators.ranking import top_rows
 from caretally.operators.windows import SplitWindow, ntile
@@ -49,17 +50,13 @@ def carrier_payment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def claims_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total claims, accounts and payments for every combination of carrier, class and provider category.
 
-    ``rolled_up`` has one bit for each dimension that is summed away. Claims are totalled per account first,
-    so that it is those totals, and not the claims, that the cube copies eight times.
+    ``rolled_up`` has one bit for each dimension that is summed away, the carrier's being the highest.
     """
     accounts = read_table(spark, data_dir, "claims").groupBy(*CUBE_DIMENSIONS, "account").agg(
-        F.count("*").alias("claims"), total("total_payments").alias("paid")
+        F.count("*").alias("claim_count"), total("total_payments").alias("payments")
     )
-    figures = {"claim_count": F.sum("claims"), "account_count": F.count_distinct("account"), "payments": F.sum("paid")}
-    cube = accounts.cube(*CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"), *(value.alias(name) for name, value in figures.items())
-    )
-    return cube.select("rolled_up", *CUBE_DIMENSIONS, *figures)
+    cube = cube_with_distinct(accounts, CUBE_DIMENSIONS, "account", ["claim_count", "payments"])
+    return cube.select("rolled_up", *CUBE_DIMENSIONS, "claim_count", "account_count", "payments")
 
 
 def claim_payment_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

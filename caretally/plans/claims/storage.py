@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from caretally.functions.numeric import money_total, total
 from caretally.operators.joins import rebalance
 from caretally.operators.parallelism import run_together, task_count
-from caretally.operators.sets import occurrences, stack
+from caretally.operators.sets import differing_rows, fingerprint, stack
 from caretally.sources.catalog import ensure_database, replace_bucketed
 from caretally.sources.filesystem import folder_size
+from caretally.sources.literals import literal_table
 from caretally.sources.parquet import replacing_writer
 from caretally.sources.tables import read_table
 from caretally.sources.workspace import output_folder
@@ -21,6 +22,11 @@ from caretally.sources.workspace import output_folder
 FORMATS = (("parquet", "snappy"), ("parquet", "gzip"), ("orc", "snappy"), ("orc", "zlib"))
 HALF_A_CENT = 0.005
 
+_CONVERSION = """
+    file_format string, codec string, row_count bigint, account_count bigint, payments double,
+    differing_rows bigint, size_bytes bigint
+"""
+
 
 def claims_format_conversion(
     spark: SparkSession,
@@ -30,33 +36,23 @@ def claims_format_conversion(
 ) -> DataFrame:
     """Store claims in each pair of file format and codec, confirm that nothing is lost, and compare sizes.
 
-    All copies are compared with the input, row by row and column by column, in a single shuffle.
+    A copy whose checksum equals the input's has no differing rows. Only one whose checksum does not is compared
+    row by row, which takes a shuffle of both tables.
     """
     folder = output_folder(spark, "claims_format_conversion", output_dir)
     claims = read_table(spark, data_dir, "claims")
-    layouts = {f"{file_format}_{codec}": (file_format, codec) for file_format, codec in formats}
-
-    def convert(name: str) -> DataFrame:
-        file_format, codec = layouts[name]
-        replacing_writer(claims).save(f"{folder}/{name}", file_format, compression=codec)
-        return spark.read.load(f"{folder}/{name}", file_format, claims.schema)
-
-    copies = dict(zip(layouts, run_together((partial(convert, name) for name in layouts), spark), strict=True))
-    differences = occurrences({"original": claims, **copies}).agg(
-        *(F.sum(F.abs(F.col(name) - F.col("original"))).alias(name) for name in copies)
-    ).first()
-    reports = [
-        copies[name].agg(
-            F.lit(file_format).alias("file_format"),
-            F.lit(codec).alias("codec"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("account").alias("account_count"),
-            total("total_payments").alias("payments"),
-            F.lit(differences[name] or 0).cast("long").alias("differing_rows"),
-        ).withColumn("size_bytes", folder_size(spark, f"{folder}/{name}").select("size_bytes").scalar())
-        for name, (file_format, codec) in layouts.items()
-    ]
-    return reduce(DataFrame.unionByName, reports)
+    original = claims.agg(fingerprint(claims)).first()[0]
+
+    def convert(file_format: str, codec: str) -> tuple:
+        target = f"{folder}/{file_format}_{codec}"
+        replacing_writer(claims).save(target, file_format, compression=codec)
+        copy = spark.read.load(target, file_format, claims.schema)
+        checksum, rows, payments = copy.agg(fingerprint(copy), F.count("*"), total("total_payments")).first()
+        accounts = copy.agg(F.count_distinct("account")).first()[0]
+        differing = 0 if checksum == original else differing_rows(claims, copy)
+        return file_format, codec, rows, accounts, payments, differing, folder_size(spark, target).size_bytes
+
+    return literal_table(spark, run_together((partial(convert, *layout) for layout in formats), spark), _CONVERSION)
 
 
 def reconcile_payments(claims: DataFrame, messages: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.functions import not_null
 from caretally.functions.numeric import finite_or_null
 from caretally.functions.temporal import week_start
 from caretally.ml.regression import Learner, Regressor, boosted_trees, mean_absolute_error, random_forest
@@ -46,6 +47,11 @@ KNOWN_AT_FILING = (
     "provider_category",
 )
 
+FOREST = random_forest()
+BOOSTED_TREES = boosted_trees()
+# Categories make hundreds of indicators, so here each split considers only a random third of the features.
+FOREST_FOR_INDICATORS = random_forest(features_per_split="onethird")
+
 
 @dataclass(frozen=True)
 class PaymentModel:
@@ -79,11 +85,15 @@ class PaymentModel:
 
 def complete_claims(claims: DataFrame, features: Sequence[str]) -> DataFrame:
     """The claims that have the label and a finite value for every numeric feature."""
-    return _without_infinities(claims, features).dropna(subset=[LABEL, *_numeric(claims, features)])
+    return claims.where(not_null(LABEL, *map(finite_or_null, _numeric(claims, features))))
 
 
 def payment_date_forest(
-    spark: SparkSession, data_dir: str, extra_features: Sequence[str] = (), exclude_features: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    extra_features: Sequence[str] = (),
+    exclude_features: Sequence[str] = (),
+    learner: Learner = FOREST,
 ) -> DataFrame:
     """Train a random forest on settled claims, and predict when each of the others will be paid in full.
 
@@ -91,17 +101,21 @@ def payment_date_forest(
     """
     features = _chosen([*BASIC_FEATURES, *extra_features], exclude_features)
     claims = _staged(with_basic_features(read_typed_claims(spark, data_dir)), ["account", *features])
-    return _forecast(PaymentModel.train(claims, features, random_forest()), claims, F.col(LABEL).isNull())
+    return _forecast(PaymentModel.train(claims, features, learner), claims, F.col(LABEL).isNull())
 
 
-def payment_date_boosted(spark: SparkSession, data_dir: str, exclude_features: Sequence[str] = ()) -> DataFrame:
+def payment_date_boosted(
+    spark: SparkSession, data_dir: str, exclude_features: Sequence[str] = (), learner: Learner = BOOSTED_TREES
+) -> DataFrame:
     """Train boosted trees on the full features, and predict when each open claim will be paid in full."""
     features = _chosen(FULL_FEATURES, exclude_features)
     claims = _staged(with_full_features(read_typed_claims(spark, data_dir)), ["account", "paid_date", *features])
-    return _forecast(PaymentModel.train(claims, features, boosted_trees()), claims, is_open())
+    return _forecast(PaymentModel.train(claims, features, learner), claims, is_open())
 
 
-def expected_cash_by_week(spark: SparkSession, data_dir: str, exclude_features: Sequence[str] = ()) -> DataFrame:
+def expected_cash_by_week(
+    spark: SparkSession, data_dir: str, exclude_features: Sequence[str] = (), learner: Learner = BOOSTED_TREES
+) -> DataFrame:
     """Forecast in which week each carrier's open balances will be settled, by the boosted trees' dates.
 
     Claims without a service date have a null week, so each carrier's balances are all accounted for.
@@ -109,7 +123,7 @@ def expected_cash_by_week(spark: SparkSession, data_dir: str, exclude_features:
     features = _chosen(FULL_FEATURES, exclude_features)
     featured = with_full_features(read_typed_claims(spark, data_dir)).withColumn("balance", balance())
     claims = _staged(featured, ["primary_carrier", "paid_date", "balance", *features])
-    forecast = PaymentModel.train(claims, features, boosted_trees()).score(claims.where(is_open()))
+    forecast = PaymentModel.train(claims, features, learner).score(claims.where(is_open()))
     return forecast.groupBy("primary_carrier", week_start("predicted_paid_date").alias("week_start")).agg(
         F.count("*").alias("claim_count"), F.sum("balance").alias("expected_cash")
     )
@@ -125,8 +139,8 @@ def payment_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out, training = eligible.where(is_held_out("claim_id")), eligible.where(~is_held_out("claim_id"))
 
     fits = [
-        partial(PaymentModel.train, eligible, forest_features, random_forest()),
-        partial(PaymentModel.train, eligible, FULL_FEATURES, boosted_trees()),
+        partial(PaymentModel.train, eligible, forest_features, FOREST),
+        partial(PaymentModel.train, eligible, FULL_FEATURES, BOOSTED_TREES),
         partial(column_medians, training, [LABEL]),
     ]
     forest, boosted, medians = run_together(fits, spark)
@@ -141,13 +155,15 @@ def payment_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_join(scored, errors, ["model_name"])
 
 
-def payment_days_at_filing(spark: SparkSession, data_dir: str, features: Sequence[str] = KNOWN_AT_FILING) -> DataFrame:
-    """Predict days to full payment from only what is known at filing, for training and test claims alike.
-
-    The categories make hundreds of indicators, so each split considers a random third of the features.
-    """
+def payment_days_at_filing(
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str] = KNOWN_AT_FILING,
+    learner: Learner = FOREST_FOR_INDICATORS,
+) -> DataFrame:
+    """Predict days to full payment from only what is known at filing, for training and test claims alike."""
     claims = complete_claims(_staged(with_basic_features(read_typed_claims(spark, data_dir)), features), features)
-    model = PaymentModel.train(claims, features, random_forest(features_per_split="onethird"))
+    model = PaymentModel.train(claims, features, learner)
     return model.score(claims).select(
         "claim_id", subset_name("claim_id").alias("subset"), F.col(LABEL).alias("actual_days"), "predicted_days"
     )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.functions import not_null
 from caretally.functions.numeric import count_true, nan_to_null
 from caretally.ml.encoding import Vocabulary
 from caretally.ml.regression import UNKNOWN
@@ -26,7 +27,7 @@ def claim_train_test_split(
     spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Split settled claims at random into training and test claims, the same way on every run."""
-    labelled = with_basic_features(read_typed_claims(spark, data_dir)).dropna(subset=LABEL)
+    labelled = with_basic_features(read_typed_claims(spark, data_dir)).where(not_null(LABEL))
     return labelled.select("claim_id", LABEL, subset_name("claim_id", test_share, seed).alias("subset"))
 
 
@@ -50,7 +51,7 @@ def open_claim_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = with_basic_features(read_typed_claims(spark, data_dir)).withColumns(
         {name: nan_to_null(F.col(name).cast("double")) for name in IMPUTED_NUMBERS}
     )
-    training = claims.where(~is_open()).dropna(subset=IMPUTED_NUMBERS)
+    training = claims.where(~is_open()).where(not_null(*IMPUTED_NUMBERS))
     fillers = column_medians(training, IMPUTED_NUMBERS) | dict.fromkeys(IMPUTED_TEXTS, UNKNOWN)
     return claims.where(is_open()).select(
         "claim_id",

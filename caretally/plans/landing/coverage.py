@@ -9,6 +9,7 @@ from typing import Any, NoReturn
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.functions import not_null
 from caretally.functions.custom import ship_with_tasks
 from caretally.functions.temporal import parse_iso_date
 from caretally.plans.landing.archive import COVERAGE_PAGES, archived_files
@@ -71,7 +72,7 @@ def load_coverage(
     outcomes = stage(fetch_pages(pending, lambda request: require_records(source(request)), retry, connections))
     answered, batch = outcomes.where(F.col("error").isNull()), loaded_pages.next_number()
     coverage.write(flatten_pages(answered), batch)
-    VersionedTable(spark, f"{output_dir}/dead_letters").publish(outcomes.dropna(subset="error").drop("answer"))
+    VersionedTable(spark, f"{output_dir}/dead_letters").publish(outcomes.where(not_null("error")).drop("answer"))
     loaded_pages.write(answered.select("page"), batch)
     return coverage.read()
 

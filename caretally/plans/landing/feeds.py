@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.functions import not_null
 from caretally.functions.text_types import convert
 from caretally.operators.changes import split_at
 from caretally.operators.parallelism import run_together
@@ -19,7 +20,6 @@ from caretally.operators.records import (
     fits_header,
     infer_types,
     validate_schema,
-    with_trimmed_header,
 )
 from caretally.operators.sets import stack
 from caretally.plans.landing.archive import AWARD_FILES, HOURS_FILES, MILEAGE_FILES, archived_files, restore_files
@@ -61,7 +61,7 @@ def load_award_files(
         raise ValueError(f"mode must be one of {MALFORMED_MODES}, not {mode!r}.")
     folder = output_folder(spark, "load_award_files", output_dir)
     records = by_position(read_records(spark, landing_dir, AWARD_FILES), AWARD_TYPES)
-    malformed = records.where(F.col("bad_line").isNotNull()).select("file_name", "bad_line")
+    malformed = records.where(not_null("bad_line")).select("file_name", "bad_line")
     if mode == "fail" and (example := malformed.first()):
         raise QualityError(f"{example.file_name} holds a malformed record; no awards were loaded.")
     awards = write_table(records.where(F.col("bad_line").isNull()).drop("bad_line"), f"{folder}/awards")
@@ -81,8 +81,7 @@ def awards_malformed_records(
 
 def hours_schema_validation(spark: SparkSession, data_dir: str, expected: Mapping[str, str] = HOURS_TYPES) -> DataFrame:
     """Compare each hours file with the expected schema, and report its missing, extra and mistyped columns."""
-    texts = archived_files(spark, data_dir, HOURS_FILES).select("file_name", "file_text")
-    return validate_schema(with_trimmed_header(records_of_texts(texts)), expected)
+    return validate_schema(records_of_texts(archived_files(spark, data_dir, HOURS_FILES)), expected)
 
 
 def append_evolving(table: AppendTable, records: DataFrame, types: Mapping[str, str], load_run: int) -> None:
@@ -91,7 +90,7 @@ def append_evolving(table: AppendTable, records: DataFrame, types: Mapping[str,
     Records that do not fit their header are skipped, and a load that is stored already is not repeated.
     """
     existing = table.read().columns if table.numbers() else []
-    fitting = with_trimmed_header(records).where(F.coalesce(fits_header(), F.lit(True)))
+    fitting = records.where(F.coalesce(fits_header(), F.lit(True)))
     table.write_once(by_header_name(fitting.withColumn("load_run", F.lit(load_run)), types, existing), load_run)
 
 
@@ -119,7 +118,7 @@ def hours_schema_evolution(
     table = AppendTable(spark, f"{folder}/hours")
     loads = split_at(archived_files(spark, data_dir, HOURS_FILES), "arrived_at", [cutoff])
     for load_run, files in enumerate(loads, start=1):
-        append_evolving(table, records_of_texts(files.select("file_name", "file_text")), CURRENT_HOURS_TYPES, load_run)
+        append_evolving(table, records_of_texts(files), CURRENT_HOURS_TYPES, load_run)
     stored = rewrite_without(table, drop_column, f"{folder}/hours_rewritten") if drop_column else table.read()
     columns = [
         name if name in stored.columns else convert(F.lit(None).cast("string"), type_name).alias(name)
@@ -131,7 +130,7 @@ def hours_schema_evolution(
 
 def load_inferred_feed(spark: SparkSession, landing_dir: str, pattern: str, feed_dir: str) -> DataFrame:
     """Infer a feed's column types from all its values, store ``schema`` and ``table``, and return the schema."""
-    records = read_records(spark, landing_dir, pattern)
+    records = read_records(spark, landing_dir, pattern, trim_header=False)
     schema = write_table(infer_types(records), f"{feed_dir}/schema")
     storable = schema.where("fits_storage").orderBy(F.desc("value_count"), "column_name").take(MAX_COLUMNS)
     write_table(by_header_name(records, {row.column_name: row.inferred_type for row in storable}), f"{feed_dir}/table")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from caretally.functions.text import empty_to_null, matches_glob
 from caretally.operators.joins import skew_join
 from caretally.operators.parallelism import run_together
-from caretally.operators.records import by_header_name, fits_header, with_trimmed_header
+from caretally.operators.records import by_header_name, fits_header
 from caretally.plans.landing.archive import AWARD_FILES, HOURS_FILES, MILEAGE_FILES, archived_files, restore_files
 from caretally.sources.landing import file_sizes, list_files, read_records
 from caretally.sources.numbered import AppendTable
@@ -100,7 +100,7 @@ def _load_target(records: DataFrame, routed: DataFrame, folder: str, target: str
         return ledger.read()
 
     batch = ledger.next_number()
-    records = with_trimmed_header(skew_join(records, new_files, ["file_name"], "left_semi"))
+    records = skew_join(records, new_files, ["file_name"], "left_semi")
     misfit = ~F.coalesce(fits_header(), F.lit(True))
     loaded = AppendTable(spark, f"{folder}/tables/{target}").write(by_header_name(records.where(~misfit), {}), batch)
     rejected = AppendTable(spark, f"{folder}/errors/{target}").write(records.where(misfit).select("file_name", "line"), batch)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.functions import not_null
 from caretally.functions.json_text import with_object
 from caretally.functions.maps import sorted_entries, with_entry, without_keys
 from caretally.functions.text import to_lower
@@ -64,4 +65,4 @@ def remittance_tag_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 def _readable_deliveries(spark: SparkSession, data_dir: str, members: str) -> DataFrame:
     """Bodies are parsed before redeliveries are dropped, so that the shuffle carries no raw JSON."""
     deliveries = spread(read_table(spark, data_dir, "payment_events"), "message_id")
-    return with_object(deliveries, "body", members, "advice").where(F.col("advice").isNotNull())
+    return with_object(deliveries, "body", members, "advice").where(not_null("advice"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.functions import not_null
 from caretally.functions.numeric import MONEY_TOTAL, count_true
 from caretally.functions.temporal import (
     SECONDS_PER_DAY,
@@ -36,7 +37,7 @@ def payments_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_approx_quartiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Estimate each carrier's payment quartiles in bounded memory, to within n / ``accuracy`` positions."""
-    amounts = read_messages(spark, data_dir, "carrier", "amount").where(F.col("amount").isNotNull())
+    amounts = read_messages(spark, data_dir, "carrier", "amount").where(not_null("amount"))
     sketched = amounts.groupBy("carrier").agg(
         F.count("*").alias("amount_count"),
         F.percentile_approx("amount", list(QUARTILES.values()), accuracy).alias("quartiles"),
@@ -54,8 +55,8 @@ def payment_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_running_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each payment with its account's running total, mean of the last three and overall statistics."""
-    events = read_table(spark, data_dir, "payment_events")
-    deliveries = events.select("message_id", "account", "posted_at", "amount").dropna()
+    needed = ["account", "posted_at", "amount"]
+    deliveries = read_table(spark, data_dir, "payment_events").select("message_id", *needed).where(not_null(*needed))
     window = SplitWindow.over(deliveries.distinct(), ["account"], ["posted_at", "message_id"], sample_from=deliveries)
     payments = (
         window.running_sum("running_total", "amount", total="account_total")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caretally.functions import not_null
 from caretally.functions.numeric import nan_to_null, round_half_even
 from caretally.functions.temporal import month_key
 from caretally.functions.text import full_name, strip
@@ -34,7 +35,7 @@ def distribute_awards(pay_hours: DataFrame, facility_bonus: DataFrame, *, split_
     awards = _dated_awards(facility_bonus).withColumn("total_amount", nan_to_null("total_amount"))
     sites = _worked_sites(pay_hours)
 
-    named = awards.where(F.col("facility").isNotNull())
+    named = awards.where(not_null("facility"))
     exact = skew_join(named, sites.withColumn("facility", F.col("location_id")), _AWARD_SITE)
 
     unnamed = awards.where(F.col("facility").isNull())

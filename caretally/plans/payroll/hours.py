@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.functions import not_null
 from caretally.functions.arrays import sorted_set
 from caretally.functions.numeric import or_zero
 from caretally.functions.temporal import month_key
@@ -37,8 +38,8 @@ def with_effective_hours(pay_hours: DataFrame) -> DataFrame:
 def location_hours(pay_hours: DataFrame, person: Sequence[str] = PERSON) -> DataFrame:
     """Effective hours per person, month and site. Lines that lack any of these are left out."""
     keys = [*person, "month", "location_id"]
-    lines = with_effective_hours(pay_hours.where(F.col("period_start").isNotNull()))
-    return lines.dropna(subset=[*person, "location_id"]).groupBy(*keys).agg(F.sum("hours").alias("location_hours"))
+    lines = with_effective_hours(pay_hours.where(not_null("period_start")))
+    return lines.where(not_null(*person, "location_id")).groupBy(*keys).agg(F.sum("hours").alias("location_hours"))
 
 
 def hours_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,5 +97,5 @@ def staff_location_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _person_month_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "pay_hours").dropna(subset=[*PERSON, "period_start"])
+    lines = read_table(spark, data_dir, "pay_hours").where(not_null(*PERSON, "period_start"))
     return with_effective_hours(lines)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.functions import not_null
 from caretally.functions.temporal import at_clock, plus_days
 from caretally.functions.text import full_name, is_code, two_word_name
 from caretally.operators.intervals import by_covered_day
@@ -47,14 +48,9 @@ def provider_cases(cases: DataFrame, *, roll_overnight: bool = False) -> DataFra
     if roll_overnight:
         start, end = F.col("actual_start"), F.col("actual_end")
         timed = timed.withColumn("actual_end", F.when(end < start, plus_days(end, 1)).otherwise(end))
-    slots = timed.select("*", F.posexplode(F.array("provider", "provider_2")).alias("index", "name"))
-    return slots.select(
-        "case_id",
-        (F.col("index") + 1).alias("provider_slot"),
-        two_word_name("name").alias("full_name"),
-        "facility",
-        *_CASE_DETAILS,
-    ).dropna(subset="full_name")
+    names = F.array(two_word_name("provider"), two_word_name("provider_2"))
+    slots = timed.select("*", F.posexplode_outer(names).alias("index", "full_name")).where(not_null("full_name"))
+    return slots.select("case_id", (F.col("index") + 1).alias("provider_slot"), *_PERSON_SITE, *_CASE_DETAILS)
 
 
 def timed_shifts(shifts: DataFrame) -> DataFrame:
@@ -78,7 +74,7 @@ def label_pairs(cases: DataFrame, shifts: DataFrame, *, roll_overnight: bool = F
     worked = provider_cases(spread(cases, "case_id"), roll_overnight=roll_overnight)
     pairs = skew_join(worked, timed_shifts(shifts), _PERSON_SITE, many_to_many=True)
     work_type = F.when(~_is_inside(), OVERTIME).when(_is_inside() & ~_is_bonus_shift(), CALLBACK)
-    return pairs.select(*_PAIR, work_type.alias("work_type")).dropna(subset="work_type")
+    return pairs.select(*_PAIR, work_type.alias("work_type")).where(not_null("work_type"))
 
 
 def callback_pairs(cases: DataFrame, shifts: DataFrame, *, roll_overnight: bool = False) -> DataFrame:
@@ -111,11 +107,11 @@ def label_cases(cases: DataFrame, shifts: DataFrame) -> DataFrame:
         return (shift["shift_start"] <= F.col("actual_start")) & (F.col("actual_end") <= shift["end"])
 
     details = ["case_id", "provider_slot", *_PERSON_SITE, "actual_start", "actual_end", "worked_hours"]
-    worked = provider_cases(cases, roll_overnight=True).dropna(subset=["actual_start", "actual_end"])
+    worked = provider_cases(cases, roll_overnight=True).where(not_null("actual_start", "actual_end"))
     looked_up = skew_join(worked.select(*details, "service_date"), rosters, _PERSON_SITE_DAY, "left")
     chosen = looked_up.withColumn("shift", F.array_min(F.filter("roster", contains_case)))
     work_type = F.when(F.col("shift").isNull(), OVERTIME).when(~F.col("shift.is_bonus"), CALLBACK)
-    return chosen.select(*details, "shift.shift_id", work_type.alias("work_type")).dropna(subset="work_type")
+    return chosen.select(*details, "shift.shift_id", work_type.alias("work_type")).where(not_null("work_type"))
 
 
 def case_providers(spark: SparkSession, data_dir: str, roll_overnight: bool = False) -> DataFrame:
@@ -148,7 +144,7 @@ def _cases_and_shifts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 def _shift_days(shifts: DataFrame, cases: DataFrame) -> DataFrame:
     """Each readable shift once for each ``service_date`` of which it could contain a case."""
-    readable = timed_shifts(shifts).dropna(subset=["shift_start", "shift_end"])
+    readable = timed_shifts(shifts).where(not_null("shift_start", "shift_end"))
     return by_covered_day(readable, "shift_start_date", "shift_end_date", cases.select("service_date"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caretally.functions import not_null
 from caretally.functions.numeric import or_zero, total
 from caretally.functions.temporal import elapsed_periods, month_key
 from caretally.functions.text import full_name
@@ -48,7 +49,7 @@ def trailing_week_hours(spark: SparkSession, data_dir: str, days: int = 7) -> Da
 
     The window runs over one row per person and day, so the calendar bounds it.
     """
-    shifts = read_table(spark, data_dir, "shifts").dropna(subset=["first_name", "last_name", "shift_start_date"])
+    shifts = read_table(spark, data_dir, "shifts").where(not_null("first_name", "last_name", "shift_start_date"))
     shifts, person_day = shifts.withColumn("full_name", full_name()), ["full_name", "shift_start_date"]
     daily = shifts.groupBy(*person_day).agg(F.count("*").alias("shifts"), total("scheduled_hours").alias("hours"))
     week = Window.partitionBy("full_name").orderBy(F.unix_date("shift_start_date")).rangeBetween(1 - days, 0)
@@ -63,7 +64,7 @@ def scheduled_vs_paid_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["full_name", "location_id", "month"]
 
     def monthly(table: str, day: str, hours: str, name: str) -> DataFrame:
-        rows = read_table(spark, data_dir, table).dropna(subset=["first_name", "last_name", "location_id", day])
+        rows = read_table(spark, data_dir, table).where(not_null("first_name", "last_name", "location_id", day))
         keyed = rows.withColumns({"full_name": full_name(), "month": month_key(day)})
         return keyed.groupBy(*keys).agg(total(hours).alias(name))
 

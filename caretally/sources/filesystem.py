@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,13 @@ from pyspark.sql import functions as F
 SUCCESS_MARKER = "_SUCCESS"
 
 
+class FolderSize(NamedTuple):
+    """The data files below a folder."""
+
+    file_count: int
+    size_bytes: int
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as that file system names it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,10 +51,8 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
-def folder_size(spark: SparkSession, folder: str) -> DataFrame:
-    """One row with the ``file_count`` and ``size_bytes`` of a folder's data files, none of which is opened."""
+def folder_size(spark: SparkSession, folder: str) -> FolderSize:
+    """The number and total size of the data files below a folder, none of which is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.agg(
-        F.count("*").alias("file_count"),
-        F.coalesce(F.sum("length"), F.lit(0)).alias("size_bytes"),
-    )
+    file_count, size_bytes = files.agg(F.count("*"), F.sum("length")).first()
+    return FolderSize(file_count, size_bytes or 0)

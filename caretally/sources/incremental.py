@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from caretally.functions import not_null
 from caretally.operators.changes import ChangeLog
 from caretally.operators.joins import skew_join
 from caretally.operators.sequences import consecutive_keys
@@ -58,7 +59,7 @@ class KeyRegister:
     def register(self, values: DataFrame) -> None:
         """Give keys, in sort order, to the non-null values of a one-column table that have none yet."""
         known = self.read()
-        unseen = values.toDF(self._value).dropna().distinct().join(known, self._value, "left_anti")
+        unseen = values.toDF(self._value).where(not_null(self._value)).distinct().join(known, self._value, "left_anti")
         highest = known.agg(F.max(self._key)).first()[0]
         first_key = self._start if highest is None else highest + self._step
         keyed = consecutive_keys(stage(unseen), [self._value], self._key, first_key, self._step)

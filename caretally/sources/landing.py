@@ -3,8 +3,8 @@
 Small files, the usual kind, are read whole, so that a record meets its header without any shuffle. Larger
 ones are read in splits by many tasks and joined to their headers.
 
-A table of *records* has ``file_name``, that file's ``header`` as a list of untrimmed names, the record's
-``line`` and its ``fields``. Lines end in LF or CRLF and empty ones are skipped. The header line itself
+A table of *records* has ``file_name``, that file's ``header`` as a list of names, the record's ``line``
+and its ``fields``. Names lose their padding unless ``trim_header`` is off; fields never do. Lines end in LF or CRLF and empty ones are skipped. The header line itself
 appears as a row with null ``line`` and ``fields``, so that a file without records is seen too.
 """
 
@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.functions.delimited import split_fields
+from caretally.functions import computed_once, not_null
+from caretally.functions.delimited import split_fields, trim_names
 from caretally.operators.joins import summary_join
 from caretally.sources.literals import literal_table
 
@@ -34,12 +35,19 @@ def file_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(
-    spark: SparkSession, folder: str, pattern: str = "*", whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*",
+    *,
+    trim_header: bool = True,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The records of the files whose name matches a glob pattern."""
     texts, long_files = _read_by_size(spark, folder, pattern, whole_file_bytes, line_end="\n")
-    records = records_of_texts(texts)
-    return records if long_files.isEmpty() else records.unionByName(records_of_lines(located_lines(long_files)))
+    records = _with_fields(_lines_under_header(texts, trim_header))
+    if long_files.isEmpty():
+        return records
+    return records.unionByName(records_of_lines(located_lines(long_files), trim_header=trim_header))
 
 
 def read_lines(
@@ -51,13 +59,12 @@ def read_lines(
     return texts.select(F.explode(lines).alias("line")).unionByName(long_files.toDF("line"))
 
 
-def records_of_texts(texts: DataFrame) -> DataFrame:
-    """The records of whole files in a ``file_text`` column. Other columns are kept."""
-    kept = [name for name in texts.columns if name != "file_text"]
-    files = texts.select(*kept, F.array_remove(F.split("file_text", r"\r?\n"), "").alias("lines"))
-    with_header = files.withColumn("header", split_fields(F.get("lines", 0)))
-    lines = with_header.select(*kept, "header", F.posexplode("lines").alias("index", "text"))
-    return _with_fields(lines.select(*kept, "header", F.when(F.col("index") > 0, F.col("text")).alias("line")))
+def records_of_texts(texts: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The records of whole files in a ``file_text`` column. A long text's lines are shared out to be parsed."""
+    is_small = F.octet_length("file_text") <= whole_file_bytes
+    lines = _lines_under_header(texts.where(is_small), trim_header=True)
+    long_lines = _lines_under_header(texts.where(~is_small), trim_header=True).repartition("index")
+    return _with_fields(lines.unionByName(long_lines))
 
 
 def located_lines(scan: DataFrame) -> DataFrame:
@@ -73,12 +80,12 @@ def first_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
+def records_of_lines(lines: DataFrame, *, trim_header: bool = True) -> DataFrame:
     """The records of files that were read line by line; see :func:`located_lines`."""
-    headers = first_lines(lines).select("file_name", "first_position", split_fields("first_line").alias("header"))
-    line = F.when(F.col("position") != F.col("first_position"), F.col("text")).alias("line")
+    headers = first_lines(lines).select("file_name", "first_position", _header(F.col("first_line"), trim_header))
+    line = F.when(F.col("position") != F.col("first_position"), F.col("text"))
     joined = summary_join(_positioned(lines), headers, ["file_name"])
-    return _with_fields(joined.select("file_name", "header", line))
+    return _with_fields(joined.withColumn("line", line))
 
 
 def _positioned(lines: DataFrame) -> DataFrame:
@@ -89,8 +96,19 @@ def _positioned(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", position, bare).where(text != "")
 
 
+def _lines_under_header(texts: DataFrame, trim_header: bool) -> DataFrame:
+    files = texts.select("file_name", F.array_remove(F.split("file_text", r"\r?\n"), "").alias("lines"))
+    headed = files.select("*", _header(F.get("lines", 0), trim_header))
+    lines = headed.select("file_name", "header", F.posexplode_outer("lines").alias("index", "text"))
+    return lines.where(not_null("index")).withColumn("line", F.when(F.col("index") > 0, F.col("text")))
+
+
+def _header(line: Column, trim: bool) -> Column:
+    return (trim_names(split_fields(line)) if trim else split_fields(line)).alias("header")
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", split_fields("line"))
+    return lines.select("file_name", "header", "line", computed_once(split_fields("line")).alias("fields"))
 
 
 def _read_by_size(

@@ -73,12 +73,12 @@ def compact(
     source_path, target_path = (f"{resolve(spark, folder)[1].toString()}/" for folder in (source, target))
     if source_path.startswith(target_path) or target_path.startswith(source_path):
         raise ValueError("The compacted table needs a folder apart from the small files.")
-    before = folder_size(spark, source).first()
+    before = folder_size(spark, source)
     files = max(1, math.ceil(before.size_bytes / target_file_bytes))
     rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(source)
     # Coalescing saves the shuffle, but leaves only as many tasks to do the reading as there will be files.
     keeps_cluster_busy = spark.sparkContext.defaultParallelism <= files <= rows.rdd.getNumPartitions()
     write_table(rows.coalesce(files) if keeps_cluster_busy else rows.repartition(files), target)
-    report = CompactionReport(*before, *folder_size(spark, target).first())
+    report = CompactionReport(*before, *folder_size(spark, target))
     log.info("Compacted %s into %s: %s", source, target, report)
     return report

@@ -18,6 +18,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretally.functions import not_null
 from caretally.functions.custom import ship_with_tasks
 from caretally.sources.filesystem import make_folder
 
@@ -35,7 +36,7 @@ def lay_out(files: DataFrame, folder: str) -> int:
                 stream.write(content.as_buffer())
 
     contents = files.select("file_name", F.col("file_text").cast("binary").alias("content"))
-    return _for_each_batch(contents.dropna(subset="content"), write)
+    return _for_each_batch(contents.where(not_null("content")), write)
 
 
 def copy_files(names: DataFrame, source_folder: str, target_folder: str) -> int:

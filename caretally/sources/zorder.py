@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretally.functions import all_of
 from caretally.functions.arrays import count_up_to
 from caretally.functions.numeric import nan_to_null
 from caretally.sources.parquet import write_table
@@ -38,8 +39,7 @@ def write_zordered(rows: DataFrame, folder: str, columns: Sequence[str], row_key
 
 def in_ranges(ranges: Ranges) -> Column:
     """Whether a row lies within all the ranges."""
-    tests = (F.col(name).between(low, high) for name, (low, high) in ranges.items())
-    return reduce(lambda a, b: a & b, tests, F.lit(True))
+    return all_of(F.col(name).between(low, high) for name, (low, high) in ranges.items())
 
 
 def file_ranges(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -58,7 +58,7 @@ def skippable_files(files: DataFrame, probes: Mapping[str, Ranges]) -> DataFrame
     figures = []
     for probe, ranges in probes.items():
         overlaps = ((F.col(f"max_{n}") >= low) & (F.col(f"min_{n}") <= high) for n, (low, high) in ranges.items())
-        skippable = F.count("*") - F.count_if(reduce(lambda a, b: a & b, overlaps, F.lit(True)))
+        skippable = F.count("*") - F.count_if(all_of(overlaps))
         figures.append(
             F.struct(F.lit(probe).alias("probe"), F.count("*").alias("file_count"), skippable.alias("skippable_files"))
         )

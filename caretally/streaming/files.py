@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from caretally.functions import not_null
 from caretally.functions.delimited import field_at
 from caretally.plans.landing.archive import AWARD_FILES, archived_files, restore_files
 from caretally.plans.landing.feeds import AWARD_TYPES
@@ -32,7 +33,7 @@ def start_award_ingest(
     fields = [field_at("fields", position).alias(name) for position, name in enumerate(AWARD_TYPES)]
 
     def store(lines: DataFrame, number: int) -> None:
-        records = records_of_lines(lines).where(F.col("line").isNotNull())
+        records = records_of_lines(lines).where(not_null("line"))
         raw_awards_table(spark, target_dir).write_once(records.select("file_name", *fields), number)
 
     return for_each_batch(located_lines(scan.text(watched_dir)), store, checkpoint, every)

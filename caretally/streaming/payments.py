@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from caretally.functions import not_null
 from caretally.functions.numeric import money_total
 from caretally.functions.temporal import from_event_time, month_key, to_event_time
 from caretally.plans.payments.remittance import DEAD_LETTER, DECODED, DECODED_COLUMNS, decode_messages
@@ -68,7 +69,7 @@ def start_hourly_totals(
     events: DataFrame, folder: str, retention: str | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Keep totals per carrier and clock hour of posting. No window is ever closed, so no message is too late."""
-    messages = first_deliveries(events.where(F.col("posted_at").isNotNull()), retention)
+    messages = first_deliveries(events.where(not_null("posted_at")), retention)
     hour = F.col("posted_at").cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("posted_at"))
     totals = messages.groupBy(hour.alias("window_start"), "carrier").agg(
         F.count("*").alias("message_count"),
@@ -84,7 +85,7 @@ def start_daily_close(events: DataFrame, folder: str, wait: str = "24 hours", ev
 
     The day's state is then dropped, and so is any message for it that comes later still.
     """
-    posted = events.where(F.col("posted_at").isNotNull()).withColumn("posted", to_event_time("posted_at"))
+    posted = events.where(not_null("posted_at")).withColumn("posted", to_event_time("posted_at"))
     messages = posted.withWatermark("posted", wait).dropDuplicates(["message_id", "posted"])
     days = messages.groupBy(F.window("posted", "1 day")).agg(
         F.count("*").alias("message_count"),

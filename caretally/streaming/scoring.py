@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caretally.functions.temporal import parse_date
-from caretally.ml.regression import Regressor, random_forest
+from caretally.ml.regression import Learner, Regressor
 from caretally.plans.claims.columns import DATE_COLUMNS, NUMBER_COLUMNS, PAYMENT_COLUMNS, type_claims
 from caretally.plans.forecasting.features import BASIC_FEATURES, LABEL, with_basic_features
-from caretally.plans.forecasting.payment_dates import PaymentModel
+from caretally.plans.forecasting.payment_dates import FOREST, PaymentModel
 from caretally.sources.filesystem import is_complete
 from caretally.sources.literals import literal_table
 from caretally.sources.parquet import write_table
@@ -36,7 +36,11 @@ def start_scoring(claims: DataFrame, model_dir: str, folder: str, every: str | N
 
 
 def stream_claim_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, waves: int = DEFAULT_WAVES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    waves: int = DEFAULT_WAVES,
+    learner: Learner = FOREST,
 ) -> DataFrame:
     """Train and save the forest, then score claims with the reloaded model as they arrive, batch date by batch date.
 
@@ -47,7 +51,7 @@ def stream_claim_scoring(
     model_dir, baseline_dir = f"{folder}/model", f"{folder}/batch_predictions"
     claims, result = read_table(spark, data_dir, "claims").select(*_SCORED_FROM), literal_table(spark, [], _RESULT)
     if not is_complete(spark, baseline_dir):
-        model = PaymentModel.train(with_basic_features(type_claims(claims)), BASIC_FEATURES, random_forest())
+        model = PaymentModel.train(with_basic_features(type_claims(claims)), BASIC_FEATURES, learner)
         if model.regressor is None:
             return result
         model.regressor.save(model_dir)

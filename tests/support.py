@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -74,6 +77,28 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def assert_scalable_plan(result: DataFrame) -> None:
+    """No cross join, no row-at-a-time Python, and no window that puts the whole table in one task."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan), plan
+
+
+@contextmanager
+def stopping_at(monkeypatch: pytest.MonkeyPatch, path_part: str) -> Iterator[None]:
+    """Expect the enclosed job to die just as it is about to write a Parquet folder whose path holds that text."""
+    write = DataFrameWriter.parquet
+
+    def write_or_stop(writer: DataFrameWriter, path: str, *arguments: Any, **options: Any) -> None:
+        if path_part in path:
+            raise RuntimeError("stopped by the test")
+        write(writer, path, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(DataFrameWriter, "parquet", write_or_stop)
+        yield
+
+
 def _sort_key(row: Mapping[str, Any]) -> tuple[str, list[float]]:
     doubles = [math.inf if math.isnan(value) else round(value, 6) for value in row.values() if isinstance(value, float)]
     return repr([isinstance(value, float) or value for value in row.values()]), doubles
