@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.operators.parallelism import SAMPLED_ROWS_PER_SLICE, slice_sample
+from caretally.operators.parallelism import SAMPLED_ROWS_PER_SLICE, estimated_bytes, slice_sample
 from caretally.sources.workspace import stage
 
 _SALTABLE = ("inner", "left", "left_semi", "left_anti")
@@ -48,9 +48,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the broadcast limit. No job is run."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= broadcast_limit(rows.sparkSession)
+    """Whether the optimizer's size estimate is within the broadcast limit."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def skew_join(

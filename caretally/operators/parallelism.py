@@ -15,6 +15,7 @@ MAX_SLICES = 8192
 SLICES_PER_TASK = 4
 SAMPLED_ROWS_PER_SLICE = 32
 MAX_CONCURRENT_JOBS = 8
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def task_count(spark: SparkSession) -> int:
@@ -33,13 +34,19 @@ def slice_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(wanted / max(rows.count(), wanted), seed=0)
 
 
-def spread(stored: DataFrame, key: str) -> DataFrame:
-    """Share a stored table among all cores before costly row-by-row work, if it has too few files to do so.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the rows' size. No job is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    A table of many files is returned as it is, so this never shuffles a large one.
+
+def spread(stored: DataFrame) -> DataFrame:
+    """Share a table among all cores before costly row-by-row work, if it is too small to be read that way.
+
+    A table of many files or of more than one row group's size is returned as it is.
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores, key) if len(stored.inputFiles()) < cores else stored
+    is_narrow = estimated_bytes(stored) <= ROW_GROUP_BYTES and len(stored.inputFiles()) < cores
+    return stored.repartition(cores) if is_narrow else stored
 
 
 def run_together(actions: Iterable[Callable[[], T]], spark: SparkSession) -> list[T]:

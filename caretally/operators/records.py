@@ -21,8 +21,8 @@ _USABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_ ]*")
 
 
 def fits_header() -> Column:
-    """Whether a record has as many fields as its header; null for the row that stands for the header."""
-    return F.array_size("fields") == F.array_size("header")
+    """Whether a record has as many fields as its header. The row that stands for the header fits too."""
+    return F.col("line").isNull() | (F.size("fields") == F.size("header"))
 
 
 def by_position(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -46,10 +46,14 @@ def by_header_name(records: DataFrame, types: Mapping[str, str], existing: Seque
     """
     kept = [name for name in records.columns if name not in _RECORD_PARTS]
     names = _column_names(records, preferred=[*types, *existing], taken=[*kept, RAW_FIELDS])
-    values = [convert(field_named("fields", "header", name), types.get(name, "string")).alias(name) for name in names]
     placed = count_true(F.array_contains("header", name) for name in names)
     raw = F.arrays_zip("header", "fields").cast("array<struct<name: string, value: string>>")
-    return records.where(not_null("line")).select(*kept, *values, F.when(placed < F.size("fields"), raw).alias(RAW_FIELDS))
+    texts = records.where(not_null("line")).select(
+        *kept,
+        *(field_named("fields", "header", name).alias(name) for name in names),
+        F.when(placed < F.size("fields"), raw).alias(RAW_FIELDS),
+    )
+    return texts.withColumns({name: convert(F.col(name), types[name]) for name in names if name in types})
 
 
 def validate_schema(records: DataFrame, expected: Mapping[str, str]) -> DataFrame:

@@ -4,6 +4,7 @@ WITH cases AS (
 ), grid AS (
     SELECT location_id, unnest((SELECT list(DISTINCT month) FROM cases)) AS month, facility_name FROM facilities
 )
-SELECT grid.*, count(case_id) AS case_count, coalesce(sum(if(isnan(worked_hours), NULL, worked_hours)), 0) AS total_hours
+SELECT grid.*, count(case_id) AS case_count,
+       coalesce(sum(if(isnan(worked_hours), NULL, worked_hours)), 0) AS total_hours
 FROM grid LEFT JOIN cases USING (location_id, month)
 GROUP BY ALL

@@ -49,7 +49,7 @@ def claims_account_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     paid = read_messages(spark, data_dir, "account", "carrier", "amount").groupBy("account", "carrier").agg(
         F.count("*").alias("message_count"), money_total("amount").alias("carrier_paid")
     )
-    claims = spread(read_table(spark, data_dir, "claims").select("claim_id", "account", "primary_carrier"), "claim_id")
+    claims = spread(read_table(spark, data_dir, "claims").select("claim_id", "account", "primary_carrier"))
     is_primary = (F.col("carrier") == F.col("primary_carrier")).eqNullSafe(True)
     return skew_join(claims, paid, ["account"]).select(
         "claim_id", "carrier", "account", "message_count", "carrier_paid", is_primary.alias("is_primary")

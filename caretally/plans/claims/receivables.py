@@ -79,8 +79,8 @@ def carrier_pair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def days_to_pay_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each carrier's exact median days to full payment and median amount paid, over its settled claims."""
-    settled = read_typed_claims(spark, data_dir).withColumn("days", days_after_service("paid_date")).where(not_null("days"))
-    values = numeric_values(settled, ["days", "total_payments"], keep=["primary_carrier"])
+    claims = read_typed_claims(spark, data_dir).withColumn("days", days_after_service("paid_date"))
+    values = numeric_values(claims.where(not_null("days")), ["days", "total_payments"], keep=["primary_carrier"])
     of_days = F.col("column_name") == "days"
     return medians(values, ["primary_carrier", "column_name"], "value").groupBy("primary_carrier").agg(
         F.max(F.when(of_days, F.col("value_count"))).alias("claim_count"),

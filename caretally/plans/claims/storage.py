@@ -8,14 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.functions import not_null
 from caretally.functions.numeric import money_total, total
-from caretally.operators.joins import rebalance
+from caretally.operators.joins import hot_keys, rebalance
 from caretally.operators.parallelism import run_together, task_count
 from caretally.operators.sets import differing_rows, fingerprint, stack
 from caretally.sources.catalog import ensure_database, replace_bucketed
 from caretally.sources.filesystem import folder_size
 from caretally.sources.literals import literal_table
-from caretally.sources.parquet import replacing_writer
+from caretally.sources.parquet import read_like, replacing_writer
 from caretally.sources.tables import read_table
 from caretally.sources.workspace import output_folder
 
@@ -45,7 +46,7 @@ def claims_format_conversion(
 
     def convert(file_format: str, codec: str) -> tuple:
         target = f"{folder}/{file_format}_{codec}"
-        replacing_writer(claims).save(target, file_format, compression=codec)
+        replacing_writer(claims, target).save(target, file_format, compression=codec)
         copy = spark.read.load(target, file_format, claims.schema)
         checksum, rows, payments = copy.agg(fingerprint(copy), F.count("*"), total("total_payments")).first()
         accounts = copy.agg(F.count_distinct("account")).first()[0]
@@ -74,7 +75,9 @@ def claims_bucketed_reconciliation(
 ) -> DataFrame:
     """Store claims and payment messages bucketed by claim, and check recorded payments against the messages.
 
-    The stored tables line up bucket by bucket, so this match and every later one needs no shuffle.
+    The stored tables line up bucket by bucket, so this match and every later one needs no shuffle. But one
+    task reads a whole bucket, so if one claim has a large share of the messages, they are read as plain files and
+    totalled in parallel instead.
     """
     folder = output_folder(spark, "claims_bucketed_reconciliation", output_dir)
     database, buckets = ensure_database(spark, folder, database), buckets or task_count(spark)
@@ -86,7 +89,10 @@ def claims_bucketed_reconciliation(
         partial(replace_bucketed, rows, f"{database}.{name}", f"{folder}/{name}", "claim_id", buckets)
         for name, rows in tables.items()
     )
-    return reconcile_payments(*run_together(writes, spark))
+    claims, messages = run_together(writes, spark)
+    if hot_keys(messages.where(not_null("claim_id")), ["claim_id"]):
+        messages = read_like(messages, f"{folder}/payments_by_claim")
+    return reconcile_payments(claims, messages)
 
 
 def claims_partition_balance(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:

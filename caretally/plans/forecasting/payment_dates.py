@@ -178,7 +178,7 @@ def _forecast(model: PaymentModel, claims: DataFrame, is_wanted: Column) -> Data
 
 def _staged(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Training, testing and scoring all read the features, so they are computed once."""
-    return spread(stage(claims.select(*dict.fromkeys(["claim_id", "service_date", LABEL, *columns]))), "claim_id")
+    return spread(stage(claims.select(*dict.fromkeys(["claim_id", "service_date", LABEL, *columns]))))
 
 
 def _chosen(features: Sequence[str], excluded: Sequence[str]) -> list[str]:

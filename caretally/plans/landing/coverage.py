@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from caretally.functions import not_null
 from caretally.functions.custom import ship_with_tasks
 from caretally.functions.temporal import parse_iso_date
+from caretally.operators.parallelism import spread
 from caretally.plans.landing.archive import COVERAGE_PAGES, archived_files
 from caretally.sources.numbered import AppendTable, VersionedTable
 from caretally.sources.web_pages import PageSource, RetryPolicy, fetch_pages
@@ -49,7 +50,9 @@ def flatten_pages(answers: DataFrame) -> DataFrame:
     """One row per record of each ``page``'s ``answer``. Records are parsed singly, so an odd one harms no other."""
     pages = answers.select("page", F.from_json("answer", "as_of string, records array<string>").alias("document"))
     texts = pages.select(
-        "page", F.posexplode("document.records").alias("record_index", "text"), parse_iso_date("document.as_of").alias("as_of")
+        "page",
+        F.posexplode("document.records").alias("record_index", "text"),
+        parse_iso_date("document.as_of").alias("as_of"),
     )
     record = F.from_json("text", "account string, carrier string, active boolean, plan struct<copay: double>")
     return texts.withColumn("record", record).select(
@@ -68,7 +71,7 @@ def load_coverage(
     spark = requests.sparkSession
     loaded_pages = AppendTable(spark, f"{output_dir}/loaded_pages", "page string")
     coverage = AppendTable(spark, f"{output_dir}/coverage", _COVERAGE)
-    pending = requests.join(loaded_pages.read(), "page", "left_anti")
+    pending = spread(requests).join(loaded_pages.read(), "page", "left_anti")
     outcomes = stage(fetch_pages(pending, lambda request: require_records(source(request)), retry, connections))
     answered, batch = outcomes.where(F.col("error").isNull()), loaded_pages.next_number()
     coverage.write(flatten_pages(answered), batch)

@@ -89,9 +89,8 @@ def append_evolving(table: AppendTable, records: DataFrame, types: Mapping[str,
 
     Records that do not fit their header are skipped, and a load that is stored already is not repeated.
     """
-    existing = table.read().columns if table.numbers() else []
-    fitting = records.where(F.coalesce(fits_header(), F.lit(True)))
-    table.write_once(by_header_name(fitting.withColumn("load_run", F.lit(load_run)), types, existing), load_run)
+    fitting = records.where(fits_header()).withColumn("load_run", F.lit(load_run))
+    table.write_once(by_header_name(fitting, types, table.columns()), load_run)
 
 
 def rewrite_without(table: AppendTable, column: str, target_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from caretally.functions.text import empty_to_null, matches_glob
 from caretally.operators.joins import skew_join
 from caretally.operators.parallelism import run_together
 from caretally.operators.records import by_header_name, fits_header
+from caretally.operators.sets import stack
 from caretally.plans.landing.archive import AWARD_FILES, HOURS_FILES, MILEAGE_FILES, archived_files, restore_files
 from caretally.sources.landing import file_sizes, list_files, read_records
 from caretally.sources.numbered import AppendTable
@@ -28,6 +29,8 @@ MAX_ROUTES = 1000
 
 Routes = DataFrame | Sequence[tuple[str, str]]
 
+_LEDGER = "file_name string, loaded_rows bigint, rejected_rows bigint"
+
 
 def check_arrivals(announced: DataFrame, landing_dir: str) -> DataFrame:
     """Set each announced ``file_name``, ``arrived_at`` and ``declared_rows`` against the landing folder.
@@ -75,9 +78,9 @@ def load_landing_folder(
     files = list_files(spark, landing_dir).withColumn("target_table", target_of_file)
 
     def load(target: str) -> DataFrame:
-        patterns = ",".join(pattern for pattern, table in routes if table == target)
+        patterns = [pattern for pattern, table in routes if table == target]
         routed = files.where(F.col("target_table") == target).select("file_name")
-        return _load_target(read_records(spark, landing_dir, f"{{{patterns}}}"), routed, folder, target)
+        return _load_target(read_records(spark, landing_dir, *patterns), routed, folder, target)
 
     ledgers = run_together((partial(load, target) for target in {table for _, table in routes}), spark)
     return files.join(reduce(DataFrame.unionByName, ledgers), "file_name", "left").fillna(0)
@@ -88,31 +91,31 @@ def landing_load_by_name(
 ) -> DataFrame:
     """Load every archived file into the table that its name calls for, setting aside records that do not fit."""
     folder = output_folder(spark, "landing_load_by_name", output_dir)
-    return load_landing_folder(spark, restore_files(archived_files(spark, data_dir), f"{folder}/landing"), folder, routes)
+    landing_dir = restore_files(archived_files(spark, data_dir), f"{folder}/landing")
+    return load_landing_folder(spark, landing_dir, folder, routes)
 
 
 def _load_target(records: DataFrame, routed: DataFrame, folder: str, target: str) -> DataFrame:
     """Load the routed files that are not in the target's ledger yet, and return the ledger."""
     spark = records.sparkSession
-    ledger = AppendTable(spark, f"{folder}/ledger/{target}", "file_name string, loaded_rows bigint, rejected_rows bigint")
+    ledger = AppendTable(spark, f"{folder}/ledger/{target}", _LEDGER)
+    table, errors = AppendTable(spark, f"{folder}/tables/{target}"), AppendTable(spark, f"{folder}/errors/{target}")
     new_files = routed.join(ledger.read(), "file_name", "left_anti")
     if new_files.isEmpty():
         return ledger.read()
 
-    batch = ledger.next_number()
-    records = skew_join(records, new_files, ["file_name"], "left_semi")
-    misfit = ~F.coalesce(fits_header(), F.lit(True))
-    loaded = AppendTable(spark, f"{folder}/tables/{target}").write(by_header_name(records.where(~misfit), {}), batch)
-    rejected = AppendTable(spark, f"{folder}/errors/{target}").write(records.where(misfit).select("file_name", "line"), batch)
-    counted = new_files.join(_rows_per_file(loaded, "loaded_rows"), "file_name", "left")
-    ledger.write(counted.join(_rows_per_file(rejected, "rejected_rows"), "file_name", "left").fillna(0), batch)
+    batch, records = ledger.next_number(), skew_join(records, new_files, ["file_name"], "left_semi")
+    found = {
+        "listed": new_files,
+        "loaded_rows": table.write(by_header_name(records.where(fits_header()), {}, table.columns()), batch),
+        "rejected_rows": errors.write(records.where(~fits_header()).select("file_name", "line"), batch),
+    }
+    names = stack({kind: rows.select("file_name") for kind, rows in found.items()}, "kind")
+    counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in ("loaded_rows", "rejected_rows")]
+    ledger.write(names.groupBy("file_name").agg(*counts), batch)
     return ledger.read()
 
 
-def _rows_per_file(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("file_name").agg(F.count("*").alias(name))
-
-
 def _checked_routes(routes: Routes) -> list[tuple[str, str]]:
     if isinstance(routes, DataFrame):
         routes = routes.select("pattern", "target_table").take(MAX_ROUTES + 1)

@@ -8,12 +8,15 @@ from caretally.operators.changes import split_at
 from caretally.operators.cleaning import count_copies
 from caretally.plans.landing.archive import TRANSFER_LOGS, archived_files, restore_files
 from caretally.sources.landing import read_lines
+from caretally.sources.parquet import replacing_writer
 from caretally.sources.workspace import output_folder
 
 
-def archive_logs(spark: SparkSession, logs_dir: str, archive_dir: str, mode: str = "append") -> None:
-    """Gather the lines of a folder's transfer logs in a text archive; ``append`` leaves its earlier files alone."""
-    read_lines(spark, logs_dir, TRANSFER_LOGS).write.mode(mode).text(archive_dir)
+def archive_logs(spark: SparkSession, logs_dir: str, archive_dir: str, *, afresh: bool = False) -> None:
+    """Append the lines of a folder's transfer logs to a text archive, or start it ``afresh`` with them."""
+    lines = read_lines(spark, logs_dir, TRANSFER_LOGS)
+    writer = replacing_writer(lines, archive_dir) if afresh else lines.write.mode("append")
+    writer.text(archive_dir)
 
 
 def transfer_log_archive(
@@ -23,6 +26,6 @@ def transfer_log_archive(
     folder = output_folder(spark, "transfer_log_archive", output_dir)
     earlier, later = split_at(archived_files(spark, data_dir, TRANSFER_LOGS), "arrived_at", [cutoff])
     archive_dir = f"{folder}/archive"
-    archive_logs(spark, restore_files(earlier, f"{folder}/earlier_logs"), archive_dir, mode="overwrite")
-    archive_logs(spark, restore_files(later, f"{folder}/later_logs"), archive_dir, mode="append")
+    archive_logs(spark, restore_files(earlier, f"{folder}/earlier_logs"), archive_dir, afresh=True)
+    archive_logs(spark, restore_files(later, f"{folder}/later_logs"), archive_dir)
     return count_copies(read_lines(spark, archive_dir).toDF("line_text"))

@@ -64,5 +64,5 @@ def remittance_tag_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _readable_deliveries(spark: SparkSession, data_dir: str, members: str) -> DataFrame:
     """Bodies are parsed before redeliveries are dropped, so that the shuffle carries no raw JSON."""
-    deliveries = spread(read_table(spark, data_dir, "payment_events"), "message_id")
+    deliveries = spread(read_table(spark, data_dir, "payment_events"))
     return with_object(deliveries, "body", members, "advice").where(not_null("advice"))

@@ -1,12 +1,13 @@
 """Payroll: hours, bonuses, awards and the month-end close."""
 
-from caretally.plans.payroll.awards import facility_bonus_distribution, unallocated_awards
-from caretally.plans.payroll.bonuses import bonus_allocation_by_hours
+from caretally.plans.payroll.awards import award_reconciliation, facility_bonus_distribution, unallocated_awards
+from caretally.plans.payroll.bonuses import bonus_allocation_by_hours, location_contribution
 from caretally.plans.payroll.hours import hours_pay_code_pivot, hours_rollup, staff_location_lists
 from caretally.plans.payroll.month_end import location_monthly_cost
 from caretally.plans.payroll.upkeep import awards_write_modes, deduplicate_hours_export, hours_update_delete
 
 __all__ = [
+    "award_reconciliation",
     "awards_write_modes",
     "bonus_allocation_by_hours",
     "deduplicate_hours_export",
@@ -14,6 +15,7 @@ __all__ = [
     "hours_pay_code_pivot",
     "hours_rollup",
     "hours_update_delete",
+    "location_contribution",
     "location_monthly_cost",
     "staff_location_lists",
     "unallocated_awards",

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretally.functions import not_null
-from caretally.functions.numeric import nan_to_null, round_half_even
+from caretally.functions.numeric import nan_to_null, or_zero, round_half_even, total
 from caretally.functions.temporal import month_key
 from caretally.functions.text import full_name, strip
 from caretally.operators.joins import skew_join
 from caretally.operators.quantified import flag_matches
+from caretally.operators.sets import stack
 from caretally.plans.payroll.hours import location_hours
 from caretally.sources.tables import read_table
 
@@ -34,27 +35,7 @@ def distribute_awards(pay_hours: DataFrame, facility_bonus: DataFrame, *, split_
     """
     awards = _dated_awards(facility_bonus).withColumn("total_amount", nan_to_null("total_amount"))
     sites = _worked_sites(pay_hours)
-
-    named = awards.where(not_null("facility"))
-    exact = skew_join(named, sites.withColumn("facility", F.col("location_id")), _AWARD_SITE)
-
-    unnamed = awards.where(F.col("facility").isNull())
-    site_count = F.count("*").over(Window.partitionBy(*_PERSON_MONTH))
-    targets = _unnamed_sites(sites, awards).withColumn("parts", site_count)
-    if split_each_award:
-        split = skew_join(unnamed, targets, _PERSON_MONTH)
-    else:
-        parts = F.when(F.col("bonus_type").isNotNull(), F.col("parts") * F.col("count"))
-        typed_targets = targets.join(unnamed.groupBy(*_AWARD_TYPE).count(), _PERSON_MONTH).withColumn("parts", parts)
-        split = skew_join(unnamed, typed_targets.drop("count"), _AWARD_TYPE, null_safe=True)
-
-    amount = F.col("total_amount")
-    payouts = [(exact, amount, EXACT_MATCH), (split, round_half_even(amount / F.col("parts")), EQUAL_SPLIT)]
-    paid_in_full, paid_in_parts = (
-        rows.select(*_PAYOUT, paid.alias("bonus_distributed"), F.lit(method).alias("allocation_method"))
-        for rows, paid, method in payouts
-    )
-    return paid_in_full.unionByName(paid_in_parts)
+    return _pay_at_named_site(awards, sites).unionByName(_split_over_other_sites(awards, sites, split_each_award))
 
 
 def find_unallocated(pay_hours: DataFrame, facility_bonus: DataFrame) -> DataFrame:
@@ -89,6 +70,47 @@ def unallocated_awards(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_unallocated(read_table(spark, data_dir, "pay_hours"), read_table(spark, data_dir, "facility_bonus"))
 
 
+def award_reconciliation(spark: SparkSession, data_dir: str, split_each_award: bool = False) -> DataFrame:
+    """Account for each month's awards by type: how much reached a site, found none, or was lost in splitting.
+
+    ``shortfall`` is what shared divisors and rounding kept from being paid out.
+    """
+    pay_hours, awards = read_table(spark, data_dir, "pay_hours"), read_table(spark, data_dir, "facility_bonus")
+    payouts = distribute_awards(pay_hours, awards, split_each_award=split_each_award)
+    month, amount = month_key("effective_date").alias("month"), F.col("total_amount").alias("amount")
+    entries = {
+        "awarded": awards.select(month, "bonus_type", amount),
+        "distributed": payouts.select("month", "bonus_type", F.col("bonus_distributed").alias("amount")),
+        "unallocated": find_unallocated(pay_hours, awards).select(month, "bonus_type", amount),
+    }
+    totals = stack(entries, "figure").groupBy("month", "bonus_type").pivot("figure", list(entries)).agg(total("amount"))
+    cents = totals.withColumns({name: F.round(or_zero(name), 2) for name in entries})
+    return cents.withColumn("shortfall", F.round(F.col("awarded") - F.col("distributed") - F.col("unallocated"), 2))
+
+
+def _pay_at_named_site(awards: DataFrame, sites: DataFrame) -> DataFrame:
+    by_facility = sites.withColumn("facility", F.col("location_id"))
+    matched = skew_join(awards.where(not_null("facility")), by_facility, _AWARD_SITE)
+    return _payouts(matched, F.col("total_amount"), EXACT_MATCH)
+
+
+def _split_over_other_sites(awards: DataFrame, sites: DataFrame, split_each_award: bool) -> DataFrame:
+    """The divisor is a product of two counts, so that no window has to span a person's awards."""
+    unnamed = awards.where(F.col("facility").isNull())
+    targets = _unnamed_sites(sites, awards).withColumn("parts", F.count("*").over(Window.partitionBy(*_PERSON_MONTH)))
+    if split_each_award:
+        split = skew_join(unnamed, targets, _PERSON_MONTH)
+    else:
+        parts = F.when(not_null("bonus_type"), F.col("parts") * F.col("count"))
+        typed_targets = targets.join(unnamed.groupBy(*_AWARD_TYPE).count(), _PERSON_MONTH).withColumn("parts", parts)
+        split = skew_join(unnamed, typed_targets.drop("count"), _AWARD_TYPE, null_safe=True)
+    return _payouts(split, round_half_even(F.col("total_amount") / F.col("parts")), EQUAL_SPLIT)
+
+
+def _payouts(awards_at_sites: DataFrame, paid: Column, method: str) -> DataFrame:
+    return awards_at_sites.select(*_PAYOUT, paid.alias("bonus_distributed"), F.lit(method).alias("allocation_method"))
+
+
 def _dated_awards(facility_bonus: DataFrame) -> DataFrame:
     return facility_bonus.withColumns({"full_name": strip("full_name"), "month": month_key("effective_date")})
 

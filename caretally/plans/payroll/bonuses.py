@@ -43,6 +43,13 @@ def allocate_bonus(shares: DataFrame, staff_bonus: DataFrame, bonus_keys: Sequen
     return paired.select(*shares.columns, "bonus", part.alias("bonus_distributed"))
 
 
+def location_contribution(
+    spark: SparkSession, data_dir: str, excluded_codes: Sequence[str] = EXCLUDED_PAY_CODES
+) -> DataFrame:
+    """Show each site's hours and percentage of every person's month, whether or not there is a bonus to spread."""
+    return location_shares(read_table(spark, data_dir, "pay_hours"), excluded_codes)
+
+
 def bonus_allocation_by_hours(
     spark: SparkSession,
     data_dir: str,

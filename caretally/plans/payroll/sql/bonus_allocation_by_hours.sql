@@ -1,17 +1,5 @@
-WITH sites AS (
-    SELECT first_name, last_name, month, location_id, sum(hours) AS location_hours
-    FROM {{payroll_lines}}
-    WHERE coalesce(lower(pay_code), '') NOT IN ('bonus', 'call back', 'expenses')
-      AND first_name IS NOT NULL AND last_name IS NOT NULL AND month IS NOT NULL AND location_id IS NOT NULL
-    GROUP BY ALL
-), shares AS (
-    SELECT
-        *,
-        sum(location_hours) OVER (PARTITION BY first_name, last_name, month) AS total_hours,
-        round_even(location_hours / nullif(total_hours, 0) * 100 * 100, 0) / 100 AS location_percentage
-    FROM sites
-), bonuses AS (
+WITH bonuses AS (
     SELECT first_name, last_name, if(isnan(bonus), NULL, bonus) AS bonus FROM staff_bonus
 )
 SELECT *, round_even(bonus * location_percentage / 100 * 100, 0) / 100 AS bonus_distributed
-FROM shares LEFT JOIN bonuses USING (first_name, last_name)
+FROM {{location_contribution}} LEFT JOIN bonuses USING (first_name, last_name)

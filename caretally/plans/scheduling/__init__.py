@@ -4,6 +4,7 @@ from caretally.plans.scheduling.publishing import shifts_catalog_tables
 from caretally.plans.scheduling.reconciliation import (
     callback_work,
     case_providers,
+    overtime_work,
     working_hours_by_case,
     working_hours_report,
 )
@@ -18,6 +19,7 @@ __all__ = [
     "callback_work",
     "case_providers",
     "overlapping_shifts",
+    "overtime_work",
     "roster_set_comparison",
     "scheduled_vs_paid_hours",
     "shifts_catalog_tables",

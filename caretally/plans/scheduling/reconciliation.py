@@ -71,7 +71,7 @@ def label_pairs(cases: DataFrame, shifts: DataFrame, *, roll_overnight: bool = F
     A case inside one shift is still Overtime against all the others, so by its definition this result grows
     with cases times shifts per person and site. It is an audit trail: total hours from :func:`label_cases`.
     """
-    worked = provider_cases(spread(cases, "case_id"), roll_overnight=roll_overnight)
+    worked = provider_cases(spread(cases), roll_overnight=roll_overnight)
     pairs = skew_join(worked, timed_shifts(shifts), _PERSON_SITE, many_to_many=True)
     work_type = F.when(~_is_inside(), OVERTIME).when(_is_inside() & ~_is_bonus_shift(), CALLBACK)
     return pairs.select(*_PAIR, work_type.alias("work_type")).where(not_null("work_type"))
@@ -133,6 +133,12 @@ def callback_work(spark: SparkSession, data_dir: str, roll_overnight: bool = Fal
     return callback_pairs(*_cases_and_shifts(spark, data_dir), roll_overnight=roll_overnight)
 
 
+def overtime_work(spark: SparkSession, data_dir: str, roll_overnight: bool = False) -> DataFrame:
+    """List each case against every shift of its provider and site that it lies outside of, in no order."""
+    pairs = label_pairs(*_cases_and_shifts(spark, data_dir), roll_overnight=roll_overnight)
+    return pairs.where(F.col("work_type") == OVERTIME)
+
+
 def working_hours_by_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each provider's case once as Callback or Overtime, so that hours can be totalled for payroll."""
     return label_cases(*_cases_and_shifts(spark, data_dir))

@@ -2,7 +2,8 @@
 WITH tidy AS (
     SELECT
         staff_id, job_title, location_id,
-        regexp_replace(COLUMNS(['first_name', 'last_name', 'email', 'city']), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')
+        regexp_replace(COLUMNS(['first_name', 'last_name', 'email', 'city']),
+                       '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')
     FROM (SELECT *, address.city AS city FROM staff)
 )
 SELECT

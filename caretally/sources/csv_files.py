@@ -28,7 +28,7 @@ class HeaderError(ValueError):
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write rows as CSV files with a header, replacing an earlier run's."""
-    replacing_writer(rows).options(**_DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(folder)
+    replacing_writer(rows, folder).options(**_DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

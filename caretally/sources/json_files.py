@@ -17,7 +17,7 @@ def write_json(rows: DataFrame, folder: str, *, indented: bool = False) -> None:
     """
     if indented:
         rows = rows.select(with_sorted_members(F.struct("*"), rows.schema).alias("row")).select("row.*")
-    writer = replacing_writer(rows).options(ignoreNullFields=False, pretty=indented)
+    writer = replacing_writer(rows, folder).options(ignoreNullFields=False, pretty=indented)
     writer.json(folder, lineSep=_record_end(indented))
 
 

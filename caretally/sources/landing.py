@@ -4,12 +4,16 @@ Small files, the usual kind, are read whole, so that a record meets its header w
 ones are read in splits by many tasks and joined to their headers.
 
 A table of *records* has ``file_name``, that file's ``header`` as a list of names, the record's ``line``
-and its ``fields``. Names lose their padding unless ``trim_header`` is off; fields never do. Lines end in LF or CRLF and empty ones are skipped. The header line itself
-appears as a row with null ``line`` and ``fields``, so that a file without records is seen too.
+and its ``fields``. Names lose their padding unless ``trim_header`` is off; fields never do. Lines end in LF
+or CRLF and empty ones are skipped. The header line itself appears as a row with null ``line`` and
+``fields``, so that a file without records is seen too.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,24 +41,21 @@ def file_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def read_records(
     spark: SparkSession,
     folder: str,
-    pattern: str = "*",
-    *,
+    *patterns: str,
     trim_header: bool = True,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The records of the files whose name matches a glob pattern."""
-    texts, long_files = _read_by_size(spark, folder, pattern, whole_file_bytes, line_end="\n")
+    """The records of all files, or of those whose name matches one of the patterns."""
+    texts, long_files = _read_by_size(spark, folder, patterns, whole_file_bytes, line_end="\n")
     records = _with_fields(_lines_under_header(texts, trim_header))
     if long_files.isEmpty():
         return records
     return records.unionByName(records_of_lines(located_lines(long_files), trim_header=trim_header))
 
 
-def read_lines(
-    spark: SparkSession, folder: str, pattern: str = "*", whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, *patterns: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Every ``line`` of the matching files, empty ones included. Lines end in LF, CRLF or CR."""
-    texts, long_files = _read_by_size(spark, folder, pattern, whole_file_bytes, line_end=None)
+    texts, long_files = _read_by_size(spark, folder, patterns, whole_file_bytes, line_end=None)
     lines = F.split(F.regexp_replace("file_text", r"(\r\n|\r|\n)\z", ""), r"\r\n|\r|\n")
     return texts.select(F.explode(lines).alias("line")).unionByName(long_files.toDF("line"))
 
@@ -74,26 +75,31 @@ def located_lines(scan: DataFrame) -> DataFrame:
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """From :func:`located_lines`: each file's first non-empty line and its position."""
-    return _positioned(lines).groupBy("file_name").agg(
-        F.min_by("text", "position").alias("first_line"), F.min("position").alias("first_position")
-    )
+    """From :func:`located_lines`: each file's first non-empty line."""
+    positioned = lines.withColumn("position", F.struct("split", F.monotonically_increasing_id()))
+    return _non_empty(positioned).groupBy("file_name").agg(F.min_by("text", "position").alias("first_line"))
 
 
 def records_of_lines(lines: DataFrame, *, trim_header: bool = True) -> DataFrame:
-    """The records of files that were read line by line; see :func:`located_lines`."""
-    headers = first_lines(lines).select("file_name", "first_position", _header(F.col("first_line"), trim_header))
-    line = F.when(F.col("position") != F.col("first_position"), F.col("text"))
-    joined = summary_join(_positioned(lines), headers, ["file_name"])
-    return _with_fields(joined.withColumn("line", line))
-
-
-def _positioned(lines: DataFrame) -> DataFrame:
-    """The non-empty lines with a position in their file. A scan numbers its rows the same way every time."""
-    position = F.struct("split", F.monotonically_increasing_id().alias("row")).alias("position")
+    """The records of files that were read line by line; see :func:`located_lines`.
+
+    Two scans need not split a file alike, so the header cannot be found again by its position. Instead, the
+    lines that equal it are counted, and all but one of them are records.
+    """
+    headers = first_lines(lines).select("*", _header(F.col("first_line"), trim_header))
+    headed = summary_join(_non_empty(lines), headers, ["file_name"])
+    like_header = F.col("text") == F.col("first_line")
+    copies = headed.where(like_header).groupBy("file_name", "header", "text").count()
+    numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    repeats = numbered.select("file_name", "header", F.when(F.col("copy") > 1, F.col("text")).alias("line"))
+    others = headed.where(~like_header).select("file_name", "header", F.col("text").alias("line"))
+    return _with_fields(others.unionByName(repeats))
+
+
+def _non_empty(lines: DataFrame) -> DataFrame:
     text = F.col("text")
-    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("text")
-    return lines.select("file_name", position, bare).where(text != "")
+    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.where(~text.isin("", "\r")).withColumn("text", bare)
 
 
 def _lines_under_header(texts: DataFrame, trim_header: bool) -> DataFrame:
@@ -112,12 +118,14 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 
 
 def _read_by_size(
-    spark: SparkSession, folder: str, pattern: str, limit: int, line_end: str | None
+    spark: SparkSession, folder: str, patterns: Sequence[str], limit: int, line_end: str | None
 ) -> tuple[DataFrame, DataFrame]:
     """The whole texts of the small files and the lines of the others. Size is tested on the listing."""
+    # Only * and ? are wildcards in a pattern, so Hadoop's others are escaped.
+    glob = "{" + ",".join(re.sub(r"[][{},\\]", r"\\\g<0>", pattern) for pattern in patterns or ["*"]) + "}"
     is_small = F.col("_metadata.file_size") <= limit
-    texts = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern).where(is_small)
-    lines = spark.read.text(folder, lineSep=line_end, pathGlobFilter=pattern).where(~is_small)
+    texts = spark.read.text(folder, wholetext=True, pathGlobFilter=glob).where(is_small)
+    lines = spark.read.text(folder, lineSep=line_end, pathGlobFilter=glob).where(~is_small)
     return texts.select(_scanned_name(), F.col("value").alias("file_text")), lines
 
 

@@ -9,7 +9,6 @@ from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caretally.sources.filesystem import child_names, folder_size, resolve
 from caretally.sources.parquet import group_for_writing, write_table

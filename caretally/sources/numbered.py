@@ -30,11 +30,13 @@ class _NumberedFolders:
         return f"{self.path}/{self.label}={number}"
 
     def numbers(self) -> list[int]:
-        """The numbers of the complete folders, ascending. Only the highest can be unfinished."""
+        """The numbers of the folders, ascending, up to the last complete one."""
         prefix = f"{self.label}="
         names = child_names(self.spark, self.path)
         found = sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-        return found[:-1] if found and not self.has(found[-1]) else found
+        while found and not self.has(found[-1]):
+            found.pop()
+        return found
 
     def has(self, number: int) -> bool:
         """Whether that folder was written to its end."""
@@ -69,10 +71,9 @@ class VersionedTable(_NumberedFolders):
 
     def read(self, version: int | None = None) -> DataFrame:
         """The given version, by default the newest."""
-        versions = self.numbers()
-        version = max(versions, default=None) if version is None else version
-        if version not in versions:
-            raise FileNotFoundError(f"No such version at {self.path}; it holds {versions}.")
+        version = max(self.numbers(), default=1) if version is None else version
+        if not self.has(version):
+            raise FileNotFoundError(f"There is no complete version {version} at {self.path}.")
         return self._reader().parquet(self.folder(version))
 
     def read_or_start(self, initial: DataFrame) -> DataFrame:
@@ -95,3 +96,7 @@ class AppendTable(_NumberedFolders):
         if not folders and not self.schema:
             raise FileNotFoundError(f"Nothing has been stored at {self.path}.")
         return self._reader().parquet(*folders)
+
+    def columns(self) -> list[str]:
+        """The columns of all batches together; none if there is no batch."""
+        return self.read().columns if self.numbers() else []

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from caretally.operators.parallelism import task_count
+from caretally.sources.filesystem import child_names
+
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_|spark-staging-)|\w+=")
+
 
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier run's table and marks it complete, whatever the cluster's defaults are.
 
-def replacing_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its target and marks it complete, whatever the cluster's defaults are."""
+    Raises:
+        FileExistsError: If the path holds anything that Spark did not write, as a mistyped one might.
+    """
+    if foreign := [name for name in child_names(rows.sparkSession, path) if not _WRITTEN_BY_SPARK.match(name)]:
+        raise FileExistsError(f"{path} holds {foreign[0]!r}, which is no part of a table, and will not be replaced.")
     return (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -19,13 +30,13 @@ def replacing_writer(rows: DataFrame) -> DataFrameWriter:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows, replacing an earlier run's, and return the stored table."""
-    replacing_writer(rows).parquet(path)
+    replacing_writer(rows, path).parquet(path)
     return read_like(rows, path)
 
 
 def write_partitioned(rows: DataFrame, path: str, partition: str, row_key: str) -> DataFrame:
     """Store the rows in one folder per value of ``partition``, and return the stored table."""
-    replacing_writer(group_for_writing(rows, partition, row_key)).partitionBy(partition).parquet(path)
+    replacing_writer(group_for_writing(rows, partition, row_key), path).partitionBy(partition).parquet(path)
     return read_like(rows, path)
 
 

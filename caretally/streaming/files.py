@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caretally.functions import not_null
@@ -13,7 +12,7 @@ from caretally.plans.landing.feeds import AWARD_TYPES
 from caretally.sources.landing import located_lines, records_of_lines
 from caretally.sources.numbered import AppendTable
 from caretally.sources.workspace import output_folder
-from caretally.streaming.replay import arrival_waves, catch_up
+from caretally.streaming.replay import DEFAULT_WAVES, arrival_waves, catch_up
 from caretally.streaming.sinks import for_each_batch
 
 
@@ -29,17 +28,20 @@ def start_award_ingest(
 
     Senders must move a file into the folder whole. Its modification time does not matter.
     """
-    scan = spark.readStream.schema("value string").options(maxFileAge="36500d", lineSep="\n", pathGlobFilter=AWARD_FILES)
+    reader = spark.readStream.schema("value string").option("maxFileAge", "36500d")
+    scan = reader.text(watched_dir, lineSep="\n", pathGlobFilter=AWARD_FILES)
     fields = [field_at("fields", position).alias(name) for position, name in enumerate(AWARD_TYPES)]
 
     def store(lines: DataFrame, number: int) -> None:
         records = records_of_lines(lines).where(not_null("line"))
         raw_awards_table(spark, target_dir).write_once(records.select("file_name", *fields), number)
 
-    return for_each_batch(located_lines(scan.text(watched_dir)), store, checkpoint, every)
+    return for_each_batch(located_lines(scan), store, checkpoint, every)
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, waves: int = 2) -> DataFrame:
+def stream_file_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, waves: int = DEFAULT_WAVES
+) -> DataFrame:
     """Let the archived files arrive in a watched folder, and append each award file's records to a raw table."""
     folder = output_folder(spark, "stream_file_ingest", output_dir)
     target_dir = f"{folder}/raw_awards"

@@ -20,6 +20,7 @@ from caretally.plans.payments.remittance import DEAD_LETTER, DECODED, DECODED_CO
 from caretally.sources.numbered import AppendTable, VersionedTable
 from caretally.sources.tables import read_table
 from caretally.sources.workspace import output_folder
+from caretally.streaming.dedup import first_deliveries, within_watermark
 from caretally.streaming.replay import DEFAULT_WAVES, replay
 from caretally.streaming.sinks import UpsertTable, append_to, for_each_batch
 
@@ -29,24 +30,11 @@ _HOURLY = """
 """
 
 
-def first_deliveries(events: DataFrame, retention: str | None = None) -> DataFrame:
-    """Drop redeliveries. Without a ``retention`` all ids are remembered, and messages may come in any order.
-
-    With one, such as ``"1 day"``, ids are forgotten that long after their ``enqueued_at``, and first deliveries must
-    not fall further behind than that. A redelivery keeps its first ``enqueued_at``, so even one that comes after
-    its id is forgotten is dropped, for being late.
-    """
-    if retention is None:
-        return events.dropDuplicates(["message_id"])
-    timed = events.withColumn("_enqueued", to_event_time("enqueued_at")).withWatermark("_enqueued", retention)
-    return timed.dropDuplicates(["message_id", "_enqueued"]).drop("_enqueued")
-
-
 def start_deduplication(
     events: DataFrame, folder: str, retention: str = "1 day", every: str | None = None
 ) -> StreamingQuery:
     """Append the first delivery of each message to ``payments``."""
-    return append_to(first_deliveries(events, retention), f"{folder}/payments", f"{folder}/checkpoint", every)
+    return append_to(_new_messages(events, retention), f"{folder}/payments", f"{folder}/checkpoint", every)
 
 
 def start_decoding(events: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -69,7 +57,8 @@ def start_hourly_totals(
     events: DataFrame, folder: str, retention: str | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Keep totals per carrier and clock hour of posting. No window is ever closed, so no message is too late."""
-    messages = first_deliveries(events.where(not_null("posted_at")), retention)
+    posted = events.where(not_null("posted_at")).select("message_id", "enqueued_at", "posted_at", "carrier", "amount")
+    messages = _new_messages(posted, retention)
     hour = F.col("posted_at").cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("posted_at"))
     totals = messages.groupBy(hour.alias("window_start"), "carrier").agg(
         F.count("*").alias("message_count"),
@@ -80,13 +69,15 @@ def start_hourly_totals(
     return for_each_batch(totals, table.merge, f"{folder}/checkpoint", every, output_mode="update")
 
 
-def start_daily_close(events: DataFrame, folder: str, wait: str = "24 hours", every: str | None = None) -> StreamingQuery:
+def start_daily_close(
+    events: DataFrame, folder: str, wait: str = "24 hours", every: str | None = None
+) -> StreamingQuery:
     """Append each day's total to ``daily_payments`` once posting times have passed its end by ``wait``.
 
     The day's state is then dropped, and so is any message for it that comes later still.
     """
     posted = events.where(not_null("posted_at")).withColumn("posted", to_event_time("posted_at"))
-    messages = posted.withWatermark("posted", wait).dropDuplicates(["message_id", "posted"])
+    messages = within_watermark(posted.select("message_id", "posted", "amount"), "message_id", "posted", wait)
     days = messages.groupBy(F.window("posted", "1 day")).agg(
         F.count("*").alias("message_count"),
         money_total(F.when(F.col("amount") > 0, F.col("amount"))).alias("received"),
@@ -112,7 +103,9 @@ def start_location_revenue(
             F.count_if(F.col("amount") < 0).alias("refund_count"),
             money_total("amount").alias("net_amount"),
         )
-        added = per_claim.join(sites, "claim_id", "left").drop("claim_id")
+        # An outer join cannot broadcast its left side. This can, and then spares the claims a shuffle.
+        paid_sites = sites.join(per_claim, "claim_id", "left_semi")
+        added = per_claim.join(paid_sites, "claim_id", "left").drop("claim_id")
         parts = added if number == 1 else added.unionByName(table.read(number - 1))
         totals = parts.groupBy("location_id", "month").agg(
             F.sum("message_count").alias("message_count"),
@@ -121,11 +114,16 @@ def start_location_revenue(
         )
         table.write_once(totals, number)
 
-    return for_each_batch(first_deliveries(events, retention), store, f"{folder}/checkpoint", target_lag)
+    needed = events.select("message_id", "enqueued_at", "posted_at", "claim_id", "amount")
+    return for_each_batch(_new_messages(needed, retention), store, f"{folder}/checkpoint", target_lag)
 
 
 def stream_payment_dedup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str = "1 day", waves: int = DEFAULT_WAVES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    retention: str = "1 day",
+    waves: int = DEFAULT_WAVES,
 ) -> DataFrame:
     """Drop redelivered messages from the payment stream, so that each payment is stored once."""
     folder = output_folder(spark, "stream_payment_dedup", output_dir)
@@ -154,7 +152,11 @@ def stream_hourly_payments(
 
 
 def stream_late_payments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, wait: str = "24 hours", waves: int = DEFAULT_WAVES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    wait: str = "24 hours",
+    waves: int = DEFAULT_WAVES,
 ) -> DataFrame:
     """Close each day's payment total once, after waiting for late messages. Days that are still open give no row."""
     folder = output_folder(spark, "stream_late_payments", output_dir)
@@ -176,6 +178,10 @@ def stream_location_revenue(
     return VersionedTable(spark, f"{folder}/location_revenue").read()
 
 
+def _new_messages(events: DataFrame, retention: str | None) -> DataFrame:
+    return first_deliveries(events, "message_id", "enqueued_at", retention)
+
+
 def _replay_payments(
     spark: SparkSession,
     data_dir: str,

@@ -36,7 +36,8 @@ ACCOUNTS = ["A1", "A2", "A3", "a1", " A1", "", EMOJI, WIDE_A, None]
 CODES = ["C1", "C2", "C3", "C4", "C5", "C6", "C7", "C8", "C9", "c1", None]
 GOOD_DATES = ["2024-03-10", "03/10/2024", "2024-02-29", "2024-12-01", "2024-12-31", "2025-01-02", "07/04/2024"]
 DATE_TEXTS = [*GOOD_DATES * 4, "2024-02-30", "2024-3-1", " 2024-03-10", "2024-03-10\n", "0000-01-01", "45410", "", None]
-NUMBER_TEXTS = [*["100", "100.0", "0", "-1", "-2.5", "007", "3"] * 3, "1e3", "+1", ".5", "5.", "$1,200.00", "NaN", "", None]
+GOOD_NUMBERS = ["100", "100.0", "0", "-1", "-2.5", "007", "3"]
+NUMBER_TEXTS = [*GOOD_NUMBERS * 3, "1e3", "+1", ".5", "5.", "$1,200.00", "NaN", "", None]
 NOTES = [
     "",
     "URGENT: 39801 356, 2102 1111",
@@ -102,7 +103,8 @@ AWARD_LINES = [
 ]
 MILEAGE_LINES = ["Ann Ash,2024-03-10,12,true,", "Bo Ash,,-3,FALSE,", "Bo Ash,2024-03-11,99999999999999999999,,,x", "Cy"]
 LOG_PIECES = ["copied\n", "copied\r\n", " Copied \r", "\n", f"{EMOJI}{NEXT_LINE}\n", "\N{BYTE ORDER MARK}x\n", "no end"]
-COVERAGE_RECORDS = [{"account": "A1", "carrier": 'É "Q"', "active": True, "plan": {"copay": 12.5}}, {}, {"plan": None}, None]
+COVERED = {"account": "A1", "carrier": 'É "Q"', "active": True, "plan": {"copay": 12.5}}
+COVERAGE_RECORDS = [COVERED, {}, {"plan": None}, None]
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> str:
@@ -210,13 +212,13 @@ class _Generator:
                 for site, market in (("S1", "North"), ("S2", "North"), ("S3", None), ("S4", "South"))
             ],
             "fee_schedule": [
-                {"cpt_code": code, "procedure_name": f"Care {code}", "category": category, "list_price": self.pick(MONEY)}
+                {"cpt_code": code, "procedure_name": code * 2, "category": category, "list_price": self.pick(MONEY)}
                 for code, category in zip(CODES, ["Heart"] * 7 + ["heart", None], strict=False)
             ],
         }
 
     def claims(self) -> list[dict]:
-        amounts = ["total_payments", "due_patient", "due_insurance", "payment_1", "payment_2", "payment_3", "payment_last"]
+        amounts = ["total_payments", "due_patient", "due_insurance", *(f"payment_{n}" for n in (1, 2, 3, "last"))]
         categories = ["secondary_code", "primary_carrier", "secondary_carrier", "claim_class", "provider_category"]
         return self.rows(
             600,

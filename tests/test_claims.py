@@ -9,7 +9,6 @@ from caretally.operators.quality import QualityError, RowRule
 from caretally.operators.sets import differing_rows, fingerprint
 from caretally.plans import cases, claims
 from caretally.plans.claims.receivables import Band
-from caretally.sources.tables import read_table
 from tests.support import data_files, final_plan, rows_of, sample_dir, stopping_at, write_tables
 
 

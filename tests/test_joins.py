@@ -89,7 +89,10 @@ def test_any_and_all_follow_three_valued_logic(table, comparison):
     rows = table(itertools.product([0, 1, 2, 3, 4, None], groups), "x int, items array<int>")
     summaries = rows.select("items", F.explode("items").alias("y")).groupBy("items").agg(members("y").alias("group"))
     found = rows.join(summaries, "items", "left").select(
-        "x", F.col("items").cast("string"), holds_for_any("x", comparison, "group"), holds_for_all("x", comparison, "group")
+        "x",
+        F.col("items").cast("string"),
+        holds_for_any("x", comparison, "group"),
+        holds_for_all("x", comparison, "group"),
     )
     expected = rows.selectExpr(
         "x", "string(items)", f"exists(items, y -> x {comparison} y)", f"forall(items, y -> x {comparison} y)"

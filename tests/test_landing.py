@@ -56,7 +56,8 @@ def test_files_read_in_splits_give_what_whole_files_give(spark, awkward_dir, tmp
 def test_only_good_files_are_accepted(spark, tmp_path):
     announced = files(awards_20240601_1=AWARDS, awards_20240701_2="header only", stray=AWARDS)
     landing.landing_file_manifest(spark, write_tables(tmp_path, landing_files=announced), str(tmp_path))
-    assert {path.name: path.read_text() for path in (tmp_path / "accepted").iterdir()} == {"awards_20240601_1.csv": AWARDS}
+    accepted = {path.name: path.read_text() for path in (tmp_path / "accepted").iterdir()}
+    assert accepted == {"awards_20240601_1.csv": AWARDS}
 
 
 def test_no_file_is_loaded_twice_across_stops_and_reruns(spark, table, inbox, tmp_path, monkeypatch):
@@ -69,7 +70,11 @@ def test_no_file_is_loaded_twice_across_stops_and_reruns(spark, table, inbox, tm
     for _ in range(2):
         report = landing.load_landing_folder(spark, str(inbox), str(tmp_path), routes)
 
-    assert rows_of(report) == [("awards_1.csv", "awards", 1, 1), ("awards_2.csv", "awards", 1, 0), ("notes.csv", "others", 1, 0)]
+    assert rows_of(report) == [
+        ("awards_1.csv", "awards", 1, 1),
+        ("awards_2.csv", "awards", 1, 0),
+        ("notes.csv", "others", 1, 0),
+    ]
     assert finished and finished.items() < data_files(tmp_path).items()
     awards, others, errors = (
         AppendTable(spark, str(tmp_path / name)).read() for name in ("tables/awards", "tables/others", "errors/awards")

@@ -46,7 +46,7 @@ def test_a_backfill_touches_only_its_range_and_can_be_repeated(events, tmp_path)
     assert outside.items() < data_files(tmp_path).items()
 
 
-@pytest.mark.parametrize(("day", "complaint"), [(date(2024, 3, 9), "lie outside"), (date(2024, 3, 10), "no replacement")])
+@pytest.mark.parametrize(("day", "complaint"), [(date(2024, 3, 9), "outside"), (date(2024, 3, 10), "no replacement")])
 def test_a_backfill_that_does_not_fit_its_range_writes_nothing(events, table, tmp_path, day, complaint):
     load_payment_days(events, str(tmp_path / "days"))
     before, rows = data_files(tmp_path), table([(1, day)], "message_id bigint, posted_on date")
@@ -80,7 +80,8 @@ def test_estimated_quartiles_are_own_amounts_near_their_position(spark, tmp_path
     }
     paid = [(carrier, amount) for carrier, values in amounts.items() for amount in [*values, None]]
     rows = [{"message_id": n, "carrier": carrier, "amount": amount} for n, (carrier, amount) in enumerate(paid)]
-    found = payments.payment_approx_quartiles(spark, write_tables(tmp_path, payment_events=rows + rows[:9000])).collect()
+    data_dir = write_tables(tmp_path, payment_events=rows + rows[:9000])
+    found = payments.payment_approx_quartiles(spark, data_dir).collect()
     assert {row.carrier: row.amount_count for row in found} == {name: len(values) for name, values in amounts.items()}
     for carrier, count, *estimates in found:
         for fraction, estimate in zip((0.25, 0.5, 0.75), estimates, strict=True):

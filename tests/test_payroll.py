@@ -21,7 +21,8 @@ def line(site, pay_code, scheduled, clocked, period=JUNE):
 
 
 def award(site, kind, amount):
-    return {"full_name": "Ann Ash", "facility": site, "bonus_type": kind, "effective_date": JUNE, "total_amount": amount}
+    granted = {"facility": site, "bonus_type": kind, "total_amount": amount}
+    return {"full_name": "Ann Ash", "effective_date": JUNE} | granted
 
 
 @pytest.fixture
@@ -48,7 +49,8 @@ def test_a_rerun_replaces_the_contribution_report(spark, bonus_dir, tmp_path):
 
 def test_a_bonus_can_be_tied_to_one_month(spark, table, tmp_path):
     data_dir = write_tables(tmp_path, pay_hours=[line("S1", None, 0, 1), line("S1", None, 0, 1, JULY)])
-    bonuses = table([("Ann", "Ash", "2024-07", 80.0)], "first_name string, last_name string, month string, bonus double")
+    schema = "first_name string, last_name string, month string, bonus double"
+    bonuses = table([("Ann", "Ash", "2024-07", 80.0)], schema)
     allocated = allocate_bonus(location_shares(read_table(spark, data_dir, "pay_hours")), bonuses, bonuses.columns[:3])
     assert rows_of(allocated, "month", "bonus_distributed") == [("2024-06", None), ("2024-07", 80)]
 

@@ -12,6 +12,7 @@ from caretally.plans.staff.exports import extract_staff
 from caretally.sources.csv_files import HeaderError, read_extract
 from caretally.sources.jdbc import Database
 from caretally.sources.numbered import AppendTable, VersionedTable
+from caretally.sources.parquet import write_table
 from caretally.sources.tables import read_table
 from caretally.sources.workspace import shared_folder, stage
 from tests.support import final_plan, rows_of, sample_dir
@@ -36,6 +37,13 @@ def test_appended_batches_may_add_columns(spark, table, tmp_path):
     assert rows_of(batches.read(), "a", "b") == [(1, None), (2, "x")]
 
 
+def test_a_folder_that_holds_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "ledger.xlsx").write_text("someone's work")
+    with pytest.raises(FileExistsError, match="ledger.xlsx"):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "ledger.xlsx").exists()
+
+
 def test_staged_rows_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in stage(spark.range(3)).inputFiles())
@@ -49,12 +57,12 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_an_extract_is_read_by_its_trimmed_header(spark, tmp_path):
-    (tmp_path / "one.csv").write_bytes(b'\xef\xbb\xbf day ,note, id\r\n2024-01-02,x,1\r\n')
+    (tmp_path / "one.csv").write_bytes(b"\xef\xbb\xbf day ,note, id\r\n2024-01-02,x,1\r\n")
     (tmp_path / "two.csv").write_bytes(b'day,"note ",id\n,"two\nlines",2\n')
     assert rows_of(read_extract(spark, str(tmp_path), "id int, day date")) == [(1, date(2024, 1, 2)), (2, None)]
 
 
-@pytest.mark.parametrize(("header", "complaint"), [("id", r"two\.csv .* lacks .* day"), ("day,id", "different headers")])
+@pytest.mark.parametrize(("header", "complaint"), [("id", r"two\.csv .* lacks .* day"), ("day,id", "different")])
 def test_an_extract_with_a_wrong_header_is_refused(spark, tmp_path, header, complaint):
     (tmp_path / "one.csv").write_text("id,day\n")
     (tmp_path / "two.csv").write_text(f"{header}\n")
@@ -70,7 +78,8 @@ def database(spark, tmp_path_factory):
 
 
 def test_the_database_filters_and_no_id_outside_the_bounds_is_lost(spark, table, database):
-    people = [(number, "Zoë ", "", title, Decimal("1.25")) for number, title in enumerate(["Standard", "standard"] * 50)]
+    titles = ["Standard", "standard"] * 50
+    people = [(number, "Zoë ", "", title, Decimal("1.25")) for number, title in enumerate(titles)]
     schema = "staff_id bigint, first_name string, last_name string, job_title string, salary decimal(12,2)"
     database.write(table(people, schema), "people")
     extracted = extract_staff(spark, database, "people", bounds=(40, 60))
@@ -82,8 +91,9 @@ def test_the_database_filters_and_no_id_outside_the_bounds_is_lost(spark, table,
 
 def test_a_failed_load_leaves_the_published_table(spark, database):
     database.publish(spark.range(3), "numbers")
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped by the test").isNull())
     with pytest.raises(Exception, match="stopped by the test"):
-        database.publish(spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped by the test").isNull()), "numbers")
+        database.publish(failing, "numbers")
     assert rows_of(database.read_parts(spark, "numbers", ['"id" < 1', '"id" >= 1'])) == [(0,), (1,), (2,)]
     tables = spark.read.jdbc(database.url, "SYS.SYSTABLES").where(F.col("TABLENAME").startswith("NUMBERS"))
     assert rows_of(tables, "TABLENAME") == [("NUMBERS",)]
@@ -91,7 +101,7 @@ def test_a_failed_load_leaves_the_published_table(spark, database):
 
 def test_rows_that_a_retried_task_wrote_twice_are_not_published(spark, database, monkeypatch):
     write = Database.write
-    monkeypatch.setattr(Database, "write", lambda self, rows, name: write(self, rows.union(rows), name))
+    monkeypatch.setattr(Database, "write", lambda self, rows, name, mode: write(self, rows.union(rows), name, mode))
     with pytest.raises(RuntimeError, match="6 rows instead of 3"):
         database.publish(spark.range(3), "doubled")
     assert not database.has_table(spark, "doubled")

@@ -22,7 +22,8 @@ def deliver(spark, table, tmp_path):
         times = [(number, datetime(2024, 3, day, hour)) for number, day, hour in messages]
         rows = [(number, None, None, None, time, time, Decimal(1), None) for number, time in times]
         table(rows, SCHEMAS["payment_events"]).write.parquet(str(tmp_path / "inbox"), mode="append")
-        query = start(spark.readStream.schema(SCHEMAS["payment_events"]).parquet(str(tmp_path / "inbox")), str(tmp_path))
+        stream = spark.readStream.schema(SCHEMAS["payment_events"]).parquet(str(tmp_path / "inbox"))
+        query = start(stream, str(tmp_path))
         catch_up(query)
         return query
 
@@ -37,6 +38,13 @@ def test_a_redelivery_is_dropped_even_after_its_id_is_forgotten(spark, deliver,
     assert [spark.conf.get(name, None) for name in STATE_ON_DISK] == [None, None]
 
 
+def test_a_storm_of_redeliveries_does_not_reach_the_state_store(deliver):
+    query = deliver(start_deduplication, *[(1, 1, 0)] * 20_000)
+    state = query.recentProgress[0].stateOperators[0]
+    assert state.numRowsUpdated == 1
+    assert state.customMetrics["numDroppedDuplicateRows"] < 100
+
+
 def test_a_day_closes_once_after_the_wait_and_is_never_revised(spark, deliver, tmp_path):
     def closed():
         return rows_of(spark.read.parquet(str(tmp_path / "daily_payments")), "posted_on", "message_count")
@@ -53,7 +61,7 @@ def test_a_day_closes_once_after_the_wait_and_is_never_revised(spark, deliver, t
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_closed_days_count_every_message_that_came_on_time(spark, awkward_dir, tables):
     data_dir = awkward_dir if tables == "awkward" else sample_dir("sf0.01")
-    closed = {day: (count, received) for day, count, received in streaming.stream_late_payments(spark, data_dir).collect()}
+    closed = {day: figures for day, *figures in streaming.stream_late_payments(spark, data_dir).collect()}
     for bounds in run_sql(named_sql("closed_day_bounds"), data_dir).to_pylist():
         count, received = closed.pop(bounds["posted_on"], (0, 0))
         assert bounds["least_count"] <= count <= bounds["greatest_count"]
