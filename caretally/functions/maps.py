@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from caretally.functions import ColumnOrName
 
 
+def with_distinct_keys(mapping: ColumnOrName) -> Column:
+    """The map with the first value of each key. ``from_json`` lets repeats through, and editing then fails on them."""
+    keys = F.array_distinct(F.map_keys(mapping))
+    return F.map_from_arrays(keys, F.transform(keys, lambda key: F.try_element_at(mapping, key)))
+
+
 def without_keys(mapping: ColumnOrName, *keys: str) -> Column:
     """The map without the given keys, present or not."""
     return F.map_filter(mapping, lambda key, _: ~key.isin(list(keys)))

@@ -16,7 +16,7 @@ from caretally.ml.scaling import Scale, fit_scales
 from caretally.ml.split import SEED
 from caretally.operators.parallelism import task_count
 from caretally.operators.quantiles import column_medians
-from caretally.sources.workspace import shared_folder
+from caretally.sources.workspace import checkpoint
 
 UNKNOWN = "Unknown"
 PREDICTION = "prediction"
@@ -79,15 +79,13 @@ class Regressor:
         Numeric features are filled with their training median. Text features become indicators, with null
         as ``Unknown`` and none set for an unseen value.
         """
-        spark = training.sparkSession
         count, least, greatest = training.agg(F.count("*"), F.min(label), F.max(label)).first()
         if not count:
             return None
         # Bootstrap samples are drawn per partition, so a fixed arrangement makes training repeatable. The
         # checkpoint spares each of the learner's many passes the lineage of the features.
-        shared_folder(spark)
-        tasks = min(task_count(spark), math.ceil(count / MIN_TRAINING_ROWS_PER_TASK))
-        rows = training.select(key, *features, label).repartition(tasks, key).sortWithinPartitions(key).checkpoint()
+        tasks = min(task_count(training.sparkSession), math.ceil(count / MIN_TRAINING_ROWS_PER_TASK))
+        rows = checkpoint(training.select(key, *features, label).repartition(tasks, key).sortWithinPartitions(key))
 
         estimator = learner.estimator().setParams(featuresCol="_features", labelCol=label, predictionCol="_raw")
         # Rounding can carry a mean a hair outside the range of the values that it was taken from.

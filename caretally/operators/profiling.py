@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretally.functions import not_null
 from caretally.functions.numeric import nan_to_null
 from caretally.functions.text import strip
+from caretally.operators.parallelism import spread
 from caretally.operators.quantiles import numeric_values, quantiles
 from caretally.sources.literals import literal_table
 
@@ -23,27 +25,17 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Each column's position and type, and its counts of rows and of non-null, blank and distinct values.
-
-    One scan turns cells into rows, with a slot for each type so that no value is converted to text.
-    """
-    columns = [(name, ordinal, kind) for ordinal, (name, kind) in enumerate(rows.dtypes, start=1)]
-    slots = list(dict.fromkeys(["string", *(kind for _, kind in rows.dtypes)]))
-    cells = []
-    for name, ordinal, kind in columns:
-        value = nan_to_null(rows[ordinal - 1]) if kind in ("float", "double") else rows[ordinal - 1]
-        filled = [(value if slot == kind else F.lit(None)).cast(slot) for slot in slots]
-        cell = F.struct(F.lit(ordinal).alias("ordinal"), *(c.alias(f"slot_{i}") for i, c in enumerate(filled)))
-        cells.append(F.when(value.isNotNull(), cell).alias(f"cell_{ordinal}"))
-    values = rows.select(*cells).unpivot([], None, "source", "cell").dropna().select("cell.*")
-    figures = values.groupBy(*values.columns).count().groupBy("ordinal").agg(
+    """Each column's position and type, and its counts of rows and of non-null, blank and distinct values."""
+    cells = _filled_cells(spread(rows))
+    figures = cells.groupBy(*cells.columns).count().groupBy("column_name").agg(
         F.sum("count").alias("non_null_count"),
-        F.sum(F.when(strip("slot_0") == "", F.col("count"))).alias("blank_count"),
+        F.sum(F.when(strip("string") == "", F.col("count"))).alias("blank_count"),
         F.count("*").alias("distinct_count"),
     )
+    columns = [(name, ordinal, kind) for ordinal, (name, kind) in enumerate(rows.dtypes, start=1)]
     listed = literal_table(rows.sparkSession, columns, "column_name string, ordinal int, data_type string")
-    listed = listed.withColumn("row_count", rows.agg(F.count("*")).scalar())
-    return listed.join(figures, "ordinal", "left").fillna(0).select(*listed.columns, *figures.columns[1:])
+    counted = listed.withColumn("row_count", rows.agg(F.count("*")).scalar())
+    return counted.join(figures, "column_name", "left").fillna(0)
 
 
 def summary_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -64,3 +56,16 @@ def summary_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return moments.join(quartiles, "column_name", "left").select(
         "column_name", "value_count", "mean_value", "std_dev", "min_value", *QUARTILES, "max_value"
     )
+
+
+def _filled_cells(rows: DataFrame) -> DataFrame:
+    """One row per cell that is neither null nor NaN, with a column for each type, so that no value is converted."""
+    kinds = dict.fromkeys(["string", *(kind for _, kind in rows.dtypes)])
+
+    def cell(name: str, own_kind: str) -> Column:
+        value = nan_to_null(name) if own_kind in ("float", "double") else F.col(name)
+        slots = [(value if kind == own_kind else F.lit(None)).cast(kind).alias(kind) for kind in kinds]
+        return F.when(value.isNotNull(), F.struct(*slots)).alias(name)
+
+    cells = rows.select(*(cell(*column) for column in rows.dtypes)).unpivot([], None, "column_name", "cell")
+    return cells.where(not_null("cell")).select("column_name", "cell.*")

@@ -84,7 +84,7 @@ def infer_types(records: DataFrame) -> DataFrame:
 
     ``fits_storage`` is false where integers are too long for a bigint.
     """
-    cells = records.select("fields", F.posexplode("header").alias("position", "column_name"))
+    cells = records.select("fields", F.posexplode_outer("header").alias("position", "column_name"))
     values = cells.select("column_name", field_at("fields", F.col("position")).alias("value"))
     value = F.col("value")
     candidates = [
@@ -100,7 +100,7 @@ def infer_types(records: DataFrame) -> DataFrame:
 
 def _column_names(records: DataFrame, preferred: Sequence[str], taken: Sequence[str]) -> list[str]:
     """The header names that become columns, in about the order in which files have them."""
-    headers = records.where(F.col("line").isNull()).select(F.posexplode("header").alias("position", "name"))
+    headers = records.where(F.col("line").isNull()).select(F.posexplode_outer("header").alias("position", "name"))
     usage = headers.groupBy("name").agg(F.count("*").alias("files"), F.avg("position").alias("position"))
     commonest = usage.orderBy(F.col("name").isin(list(preferred)).desc(), F.desc("files"), "name").take(MAX_COLUMNS)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,10 +25,10 @@ def occurrences(tables: Mapping[str, DataFrame]) -> DataFrame:
     return rows.groupBy(*rows.columns[1:]).agg(*counts)
 
 
-def fingerprint(rows: DataFrame) -> Column:
-    """Aggregate: a 64-bit checksum of all rows, in any order. Hashing passes over nulls, so they are marked."""
+def fingerprint(rows: DataFrame) -> int:
+    """A checksum of all rows, in any order: the sum of their 64-bit hashes. Hashing skips nulls, so they are marked."""
     row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
-    return F.sum(row_hash.cast("decimal(28,0)"))
+    return int(rows.agg(F.sum(row_hash.cast("decimal(28,0)"))).first()[0] or 0)
 
 
 def differing_rows(left: DataFrame, right: DataFrame) -> int:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from caretally.operators.parallelism import run_together, task_count
 from caretally.operators.sets import differing_rows, fingerprint, stack
 from caretally.sources.catalog import ensure_database, replace_bucketed
 from caretally.sources.filesystem import folder_size
-from caretally.sources.literals import literal_table
 from caretally.sources.parquet import read_like, replacing_writer
 from caretally.sources.tables import read_table
 from caretally.sources.workspace import output_folder
@@ -23,11 +22,6 @@ from caretally.sources.workspace import output_folder
 FORMATS = (("parquet", "snappy"), ("parquet", "gzip"), ("orc", "snappy"), ("orc", "zlib"))
 HALF_A_CENT = 0.005
 
-_CONVERSION = """
-    file_format string, codec string, row_count bigint, account_count bigint, payments double,
-    differing_rows bigint, size_bytes bigint
-"""
-
 
 def claims_format_conversion(
     spark: SparkSession,
@@ -42,18 +36,24 @@ def claims_format_conversion(
     """
     folder = output_folder(spark, "claims_format_conversion", output_dir)
     claims = read_table(spark, data_dir, "claims")
-    original = claims.agg(fingerprint(claims)).first()[0]
+    original = fingerprint(claims)
 
-    def convert(file_format: str, codec: str) -> tuple:
+    def convert(file_format: str, codec: str) -> DataFrame:
         target = f"{folder}/{file_format}_{codec}"
         replacing_writer(claims, target).save(target, file_format, compression=codec)
         copy = spark.read.load(target, file_format, claims.schema)
-        checksum, rows, payments = copy.agg(fingerprint(copy), F.count("*"), total("total_payments")).first()
-        accounts = copy.agg(F.count_distinct("account")).first()[0]
-        differing = 0 if checksum == original else differing_rows(claims, copy)
-        return file_format, codec, rows, accounts, payments, differing, folder_size(spark, target).size_bytes
-
-    return literal_table(spark, run_together((partial(convert, *layout) for layout in formats), spark), _CONVERSION)
+        differing = 0 if fingerprint(copy) == original else differing_rows(claims, copy)
+        return copy.agg(
+            F.lit(file_format).alias("file_format"),
+            F.lit(codec).alias("codec"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("account").alias("account_count"),
+            total("total_payments").alias("payments"),
+            F.lit(differing).cast("long").alias("differing_rows"),
+            F.lit(folder_size(spark, target).size_bytes).cast("long").alias("size_bytes"),
+        )
+
+    return reduce(DataFrame.unionByName, run_together((partial(convert, *layout) for layout in formats), spark))
 
 
 def reconcile_payments(claims: DataFrame, messages: DataFrame) -> DataFrame:

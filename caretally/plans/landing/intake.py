@@ -9,17 +9,18 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.functions import not_null
 from caretally.functions.text import empty_to_null, matches_glob
 from caretally.operators.joins import skew_join
 from caretally.operators.parallelism import run_together
 from caretally.operators.records import by_header_name, fits_header
 from caretally.operators.sets import stack
 from caretally.plans.landing.archive import AWARD_FILES, HOURS_FILES, MILEAGE_FILES, archived_files, restore_files
-from caretally.sources.landing import file_sizes, list_files, read_records
+from caretally.sources.landing import list_files, read_records
 from caretally.sources.numbered import AppendTable
 from caretally.sources.parquet import write_table
-from caretally.sources.transfer import copy_files
-from caretally.sources.workspace import output_folder
+from caretally.sources.transfer import copy_files, with_file_sizes
+from caretally.sources.workspace import output_folder, stage
 
 PROPER_NAME = r"\A([a-z]+)_[0-9]{8}_[0-9]+\.(?:csv|json|log)\z"
 
@@ -37,13 +38,13 @@ def check_arrivals(announced: DataFrame, landing_dir: str) -> DataFrame:
 
     ``status`` is the first of missing, bad_name, empty and count_mismatch that applies, or else ok.
     """
-    spark = announced.sparkSession
-    counts = read_records(spark, landing_dir, "*.csv").groupBy("file_name").agg(F.count("line").alias("records"))
-    present = list_files(spark, landing_dir).join(file_sizes(spark, landing_dir), "file_name", "left")
-    measured = present.join(counts, "file_name", "left").fillna(0)
-    files = announced.join(measured, "file_name", "left").withColumns({
+    records = read_records(announced.sparkSession, landing_dir, "*.csv")
+    counts = records.groupBy("file_name").agg(F.count("line").alias("records"))
+    measured = with_file_sizes(announced.select("file_name", "arrived_at", "declared_rows"), landing_dir)
+    is_countable = F.col("file_name").endswith(".csv") & F.col("size_bytes").isNotNull()
+    files = measured.join(counts, "file_name", "left").withColumns({
         "feed": empty_to_null(F.regexp_extract("file_name", PROPER_NAME, 1)),
-        "record_count": F.when(F.col("file_name").endswith(".csv"), F.col("records")),
+        "record_count": F.when(is_countable, F.coalesce("records", F.lit(0))),
     })
     status = (
         F.when(F.col("size_bytes").isNull() | F.col("arrived_at").isNull(), "missing")
@@ -65,17 +66,24 @@ def landing_file_manifest(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def load_landing_folder(
-    spark: SparkSession, landing_dir: str, output_dir: str | None = None, routes: Routes = ROUTES
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str | None = None,
+    routes: Routes = ROUTES,
+    inventory: DataFrame | None = None,
 ) -> DataFrame:
     """Load each new file of a folder into the table that ``routes`` assigns to its name, and account for all files.
 
     Records go to ``tables/<target>`` as text, and lines that do not fit their header to ``errors/<target>``.
     A target's ``ledger`` of loaded files is written last. So a rerun loads no file twice, and after a stop it
     redoes just the targets that were unfinished.
+
+    An ``inventory``, a table with the ``file_name`` of every file, is used in place of the folder's listing.
     """
     folder, routes = output_folder(spark, "load_landing_folder", output_dir), _checked_routes(routes)
     target_of_file = F.coalesce(*(F.when(matches_glob("file_name", pattern), table) for pattern, table in routes))
-    files = list_files(spark, landing_dir).withColumn("target_table", target_of_file)
+    names = list_files(spark, landing_dir) if inventory is None else inventory.select("file_name")
+    files = names.withColumn("target_table", target_of_file)
 
     def load(target: str) -> DataFrame:
         patterns = [pattern for pattern, table in routes if table == target]
@@ -91,8 +99,9 @@ def landing_load_by_name(
 ) -> DataFrame:
     """Load every archived file into the table that its name calls for, setting aside records that do not fit."""
     folder = output_folder(spark, "landing_load_by_name", output_dir)
-    landing_dir = restore_files(archived_files(spark, data_dir), f"{folder}/landing")
-    return load_landing_folder(spark, landing_dir, folder, routes)
+    delivered = archived_files(spark, data_dir).where(not_null("file_text"))
+    inventory = stage(delivered.select("file_name"))
+    return load_landing_folder(spark, restore_files(delivered, f"{folder}/landing"), folder, routes, inventory)
 
 
 def _load_target(records: DataFrame, routed: DataFrame, folder: str, target: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions import not_null
 from caretally.functions.json_text import with_object
-from caretally.functions.maps import sorted_entries, with_entry, without_keys
+from caretally.functions.maps import sorted_entries, with_distinct_keys, with_entry, without_keys
 from caretally.functions.text import to_lower
 from caretally.operators.parallelism import spread
 from caretally.sources.tables import read_table
@@ -53,7 +53,7 @@ def remittance_adjustment_lines(spark: SparkSession, data_dir: str) -> DataFrame
 def remittance_tag_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each readable message's channel and desk tags, then drop its debug tag and mark it as posted."""
     tags = F.coalesce("advice.tags", F.create_map())
-    edited = with_entry(without_keys(tags, "debug"), "stage", "posted")
+    edited = with_entry(without_keys(with_distinct_keys(tags), "debug"), "stage", "posted")
     return _readable_deliveries(spark, data_dir, _TAGS).select(
         "message_id",
         F.try_element_at(tags, F.lit("channel")).alias("channel"),

@@ -32,12 +32,6 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(_delivered_name(F.substring_index("path", "/", -1)))
 
 
-def file_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` and ``size_bytes`` of every file that is not empty. No file is opened."""
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(_scanned_name(), F.col("length").alias("size_bytes"))
-
-
 def read_records(
     spark: SparkSession,
     folder: str,
@@ -56,7 +50,7 @@ def read_records(
 def read_lines(spark: SparkSession, folder: str, *patterns: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Every ``line`` of the matching files, empty ones included. Lines end in LF, CRLF or CR."""
     texts, long_files = _read_by_size(spark, folder, patterns, whole_file_bytes, line_end=None)
-    lines = F.split(F.regexp_replace("file_text", r"(\r\n|\r|\n)\z", ""), r"\r\n|\r|\n")
+    lines = F.split(_without_end(F.replace(_unix_text(), F.lit("\r"), F.lit("\n")), "\n"), "\n")
     return texts.select(F.explode(lines).alias("line")).unionByName(long_files.toDF("line"))
 
 
@@ -97,13 +91,20 @@ def records_of_lines(lines: DataFrame, *, trim_header: bool = True) -> DataFrame
 
 
 def _non_empty(lines: DataFrame) -> DataFrame:
-    text = F.col("text")
-    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.where(~text.isin("", "\r")).withColumn("text", bare)
+    return lines.where(~F.col("text").isin("", "\r")).withColumn("text", _without_end(F.col("text"), "\r"))
+
+
+def _unix_text() -> Column:
+    """A file's text with LF for CRLF. Splitting at one character is several times faster than at a pattern."""
+    return F.replace("file_text", F.lit("\r\n"), F.lit("\n"))
+
+
+def _without_end(text: Column, character: str) -> Column:
+    return F.when(text.endswith(character), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def _lines_under_header(texts: DataFrame, trim_header: bool) -> DataFrame:
-    files = texts.select("file_name", F.array_remove(F.split("file_text", r"\r?\n"), "").alias("lines"))
+    files = texts.select("file_name", computed_once(F.array_remove(F.split(_unix_text(), "\n"), "")).alias("lines"))
     headed = files.select("*", _header(F.get("lines", 0), trim_header))
     lines = headed.select("file_name", "header", F.posexplode_outer("lines").alias("index", "text"))
     return lines.where(not_null("index")).withColumn("line", F.when(F.col("index") > 0, F.col("text")))

@@ -1,4 +1,4 @@
-"""Writing and copying whole files under names of their own, which Spark's writers cannot do.
+"""Writing, copying and looking up whole files by name, which Spark's readers and writers cannot do.
 
 The executors do the work. A file appears under its name only when it is complete, and a retried task
 writes the same bytes again, so losing an executor is harmless.
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from caretally.functions import not_null
 from caretally.functions.custom import ship_with_tasks
@@ -53,6 +54,20 @@ def copy_files(names: DataFrame, source_folder: str, target_folder: str) -> int:
     return _for_each_batch(names.select("file_name"), copy)
 
 
+def with_file_sizes(names: DataFrame, folder: str) -> DataFrame:
+    """Add the ``size_bytes`` of the file that each ``file_name`` names in a folder; null if there is none."""
+    source = make_folder(names.sparkSession, folder)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = _connect(source)
+        for batch in batches:
+            paths = [f"{root}/{stored_name(name)}" for name in batch["file_name"].to_pylist()]
+            sizes = [info.size for info in file_system.get_file_info(paths)]
+            yield batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
+
+    return names.mapInArrow(measure, StructType([*names.schema, StructField("size_bytes", LongType())]))
+
+
 def stored_name(name: str) -> str:
     """A sender's file name, percent-escaped where it could leave the folder or hide the file from Spark."""
     return re.sub(r"^[._]|_$", lambda match: f"%{ord(match[0]):X}", quote(name, safe=" +"))

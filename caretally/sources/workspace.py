@@ -45,6 +45,14 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
     return folder
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows in the shared folder. Unlike :func:`stage`, this keeps their partitions as they are."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, and return that table.
 

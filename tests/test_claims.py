@@ -49,7 +49,7 @@ def test_a_failed_rule_blocks_publication(spark, awkward_dir, tmp_path):
 
 def test_a_value_that_moves_to_the_next_column_is_a_difference(table):
     original, copy = (table([row, ("x", "y")], "a string, b string") for row in (("v", None), (None, "v")))
-    assert original.agg(fingerprint(original)).first() != copy.agg(fingerprint(copy)).first()
+    assert fingerprint(original.repartition(2)) == fingerprint(original) != fingerprint(copy)
     assert differing_rows(original, copy) == 2
 
 

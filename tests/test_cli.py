@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from caretally.cli import main
@@ -15,6 +17,11 @@ def test_every_job_is_listed_and_can_be_described(capsys):
         main(["describe", name])
 
 
+def test_every_job_is_in_the_documentation():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in documented] == []
+
+
 def test_a_job_runs_with_parameters_and_stores_its_result(spark, tmp_path):
     locations = ["--input", sample_dir("sf0.001"), "--output", str(tmp_path)]
     main(["run", "claims_balance_extremes", *locations, "--format", "csv", "--set", "head=2", "--set", "tail=1"])

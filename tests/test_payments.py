@@ -87,3 +87,11 @@ def test_estimated_quartiles_are_own_amounts_near_their_position(spark, tmp_path
         for fraction, estimate in zip((0.25, 0.5, 0.75), estimates, strict=True):
             positions = [place for place, amount in enumerate(amounts[carrier], start=1) if amount == estimate]
             assert min(abs(place - fraction * count) for place in positions) <= 0.001 * count + 1
+
+
+def test_repeated_and_mistyped_members_do_not_fail_the_job(spark, tmp_path):
+    # A body made up for the test, with a repeated key and values that do not fit their columns.
+    body = '{"tags": {"channel": "fax", "channel": "post", "n": [1]}, "adjustments": [{"code": "J1", "amount": 1e30}]}'
+    data_dir = write_tables(tmp_path, payment_events=[{"message_id": 1, "body": body}])
+    assert rows_of(payments.remittance_tag_maps(spark, data_dir), "channel") == [("fax",)]
+    assert rows_of(payments.remittance_adjustment_lines(spark, data_dir), "code", "adjustment") in ([], [("J1", None)])
