@@ -6,7 +6,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.functions import ColumnOrName, as_column
-from caretally.sources.literals import literal_table
+from caretally.runtime.literals import literal_table
 
 AES_KEY_LENGTHS = (16, 24, 32)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from caretally.operators.joins import broadcast_limit, salted_join
 from caretally.operators.windows import SplitWindow
-from caretally.sources.workspace import stage
+from caretally.runtime.workspace import stage
 
 _BYTES_PER_ENTRY = 32
 

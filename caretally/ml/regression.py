@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from caretally.ml.scaling import Scale, fit_scales
 from caretally.ml.split import SEED
-from caretally.operators.parallelism import task_count
 from caretally.operators.quantiles import column_medians
-from caretally.sources.workspace import checkpoint
+from caretally.runtime.parallelism import task_count
+from caretally.runtime.workspace import checkpoint
 
 UNKNOWN = "Unknown"
 PREDICTION = "prediction"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions import not_null
 from caretally.operators.joins import skew_join
-from caretally.sources.workspace import stage
+from caretally.runtime.workspace import stage
 
 
 def root_paths(nodes: DataFrame, key: str, parent: str) -> DataFrame:

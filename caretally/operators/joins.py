@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.operators.parallelism import SAMPLED_ROWS_PER_SLICE, estimated_bytes, slice_sample
-from caretally.sources.workspace import stage
+from caretally.runtime.parallelism import SAMPLED_ROWS_PER_SLICE, estimated_bytes, slice_sample
+from caretally.runtime.workspace import stage
 
 _SALTABLE = ("inner", "left", "left_semi", "left_anti")
 

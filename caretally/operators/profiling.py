@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from caretally.functions import not_null
 from caretally.functions.numeric import nan_to_null
 from caretally.functions.text import strip
-from caretally.operators.parallelism import spread
 from caretally.operators.quantiles import numeric_values, quantiles
-from caretally.sources.literals import literal_table
+from caretally.runtime.literals import literal_table
+from caretally.runtime.parallelism import spread
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caretally.functions import not_null
 from caretally.functions.numeric import floor_div, nan_to_null
 from caretally.operators.windows import SplitWindow
-from caretally.sources.workspace import stage
+from caretally.runtime.workspace import stage
 
 
 def numeric_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -31,10 +31,10 @@ def by_position(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
     malformed = F.size("fields") != len(types)
     for name, type_name in types.items():
         malformed |= breaks_type(fields[name], type_name)
-    judged = records.where(not_null("line")).withColumn("bad_line", F.when(malformed, F.col("line")))
+    checked = records.where(not_null("line")).withColumn("bad_line", F.when(malformed, F.col("line")))
     is_good = F.col("bad_line").isNull()
     values = [F.when(is_good, convert(fields[name], kind)).alias(name) for name, kind in types.items()]
-    return judged.select("file_name", *values, "bad_line")
+    return checked.select("file_name", *values, "bad_line")
 
 
 def by_header_name(records: DataFrame, types: Mapping[str, str], existing: Sequence[str] = ()) -> DataFrame:

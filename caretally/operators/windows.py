@@ -24,8 +24,8 @@ from caretally.functions import ColumnOrName, as_column
 from caretally.functions.arrays import count_up_to
 from caretally.functions.numeric import floor_div
 from caretally.operators.joins import join_on
-from caretally.operators.parallelism import SAMPLED_ROWS_PER_SLICE, slice_sample
 from caretally.operators.ranking import top_rows
+from caretally.runtime.parallelism import SAMPLED_ROWS_PER_SLICE, slice_sample
 
 _BLOCK = "_block"
 _WHOLE_GROUP = -1

@@ -7,11 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretally.operators.parallelism import task_count
 from caretally.operators.sets import stack
+from caretally.runtime.parallelism import task_count
+from caretally.runtime.workspace import output_folder
 from caretally.sources.parquet import write_table
 from caretally.sources.tables import read_table
-from caretally.sources.workspace import output_folder
 from caretally.sources.zorder import Ranges, file_ranges, in_ranges, skippable_files, write_zordered
 
 CLUSTER_COLUMNS = ("service_date", "worked_hours")

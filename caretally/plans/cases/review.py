@@ -11,13 +11,13 @@ from caretally.functions.numeric import total
 from caretally.functions.temporal import minute_of_day, month_key, parse_date
 from caretally.functions.text import two_word_name
 from caretally.operators.joins import skew_join
-from caretally.operators.parallelism import run_together
 from caretally.operators.quality import split_rejects
 from caretally.operators.quantified import flag_matches
 from caretally.operators.sets import stack
+from caretally.runtime.parallelism import run_together
+from caretally.runtime.workspace import output_folder
 from caretally.sources.parquet import write_table
 from caretally.sources.tables import read_table
-from caretally.sources.workspace import output_folder
 
 MAX_CASE_HOURS = 24
 

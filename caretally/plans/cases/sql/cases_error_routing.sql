@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT case_id, list_filter([
         CASE WHEN service_date IS NULL THEN 'no_service_date' END,
         CASE WHEN location_id IS NULL THEN 'unknown_facility' END,
@@ -9,4 +9,4 @@ WITH judged AS (
     ], lambda reason: reason IS NOT NULL) AS reasons
     FROM patient_cases LEFT JOIN facilities ON facility = location_id
 )
-SELECT case_id, if(len(reasons) = 0, 'clean', 'rejected') AS route, reasons FROM judged
+SELECT case_id, if(len(reasons) = 0, 'clean', 'rejected') AS route, reasons FROM checked

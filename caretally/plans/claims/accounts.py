@@ -1,4 +1,4 @@
-"""Patient accounts. One contract account holds a large share of all claims, and none of these jobs minds."""
+"""Patient accounts. A single one, such as an employer's, can hold a large share of all claims."""
 
 from __future__ import annotations
 
@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from caretally.functions import not_null
 from caretally.functions.numeric import money_total
 from caretally.operators.joins import skew_join
-from caretally.operators.parallelism import spread
 from caretally.operators.windows import SplitWindow, lag, last_value, lead, nth_value
 from caretally.plans.claims.columns import read_typed_claims
 from caretally.plans.payments.messages import read_messages
+from caretally.runtime.parallelism import spread
+from caretally.runtime.workspace import output_folder
 from caretally.sources.incremental import KeyRegister
 from caretally.sources.tables import read_table
-from caretally.sources.workspace import output_folder
 
 FIRST_ACCOUNT_KEY = 100
 

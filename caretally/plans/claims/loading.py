@@ -13,11 +13,11 @@ from caretally.operators.cleaning import blanks_to_null
 from caretally.operators.quality import split_rejects
 from caretally.operators.ranking import latest_rows
 from caretally.plans.claims.columns import days_after_service, is_open, type_claims, typed_columns
+from caretally.runtime.workspace import output_folder
 from caretally.sources.csv_files import read_extract
 from caretally.sources.parquet import write_partitioned, write_table
 from caretally.sources.steps import ResumableSteps
 from caretally.sources.tables import SCHEMAS, read_table
-from caretally.sources.workspace import output_folder
 
 SAME_SERVICE = ("account", "service_date", "cpt_code", "provider")
 

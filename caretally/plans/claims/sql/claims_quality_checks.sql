@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT
         account IS NULL AS account_null,
         service_date IS NULL AS service_date_invalid,
@@ -12,7 +12,7 @@ WITH judged AS (
     FROM {{typed_claims}}
 ), counted AS (
     SELECT rule_name, checked_rows, failed_rows
-    FROM (SELECT count(*) AS checked_rows, count(nullif(COLUMNS(*), false)) FROM judged)
+    FROM (SELECT count(*) AS checked_rows, count(nullif(COLUMNS(*), false)) FROM checked)
     UNPIVOT (failed_rows FOR rule_name IN (COLUMNS(* EXCLUDE (checked_rows))))
     UNION ALL
     SELECT 'orphan_payment', count(*), count(claim_id) FILTER (claim_id NOT IN (SELECT claim_id FROM claims))

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from caretally.functions import not_null
 from caretally.functions.numeric import money_total, total
 from caretally.operators.joins import hot_keys, rebalance
-from caretally.operators.parallelism import run_together, task_count
 from caretally.operators.sets import differing_rows, fingerprint, stack
+from caretally.runtime.filesystem import folder_size
+from caretally.runtime.parallelism import run_together, task_count
+from caretally.runtime.workspace import output_folder
 from caretally.sources.catalog import ensure_database, replace_bucketed
-from caretally.sources.filesystem import folder_size
 from caretally.sources.parquet import read_like, replacing_writer
 from caretally.sources.tables import read_table
-from caretally.sources.workspace import output_folder
 
 FORMATS = (("parquet", "snappy"), ("parquet", "gzip"), ("orc", "snappy"), ("orc", "zlib"))
 HALF_A_CENT = 0.005

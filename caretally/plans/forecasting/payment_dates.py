@@ -21,7 +21,6 @@ from caretally.functions.temporal import week_start
 from caretally.ml.regression import Learner, Regressor, boosted_trees, mean_absolute_error, random_forest
 from caretally.ml.split import is_held_out, subset_name
 from caretally.operators.joins import summary_join
-from caretally.operators.parallelism import run_together, spread
 from caretally.operators.quantiles import column_medians
 from caretally.operators.sets import stack
 from caretally.plans.claims.columns import balance, is_open, read_typed_claims
@@ -32,7 +31,8 @@ from caretally.plans.forecasting.features import (
     with_basic_features,
     with_full_features,
 )
-from caretally.sources.workspace import stage
+from caretally.runtime.parallelism import run_together, spread
+from caretally.runtime.workspace import stage
 
 log = logging.getLogger(__name__)
 

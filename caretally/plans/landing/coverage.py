@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from caretally.functions import not_null
 from caretally.functions.custom import ship_with_tasks
 from caretally.functions.temporal import parse_iso_date
-from caretally.operators.parallelism import spread
 from caretally.plans.landing.archive import COVERAGE_PAGES, archived_files
+from caretally.runtime.parallelism import spread
+from caretally.runtime.workspace import output_folder, stage
 from caretally.sources.numbered import AppendTable, VersionedTable
 from caretally.sources.web_pages import PageSource, RetryPolicy, fetch_pages
-from caretally.sources.workspace import output_folder, stage
 
 ship_with_tasks(__name__)
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from caretally.functions import not_null
 from caretally.functions.text_types import convert
 from caretally.operators.changes import split_at
-from caretally.operators.parallelism import run_together
 from caretally.operators.quality import QualityError
 from caretally.operators.records import (
     MAX_COLUMNS,
@@ -23,10 +22,11 @@ from caretally.operators.records import (
 )
 from caretally.operators.sets import stack
 from caretally.plans.landing.archive import AWARD_FILES, HOURS_FILES, MILEAGE_FILES, archived_files, restore_files
+from caretally.runtime.parallelism import run_together
+from caretally.runtime.workspace import output_folder
 from caretally.sources.landing import read_records, records_of_texts
 from caretally.sources.numbered import AppendTable
 from caretally.sources.parquet import write_table
-from caretally.sources.workspace import output_folder
 
 AWARD_TYPES = {
     "full_name": "string",

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from caretally.functions import not_null
 from caretally.functions.text import empty_to_null, matches_glob
 from caretally.operators.joins import skew_join
-from caretally.operators.parallelism import run_together
 from caretally.operators.records import by_header_name, fits_header
 from caretally.operators.sets import stack
 from caretally.plans.landing.archive import AWARD_FILES, HOURS_FILES, MILEAGE_FILES, archived_files, restore_files
+from caretally.runtime.parallelism import run_together
+from caretally.runtime.workspace import output_folder, stage
 from caretally.sources.landing import list_files, read_records
 from caretally.sources.numbered import AppendTable
 from caretally.sources.parquet import write_table
 from caretally.sources.transfer import copy_files, with_file_sizes
-from caretally.sources.workspace import output_folder, stage
 
 PROPER_NAME = r"\A([a-z]+)_[0-9]{8}_[0-9]+\.(?:csv|json|log)\z"
 

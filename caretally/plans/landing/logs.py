@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from caretally.operators.changes import split_at
 from caretally.operators.cleaning import count_copies
 from caretally.plans.landing.archive import TRANSFER_LOGS, archived_files, restore_files
+from caretally.runtime.workspace import output_folder
 from caretally.sources.landing import read_lines
 from caretally.sources.parquet import replacing_writer
-from caretally.sources.workspace import output_folder
 
 
 def archive_logs(spark: SparkSession, logs_dir: str, archive_dir: str, *, afresh: bool = False) -> None:

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT
         file_name, line,
         CASE WHEN len(fields) = 5
@@ -12,4 +12,4 @@ WITH judged AS (
 SELECT
     file_name, good[1] AS full_name, good[2] AS facility, good[3] AS bonus_type, good[4]::DATE AS effective_date,
     good[5]::DOUBLE AS total_amount, CASE WHEN good IS NULL THEN line END AS bad_line
-FROM judged
+FROM checked

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.functions.temporal import is_before, moment
-from caretally.sources.filesystem import is_complete
+from caretally.runtime.filesystem import is_complete
+from caretally.runtime.literals import literal_table
+from caretally.runtime.workspace import output_folder
 from caretally.sources.incremental import HighWaterLoad
-from caretally.sources.literals import literal_table
 from caretally.sources.maintenance import TARGET_FILE_BYTES, compact, replace_days
 from caretally.sources.parquet import read_like, write_partitioned, write_table
 from caretally.sources.tables import SCHEMAS, read_table
-from caretally.sources.workspace import output_folder
 
 _COPIED_COLUMNS = ("message_id", "claim_id", "posted_at", "enqueued_at", "amount")
 

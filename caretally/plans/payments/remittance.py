@@ -9,7 +9,7 @@ from caretally.functions import not_null
 from caretally.functions.json_text import with_object
 from caretally.functions.maps import sorted_entries, with_distinct_keys, with_entry, without_keys
 from caretally.functions.text import to_lower
-from caretally.operators.parallelism import spread
+from caretally.runtime.parallelism import spread
 from caretally.sources.tables import read_table
 
 DECODED, DEAD_LETTER = "decoded", "dead_letter"

@@ -51,8 +51,8 @@ def find_unallocated(pay_hours: DataFrame, facility_bonus: DataFrame) -> DataFra
         .when(F.col("facility").isNotNull(), "site_not_worked")
         .otherwise("no_site_left")
     )
-    judged = flag_matches(unpaid, sites, _PERSON_MONTH, "has_hours", sample_from=awards)
-    return judged.select(*facility_bonus.columns, reason.alias("reason"))
+    checked = flag_matches(unpaid, sites, _PERSON_MONTH, "has_hours", sample_from=awards)
+    return checked.select(*facility_bonus.columns, reason.alias("reason"))
 
 
 def facility_bonus_distribution(spark: SparkSession, data_dir: str, split_each_award: bool = False) -> DataFrame:

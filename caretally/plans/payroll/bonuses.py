@@ -11,9 +11,9 @@ from caretally.functions.numeric import nan_to_null, round_half_even
 from caretally.functions.text import is_any_of
 from caretally.operators.joins import skew_join
 from caretally.plans.payroll.hours import PERSON, PERSON_MONTH, location_hours
+from caretally.runtime.workspace import output_folder, stage
 from caretally.sources.csv_files import write_csv
 from caretally.sources.tables import read_table
-from caretally.sources.workspace import output_folder, stage
 
 # Pay codes whose lines are not hours worked at a site. They match in any letter case.
 EXCLUDED_PAY_CODES = ("bonus", "call back", "expenses")

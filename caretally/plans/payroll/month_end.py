@@ -12,9 +12,9 @@ from caretally.functions.temporal import month_key
 from caretally.plans.payroll.awards import distribute_awards
 from caretally.plans.payroll.bonuses import allocate_bonus, location_shares
 from caretally.plans.scheduling.reconciliation import CALLBACK, OVERTIME, label_cases
+from caretally.runtime.workspace import output_folder
 from caretally.sources.steps import ResumableSteps
 from caretally.sources.tables import read_table
-from caretally.sources.workspace import output_folder
 
 _FIGURES = ("hours_bonus", "award_bonus", "callback_hours", "overtime_hours")
 

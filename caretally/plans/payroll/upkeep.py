@@ -12,15 +12,15 @@ from caretally.functions.temporal import is_before
 from caretally.functions.text import is_any_of
 from caretally.operators.changes import delete_where, update_where
 from caretally.operators.cleaning import blanks_to_null, count_copies
-from caretally.operators.parallelism import run_together
 from caretally.operators.quantified import flag_matches
 from caretally.operators.sets import stack
+from caretally.runtime.parallelism import run_together
+from caretally.runtime.workspace import output_folder
 from caretally.sources.csv_files import read_csv, write_csv
 from caretally.sources.maintenance import try_write
 from caretally.sources.numbered import VersionedTable
 from caretally.sources.parquet import read_like, write_table
 from caretally.sources.tables import SCHEMAS, read_table
-from caretally.sources.workspace import output_folder
 
 CALL_BACK = "Call Back"
 CALL_BACK_SPELLINGS = ("callback", "call back")

@@ -14,7 +14,7 @@ from caretally.functions.temporal import at_clock, plus_days
 from caretally.functions.text import full_name, is_code, two_word_name
 from caretally.operators.intervals import by_covered_day
 from caretally.operators.joins import skew_join
-from caretally.operators.parallelism import spread
+from caretally.runtime.parallelism import spread
 from caretally.sources.tables import read_table
 
 CALLBACK, OVERTIME = "Callback", "Overtime"
@@ -66,7 +66,7 @@ def timed_shifts(shifts: DataFrame) -> DataFrame:
 
 
 def label_pairs(cases: DataFrame, shifts: DataFrame, *, roll_overnight: bool = False) -> DataFrame:
-    """Judge every case against every shift of its provider at its site.
+    """Label every case against every shift of its provider at its site.
 
     A case inside one shift is still Overtime against all the others, so by its definition this result grows
     with cases times shifts per person and site. It is an audit trail: total hours from :func:`label_cases`.

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from caretally.functions.temporal import moment
 from caretally.operators.changes import ChangeLog, split_at
+from caretally.runtime.workspace import output_folder
 from caretally.sources.incremental import HistoryTable
 from caretally.sources.numbered import VersionedTable
 from caretally.sources.parquet import write_table
 from caretally.sources.tables import read_table
-from caretally.sources.workspace import output_folder
 
 STAFF_LOG = ChangeLog(keys=("staff_id",), values=("department", "location_id", "job_title", "salary"))
 

@@ -8,8 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretally.sources.filesystem import resolve
-from caretally.sources.parquet import write_table
+from caretally.runtime.filesystem import resolve
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +61,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     scratch = f"{shared_folder(spark)}/caretally/scratch-{uuid.uuid4().hex}"
-    staged = write_table(rows, scratch)
+    rows.write.parquet(scratch, mode="errorifexists")
     file_system, path = resolve(spark, scratch)
     file_system.deleteOnExit(path)
-    return staged
+    return spark.read.schema(rows.schema).parquet(scratch)

@@ -12,8 +12,8 @@ from caretally.functions import not_null
 from caretally.operators.changes import ChangeLog
 from caretally.operators.joins import skew_join
 from caretally.operators.sequences import consecutive_keys
+from caretally.runtime.workspace import stage
 from caretally.sources.numbered import AppendTable, VersionedTable
-from caretally.sources.workspace import stage
 
 _LOAD_RUN = StructField("load_run", IntegerType())
 

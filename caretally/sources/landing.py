@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from caretally.functions import computed_once, not_null
 from caretally.functions.delimited import split_fields, trim_names
 from caretally.operators.joins import summary_join
-from caretally.sources.literals import literal_table
+from caretally.runtime.literals import literal_table
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from caretally.sources.filesystem import child_names, folder_size, resolve
+from caretally.runtime.filesystem import child_names, folder_size, resolve
 from caretally.sources.parquet import group_for_writing, write_table
 
 log = logging.getLogger(__name__)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from caretally.sources.filesystem import child_names, is_complete
+from caretally.runtime.filesystem import child_names, is_complete
 from caretally.sources.parquet import write_table
 
 

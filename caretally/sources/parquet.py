@@ -7,8 +7,8 @@ import re
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from caretally.operators.parallelism import task_count
-from caretally.sources.filesystem import child_names
+from caretally.runtime.filesystem import child_names
+from caretally.runtime.parallelism import task_count
 
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_|spark-staging-)|\w+=")
 

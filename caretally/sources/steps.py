@@ -8,7 +8,7 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretally.sources.filesystem import is_complete
+from caretally.runtime.filesystem import is_complete
 from caretally.sources.parquet import read_like, write_table
 
 log = logging.getLogger(__name__)

@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from caretally.functions import not_null
 from caretally.functions.custom import ship_with_tasks
-from caretally.sources.filesystem import make_folder
+from caretally.runtime.filesystem import make_folder
 
 ship_with_tasks(__name__)
 

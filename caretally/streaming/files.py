@@ -9,9 +9,9 @@ from caretally.functions import not_null
 from caretally.functions.delimited import field_at
 from caretally.plans.landing.archive import AWARD_FILES, archived_files, restore_files
 from caretally.plans.landing.feeds import AWARD_TYPES
+from caretally.runtime.workspace import output_folder
 from caretally.sources.landing import located_lines, records_of_lines
 from caretally.sources.numbered import AppendTable
-from caretally.sources.workspace import output_folder
 from caretally.streaming.replay import DEFAULT_WAVES, arrival_waves, catch_up
 from caretally.streaming.sinks import for_each_batch
 

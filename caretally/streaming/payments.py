@@ -17,9 +17,9 @@ from caretally.functions import not_null
 from caretally.functions.numeric import money_total
 from caretally.functions.temporal import from_event_time, month_key, to_event_time
 from caretally.plans.payments.remittance import DEAD_LETTER, DECODED, DECODED_COLUMNS, decode_messages
+from caretally.runtime.workspace import output_folder
 from caretally.sources.numbered import AppendTable, VersionedTable
 from caretally.sources.tables import read_table
-from caretally.sources.workspace import output_folder
 from caretally.streaming.dedup import first_deliveries, within_watermark
 from caretally.streaming.replay import DEFAULT_WAVES, replay
 from caretally.streaming.sinks import UpsertTable, append_to, for_each_batch

@@ -11,11 +11,11 @@ from caretally.ml.regression import Learner, Regressor
 from caretally.plans.claims.columns import DATE_COLUMNS, NUMBER_COLUMNS, PAYMENT_COLUMNS, type_claims
 from caretally.plans.forecasting.features import BASIC_FEATURES, LABEL, with_basic_features
 from caretally.plans.forecasting.payment_dates import FOREST, PaymentModel
-from caretally.sources.filesystem import is_complete
-from caretally.sources.literals import literal_table
+from caretally.runtime.filesystem import is_complete
+from caretally.runtime.literals import literal_table
+from caretally.runtime.workspace import output_folder
 from caretally.sources.parquet import write_table
 from caretally.sources.tables import read_table
-from caretally.sources.workspace import output_folder
 from caretally.streaming.replay import DEFAULT_WAVES, replay
 from caretally.streaming.sinks import append_to
 

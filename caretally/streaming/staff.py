@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from caretally.plans.staff.changes import STAFF_LOG
+from caretally.runtime.workspace import output_folder
 from caretally.sources.tables import read_table
-from caretally.sources.workspace import output_folder
 from caretally.streaming.replay import DEFAULT_WAVES, replay
 from caretally.streaming.sinks import UpsertTable, for_each_batch
 

@@ -8,8 +8,8 @@ from functools import partial
 import pytest
 from pyspark.sql import SparkSession
 
+from caretally.runtime.literals import literal_table
 from caretally.session import local_session
-from caretally.sources.literals import literal_table
 from tests.awkward_tables import write_awkward_tables
 
 

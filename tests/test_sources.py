@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from caretally.plans.scheduling.publishing import publish_shifts
 from caretally.plans.staff.exports import extract_staff
+from caretally.runtime.workspace import shared_folder, stage
 from caretally.sources.csv_files import HeaderError, read_extract
 from caretally.sources.jdbc import Database
 from caretally.sources.numbered import AppendTable, VersionedTable
 from caretally.sources.parquet import write_table
 from caretally.sources.tables import read_table
-from caretally.sources.workspace import shared_folder, stage
 from tests.support import final_plan, rows_of, sample_dir
 
 
@@ -74,7 +74,8 @@ def test_an_extract_with_a_wrong_header_is_refused(spark, tmp_path, header, comp
 def database(spark, tmp_path_factory):
     """A database inside the session's own JVM, which needs no server."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path_factory.mktemp("db") / "derby.log"))
-    return Database("jdbc:derby:memory:tests;create=true", rename_statement="RENAME TABLE {old} TO {new}")
+    properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    return Database("jdbc:derby:memory:tests;create=true", properties, rename_statement="RENAME TABLE {old} TO {new}")
 
 
 def test_the_database_filters_and_no_id_outside_the_bounds_is_lost(spark, table, database):
