@@ -30,7 +30,7 @@ def mask_digits(text: ColumnOrName, visible: int = 4) -> Column:
     return F.concat(F.regexp_replace(hidden, "[0-9]", "X"), F.right(text, F.lit(visible)))
 
 
-def secret(spark: SparkSession, value: bytes) -> Column:
+def secret(spark: SparkSession, value: str | bytes) -> Column:
     """A constant that, unlike a literal, is not printed in query plans and hence not in event logs."""
     return literal_table(spark, [(value,)], "secret binary").scalar()
 

@@ -19,6 +19,7 @@ from caretally.functions.arrays import names_that_hold
 from caretally.functions.temporal import is_before
 from caretally.operators.ranking import latest_rows
 from caretally.operators.windows import SplitWindow, lag, lead
+from caretally.runtime.workspace import stage
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
@@ -99,7 +100,7 @@ class ChangeLog:
             *self.keys, self.time, F.when(~F.col("is_deleted"), F.struct(*self.values)).alias("state")
         )
         periods = (
-            SplitWindow.over(moments, self.keys, [self.time], sample_from=states)
+            SplitWindow.over(stage(moments), self.keys, [self.time])
             .navigate(state_before=lag("state"))
             .where(~F.col("state").eqNullSafe(F.col("state_before")))
             .navigate(valid_to=lead(self.time))

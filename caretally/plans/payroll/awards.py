@@ -62,7 +62,9 @@ def facility_bonus_distribution(spark: SparkSession, data_dir: str, split_each_a
         read_table(spark, data_dir, "facility_bonus"),
         split_each_award=split_each_award,
     )
-    return payouts.orderBy("full_name", "month", "allocation_method", "location_id", "bonus_type", "total_amount")
+    # The last key lets the sort share even a flood of identical awards among tasks.
+    tie_breakers = ["bonus_type", "total_amount", F.spark_partition_id()]
+    return payouts.orderBy("full_name", "month", "allocation_method", "location_id", *tie_breakers)
 
 
 def unallocated_awards(spark: SparkSession, data_dir: str) -> DataFrame:

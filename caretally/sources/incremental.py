@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -79,24 +77,22 @@ class HistoryTable:
 
     def __init__(self, snapshot: DataFrame, folder: str, log: ChangeLog):
         """``snapshot`` is the table as it stood before the first change."""
-        self._snapshot, self._log = snapshot, log
-        self._changes = AppendTable(snapshot.sparkSession, f"{folder}/changes")
+        self._snapshot, self._folder, self._log = snapshot, folder, log
         self._versions = VersionedTable(snapshot.sparkSession, f"{folder}/history")
 
     def merge(self, changes: DataFrame) -> DataFrame:
         """Work out anew the periods of the keys in this batch, keep all others, and return the history."""
-        merged_up_to = max(self._versions.numbers(), default=0)
-        batch = self._changes.next_number()
-        self._changes.write(changes, batch)
+        stored = AppendTable(changes.sparkSession, f"{self._folder}/changes", changes.schema)
+        merged_up_to, batch = max(self._versions.numbers(), default=0), stored.next_number()
+        stored.write(changes, batch)
         if not merged_up_to:
-            return self._versions.write(self._log.history(self._snapshot, self._changes.read()), batch)
+            return self._versions.write(self._log.history(self._snapshot, stored.read()), batch)
 
         # A version has the number of its last batch, so a batch stored just before a stop is picked up too.
-        keys: Sequence[str] = self._log.keys
-        touched = stage(self._changes.read(range(merged_up_to + 1, batch + 1)).select(*keys).distinct())
+        keys = list(self._log.keys)
+        touched = stage(stored.read(range(merged_up_to + 1, batch + 1)).select(*keys).distinct())
         rebuilt = self._log.history(
-            self._snapshot.join(touched, list(keys), "left_semi"),
-            skew_join(self._changes.read(), touched, keys, "left_semi"),
+            self._snapshot.join(touched, keys, "left_semi"), skew_join(stored.read(), touched, keys, "left_semi")
         )
         untouched = skew_join(self.read(), touched, keys, "left_anti")
         return self._versions.write(untouched.unionByName(rebuilt), batch)

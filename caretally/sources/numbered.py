@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from caretally.runtime.filesystem import child_names, is_complete
@@ -55,9 +55,9 @@ class _NumberedFolders:
         if not self.has(number):
             self.write(rows, number)
 
-    def _reader(self) -> DataFrameReader:
-        reader = self.spark.read
-        return reader.schema(self.schema) if self.schema else reader.option("mergeSchema", True)
+    def _read(self, numbers: Sequence[int]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.option("mergeSchema", len(numbers) > 1).parquet(*map(self.folder, numbers))
 
 
 class VersionedTable(_NumberedFolders):
@@ -74,7 +74,7 @@ class VersionedTable(_NumberedFolders):
         version = max(self.numbers(), default=1) if version is None else version
         if not self.has(version):
             raise FileNotFoundError(f"There is no complete version {version} at {self.path}.")
-        return self._reader().parquet(self.folder(version))
+        return self._read([version])
 
     def read_or_start(self, initial: DataFrame) -> DataFrame:
         """The newest version, after storing ``initial`` as the first if there is none."""
@@ -92,10 +92,10 @@ class AppendTable(_NumberedFolders):
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones."""
-        folders = [self.folder(number) for number in (self.numbers() if batches is None else batches)]
-        if not folders and not self.schema:
+        batches = self.numbers() if batches is None else batches
+        if not batches and not self.schema:
             raise FileNotFoundError(f"Nothing has been stored at {self.path}.")
-        return self._reader().parquet(*folders)
+        return self._read(batches)
 
     def columns(self) -> list[str]:
         """The columns of all batches together; none if there is no batch."""

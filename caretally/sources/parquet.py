@@ -41,8 +41,12 @@ def write_partitioned(rows: DataFrame, path: str, partition: str, row_key: str)
 
 
 def group_for_writing(rows: DataFrame, partition: str, row_key: str) -> DataFrame:
-    """Arrange rows so that a small partition becomes one file and a large one is shared among tasks."""
-    return rows.repartitionByRange(task_count(rows.sparkSession), F.col(partition), F.col(row_key))
+    """Arrange rows so that a small partition becomes one file and a large one is shared among tasks.
+
+    The task that a row comes from breaks ties, so that even copies of one row can be shared.
+    """
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartitionByRange(task_count(rows.sparkSession), partition, row_key, "_origin").drop("_origin")
 
 
 def read_like(rows: DataFrame, path: str) -> DataFrame:

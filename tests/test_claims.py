@@ -1,6 +1,7 @@
 """What the claims and case jobs store, refuse and skip."""
 
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +59,14 @@ def test_bucketed_tables_are_matched_without_a_shuffle(spark, tmp_path):
     assert "Exchange" not in final_plan(result)
 
 
+def test_a_hot_claims_messages_are_totalled_before_they_meet_their_bucket(spark, tmp_path):
+    messages = [{"message_id": number, "claim_id": 1, "amount": Decimal(2)} for number in range(500)]
+    data_dir = write_tables(tmp_path, claims=[{"claim_id": 1, "total_payments": 1000}], payment_events=messages)
+    result = claims.claims_bucketed_reconciliation(spark, data_dir)
+    assert final_plan(result).count("Exchange hashpartitioning") == 1
+    assert rows_of(result, "message_count", "balanced") == [(500, True)]
+
+
 def test_scans_read_only_the_columns_that_a_report_needs(spark):
     plan = final_plan(claims.claim_payments_unpivot(spark, sample_dir("sf0.001")))
     scanned = re.findall(r"(\w+)#", re.search(r"FileScan parquet \[(.*?)\]", plan)[1])

@@ -39,6 +39,29 @@ def test_a_bonus_follows_rounded_percentages_and_rounds_half_to_even(spark, bonu
     ]
 
 
+def test_a_small_groups_bonuses_worked_out_by_hand(spark, tmp_path):
+    # For each person: the bonus, then per site the pay code, scheduled and clocked hours, and the part that it bears.
+    people = {
+        "A": (150, [("Regular", 0, 4, 60), ("CALL", 3, 0, 45), ("Regular", 0, 3, 45)]),
+        "B": (200, [("CALL", 7, 0, 93.34), ("Regular", 0, 8, 106.66)]),
+        "C": (100, [("Regular", 4, 4, 100)]),
+        "D": (250, [("Regular", 5, 5, 113.62), ("CALL", 6, 0, 136.38), ("Bonus", 0, 0, None)]),
+        "E": (180, [("Regular", 6, 6, 98.19), ("CALL", 5, 0, 81.81)]),
+        "F": (120, [("Regular", 6, 6, 120)]),
+        "G": (160, [("CALL", 4, 0, 58.18), ("Regular", 0, 7, 101.82)]),
+        "H": (140, [("CALL", 7, 7, 140)]),
+    }
+    lines = [(name, f"S{n}", *site) for name, (_, sites) in people.items() for n, site in enumerate(sites)]
+    data_dir = write_tables(
+        tmp_path,
+        pay_hours=[line(*worked) | {"last_name": name} for name, *worked, _ in lines],
+        staff_bonus=[PERSON | {"last_name": name, "bonus": bonus} for name, (bonus, _) in people.items()],
+    )
+    result = payroll.bonus_allocation_by_hours(spark, data_dir)
+    expected = [(name, site, part) for name, site, *_, part in lines if part]
+    assert rows_of(result, "last_name", "location_id", "bonus_distributed") == expected
+
+
 def test_a_rerun_replaces_the_contribution_report(spark, bonus_dir, tmp_path):
     payroll.bonus_allocation_by_hours(spark, bonus_dir, str(tmp_path))
     result = payroll.bonus_allocation_by_hours(spark, bonus_dir, str(tmp_path), excluded_codes=["Call", "REGULAR"])

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from caretally.plans import scheduling
 from tests.support import data_files, rows_of, write_tables
@@ -45,6 +46,19 @@ def test_a_case_is_overtime_against_every_shift_that_does_not_contain_it(spark,
     ]
 
 
+def test_the_pair_report_repeats_hours_that_the_report_by_case_counts_once(spark, tmp_path):
+    shifts = [shift(day, day, "07:00", day + 1, "07:00") for day in (17, 19, 21, 23)]
+    cases = [case(number, 20, "00:55", "06:27") | {"worked_hours": 5.3} for number in range(3)]
+    cases.append(case(3, 20, "01:00", "03:00") | {"worked_hours": 2.0})
+    data_dir = write_tables(tmp_path, shifts=shifts, patient_cases=cases)
+    by_pair, by_case = (
+        rows_of(job(spark, data_dir).groupBy("work_type").agg(F.count("*"), F.round(F.sum("worked_hours"), 1)))
+        for job in (scheduling.working_hours_report, scheduling.working_hours_by_case)
+    )
+    assert by_pair == [("Callback", 4, 17.9), ("Overtime", 12, 53.7)]
+    assert by_case == [("Callback", 4, 17.9)]
+
+
 def test_an_overnight_case_seems_inside_a_finished_shift_until_it_is_rolled(spark, roster_dir):
     assert rows_of(scheduling.callback_work(spark, roster_dir), "case_id") == [(10,), (30,)]
     assert rows_of(scheduling.callback_work(spark, roster_dir, roll_overnight=True), "case_id") == [(10,)]
