@@ -82,16 +82,19 @@ class Regressor:
         count, least, greatest = training.agg(F.count("*"), F.min(label), F.max(label)).first()
         if not count:
             return None
+        preparation = Pipeline(stages=_preparation(training, features, learner.standardise)).fit(training)
+        prepared = preparation.transform(training).select(key, "_features", label)
+
         # Bootstrap samples are drawn per partition, so a fixed arrangement makes training repeatable. The
         # checkpoint spares each of the learner's many passes the lineage of the features.
         tasks = min(task_count(training.sparkSession), math.ceil(count / MIN_TRAINING_ROWS_PER_TASK))
-        rows = checkpoint(training.select(key, *features, label).repartition(tasks, key).sortWithinPartitions(key))
-
         estimator = learner.estimator().setParams(featuresCol="_features", labelCol=label, predictionCol="_raw")
+        trees = estimator.fit(checkpoint(prepared.repartition(tasks, key).sortWithinPartitions(key)))
+
         # Rounding can carry a mean a hair outside the range of the values that it was taken from.
-        prediction = f"least(greatest(_raw, {_sql(least)}), {_sql(greatest)})" if learner.averages_labels else "_raw"
-        stages = [*_preparation(rows, features, learner.standardise), estimator, _adding({PREDICTION: prediction})]
-        return cls(Pipeline(stages=stages).fit(rows))
+        in_range = f"least(greatest(_raw, {_sql(least)}), {_sql(greatest)})"
+        finish = _adding({PREDICTION: in_range if learner.averages_labels else "_raw"})
+        return cls(PipelineModel([*preparation.stages, trees, finish]))
 
     @classmethod
     def load(cls, path: str) -> Regressor:

@@ -83,6 +83,11 @@ class PaymentModel:
         return error
 
 
+def staged(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The id, service date, label and given columns, computed once for training, testing and scoring."""
+    return spread(stage(claims.select(*dict.fromkeys(["claim_id", "service_date", LABEL, *columns]))))
+
+
 def complete_claims(claims: DataFrame, features: Sequence[str]) -> DataFrame:
     """The claims that have the label and a finite value for every numeric feature."""
     return claims.where(not_null(LABEL, *map(finite_or_null, _numeric(claims, features))))
@@ -100,7 +105,7 @@ def payment_date_forest(
     ``extra_features`` are further claim columns, numeric or text, to learn from.
     """
     features = _chosen([*BASIC_FEATURES, *extra_features], exclude_features)
-    claims = _staged(with_basic_features(read_typed_claims(spark, data_dir)), ["account", *features])
+    claims = staged(with_basic_features(read_typed_claims(spark, data_dir)), ["account", *features])
     return _forecast(PaymentModel.train(claims, features, learner), claims, F.col(LABEL).isNull())
 
 
@@ -109,7 +114,7 @@ def payment_date_boosted(
 ) -> DataFrame:
     """Train boosted trees on the full features, and predict when each open claim will be paid in full."""
     features = _chosen(FULL_FEATURES, exclude_features)
-    claims = _staged(with_full_features(read_typed_claims(spark, data_dir)), ["account", "paid_date", *features])
+    claims = staged(with_full_features(read_typed_claims(spark, data_dir)), ["account", "paid_date", *features])
     return _forecast(PaymentModel.train(claims, features, learner), claims, is_open())
 
 
@@ -122,7 +127,7 @@ def expected_cash_by_week(
     """
     features = _chosen(FULL_FEATURES, exclude_features)
     featured = with_full_features(read_typed_claims(spark, data_dir)).withColumn("balance", balance())
-    claims = _staged(featured, ["primary_carrier", "paid_date", "balance", *features])
+    claims = staged(featured, ["primary_carrier", "paid_date", "balance", *features])
     forecast = PaymentModel.train(claims, features, learner).score(claims.where(is_open()))
     return forecast.groupBy("primary_carrier", week_start("predicted_paid_date").alias("week_start")).agg(
         F.count("*").alias("claim_count"), F.sum("balance").alias("expected_cash")
@@ -135,7 +140,7 @@ def payment_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     renamed = {name: f"basic_{name}" for name in BASIC_FEATURES}
     forest_features, all_features = list(renamed.values()), [*renamed.values(), *FULL_FEATURES]
     featured = with_full_features(with_basic_features(read_typed_claims(spark, data_dir)).withColumnsRenamed(renamed))
-    eligible = complete_claims(_staged(featured, all_features), all_features)
+    eligible = complete_claims(staged(featured, all_features), all_features)
     held_out, training = eligible.where(is_held_out("claim_id")), eligible.where(~is_held_out("claim_id"))
 
     fits = [
@@ -162,7 +167,7 @@ def payment_days_at_filing(
     learner: Learner = FOREST_FOR_INDICATORS,
 ) -> DataFrame:
     """Predict days to full payment from only what is known at filing, for training and test claims alike."""
-    claims = complete_claims(_staged(with_basic_features(read_typed_claims(spark, data_dir)), features), features)
+    claims = complete_claims(staged(with_basic_features(read_typed_claims(spark, data_dir)), features), features)
     model = PaymentModel.train(claims, features, learner)
     return model.score(claims).select(
         "claim_id", subset_name("claim_id").alias("subset"), F.col(LABEL).alias("actual_days"), "predicted_days"
@@ -176,11 +181,6 @@ def _forecast(model: PaymentModel, claims: DataFrame, is_wanted: Column) -> Data
     )
 
 
-def _staged(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Training, testing and scoring all read the features, so they are computed once."""
-    return spread(stage(claims.select(*dict.fromkeys(["claim_id", "service_date", LABEL, *columns]))))
-
-
 def _chosen(features: Sequence[str], excluded: Sequence[str]) -> list[str]:
     if unknown := sorted(set(excluded) - set(features)):
         raise ValueError(f"Cannot exclude {unknown}; the features are {list(features)}.")

@@ -10,7 +10,7 @@ from caretally.functions.temporal import parse_date
 from caretally.ml.regression import Learner, Regressor
 from caretally.plans.claims.columns import DATE_COLUMNS, NUMBER_COLUMNS, PAYMENT_COLUMNS, type_claims
 from caretally.plans.forecasting.features import BASIC_FEATURES, LABEL, with_basic_features
-from caretally.plans.forecasting.payment_dates import FOREST, PaymentModel
+from caretally.plans.forecasting.payment_dates import FOREST, PaymentModel, staged
 from caretally.runtime.filesystem import is_complete
 from caretally.runtime.literals import literal_table
 from caretally.runtime.workspace import output_folder
@@ -51,7 +51,8 @@ def stream_claim_scoring(
     model_dir, baseline_dir = f"{folder}/model", f"{folder}/batch_predictions"
     claims, result = read_table(spark, data_dir, "claims").select(*_SCORED_FROM), literal_table(spark, [], _RESULT)
     if not is_complete(spark, baseline_dir):
-        model = PaymentModel.train(with_basic_features(type_claims(claims)), BASIC_FEATURES, learner)
+        features = staged(with_basic_features(type_claims(claims)), BASIC_FEATURES)
+        model = PaymentModel.train(features, BASIC_FEATURES, learner)
         if model.regressor is None:
             return result
         model.regressor.save(model_dir)
