@@ -29,7 +29,7 @@ class Bands:
     copies cannot squeeze it shut. A language with fewer than ``min_documents`` different texts has no band.
     """
 
-    fence: float = 3.0
+    fence: float = 2.0
     min_margin: float = 0.5
     min_documents: int = 20
 
