@@ -55,6 +55,7 @@ def document_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     lines, hashes, lengths = block.lines_with(words), block.hashes(words.starts, words.ends), words.ends - words.starts
     n_bytes, n_words, n_lines = byte_counts.sum(axis=1), np.maximum(words.counts, 1), np.maximum(lines.counts, 1)
     byte_shares = byte_counts / np.maximum(n_bytes, 1)[:, None]
+    class_counts = {name: byte_counts[:, members].sum(axis=1) for name, members in _BYTE_CLASSES.items()}
     occurrences = _occurrences(hashes, words.owners)
     pairs = words.window_starts(2)
     stutters = np.zeros(len(hashes))
@@ -63,7 +64,7 @@ def document_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     return {
         "log_bytes": np.log1p(n_bytes),
         "byte_entropy": -(byte_shares * np.log2(np.maximum(byte_shares, 1e-12))).sum(axis=1),
-        **{f"{name}_share": byte_shares[:, members].sum(axis=1) for name, members in _BYTE_CLASSES.items()},
+        **{f"{name}_share": count / np.maximum(n_bytes, 1) for name, count in class_counts.items()},
         "mean_word_bytes": mean_length,
         "word_bytes_variance": words.sums(lengths**2) / n_words - mean_length**2,
         "short_word_share": words.sums(lengths <= 3) / n_words,
