@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from caretally.llm.texts import chunks, text_function, whole_text
 from caretally.operators.joins import skew_join, summary_join
+from caretally.operators.sets import stack
+from caretally.runtime.parallelism import task_count
 from caretally.runtime.workspace import stage
 
 MAX_ORDER = 7
@@ -98,7 +99,8 @@ def _adjusted_counts(documents: DataFrame, order: int) -> DataFrame:
     levels = {order: stage(partial.groupBy("language", "gram").agg(F.sum("count").alias("count")))}
     for length in range(order - 1, 0, -1):
         levels[length] = levels[length + 1].groupBy("language", F.shiftright("gram", 8).alias("gram")).count()
-    return reduce(DataFrame.union, (rows.withColumn("length", F.lit(length)) for length, rows in levels.items()))
+    # Each level comes in as many partitions as a shuffle has, which would multiply the number of small files.
+    return stack(levels, "length").coalesce(task_count(documents.sparkSession))
 
 
 def _discounts() -> Column:

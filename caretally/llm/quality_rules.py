@@ -1,7 +1,7 @@
 """Rejecting documents by plain counts and by a perplexity band for each language.
 
 Text above the band is unlike its language, such as noise and symbol soup. Text below it is too predictable, such
-as templates and lists.
+as templates, lists, and a text whose copies fill so much of the corpus that the model knows it by heart.
 """
 
 from __future__ import annotations
