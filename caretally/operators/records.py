@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,14 +9,11 @@ from pyspark.sql import functions as F
 
 from caretally.functions import not_null
 from caretally.functions.delimited import field_at, field_named
-from caretally.functions.numeric import count_true
 from caretally.functions.text_types import TEXT_TYPES, breaks_type, convert
 
-MAX_COLUMNS = 1000
 RAW_FIELDS = "raw_fields"
 
 _RECORD_PARTS = ("header", "line", "fields")
-_USABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_ ]*")
 
 
 def fits_header() -> Column:
@@ -40,20 +36,20 @@ def by_position(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def by_header_name(records: DataFrame, types: Mapping[str, str], existing: Sequence[str] = ()) -> DataFrame:
     """Give each header name a column, as text unless ``types`` says otherwise. Other columns are kept.
 
-    A field gets no column if it is surplus, or if its name is repeated, cannot name a column, differs only in
-    case from one in ``types`` or in the table's ``existing`` columns, or is not among the ``MAX_COLUMNS`` commonest.
+    Any text can name a column. A field gets none only if it is surplus, or if its name is empty, is repeated, or
+    differs at most in case from another column's; names in ``types`` and the table's ``existing`` columns come first.
     Nothing is lost by that: such a record also has all its names and values in ``raw_fields``, which is otherwise null.
     """
     kept = [name for name in records.columns if name not in _RECORD_PARTS]
-    names = _column_names(records, preferred=[*types, *existing], taken=[*kept, RAW_FIELDS])
-    placed = count_true(F.array_contains("header", name) for name in names)
+    names = _column_names(records, preferred=[*existing, *types], taken=[*kept, RAW_FIELDS])
+    texts = {name: field_named("fields", "header", name) for name in names}
+    placed = F.size(F.array_intersect("header", F.lit(names).cast("array<string>")))
     raw = F.arrays_zip("header", "fields").cast("array<struct<name: string, value: string>>")
-    texts = records.where(not_null("line")).select(
+    return records.where(not_null("line")).select(
         *kept,
-        *(field_named("fields", "header", name).alias(name) for name in names),
+        *((convert(text, types[name]) if name in types else text).alias(name) for name, text in texts.items()),
         F.when(placed < F.size("fields"), raw).alias(RAW_FIELDS),
     )
-    return texts.withColumns({name: convert(F.col(name), types[name]) for name in names if name in types})
 
 
 def validate_schema(records: DataFrame, expected: Mapping[str, str]) -> DataFrame:
@@ -102,12 +98,8 @@ def _column_names(records: DataFrame, preferred: Sequence[str], taken: Sequence[
     """The header names that become columns, in about the order in which files have them."""
     headers = records.where(F.col("line").isNull()).select(F.posexplode_outer("header").alias("position", "name"))
     usage = headers.groupBy("name").agg(F.count("*").alias("files"), F.avg("position").alias("position"))
-    commonest = usage.orderBy(F.col("name").isin(list(preferred)).desc(), F.desc("files"), "name").take(MAX_COLUMNS)
+    commonest = sorted(usage.where(F.col("name") != "").collect(), key=lambda row: (-row.files, row.name))
 
-    spelling = {name.lower(): name for name in reversed(preferred)} | {name.lower(): None for name in taken}
-    chosen = [
-        row
-        for row in commonest
-        if _USABLE_NAME.fullmatch(row.name) and spelling.setdefault(row.name.lower(), row.name) == row.name
-    ]
+    spelling = {name.casefold(): name for name in reversed(preferred)} | {name.casefold(): None for name in taken}
+    chosen = [row for row in commonest if spelling.setdefault(row.name.casefold(), row.name) == row.name]
     return [row.name for row in sorted(chosen, key=lambda row: (row.position, row.name))]

@@ -40,7 +40,10 @@ def require_records(answer: str | None) -> str:
     def refuse(constant: str) -> NoReturn:
         raise ValueError(f"{constant} is not JSON")
 
-    document = json.loads(answer or "", parse_constant=refuse)
+    try:
+        document = json.loads(answer or "", parse_constant=refuse)
+    except RecursionError:
+        raise ValueError("the answer is nested too deeply") from None
     if not isinstance(document, dict) or not isinstance(document.get("records"), list):
         raise ValueError("the answer has no records array")
     return answer

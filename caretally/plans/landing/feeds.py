@@ -12,14 +12,7 @@ from caretally.functions import not_null
 from caretally.functions.text_types import convert
 from caretally.operators.changes import split_at
 from caretally.operators.quality import QualityError
-from caretally.operators.records import (
-    MAX_COLUMNS,
-    by_header_name,
-    by_position,
-    fits_header,
-    infer_types,
-    validate_schema,
-)
+from caretally.operators.records import by_header_name, by_position, fits_header, infer_types, validate_schema
 from caretally.operators.sets import stack
 from caretally.plans.landing.archive import AWARD_FILES, HOURS_FILES, MILEAGE_FILES, archived_files, restore_files
 from caretally.runtime.parallelism import run_together
@@ -84,13 +77,17 @@ def hours_schema_validation(spark: SparkSession, data_dir: str, expected: Mappin
     return validate_schema(records_of_texts(archived_files(spark, data_dir, HOURS_FILES)), expected)
 
 
-def append_evolving(table: AppendTable, records: DataFrame, types: Mapping[str, str], load_run: int) -> None:
+def append_evolving(table: AppendTable, files: DataFrame, types: Mapping[str, str], load_run: int) -> None:
     """Store one load with just the columns that its files have, which widens the table without rewriting it.
 
-    Records that do not fit their header are skipped, and a load that is stored already is not repeated.
+    Records that do not fit their header are skipped. A load that ran before takes up only the files that are new.
     """
-    fitting = records.where(fits_header()).withColumn("load_run", F.lit(load_run))
-    table.write_once(by_header_name(fitting, types, table.columns()), load_run)
+    is_rerun = table.next_number() > load_run
+    if is_rerun:
+        files = files.join(table.read().select("file_name").distinct(), "file_name", "left_anti")
+    fitting = records_of_texts(files).where(fits_header()).withColumn("load_run", F.lit(load_run))
+    if not (is_rerun and fitting.where(not_null("line")).isEmpty()):
+        table.append(by_header_name(fitting, types, table.columns()))
 
 
 def rewrite_without(table: AppendTable, column: str, target_dir: str) -> DataFrame:
@@ -117,7 +114,7 @@ def hours_schema_evolution(
     table = AppendTable(spark, f"{folder}/hours")
     loads = split_at(archived_files(spark, data_dir, HOURS_FILES), "arrived_at", [cutoff])
     for load_run, files in enumerate(loads, start=1):
-        append_evolving(table, records_of_texts(files), CURRENT_HOURS_TYPES, load_run)
+        append_evolving(table, files, CURRENT_HOURS_TYPES, load_run)
     stored = rewrite_without(table, drop_column, f"{folder}/hours_rewritten") if drop_column else table.read()
     columns = [
         name if name in stored.columns else convert(F.lit(None).cast("string"), type_name).alias(name)
@@ -131,7 +128,7 @@ def load_inferred_feed(spark: SparkSession, landing_dir: str, pattern: str, feed
     """Infer a feed's column types from all its values, store ``schema`` and ``table``, and return the schema."""
     records = read_records(spark, landing_dir, pattern, trim_header=False)
     schema = write_table(infer_types(records), f"{feed_dir}/schema")
-    storable = schema.where("fits_storage").orderBy(F.desc("value_count"), "column_name").take(MAX_COLUMNS)
+    storable = schema.where("fits_storage").orderBy(F.desc("value_count"), "column_name").collect()
     write_table(by_header_name(records, {row.column_name: row.inferred_type for row in storable}), f"{feed_dir}/table")
     return schema.drop("fits_storage")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,6 @@ PROPER_NAME = r"\A([a-z]+)_[0-9]{8}_[0-9]+\.(?:csv|json|log)\z"
 
 # Rows of pattern and target_table. The first pattern that fits a name decides.
 ROUTES = ((HOURS_FILES, "hours_feed"), (AWARD_FILES, "awards_feed"), (MILEAGE_FILES, "mileage_feed"))
-MAX_ROUTES = 1000
 
 Routes = DataFrame | Sequence[tuple[str, str]]
 
@@ -84,14 +83,20 @@ def load_landing_folder(
     target_of_file = F.coalesce(*(F.when(matches_glob("file_name", pattern), table) for pattern, table in routes))
     names = list_files(spark, landing_dir) if inventory is None else inventory.select("file_name")
     files = names.withColumn("target_table", target_of_file)
+    ledgers = {table: AppendTable(spark, f"{folder}/ledger/{table}", _LEDGER) for _, table in routes}
 
-    def load(target: str) -> DataFrame:
-        patterns = [pattern for pattern, table in routes if table == target]
-        routed = files.where(F.col("target_table") == target).select("file_name")
-        return _load_target(read_records(spark, landing_dir, *patterns), routed, folder, target)
+    def entries() -> DataFrame:
+        return stack({target: ledger.read() for target, ledger in ledgers.items()}, "target_table")
 
-    ledgers = run_together((partial(load, target) for target in {table for _, table in routes}), spark)
-    return files.join(reduce(DataFrame.unionByName, ledgers), "file_name", "left").fillna(0)
+    new_files = files.where(not_null("target_table")).join(entries(), files.columns, "left_anti")
+    if targets := [row.target_table for row in new_files.select("target_table").distinct().collect()]:
+        records = read_records(spark, landing_dir, *(pattern for pattern, table in routes if table in targets))
+        kind = F.when(F.col("line").isNull(), "header").when(fits_header(), "loaded").otherwise("rejected")
+        sorted_out = skew_join(records, new_files, ["file_name"]).withColumn("kind", kind)
+        # The files are parsed once, and each later step reads only the partitions that it needs.
+        parsed = stage(sorted_out, "target_table", "kind")
+        run_together((partial(_load_target, parsed, new_files, ledgers[name], folder, name) for name in targets), spark)
+    return files.join(entries(), files.columns, "left").fillna(0)
 
 
 def landing_load_by_name(
@@ -104,32 +109,27 @@ def landing_load_by_name(
     return load_landing_folder(spark, restore_files(delivered, f"{folder}/landing"), folder, routes, inventory)
 
 
-def _load_target(records: DataFrame, routed: DataFrame, folder: str, target: str) -> DataFrame:
-    """Load the routed files that are not in the target's ledger yet, and return the ledger."""
-    spark = records.sparkSession
-    ledger = AppendTable(spark, f"{folder}/ledger/{target}", _LEDGER)
+def _load_target(parsed: DataFrame, new_files: DataFrame, ledger: AppendTable, folder: str, target: str) -> None:
+    """Store one target's records and rejected lines, and then enter its new files in its ledger."""
+    spark, is_own = parsed.sparkSession, F.col("target_table") == target
     table, errors = AppendTable(spark, f"{folder}/tables/{target}"), AppendTable(spark, f"{folder}/errors/{target}")
-    new_files = routed.join(ledger.read(), "file_name", "left_anti")
-    if new_files.isEmpty():
-        return ledger.read()
-
-    batch, records = ledger.next_number(), skew_join(records, new_files, ["file_name"], "left_semi")
+    batch, is_rejected = ledger.next_number(), F.col("kind") == "rejected"
+    fitting = parsed.where(is_own & ~is_rejected).drop("target_table", "kind")
     found = {
-        "listed": new_files,
-        "loaded_rows": table.write(by_header_name(records.where(fits_header()), {}, table.columns()), batch),
-        "rejected_rows": errors.write(records.where(~fits_header()).select("file_name", "line"), batch),
+        "listed": new_files.where(is_own),
+        "loaded_rows": table.write(by_header_name(fitting, {}, table.columns()), batch),
+        "rejected_rows": errors.write(parsed.where(is_own & is_rejected).select("file_name", "line"), batch),
     }
     names = stack({kind: rows.select("file_name") for kind, rows in found.items()}, "kind")
     counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in ("loaded_rows", "rejected_rows")]
     ledger.write(names.groupBy("file_name").agg(*counts), batch)
-    return ledger.read()
 
 
 def _checked_routes(routes: Routes) -> list[tuple[str, str]]:
     if isinstance(routes, DataFrame):
-        routes = routes.select("pattern", "target_table").take(MAX_ROUTES + 1)
-    if not 0 < len(routes) <= MAX_ROUTES:
-        raise ValueError(f"A configuration has from 1 to {MAX_ROUTES} routes.")
+        routes = routes.select("pattern", "target_table").collect()
+    if not routes:
+        raise ValueError("A configuration needs at least one route.")
     if unusable := [table for _, table in routes if not re.fullmatch(r"[A-Za-z]\w*", table)]:
         raise ValueError(f"These are not plain table names: {unusable}.")
     return [(pattern, table) for pattern, table in routes]

@@ -52,16 +52,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once into a scratch table, and return that table.
 
     This cuts lineage in a way that survives the loss of executors. Unlike after ``checkpoint()``, the
-    optimizer then knows the rows' true size and can prune their columns. The scratch folder is new, and
-    goes when the application ends.
+    optimizer then knows the rows' true size and can prune their columns and partitions. The scratch folder
+    is new, and goes when the application ends.
     """
     spark = rows.sparkSession
     scratch = f"{shared_folder(spark)}/caretally/scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(scratch, mode="errorifexists")
+    rows.write.parquet(scratch, mode="errorifexists", partitionBy=list(partition_by) or None)
     file_system, path = resolve(spark, scratch)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(scratch)

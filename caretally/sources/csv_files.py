@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from caretally.functions.delimited import split_fields, trim_names
-from caretally.sources.landing import first_lines, located_lines
+from caretally.sources.landing import scanned_name
 from caretally.sources.parquet import replacing_writer
 
 # A file whose values may hold line breaks cannot be split among tasks, so none is allowed to grow large.
@@ -36,29 +38,33 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(folder)
 
 
-def read_extract(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_extract(spark: SparkSession, folder: str, schema: str, rename: Mapping[str, str] | None = None) -> DataFrame:
     """Read spreadsheet exports by header name. Names may be padded, in any order, and among others.
 
+    ``rename`` maps headers, such as ``CHARGE $``, to declared columns. The other columns go by their own names.
+
     Raises:
         HeaderError: If a file lacks a declared column, or the files disagree on their columns.
     """
-    declared = StructType.fromDDL(schema)
-    headers = first_lines(located_lines(spark.read.text(folder))).groupBy(
-        trim_names(split_fields("first_line")).alias("names")
-    )
+    declared, header_of = StructType.fromDDL(schema), {name: header for header, name in (rename or {}).items()}
+    if len(header_of) < len(rename or {}) or not set(header_of) <= set(declared.names):
+        raise ValueError(f"Each header must be mapped to a different one of {declared.names}.")
+    wanted = {header_of.get(field.name, field.name).strip(" "): field for field in declared}
     # Two different headers are enough to refuse the folder.
-    found = headers.agg(F.min("file_name").alias("example")).take(2)
+    found = _headers(spark, folder).groupBy("names").agg(F.min("file_name").alias("example")).take(2)
     for names, example in found:
-        if missing := [name for name in declared.names if name not in names]:
+        if missing := [name for name in wanted if name not in names]:
             raise HeaderError(f"{example} in {folder} lacks the expected columns: {', '.join(missing)}.")
     if len(found) > 1:
         raise HeaderError(f"{found[0].example} and {found[1].example} in {folder} have different headers.")
 
-    names = found[0].names if found else declared.names
-    fields = [
-        declared[name]
-        if name in declared.names and names.index(name) == position
-        else StructField(f"_unused_{position}", StringType())
-        for position, name in enumerate(names)
-    ]
+    names = found[0].names if found else list(wanted)
+    fields = [wanted.pop(name, StructField(f"_unused_{position}", StringType())) for position, name in enumerate(names)]
     return read_csv(spark, folder, StructType(fields)).select(*declared.names)
+
+
+def _headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The trimmed ``names`` in each file's first non-empty line, without a byte-order mark."""
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position")
+    lines = spark.read.text(folder).select(scanned_name(), "value", position).where(F.col("value") != "")
+    return lines.groupBy("file_name").agg(trim_names(split_fields(F.min_by("value", "position"))).alias("names"))

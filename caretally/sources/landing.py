@@ -1,7 +1,8 @@
 """Reading a landing folder, in which every delimited file has a header of its own.
 
-Small files, the usual kind, are read whole, so that a record meets its header without any shuffle. Larger
-ones are read in splits by many tasks and joined to their headers.
+Small files, the usual kind, are read whole. Larger ones are cut at line ends into parts for many tasks, each part
+under a copy of its header. Both kinds of text then go through the same code, so a file's size never changes its rows,
+and no record needs a shuffle to meet its header.
 
 A table of *records* has ``file_name``, that file's ``header`` as a list of names, the record's ``line``
 and its ``fields``. Names lose their padding unless ``trim_header`` is off; fields never do. Lines end in LF
@@ -17,19 +18,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.functions import computed_once, not_null
+from caretally.functions import computed_once
 from caretally.functions.delimited import split_fields, trim_names
-from caretally.operators.joins import summary_join
-from caretally.runtime.literals import literal_table
+from caretally.sources.file_parts import read_parts
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
+FILE_SCAN_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every file. This is Spark's own listing, since a scan passes over empty files."""
-    paths = spark.read.format("binaryFile").load(folder).inputFiles()
-    listing = literal_table(spark, ((path,) for path in paths), "path string")
-    return listing.select(_delivered_name(F.substring_index("path", "/", -1)))
+    """The ``file_name`` of every file. A scan passes over empty files, so this is the listing that Spark holds."""
+    java, scan = spark._jvm, spark.read.format("binaryFile").load(folder)
+    paths = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).select(_delivered_name(F.substring_index("value", "/", -1)))
 
 
 def read_records(
@@ -40,58 +42,39 @@ def read_records(
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The records of all files, or of those whose name matches one of the patterns."""
-    texts, long_files = _read_by_size(spark, folder, patterns, whole_file_bytes, line_end="\n")
-    records = _with_fields(_lines_under_header(texts, trim_header))
-    if long_files.isEmpty():
-        return records
-    return records.unionByName(records_of_lines(located_lines(long_files), trim_header=trim_header))
+    texts = _read_texts(spark, folder, patterns, whole_file_bytes, headed=True)
+    return _with_fields(_lines_under_header(texts, trim_header))
 
 
 def read_lines(spark: SparkSession, folder: str, *patterns: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Every ``line`` of the matching files, empty ones included. Lines end in LF, CRLF or CR."""
-    texts, long_files = _read_by_size(spark, folder, patterns, whole_file_bytes, line_end=None)
-    lines = F.split(_without_end(F.replace(_unix_text(), F.lit("\r"), F.lit("\n")), "\n"), "\n")
-    return texts.select(F.explode(lines).alias("line")).unionByName(long_files.toDF("line"))
+    text = F.replace(_unix_text(), F.lit("\r"), F.lit("\n"))
+    unended = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
+    texts = _read_texts(spark, folder, patterns, whole_file_bytes, headed=False)
+    return texts.select(F.explode(F.split(unended, "\n")).alias("line"))
 
 
 def records_of_texts(texts: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The records of whole files in a ``file_text`` column. A long text's lines are shared out to be parsed."""
-    is_small = F.octet_length("file_text") <= whole_file_bytes
+    texts, is_small = texts.withColumn("continues", F.lit(False)), F.octet_length("file_text") <= whole_file_bytes
     lines = _lines_under_header(texts.where(is_small), trim_header=True)
     long_lines = _lines_under_header(texts.where(~is_small), trim_header=True).repartition("index")
     return _with_fields(lines.unionByName(long_lines))
 
 
-def located_lines(scan: DataFrame) -> DataFrame:
-    """From a batch or streaming text scan: each line's ``text``, ``file_name`` and ``split`` of that file."""
-    split = F.col("_metadata.file_block_start").alias("split")
-    return scan.select(_scanned_name(), split, F.col("value").alias("text"))
+def located_files(scan: DataFrame) -> DataFrame:
+    """From a batch or streaming ``binaryFile`` scan, without opening a file: ``file_name``, ``uri`` and ``length``."""
+    return scan.select(scanned_name(), F.col("_metadata.file_path").alias("uri"), "length")
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """From :func:`located_lines`: each file's first non-empty line."""
-    positioned = lines.withColumn("position", F.struct("split", F.monotonically_increasing_id()))
-    return _non_empty(positioned).groupBy("file_name").agg(F.min_by("text", "position").alias("first_line"))
+def records_of_files(files: DataFrame, part_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The records of the files that :func:`located_files` lists."""
+    return _with_fields(_lines_under_header(read_parts(files, part_bytes, headed=True), trim_header=True))
 
 
-def records_of_lines(lines: DataFrame, *, trim_header: bool = True) -> DataFrame:
-    """The records of files that were read line by line; see :func:`located_lines`.
-
-    Two scans need not split a file alike, so the header cannot be found again by its position. Instead, the
-    lines that equal it are counted, and all but one of them are records.
-    """
-    headers = first_lines(lines).select("*", _header(F.col("first_line"), trim_header))
-    headed = summary_join(_non_empty(lines), headers, ["file_name"])
-    like_header = F.col("text") == F.col("first_line")
-    copies = headed.where(like_header).groupBy("file_name", "header", "text").count()
-    numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-    repeats = numbered.select("file_name", "header", F.when(F.col("copy") > 1, F.col("text")).alias("line"))
-    others = headed.where(~like_header).select("file_name", "header", F.col("text").alias("line"))
-    return _with_fields(others.unionByName(repeats))
-
-
-def _non_empty(lines: DataFrame) -> DataFrame:
-    return lines.where(~F.col("text").isin("", "\r")).withColumn("text", _without_end(F.col("text"), "\r"))
+def scanned_name() -> Column:
+    """The ``file_name``, as its sender gave it, of the file that a scan's row comes from."""
+    return _delivered_name(F.col("_metadata.file_name"))
 
 
 def _unix_text() -> Column:
@@ -99,39 +82,30 @@ def _unix_text() -> Column:
     return F.replace("file_text", F.lit("\r\n"), F.lit("\n"))
 
 
-def _without_end(text: Column, character: str) -> Column:
-    return F.when(text.endswith(character), F.left(text, F.length(text) - 1)).otherwise(text)
-
-
 def _lines_under_header(texts: DataFrame, trim_header: bool) -> DataFrame:
-    files = texts.select("file_name", computed_once(F.array_remove(F.split(_unix_text(), "\n"), "")).alias("lines"))
-    headed = files.select("*", _header(F.get("lines", 0), trim_header))
-    lines = headed.select("file_name", "header", F.posexplode_outer("lines").alias("index", "text"))
-    return lines.where(not_null("index")).withColumn("line", F.when(F.col("index") > 0, F.col("text")))
-
-
-def _header(line: Column, trim: bool) -> Column:
-    return (trim_names(split_fields(line)) if trim else split_fields(line)).alias("header")
+    non_empty = computed_once(F.array_remove(F.split(_unix_text(), "\n"), "")).alias("lines")
+    names = split_fields(F.get("lines", 0))
+    headed = texts.select("file_name", "continues", non_empty).withColumn(
+        "header", trim_names(names) if trim_header else names
+    )
+    lines = headed.select("file_name", "continues", "header", F.posexplode_outer("lines").alias("index", "text"))
+    own = lines.where(F.col("index") >= F.col("continues").cast("int"))
+    return own.withColumn("line", F.when(F.col("index") > 0, F.col("text")))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "header", "line", computed_once(split_fields("line")).alias("fields"))
 
 
-def _read_by_size(
-    spark: SparkSession, folder: str, patterns: Sequence[str], limit: int, line_end: str | None
-) -> tuple[DataFrame, DataFrame]:
-    """The whole texts of the small files and the lines of the others. Size is tested on the listing."""
+def _read_texts(spark: SparkSession, folder: str, patterns: Sequence[str], limit: int, *, headed: bool) -> DataFrame:
+    """The whole texts of the small files and the parts of the others. Size is tested on the listing."""
     # Only * and ? are wildcards in a pattern, so Hadoop's others are escaped.
     glob = "{" + ",".join(re.sub(r"[][{},\\]", r"\\\g<0>", pattern) for pattern in patterns or ["*"]) + "}"
-    is_small = F.col("_metadata.file_size") <= limit
-    texts = spark.read.text(folder, wholetext=True, pathGlobFilter=glob).where(is_small)
-    lines = spark.read.text(folder, lineSep=line_end, pathGlobFilter=glob).where(~is_small)
-    return texts.select(_scanned_name(), F.col("value").alias("file_text")), lines
-
-
-def _scanned_name() -> Column:
-    return _delivered_name(F.col("_metadata.file_name"))
+    scan, is_small = spark.read.load(folder, "binaryFile", pathGlobFilter=glob), F.col("_metadata.file_size") <= limit
+    text = F.col("content").cast("string").alias("file_text")
+    texts = scan.where(is_small).select(scanned_name(), F.lit(False).alias("continues"), text)
+    large = located_files(scan.where(~is_small))
+    return texts if large.isEmpty() else texts.unionByName(read_parts(large, limit, headed=headed))
 
 
 def _delivered_name(url_name: Column) -> Column:
@@ -140,5 +114,5 @@ def _delivered_name(url_name: Column) -> Column:
 
 
 def _unescape(name: Column) -> Column:
-    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(F.when(name.contains("%"), decoded), name)
+    literal = F.replace(F.regexp_replace(name, "%(?![0-9A-F]{2})", "%25"), F.lit("+"), F.lit("%2B"))
+    return F.coalesce(F.when(name.contains("%"), F.try_url_decode(literal)), name)

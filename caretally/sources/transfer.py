@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import shutil
+import string
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -25,13 +26,16 @@ from caretally.runtime.filesystem import make_folder
 
 ship_with_tasks(__name__)
 
+# What could leave the folder, break a Hadoop path, hide the file from Spark, or be taken for an escape.
+_UNSAFE = re.compile(r"[\x00-\x1f\x7f/\\:]|\A[._]|_\Z|%(?=[0-9A-F]{2})")
+
 
 def lay_out(files: DataFrame, folder: str) -> int:
     """Write each non-null ``file_text`` unchanged as the file ``file_name``; return how many there were."""
     target = make_folder(files.sparkSession, folder)
 
     def write(batch: pa.RecordBatch) -> None:
-        file_system, root = _connect(target)
+        file_system, root = connect(target)
         for name, content in zip(batch["file_name"], batch["content"], strict=True):
             with _new_file(file_system, root, name.as_py()) as stream:
                 stream.write(content.as_buffer())
@@ -45,7 +49,7 @@ def copy_files(names: DataFrame, source_folder: str, target_folder: str) -> int:
     source, target = (make_folder(names.sparkSession, folder) for folder in (source_folder, target_folder))
 
     def copy(batch: pa.RecordBatch) -> None:
-        (source_system, source_root), (target_system, target_root) = _connect(source), _connect(target)
+        (source_system, source_root), (target_system, target_root) = connect(source), connect(target)
         for name in batch["file_name"].to_pylist():
             original = source_system.open_input_stream(f"{source_root}/{stored_name(name)}", compression=None)
             with original, _new_file(target_system, target_root, name) as stream:
@@ -59,7 +63,7 @@ def with_file_sizes(names: DataFrame, folder: str) -> DataFrame:
     source = make_folder(names.sparkSession, folder)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _connect(source)
+        file_system, root = connect(source)
         for batch in batches:
             paths = [f"{root}/{stored_name(name)}" for name in batch["file_name"].to_pylist()]
             sizes = [info.size for info in file_system.get_file_info(paths)]
@@ -69,12 +73,13 @@ def with_file_sizes(names: DataFrame, folder: str) -> DataFrame:
 
 
 def stored_name(name: str) -> str:
-    """A sender's file name, percent-escaped where it could leave the folder or hide the file from Spark."""
-    return re.sub(r"^[._]|_$", lambda match: f"%{ord(match[0]):X}", quote(name, safe=" +"))
+    """A sender's file name, percent-escaped only where it has to be, so that it grows no longer than need be."""
+    return _UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", name)
 
 
-def _connect(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+def connect(uri: str) -> tuple[FileSystem, str]:
+    """The file system through which a task reaches a URI, and the path in it."""
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=string.punctuation))
 
 
 @contextmanager

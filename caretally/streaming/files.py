@@ -10,7 +10,7 @@ from caretally.functions.delimited import field_at
 from caretally.plans.landing.archive import AWARD_FILES, archived_files, restore_files
 from caretally.plans.landing.feeds import AWARD_TYPES
 from caretally.runtime.workspace import output_folder
-from caretally.sources.landing import located_lines, records_of_lines
+from caretally.sources.landing import FILE_SCAN_SCHEMA, located_files, records_of_files
 from caretally.sources.numbered import AppendTable
 from caretally.streaming.replay import DEFAULT_WAVES, arrival_waves, catch_up
 from caretally.streaming.sinks import for_each_batch
@@ -22,21 +22,29 @@ def raw_awards_table(spark: SparkSession, target_dir: str) -> AppendTable:
 
 
 def start_award_ingest(
-    spark: SparkSession, watched_dir: str, target_dir: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    watched_dir: str,
+    target_dir: str,
+    checkpoint: str,
+    every: str | None = None,
+    max_batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Append the records of each award file in a folder to the raw table, exactly once.
 
-    Senders must move a file into the folder whole. Its modification time does not matter.
+    Senders must move a file into the folder whole. Its modification time does not matter. A batch holds only the
+    files' names, and with ``max_batch_bytes`` a backlog is worked off in batches of about that much data.
     """
-    reader = spark.readStream.schema("value string").option("maxFileAge", "36500d")
-    scan = reader.text(watched_dir, lineSep="\n", pathGlobFilter=AWARD_FILES)
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCAN_SCHEMA).option("maxFileAge", "36500d")
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     fields = [field_at("fields", position).alias(name) for position, name in enumerate(AWARD_TYPES)]
 
-    def store(lines: DataFrame, number: int) -> None:
-        records = records_of_lines(lines).where(not_null("line"))
+    def store(files: DataFrame, number: int) -> None:
+        # If a name has a wildcard character, Spark lists the other files of its batch twice.
+        records = records_of_files(files.distinct()).where(not_null("line"))
         raw_awards_table(spark, target_dir).write_once(records.select("file_name", *fields), number)
 
-    return for_each_batch(located_lines(scan), store, checkpoint, every)
+    return for_each_batch(located_files(reader.load(watched_dir, pathGlobFilter=AWARD_FILES)), store, checkpoint, every)
 
 
 def stream_file_ingest(

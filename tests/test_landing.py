@@ -13,6 +13,8 @@ from caretally.sources.landing import list_files, read_lines, read_records, reco
 from caretally.sources.numbered import AppendTable, VersionedTable
 from caretally.sources.transfer import lay_out, stored_name
 from caretally.sources.web_pages import RetryPolicy
+from caretally.streaming.files import start_award_ingest
+from caretally.streaming.replay import catch_up
 from tests.support import data_files, rows_of, stopping_at, write_tables
 
 AWARDS = "full_name,facility,bonus_type,effective_date,total_amount\nAnn Ash,,Quality,2024-03-10,5\ncut,off"
@@ -129,3 +131,65 @@ def test_pages_are_retried_then_dead_lettered_then_fetched_by_the_next_run(spark
     recovered = load_coverage(requests, lambda request: answer, str(tmp_path), retry)
     assert rows_of(recovered, "page") == [("down",), ("fine",), ("flaky",)]
     assert dead_letters.read().isEmpty()
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1, 7, 10**6])
+def test_a_files_size_changes_neither_its_mark_nor_its_last_line(spark, tmp_path, whole_file_bytes):
+    texts = {"a.csv": "﻿h\r\n﻿x\r\r\nh\ny\r", "b.csv": "\r\n\n\rh\n\r", "c.csv": "\r\n", "d.csv": "\n\r"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    records = read_records(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    assert rows_of(records, "file_name", "header", "line") == [
+        *(("a.csv", ["﻿h"], line) for line in (None, "h", "y\r", "﻿x\r")),
+        *(("b.csv", ["\rh"], line) for line in (None, "\r")),
+        ("d.csv", ["\r"], None),
+    ]
+    lines = read_lines(spark, str(tmp_path), "a.csv", whole_file_bytes=whole_file_bytes)
+    assert rows_of(lines) == [("",), ("h",), ("y",), ("﻿h",), ("﻿x",)]
+
+
+def test_streamed_files_are_read_exactly_and_in_bounded_batches(spark, inbox, tmp_path):
+    (inbox / "awards_2 é.csv").write_bytes("﻿\nBo Ash,S1,Quality,2024-01-01,5\r".encode())
+    target = str(tmp_path / "raw")
+    catch_up(start_award_ingest(spark, str(inbox), target, str(tmp_path / "checkpoint"), max_batch_bytes=1))
+    raw = AppendTable(spark, target)
+    assert raw.numbers() == [1, 2]
+    assert rows_of(raw.read(), "full_name", "total_amount") == [("Ann Ash", "5"), ("Bo Ash", "5\r"), ("cut", None)]
+
+
+def test_every_header_name_gets_a_column(spark, tmp_path):
+    names = ["full_name", "CHARGE $", "Duration (hours)", "prénom", "trip-date", "a.b", "`", "kind", "line"]
+    wide = [f"c{number}" for number in range(1001)]
+    delivered = files(mileage_1=f"{','.join(names)}\nAnn,1,2,3,4,5,6,7,8", hours_1="\n".join([",".join(wide)] * 2))
+    data_dir = write_tables(tmp_path, landing_files=delivered)
+    landing.landing_load_by_name(spark, data_dir, str(tmp_path))
+    landing.landing_schema_inference(spark, data_dir, str(tmp_path))
+
+    def stored(table):
+        return spark.read.parquet(str(tmp_path / table)).drop("file_name", "batch").first().asDict()
+
+    assert stored("tables/mileage_feed") == dict(zip(names, ["Ann", *"12345678"], strict=True), raw_fields=None)
+    assert stored("mileage/table") == dict(zip(names, ["Ann", *range(1, 9)], strict=True), raw_fields=None)
+    assert stored("tables/hours_feed") == dict(zip(wide, wide, strict=True), raw_fields=None)
+
+
+def test_a_long_name_in_any_script_gets_its_manifest_row(spark, tmp_path):
+    announced = files(**{"給与" * 40: AWARDS, "% " * 120: AWARDS})
+    manifest = landing.landing_file_manifest(spark, write_tables(tmp_path, landing_files=announced))
+    assert rows_of(manifest, "record_count", "status") == [(2, "bad_name")] * 2
+
+
+def test_a_rerun_of_an_evolving_load_takes_up_new_files_only(spark, tmp_path):
+    delivered = files(hours_1="first_name\nAnn", hours_2="first_name\nBo", hours_3="first_name\nCy")
+    for number, count in enumerate((2, 3, 3)):
+        data_dir = write_tables(tmp_path / str(number), landing_files=delivered[:count])
+        loaded = landing.hours_schema_evolution(spark, data_dir, str(tmp_path))
+    assert rows_of(loaded, "first_name", "load_run") == [("Ann", 1), ("Bo", 2), ("Cy", 2)]
+
+
+def test_a_page_that_is_nested_too_deeply_fails_alone(spark, table, tmp_path):
+    answers = {"good": '{"records": [{"account": "A1"}]}', "deep": '{"records": ' + "[" * 200_000}
+    requests = table([(page,) for page in answers], "page string")
+    loaded = load_coverage(requests, lambda request: answers[request["page"]], str(tmp_path), RetryPolicy(1))
+    assert rows_of(loaded, "page") == [("good",)]
+    assert rows_of(VersionedTable(spark, str(tmp_path / "dead_letters")).read(), "page") == [("deep",)]
