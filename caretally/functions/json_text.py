@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from caretally.functions import ColumnOrName, computed_once
 
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -18,19 +21,22 @@ _STRICT = {
 def with_object(rows: DataFrame, text: ColumnOrName, schema: str, name: str) -> DataFrame:
     """Add a struct of type ``schema`` parsed from text; null unless that is one complete, valid JSON object.
 
-    Spark's parsers stop after the first value and ignore what follows. The text is therefore read inside
-    an envelope, whose closing member is only reached if the text ends where its object does.
+    Spark's parsers stop after the first value and ignore what follows. The text is therefore read as the first of
+    two elements of an array. The second is only found there if the text is exactly one value, and since both the
+    array and that element go by a random name, no text can close the array and forge them.
 
     ``from_json`` is the fast path, but it reports broken syntax and a member of an unexpected type alike.
     The few texts that it stumbles over get a second opinion from the variant parser.
     """
-    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
-    layout = f"struct<documents: array<{schema}>, closed: boolean, trouble: string>"
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    sealed = schema.replace("struct<", f"struct<{_SEAL}: boolean, ", 1)
+    layout = f"struct<{_SEAL}: array<{sealed}>, trouble: string>"
     quick, parsed = F.col("_quick"), F.col("_parsed")
     settled = F.when(quick["trouble"].isNull(), quick).otherwise(
         F.try_variant_get(F.try_parse_json(envelope), "$", layout)
     )
-    document = F.when(parsed["closed"] & (F.size(parsed["documents"]) == 1), F.get(parsed["documents"], 0))
+    is_intact = (F.size(parsed[_SEAL]) == 2) & F.get(parsed[_SEAL], 1)[_SEAL]
+    document = F.when(is_intact, F.get(parsed[_SEAL], 0).dropFields(_SEAL))
     return (
         rows.withColumn("_quick", F.from_json(envelope, layout, _STRICT))
         .withColumn("_parsed", computed_once(settled))

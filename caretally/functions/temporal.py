@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -15,6 +17,10 @@ US_DATE_PATTERN = r"[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}"
 CLOCK_PATTERN = r"([01][0-9]|2[0-3]):[0-5][0-9]"
 SECONDS_PER_DAY = 86_400
 
+_EVENT_TIME_ORIGIN = "0000-01-01"
+# What the fields of a datetime format can match. Any other field is left to Spark's parser.
+_FIELD_SHAPES = {"yyyy": "(?!0000)[0-9]{4}", **dict.fromkeys(["MM", "dd", "HH", "mm", "ss"], "[0-9]{2}")}
+
 
 def moment(value: date | str) -> Column:
     """A literal wall-clock timestamp from a date, a datetime or ISO text."""
@@ -31,15 +37,25 @@ def parse_iso_date(text: ColumnOrName) -> Column:
     return F.when(matches(text, ISO_DATE_PATTERN), as_column(text).try_cast("date"))
 
 
-def parse_date(text: ColumnOrName) -> Column:
-    """Exactly ``yyyy-MM-dd`` or ``MM/dd/yyyy`` as a date; other text and impossible days are null.
+def parse_date(text: ColumnOrName, other_formats: Sequence[str] = ()) -> Column:
+    """Exactly ``yyyy-MM-dd``, ``MM/dd/yyyy`` or one of ``other_formats`` as a date; all else is null.
 
     A guarded cast is used because ``try_to_date`` pays for a Java exception on every format that fails.
     """
     text = as_column(text)
     reordered = F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
-    iso = F.when(matches(text, ISO_DATE_PATTERN), text).when(matches(text, US_DATE_PATTERN), reordered)
-    return iso.try_cast("date")
+    day = F.when(matches(text, ISO_DATE_PATTERN), text).when(matches(text, US_DATE_PATTERN), reordered).try_cast("date")
+    return F.coalesce(day, parse_timestamp(text, other_formats).cast("date")) if other_formats else day
+
+
+def parse_timestamp(text: ColumnOrName, formats: Sequence[str]) -> Column:
+    """The wall-clock time by the first of Spark's datetime formats that the whole text fits; else null.
+
+    The text is read as UTC, which has no gaps, and only by the formats whose shape it has.
+    """
+    in_utc = F.concat(text, F.lit(" Z"))
+    tries = [F.when(matches(text, _shape_of(form)), F.try_to_timestamp(in_utc, F.lit(f"{form} X"))) for form in formats]
+    return _counted_from("1970-01-01", F.coalesce(*tries))
 
 
 def minute_of_day(clock: ColumnOrName) -> Column:
@@ -95,13 +111,26 @@ def months_crossed(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def to_event_time(wall_clock: ColumnOrName) -> Column:
-    """Read a wall-clock timestamp as an instant in UTC, since watermarks accept only instants.
+    """An instant that stands for a wall-clock timestamp, since watermarks accept only instants.
 
-    A cast would go through the session's zone and its daylight-saving gaps.
+    A cast would go through the session's zone and its daylight-saving gaps. And a stream's first watermark is
+    1970-01-01, which makes all earlier times late, so every time is moved past it by the same whole number of days.
     """
-    return F.timestamp_seconds(elapsed_seconds(moment("1970-01-01"), wall_clock))
+    return F.timestamp_seconds(elapsed_seconds(moment(_EVENT_TIME_ORIGIN), wall_clock))
 
 
 def from_event_time(instant: ColumnOrName) -> Column:
     """The inverse of :func:`to_event_time`."""
-    return moment("1970-01-01") + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+    return _counted_from(_EVENT_TIME_ORIGIN, instant)
+
+
+def _counted_from(origin: str, instant: ColumnOrName) -> Column:
+    return moment(origin) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+
+
+def _shape_of(datetime_format: str) -> str:
+    """A pattern that every text of a format matches."""
+    if re.search(r"['\[]", datetime_format):
+        return "(?s).*"
+    fields = (match[0] for match in re.finditer(r"([A-Za-z])\1*|.", datetime_format))
+    return "".join(_FIELD_SHAPES.get(field, ".+") if field.isalpha() else re.escape(field) for field in fields)

@@ -15,7 +15,14 @@ from caretally.functions.custom import CustomFunction
 from caretally.functions.delimited import split_fields
 from caretally.functions.json_text import with_object
 from caretally.functions.numeric import count_true, floor_div, floor_mod, parse_number, round_half_even
-from caretally.functions.temporal import at_clock, from_event_time, parse_date, to_event_time, week_start
+from caretally.functions.temporal import (
+    at_clock,
+    from_event_time,
+    parse_date,
+    parse_timestamp,
+    to_event_time,
+    week_start,
+)
 from caretally.functions.text import WHITE_SPACE, WHITE_SPACE_RUN, first_match, matches_glob, to_lower, to_upper
 
 
@@ -97,6 +104,20 @@ def test_split_fields_undoes_the_csv_writer(evaluate, quoting):
     assert evaluate(split_fields("x"), text.getvalue().splitlines()) == records
 
 
+def test_callers_can_name_further_date_formats(evaluate):
+    expected = {
+        "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30),
+        "04/03/2024": datetime(2024, 3, 4),
+        "5 Mar 2024": datetime(2024, 3, 5),
+        "0001-01-01 00:00:00": datetime.min,
+        **dict.fromkeys(["2024-03-10", "30/02/2024", "4/3/2024", " 04/03/2024", "2024-03-10 24:00:00", "01/01/0000"]),
+    }
+    formats = ["yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy", "d MMM yyyy"]
+    assert evaluate(parse_timestamp("x", formats), list(expected), "string") == list(expected.values())
+    days = evaluate(parse_date("x", formats), ["2024-03-01 00:00:00", "04/03/2024"], "string")
+    assert days == [date(2024, 3, 1), date(2024, 4, 3)]
+
+
 def test_only_whole_json_objects_are_parsed(table):
     expected = {
         '{"a": 1, "b": "x"}': (1, "x"),
@@ -104,6 +125,11 @@ def test_only_whole_json_objects_are_parsed(table):
         '{"A": 1}': (None, None),
         '{"a": 1} {"a": 2}': None,
         '{"a": 1}}': None,
+        '{"a": 1}, {"a": 2}': None,
+        '{"a": 1}],"x":[1': None,
+        '{"a": 1}],"documents":[{"a": 2}': None,
+        '{"a": 1}],"closed":true} junk': None,
+        '{"a": 1}, {}]} junk': None,
         '{"a": tru, "b": "x"}': None,
         '{"c": [1,], "b": "x"}': None,
         '{"c": NaN}': None,
