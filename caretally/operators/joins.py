@@ -2,19 +2,22 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing after
 the join relies on its partitioning. That rules out the commonest case here, rows joined to a summary of
-themselves, so these joins salt their hot keys.
+themselves, and it looks only at input sizes, while a many-to-many join costs their product. So these joins salt
+their hot keys.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.runtime.parallelism import SAMPLED_ROWS_PER_SLICE, estimated_bytes, slice_sample
+from caretally.functions import not_null
+from caretally.operators.sets import occurrences
+from caretally.runtime.parallelism import SAMPLED_ROWS_PER_SLICE, estimated_bytes, slice_count, slice_sample, task_count
 from caretally.runtime.workspace import stage
 
 _SALTABLE = ("inner", "left", "left_semi", "left_anti")
@@ -52,6 +55,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+def staged_if_large(rows: DataFrame) -> DataFrame:
+    """Rows that can be read several times at little cost, and whose size the optimizer knows if it matters."""
+    return rows if fits_broadcast(rows) else stage(rows)
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
@@ -78,8 +86,7 @@ def summary_join(
     The optimizer takes an aggregate to be as large as its input. Staging the summary reveals its true size,
     and if that is small the rows need no shuffle at all.
     """
-    measured = summary if fits_broadcast(summary) else stage(summary)
-    return skew_join(rows, measured, on, how, null_safe=null_safe)
+    return skew_join(rows, staged_if_large(summary), on, how, null_safe=null_safe)
 
 
 def salted_join(
@@ -91,30 +98,41 @@ def salted_join(
     null_safe: bool = False,
     many_to_many: bool = False,
     sample_from: DataFrame | None = None,
+    known_hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Give the rows of a plain join, with each hot key of ``left`` spread over tasks in step with its size.
 
-    Only the right rows of hot keys are copied, once for each salt. With ``many_to_many`` the hot keys of
-    ``right`` are spread as well, so that a key which is hot on both sides becomes a grid of small joins.
-    Where ``left`` is costly to compute, ``sample_from`` names a cheaper table in which to look for its hot keys.
+    Only the right rows of hot keys are copied, once for each salt. Where ``left`` is costly to compute,
+    ``sample_from`` names a cheaper table in which to look for its :func:`hot_keys`, or ``known_hot`` gives them.
+    With ``many_to_many`` a key is hot by the pairs that it makes, and it becomes a grid of small joins.
     """
     if how not in _SALTABLE or (many_to_many and how not in ("inner", "left")):
         raise ValueError(f"A {how} join cannot be salted in this way.")
-    right_hot = hot_keys(right, on) if many_to_many else {}
-    if right_hot and how == "left":
-        # A copy of a left row cannot tell whether another copy found a match.
-        matched = salted_join(left, right, on, null_safe=null_safe, many_to_many=True)
-        unmatched = salted_join(left, right.select(*on).distinct(), on, "left_anti", null_safe=null_safe)
-        return matched.unionByName(unmatched, allowMissingColumns=True)
-
-    salts = []
-    if left_hot := hot_keys(left if sample_from is None else sample_from, on):
-        left, right = _salt(left, right, _salt_count(on, left_hot), "_left_salt")
-        salts.append("_left_salt")
-    if right_hot:
-        right, left = _salt(right, left, _salt_count(on, right_hot), "_other_salt")
-        salts.append("_other_salt")
-    return join_on(left, right, [*on, *salts], how, null_safe=null_safe).drop(*salts)
+    if many_to_many:
+        return _grid_join(left, right, on, how, null_safe)
+    hot = hot_keys(left if sample_from is None else sample_from, on) if known_hot is None else known_hot
+    if not hot:
+        return join_on(left, right, on, how, null_safe=null_safe)
+    left, right = _salt(left, right, _salt_count(on, hot), "_left_salt")
+    return join_on(left, right, [*on, "_left_salt"], how, null_safe=null_safe).drop("_left_salt")
+
+
+def pair_grids(left: DataFrame, right: DataFrame, on: Sequence[str]) -> dict[int, tuple[int, int]]:
+    """The hashes of the keys that make more than one slice of a join's work, with how often to cut each side.
+
+    Both sides are counted once and exactly. A key's work is its pairs plus its rows, and its grid has about one cell
+    per slice of that, in the proportions that copy the fewest rows. There cannot be more such keys than slices.
+    """
+    key = F.xxhash64(*on).alias("key")
+    work = F.col("left").cast("double") * F.col("right") + F.col("left") + F.col("right")
+    sizes = occurrences({"left": left.select(key), "right": right.select(key)}).withColumn("work", work)
+    one_slice = sizes.agg(F.sum("work")).scalar() / slice_count(left.sparkSession)
+    cells = F.col("work") / F.greatest(one_slice, F.lit(SAMPLED_ROWS_PER_SLICE))
+    grids = {}
+    for key_hash, left_rows, right_rows, wanted in sizes.withColumn("work", cells).where("work > 1").collect():
+        left_cuts = max(math.ceil(min(math.sqrt(wanted * left_rows / max(right_rows, 1)), wanted)), 1)
+        grids[key_hash] = left_cuts, math.ceil(wanted / left_cuts)
+    return grids
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
@@ -134,7 +152,28 @@ def rebalance(rows: DataFrame, on: Sequence[str], partitions: int) -> DataFrame:
     return salted.repartition(partitions, *on, "_salt").drop("_salt")
 
 
-def _salt_count(on: Sequence[str], hot: dict[int, int]) -> Column:
+def _grid_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
+    right = right if null_safe else right.where(not_null(*on))
+    grids = pair_grids(left, right, on)
+    if not grids:
+        return join_on(left, right, on, how, null_safe=null_safe)
+
+    left_cuts, right_cuts = ({key: grid[side] for key, grid in grids.items()} for side in (0, 1))
+    salts, tasks = ["_left_salt", "_other_salt"], task_count(left.sparkSession)
+    rows, columns = _salt(left, right, _salt_count(on, left_cuts), salts[0])
+    columns, rows = _salt(columns, rows, _salt_count(on, right_cuts), salts[1])
+    # Adaptive execution would merge the cells again, because their inputs are small. A fixed number of tasks stops it.
+    rows, columns = (side.repartition(tasks, *on, *salts) for side in (rows, columns))
+    if how == "inner" or max(right_cuts.values()) == 1:
+        return join_on(rows, columns, [*on, *salts], how, null_safe=null_safe).drop(*salts)
+    # A copy of a left row cannot tell whether another copy found a match.
+    matched = join_on(rows, columns, [*on, *salts], null_safe=null_safe).drop(*salts)
+    cells = {key: math.prod(grid) for key, grid in grids.items()}
+    unmatched = salted_join(left, right.select(*on).distinct(), on, "left_anti", null_safe=null_safe, known_hot=cells)
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
+def _salt_count(on: Sequence[str], hot: Mapping[int, int]) -> Column:
     """The number of salts for a row's key. Rounding up to powers of two keeps this to a few set lookups."""
     keys_by_salts = defaultdict(list)
     for key, slices in hot.items():

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from caretally.functions import ColumnOrName, as_column, not_null
 from caretally.operators.joins import skew_join
 
-# For each comparison: the member that is easiest to satisfy it with, and the comparison that negates it.
-_COMPARISONS = {
-    ">": (operator.gt, "least", "<="),
-    ">=": (operator.ge, "least", "<"),
-    "<": (operator.lt, "greatest", ">="),
-    "<=": (operator.le, "greatest", ">"),
+# For each ordering: its test, and the member that is easiest to satisfy it with.
+_ORDERINGS = {
+    ">": (operator.gt, "least"),
+    ">=": (operator.ge, "least"),
+    "<": (operator.lt, "greatest"),
+    "<=": (operator.le, "greatest"),
 }
+_NEGATIONS = {">": "<=", ">=": "<", "<": ">=", "<=": ">", "=": "<>", "<>": "="}
 
 
 def members(value: ColumnOrName) -> Column:
@@ -48,13 +49,26 @@ def is_in(value: ColumnOrName, group: ColumnOrName, found: ColumnOrName) -> Colu
     return F.when(group.isNull(), False).when(as_column(found), True).when(~unknown, False)
 
 
-def holds_for_any(value: ColumnOrName, comparison: str, group: ColumnOrName) -> Column:
-    """``value <comparison> ANY (group)``: false for an empty group."""
-    compare, easiest, _ = _COMPARISONS[comparison]
-    return is_in(value, group, compare(as_column(value), as_column(group)[easiest]))
-
-
-def holds_for_all(value: ColumnOrName, comparison: str, group: ColumnOrName) -> Column:
-    """``value <comparison> ALL (group)``: true for an empty group."""
-    *_, negation = _COMPARISONS[comparison]
-    return ~holds_for_any(value, negation, group)
+def holds_for_any(
+    value: ColumnOrName, comparison: str, group: ColumnOrName, is_member: ColumnOrName | None = None
+) -> Column:
+    """``value <comparison> ANY (group)``: false for an empty group.
+
+    A summary cannot tell whether the value is in the group, so ``=`` needs ``is_member``, as from :func:`flag_matches`.
+    """
+    value, group = as_column(value), as_column(group)
+    if comparison in _ORDERINGS:
+        compare, easiest = _ORDERINGS[comparison]
+        return is_in(value, group, compare(value, group[easiest]))
+    if comparison == "<>":
+        return is_in(value, group, (value != group["least"]) | (value != group["greatest"]))
+    if comparison != "=" or is_member is None:
+        raise ValueError(f"The comparison must be one of {list(_NEGATIONS)}; = ANY and <> ALL need is_member.")
+    return is_in(value, group, is_member)
+
+
+def holds_for_all(
+    value: ColumnOrName, comparison: str, group: ColumnOrName, is_member: ColumnOrName | None = None
+) -> Column:
+    """``value <comparison> ALL (group)``: true for an empty group. Here it is ``<>`` that needs ``is_member``."""
+    return ~holds_for_any(value, _NEGATIONS.get(comparison, comparison), group, is_member)

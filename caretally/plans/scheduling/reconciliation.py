@@ -6,6 +6,8 @@ is paid for already. Work outside is Overtime. People are known by name only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from caretally.functions import not_null
 from caretally.functions.temporal import at_clock, plus_days
 from caretally.functions.text import full_name, is_code, two_word_name
 from caretally.operators.intervals import by_covered_day
-from caretally.operators.joins import skew_join
+from caretally.operators.joins import fits_broadcast, skew_join
+from caretally.operators.ordered_join import ordered_join
 from caretally.runtime.parallelism import spread
+from caretally.runtime.workspace import stage
 from caretally.sources.tables import read_table
 
 CALLBACK, OVERTIME = "Callback", "Overtime"
@@ -23,6 +27,7 @@ BONUS_SHIFT_CODE = "BONUS"
 _PERSON_SITE = ["full_name", "facility"]
 _PERSON_SITE_DAY = [*_PERSON_SITE, "service_date"]
 _CASE_DETAILS = ["service_date", "patient", "actual_start", "actual_end", "worked_hours"]
+_LOG_DETAILS = ["provider_type", "surgeon", "file_name", "page_count", "notes"]
 _SHIFT_DETAILS = [
     "task_name",
     "shift_start_date",
@@ -35,11 +40,11 @@ _SHIFT_DETAILS = [
 _PAIR = ["case_id", "provider_slot", "shift_id", *_PERSON_SITE, *_CASE_DETAILS, *_SHIFT_DETAILS]
 
 
-def provider_cases(cases: DataFrame, *, roll_overnight: bool = False) -> DataFrame:
+def provider_cases(cases: DataFrame, *, roll_overnight: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """One row per case and provider with a usable name, with the case's start and end as timestamps.
 
     The log has one date per case, so an overnight case ends before it starts unless ``roll_overnight`` moves
-    its end to the next day.
+    its end to the next day. ``keep`` names further columns of the log to carry along.
     """
     timed = cases.withColumns({
         "actual_start": at_clock("service_date", "start_time"),
@@ -50,7 +55,7 @@ def provider_cases(cases: DataFrame, *, roll_overnight: bool = False) -> DataFra
         timed = timed.withColumn("actual_end", F.when(end < start, plus_days(end, 1)).otherwise(end))
     names = F.array(two_word_name("provider"), two_word_name("provider_2"))
     slots = timed.select("*", F.posexplode_outer(names).alias("index", "full_name")).where(not_null("full_name"))
-    return slots.select("case_id", (F.col("index") + 1).alias("provider_slot"), *_PERSON_SITE, *_CASE_DETAILS)
+    return slots.select("case_id", (F.col("index") + 1).alias("provider_slot"), *_PERSON_SITE, *_CASE_DETAILS, *keep)
 
 
 def timed_shifts(shifts: DataFrame) -> DataFrame:
@@ -72,14 +77,14 @@ def label_pairs(cases: DataFrame, shifts: DataFrame, *, roll_overnight: bool = F
     with cases times shifts per person and site. It is an audit trail: total hours from :func:`label_cases`.
     """
     worked = provider_cases(spread(cases), roll_overnight=roll_overnight)
-    pairs = skew_join(worked, timed_shifts(shifts), _PERSON_SITE, many_to_many=True)
-    work_type = F.when(~_is_inside(), OVERTIME).when(_is_inside() & ~_is_bonus_shift(), CALLBACK)
-    return pairs.select(*_PAIR, work_type.alias("work_type")).where(not_null("work_type"))
+    return _labelled(skew_join(worked, timed_shifts(shifts), _PERSON_SITE, many_to_many=True))
 
 
 def callback_pairs(cases: DataFrame, shifts: DataFrame, *, roll_overnight: bool = False) -> DataFrame:
     """The Callback rows of :func:`label_pairs`, found by meeting each case with the shifts of its day only."""
     worked = provider_cases(cases, roll_overnight=roll_overnight)
+    if not fits_broadcast(cases):
+        worked = cases = stage(worked)
     on_duty = _shift_days(shifts.where(~_is_bonus_shift()), cases)
     pairs = skew_join(worked, on_duty, _PERSON_SITE_DAY, many_to_many=True)
     return pairs.where(_is_inside()).select(*_PAIR, F.lit(CALLBACK).alias("work_type"))
@@ -116,7 +121,8 @@ def label_cases(cases: DataFrame, shifts: DataFrame) -> DataFrame:
 
 def case_providers(spark: SparkSession, data_dir: str, roll_overnight: bool = False) -> DataFrame:
     """List each case once for each of its providers, with a tidy name and the times as timestamps."""
-    return provider_cases(read_table(spark, data_dir, "patient_cases"), roll_overnight=roll_overnight)
+    cases = read_table(spark, data_dir, "patient_cases")
+    return provider_cases(cases, roll_overnight=roll_overnight, keep=_LOG_DETAILS)
 
 
 def working_hours_report(spark: SparkSession, data_dir: str, roll_overnight: bool = False) -> DataFrame:
@@ -124,8 +130,10 @@ def working_hours_report(spark: SparkSession, data_dir: str, roll_overnight: boo
 
     The report is ordered by name, date and site. Ids break ties, so a crowded day can span several tasks.
     """
-    pairs = label_pairs(*_cases_and_shifts(spark, data_dir), roll_overnight=roll_overnight)
-    return pairs.orderBy("full_name", "service_date", "facility", "case_id", "provider_slot", "shift_id")
+    cases, shifts = _cases_and_shifts(spark, data_dir)
+    worked = provider_cases(cases, roll_overnight=roll_overnight)
+    order = ["full_name", "service_date", "facility", "case_id", "provider_slot"]
+    return _labelled(ordered_join(worked, timed_shifts(shifts), _PERSON_SITE, order, ["shift_id"]))
 
 
 def callback_work(spark: SparkSession, data_dir: str, roll_overnight: bool = False) -> DataFrame:
@@ -148,6 +156,11 @@ def _cases_and_shifts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return read_table(spark, data_dir, "patient_cases"), read_table(spark, data_dir, "shifts")
 
 
+def _labelled(pairs: DataFrame) -> DataFrame:
+    work_type = F.when(~_is_inside(), OVERTIME).when(_is_inside() & ~_is_bonus_shift(), CALLBACK)
+    return pairs.select(*_PAIR, work_type.alias("work_type")).where(not_null("work_type"))
+
+
 def _shift_days(shifts: DataFrame, cases: DataFrame) -> DataFrame:
     """Each readable shift once for each ``service_date`` of which it could contain a case."""
     readable = timed_shifts(shifts).where(not_null("shift_start", "shift_end"))

@@ -10,7 +10,7 @@ from caretally.functions.numeric import or_zero, total
 from caretally.functions.temporal import elapsed_periods, month_key
 from caretally.functions.text import full_name
 from caretally.operators.intervals import by_covered_day
-from caretally.operators.joins import skew_join
+from caretally.operators.joins import skew_join, staged_if_large
 from caretally.operators.sets import occurrences
 from caretally.plans.scheduling.reconciliation import timed_shifts
 from caretally.sources.tables import read_table
@@ -22,11 +22,12 @@ def overlapping_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     Of two overlapping shifts, the later starts while the earlier runs. So a shift is only compared with
     those that start on a day that it covers, and each pair turns up exactly once.
     """
-    stored = read_table(spark, data_dir, "shifts")
-    shifts = timed_shifts(stored).where(F.col("shift_start") < F.col("shift_end"))
+    timed = timed_shifts(read_table(spark, data_dir, "shifts")).where(F.col("shift_start") < F.col("shift_end"))
+    needed = ["shift_id", "full_name", "facility", "shift_start", "shift_end", "shift_start_date", "shift_end_date"]
+    shifts = staged_if_large(timed.select(*needed))
     booking = F.struct("shift_start", "shift_id", "shift_end", "facility")
     start_day = F.col("shift_start_date").alias("day")
-    running = by_covered_day(shifts, "shift_start_date", "shift_end_date", stored.select(start_day))
+    running = by_covered_day(shifts, "shift_start_date", "shift_end_date", shifts.select(start_day))
     candidates = skew_join(
         running.select("full_name", "day", booking.alias("earlier")),
         shifts.select("full_name", start_day, booking.alias("later")),

@@ -9,6 +9,6 @@ SELECT
          THEN service_date + TRY_CAST(start_time AS TIME) END AS actual_start,
     CASE WHEN regexp_full_match(end_time, '([01]\d|2[0-3]):[0-5]\d')
          THEN service_date + TRY_CAST(end_time AS TIME) END AS actual_end,
-    worked_hours
+    worked_hours, provider_type, surgeon, file_name, page_count, notes
 FROM slots
 WHERE len(words) = 2

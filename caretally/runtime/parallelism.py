@@ -23,14 +23,18 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def slice_count(spark: SparkSession) -> int:
+    """Into how many slices, each a fraction of one task's fair share, work is measured."""
+    return min(SLICES_PER_TASK * task_count(spark), MAX_SLICES)
+
+
 def slice_sample(rows: DataFrame) -> DataFrame:
     """A sample in which every ``SAMPLED_ROWS_PER_SLICE`` rows stand for one slice of the input.
 
-    A slice is a fraction of one task's fair share. There are at most ``MAX_SLICES``, so the sample's size
-    does not depend on the input's. It only decides which task gets a row, never what the result is.
+    There are at most ``MAX_SLICES``, so the sample's size does not depend on the input's. It only decides which
+    task gets a row, never what the result is.
     """
-    slices = min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
-    wanted = slices * SAMPLED_ROWS_PER_SLICE
+    wanted = slice_count(rows.sparkSession) * SAMPLED_ROWS_PER_SLICE
     return rows.sample(wanted / max(rows.count(), wanted), seed=0)
 
 

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import statistics
 from datetime import date
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from caretally.operators.intervals import by_covered_day
 from caretally.operators.joins import join_on, salted_join, shared_columns, skew_join
+from caretally.operators.ordered_join import ordered_join
 from caretally.operators.quantified import holds_for_all, holds_for_any, members
 from tests.support import final_plan, rows_of
 
@@ -51,6 +53,29 @@ def test_a_hot_key_is_shared_among_tasks(spark, no_broadcasts):
     assert max(per_task) < 15_000
 
 
+@pytest.mark.parametrize("ordered", [False, True])
+def test_a_key_with_few_rows_but_most_pairs_is_shared_among_tasks(spark, no_broadcasts, ordered):
+    key = F.when(F.col("id") < 1400, 0).otherwise(F.col("id")).alias("key")
+    left, right = (spark.range(1_500_000).select(key, F.col("id").alias(name)) for name in "ab")
+    if ordered:
+        pairs = ordered_join(left, right, ["key"], ["a"], ["b"])
+    else:
+        pairs = skew_join(left, right, ["key"], many_to_many=True)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1400**2 + 1_500_000 - 1400
+    assert len(per_task) == 4 and max(per_task) < 1.6 * statistics.median(per_task)
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_an_ordered_join_is_sorted_without_shuffling_its_pairs(request, sides, broadcast):
+    if not broadcast:
+        request.getfixturevalue("no_broadcasts")
+    left, right = sides[0].distinct(), sides[1]
+    pairs = ordered_join(left, right, ["key"], ["a", "key"], ["b"])
+    assert pairs.collect() == left.join(right, "key").orderBy("a", "key", "b").collect()
+    assert "Exchange" not in final_plan(pairs).split("Join")[0]
+
+
 def test_only_a_small_side_is_broadcast(spark):
     left = spark.range(1_500_000).select(F.col("id").alias("key"))
     assert "BroadcastHashJoin" in final_plan(skew_join(left, left.limit(5), ["key"]))
@@ -83,7 +108,7 @@ def test_a_long_interval_is_listed_only_for_days_with_events(table):
     assert rows_of(days, "id", "day") == [(1, first), (1, date(2024, 1, 2)), (2, event)]
 
 
-@pytest.mark.parametrize("comparison", [">", ">=", "<", "<="])
+@pytest.mark.parametrize("comparison", [">", ">=", "<", "<=", "=", "<>"])
 def test_any_and_all_follow_three_valued_logic(table, comparison):
     groups = [list(group) for size in range(4) for group in itertools.combinations([1, 3, None], size)]
     rows = table(itertools.product([0, 1, 2, 3, 4, None], groups), "x int, items array<int>")
@@ -91,8 +116,8 @@ def test_any_and_all_follow_three_valued_logic(table, comparison):
     found = rows.join(summaries, "items", "left").select(
         "x",
         F.col("items").cast("string"),
-        holds_for_any("x", comparison, "group"),
-        holds_for_all("x", comparison, "group"),
+        holds_for_any("x", comparison, "group", is_member=F.expr("array_contains(items, x)")),
+        holds_for_all("x", comparison, "group", is_member=F.expr("array_contains(items, x)")),
     )
     expected = rows.selectExpr(
         "x", "string(items)", f"exists(items, y -> x {comparison} y)", f"forall(items, y -> x {comparison} y)"
