@@ -14,14 +14,16 @@ from caretally.functions.temporal import to_event_time
 ship_with_tasks(__name__)
 
 
-def first_deliveries(stream: DataFrame, key: str, arrival: str, retention: str | None = None) -> DataFrame:
+def first_deliveries(
+    stream: DataFrame, key: str, arrival: str, retention: str | None = None, *, thin_first: bool = True
+) -> DataFrame:
     """Each key once. Without a ``retention`` all keys are remembered, and rows may come in any order.
 
     With one, such as ``"1 day"``, a key is forgotten that long after its ``arrival`` time, and first deliveries
     must not fall further behind than that. A redelivery keeps its first arrival time, so even one that comes after
     its key is forgotten is dropped, for being late.
     """
-    thinned = _thin_out(stream, key)
+    thinned = _thin_out(stream, key) if thin_first else stream
     if retention is None:
         return thinned.dropDuplicates([key])
     timed = thinned.withColumn("_arrived", to_event_time(arrival)).withWatermark("_arrived", retention)

@@ -17,7 +17,9 @@ from caretally.functions import not_null
 from caretally.functions.numeric import money_total
 from caretally.functions.temporal import from_event_time, month_key, to_event_time
 from caretally.plans.payments.remittance import DEAD_LETTER, DECODED, DECODED_COLUMNS, decode_messages
+from caretally.runtime.parallelism import task_count
 from caretally.runtime.workspace import output_folder
+from caretally.sources.catalog import ensure_database, replace_bucketed
 from caretally.sources.numbered import AppendTable, VersionedTable
 from caretally.sources.tables import read_table
 from caretally.streaming.dedup import first_deliveries, within_watermark
@@ -31,10 +33,14 @@ _HOURLY = """
 
 
 def start_deduplication(
-    events: DataFrame, folder: str, retention: str = "1 day", every: str | None = None
+    events: DataFrame, folder: str, retention: str = "1 day", every: str | None = None, thin_first: bool = True
 ) -> StreamingQuery:
-    """Append the first delivery of each message to ``payments``."""
-    return append_to(_new_messages(events, retention), f"{folder}/payments", f"{folder}/checkpoint", every)
+    """Append the first delivery of each message to ``payments``.
+
+    Where redeliveries never come in storms, turning ``thin_first`` off spares wide rows a pass through Python.
+    """
+    messages = first_deliveries(events, "message_id", "enqueued_at", retention, thin_first=thin_first)
+    return append_to(messages, f"{folder}/payments", f"{folder}/checkpoint", every)
 
 
 def start_decoding(events: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -86,15 +92,22 @@ def start_daily_close(
     return append_to(closed, f"{folder}/daily_payments", f"{folder}/checkpoint", every)
 
 
+def store_claim_sites(claims: DataFrame, folder: str) -> DataFrame:
+    """Store each claim's site, bucketed and sorted by claim, so that looking claims up never shuffles them."""
+    spark, sites = claims.sparkSession, claims.select("claim_id", "location_id")
+    table = f"{ensure_database(spark, folder)}.claim_sites"
+    return replace_bucketed(sites, table, f"{folder}/claim_sites", "claim_id", task_count(spark))
+
+
 def start_location_revenue(
-    events: DataFrame, folder: str, claims: DataFrame, target_lag: str | None = None, retention: str | None = None
+    events: DataFrame, folder: str, sites: DataFrame, target_lag: str | None = None, retention: str | None = None
 ) -> StreamingQuery:
     """Keep ``location_revenue`` up to date, refreshing it every ``target_lag`` from the new messages alone.
 
     Version n of the table is version n - 1 plus batch n, so replaying a batch cannot add it twice. A batch is
-    totalled per claim before it meets the claims, which leaves no hot key in the join.
+    totalled per claim before it meets the ``sites`` of :func:`store_claim_sites`, which leaves no hot key in the join,
+    and only its own range of claims is read from them.
     """
-    sites = claims.select("claim_id", "location_id")
 
     def store(batch: DataFrame, number: int) -> None:
         table = VersionedTable(batch.sparkSession, f"{folder}/location_revenue")
@@ -103,9 +116,8 @@ def start_location_revenue(
             F.count_if(F.col("amount") < 0).alias("refund_count"),
             money_total("amount").alias("net_amount"),
         )
-        # An outer join cannot broadcast its left side. This can, and then spares the claims a shuffle.
-        paid_sites = sites.join(per_claim, "claim_id", "left_semi")
-        added = per_claim.join(paid_sites, "claim_id", "left").drop("claim_id")
+        in_range = sites.where(F.col("claim_id").between(*batch.agg(F.min("claim_id"), F.max("claim_id")).first()))
+        added = per_claim.join(in_range, "claim_id", "left").drop("claim_id")
         parts = added if number == 1 else added.unionByName(table.read(number - 1))
         totals = parts.groupBy("location_id", "month").agg(
             F.sum("message_count").alias("message_count"),
@@ -124,11 +136,13 @@ def stream_payment_dedup(
     output_dir: str | None = None,
     retention: str = "1 day",
     waves: int = DEFAULT_WAVES,
+    thin_first: bool = True,
 ) -> DataFrame:
     """Drop redelivered messages from the payment stream, so that each payment is stored once."""
     folder = output_folder(spark, "stream_payment_dedup", output_dir)
     columns = ["claim_id", "account", "carrier", "posted_at"]
-    _replay_payments(spark, data_dir, columns, folder, partial(start_deduplication, retention=retention), waves)
+    start = partial(start_deduplication, retention=retention, thin_first=thin_first)
+    _replay_payments(spark, data_dir, columns, folder, start, waves, needs_order=True)
     return spark.read.parquet(f"{folder}/payments")
 
 
@@ -160,7 +174,8 @@ def stream_late_payments(
 ) -> DataFrame:
     """Close each day's payment total once, after waiting for late messages. Days that are still open give no row."""
     folder = output_folder(spark, "stream_late_payments", output_dir)
-    _replay_payments(spark, data_dir, ["posted_at"], folder, partial(start_daily_close, wait=wait), waves)
+    start = partial(start_daily_close, wait=wait)
+    _replay_payments(spark, data_dir, ["posted_at"], folder, start, waves, needs_order=True)
     return spark.read.parquet(f"{folder}/daily_payments")
 
 
@@ -173,7 +188,8 @@ def stream_location_revenue(
 ) -> DataFrame:
     """Keep a table of monthly receipts per site up to date from the payment stream."""
     folder = output_folder(spark, "stream_location_revenue", output_dir)
-    start = partial(start_location_revenue, claims=read_table(spark, data_dir, "claims"), target_lag=target_lag)
+    sites = store_claim_sites(read_table(spark, data_dir, "claims"), folder)
+    start = partial(start_location_revenue, sites=sites, target_lag=target_lag)
     _replay_payments(spark, data_dir, ["claim_id", "posted_at"], folder, start, waves)
     return VersionedTable(spark, f"{folder}/location_revenue").read()
 
@@ -189,6 +205,7 @@ def _replay_payments(
     folder: str,
     start: Callable[[DataFrame, str], StreamingQuery],
     waves: int,
+    needs_order: bool = False,
 ) -> None:
     events = read_table(spark, data_dir, "payment_events").select("message_id", *columns, "enqueued_at", "amount")
-    replay(events, "enqueued_at", f"{folder}/inbox", lambda stream: start(stream, folder), waves)
+    replay(events, "enqueued_at", f"{folder}/inbox", lambda stream: start(stream, folder), waves, needs_order=needs_order)

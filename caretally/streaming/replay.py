@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caretally.operators.changes import split_at
+from caretally.runtime.workspace import stage
 from caretally.sources.numbered import AppendTable
 
 DEFAULT_WAVES = 3
@@ -35,15 +36,31 @@ def replay(
     inbox: str,
     start: Callable[[DataFrame], StreamingQuery],
     waves: int = DEFAULT_WAVES,
+    *,
+    needs_order: bool = False,
 ) -> None:
     """Deliver rows to a folder wave by wave, and let the job that ``start`` begins catch up after each.
 
     A wave has as many files as it needs and is complete before the job sees it, so batches keep the order of
-    arrival. A replay that was stopped goes on with the next wave.
+    arrival. A later replay, after a stop or on grown input, delivers just the rows that the folder lacks.
+
+    Raises:
+        ValueError: If the job ``needs_order``, as one with a watermark does, and would get a new row only after
+            rows that arrived later. It might drop that row without a word.
     """
     spark = rows.sparkSession
-    delivered = AppendTable(spark, inbox)
-    all_waves = arrival_waves(rows, arrival, waves)
-    for number in range(min(delivered.next_number(), len(all_waves)), len(all_waves) + 1):
-        delivered.write_once(all_waves[number - 1], number)
+    delivered = AppendTable(spark, inbox, rows.schema)
+
+    def let_catch_up() -> None:
         catch_up(start(spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)))
+
+    if delivered.numbers():
+        rows, waves = stage(rows.exceptAll(delivered.read())), max(waves - len(delivered.numbers()), 1)
+        if rows.isEmpty():
+            let_catch_up()
+            return
+        if needs_order and not rows.where(F.col(arrival) < delivered.read().agg(F.max(arrival)).scalar()).isEmpty():
+            raise ValueError(f"New rows arrived before some that {inbox} already holds; replay into a new folder.")
+    for wave in arrival_waves(rows, arrival, waves):
+        delivered.append(wave)
+        let_catch_up()

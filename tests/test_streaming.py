@@ -11,7 +11,7 @@ from caretally.specs import named_sql, spec_sql
 from caretally.streaming.payments import start_daily_close, start_deduplication
 from caretally.streaming.replay import catch_up
 from caretally.streaming.sinks import STATE_ON_DISK, UpsertTable
-from tests.support import assert_matches_sql, rows_of, run_sql, sample_dir, stopping_at
+from tests.support import assert_matches_sql, rows_of, run_sql, sample_dir, stopping_at, write_tables
 
 
 @pytest.fixture
@@ -101,3 +101,27 @@ def test_an_upsert_table_reads_the_same_before_and_after_folding(spark, table, t
         stored.merge(table(rows, schema), batch)
     assert rows_of(spark.read.parquet(str(tmp_path / "snapshots" / "version=2"))) == [("a", 5), ("b", None), ("c", 1)]
     assert rows_of(stored.read()) == rows_of(stored.fold()) == [("a", 5), ("b", None), ("c", 2)]
+
+
+def messages_at(*times):
+    timed = ({"posted_at": time, "enqueued_at": time} for time in times)
+    return [{"message_id": number, "amount": Decimal(1)} | when for number, when in enumerate(timed)]
+
+
+def test_messages_from_before_1970_are_neither_late_nor_lost(spark, tmp_path):
+    times = [datetime(1, 1, 1), datetime(1969, 12, 31), datetime(1970, 1, 1), datetime(2024, 3, 1)]
+    data_dir = write_tables(tmp_path, payment_events=messages_at(*times))
+    assert rows_of(streaming.stream_payment_dedup(spark, data_dir), "posted_at") == [(time,) for time in times]
+    assert rows_of(streaming.stream_late_payments(spark, data_dir)) == [(time.date(), 1, 1) for time in times[:3]]
+
+
+def test_a_replay_of_grown_input_delivers_the_rest_or_refuses(spark, tmp_path):
+    events = messages_at(*(datetime(2024, 3, day) for day in (10, 11, 12, 13, 14, 1)))
+
+    def rerun(count):
+        data_dir = write_tables(tmp_path / str(count), payment_events=events[:count])
+        return streaming.stream_payment_dedup(spark, data_dir, str(tmp_path), waves=2, thin_first=False).count()
+
+    assert [rerun(3), rerun(5)] == [3, 5]
+    with pytest.raises(ValueError, match="arrived before"):
+        rerun(6)
