@@ -55,11 +55,13 @@ def load_payment_days(events: DataFrame, table_dir: str) -> None:
     write_partitioned(_daily_rows(in_time, "first"), table_dir, "posted_on", "message_id")
 
 
-def backfill_payment_days(events: DataFrame, table_dir: str, first_day: date, last_day: date = date.max) -> DataFrame:
+def backfill_payment_days(
+    events: DataFrame, table_dir: str, first_day: date, last_day: date = date.max, *, empty_missing_days: bool = False
+) -> DataFrame:
     """Replace a range of days by all their messages, the late ones included, and return the whole table."""
     posted = F.col("posted_at")
     rows = _daily_rows(events.where((posted >= moment(first_day)) & (posted.cast("date") <= last_day)), "backfill")
-    replace_days(rows, table_dir, "posted_on", "message_id", first_day, last_day)
+    replace_days(rows, table_dir, "posted_on", "message_id", first_day, last_day, empty_missing_days=empty_missing_days)
     return read_like(rows, table_dir).select(*rows.columns)
 
 
@@ -69,16 +71,19 @@ def payments_partition_backfill(
     output_dir: str | None = None,
     first_day: str = "2024-09-01",
     last_day: str = "9999-12-31",
+    empty_missing_days: bool = False,
 ) -> DataFrame:
     """Rerun a range of days of ``payments_by_day`` to pick up late messages, leaving other days untouched.
 
-    The table gets its first load beforehand if it does not exist yet.
+    The table gets its first load beforehand if it does not exist yet. A stored day in the range for which the source
+    has no messages any more stops the job, unless ``empty_missing_days`` says to empty it.
     """
     table_dir = f"{output_folder(spark, 'payments_partition_backfill', output_dir)}/payments_by_day"
     events = read_table(spark, data_dir, "payment_events")
     if not is_complete(spark, table_dir):
         load_payment_days(events, table_dir)
-    return backfill_payment_days(events, table_dir, date.fromisoformat(first_day), date.fromisoformat(last_day))
+    days = date.fromisoformat(first_day), date.fromisoformat(last_day)
+    return backfill_payment_days(events, table_dir, *days, empty_missing_days=empty_missing_days)
 
 
 def compact_payments(

@@ -31,13 +31,22 @@ def try_write(rows: DataFrame, folder: str, mode: str) -> bool:
 
 
 def replace_days(
-    rows: DataFrame, folder: str, day_column: str, row_key: str, first_day: date, last_day: date = date.max
+    rows: DataFrame,
+    folder: str,
+    day_column: str,
+    row_key: str,
+    first_day: date,
+    last_day: date = date.max,
+    *,
+    empty_missing_days: bool = False,
 ) -> None:
     """Replace an inclusive range of a table partitioned by day. Other days' files are not touched.
 
+    A stored day in the range that has no replacement usually means that the source has lost data. So it is
+    replaced by an empty partition only with ``empty_missing_days``.
+
     Raises:
-        ValueError: Before anything is written, if a row lies outside the range, or if a stored day within
-            it has no replacement. The latter means that the source has lost data, so the day is not wiped.
+        ValueError: Before anything is written, if a row lies outside the range, or if a day would be emptied unasked.
     """
     days = {row[0] for row in rows.select(day_column).distinct().collect()}
     if outside := sorted(str(day) for day in days if day is None or not first_day <= day <= last_day):
@@ -45,11 +54,14 @@ def replace_days(
     prefix = f"{day_column}="
     stored = {name.removeprefix(prefix) for name in child_names(rows.sparkSession, folder) if name.startswith(prefix)}
     in_range = {day for day in stored if first_day.isoformat() <= day <= last_day.isoformat()}
-    if unreplaced := sorted(in_range - {day.isoformat() for day in days}):
+    unreplaced = sorted(in_range - {day.isoformat() for day in days})
+    if unreplaced and not empty_missing_days:
         raise ValueError(f"Stored days have no replacement rows: {', '.join(unreplaced)}.")
 
     writer = group_for_writing(rows, day_column, row_key).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, mode="overwrite", partitionBy=day_column)
+    for day in unreplaced:
+        write_table(rows.drop(day_column).limit(0), f"{folder}/{prefix}{day}")
 
 
 @dataclass(frozen=True)

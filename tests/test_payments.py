@@ -55,6 +55,14 @@ def test_a_backfill_that_does_not_fit_its_range_writes_nothing(events, table, tm
     assert data_files(tmp_path) == before
 
 
+def test_a_backfill_can_be_told_to_empty_days_that_have_no_messages_left(events, tmp_path):
+    folder, remaining = str(tmp_path / "days"), events.where("day(posted_at) <> 10")
+    load_payment_days(events, folder)
+    for _ in range(2):
+        stored = backfill_payment_days(remaining, folder, date(2024, 3, 10), empty_missing_days=True)
+    assert rows_of(stored, "message_id") == [(9,), (11,), (111,)]
+
+
 def test_compaction_keeps_every_row_and_the_small_files(spark, tmp_path):
     original, fragments = read_table(spark, sample_dir("sf0.01"), "payment_events"), tmp_path / "fragments"
     original.repartition(30).write.parquet(str(fragments))
