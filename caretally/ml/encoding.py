@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from caretally.operators.joins import broadcast_limit, salted_join
 from caretally.operators.windows import SplitWindow
+from caretally.runtime.parallelism import slice_count
 from caretally.runtime.workspace import stage
 
 _BYTES_PER_ENTRY = 32
+_CELL = ("column_name", "value")
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,43 +29,49 @@ class Vocabulary:
     missing: str
     sizes: Mapping[str, int]
     _bytes: Mapping[str, int]
+    _hot: Mapping[int, int]
     _codes: DataFrame
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], missing: str) -> Vocabulary:
-        """Learn all columns from one scan. Null counts as the text ``missing``."""
-        cells = rows.select(*columns).fillna(missing).unpivot([], None, "column_name", "value")
-        numbered = SplitWindow.over(stage(cells.distinct()), ["column_name"], ["value"]).row_number("code")
+        """Learn all columns, and which of their values are hot, from one scan. Null counts as the text ``missing``."""
+        cells = rows.select(*columns).fillna(missing).unpivot([], None, *_CELL)
+        numbered = SplitWindow.over(stage(cells.groupBy(*_CELL).count()), ["column_name"], ["value"]).row_number("code")
         codes = stage(numbered.result().withColumn("code", (F.col("code") - 1).cast("int")))
         entry_bytes = F.octet_length("value") + _BYTES_PER_ENTRY
-        measured = codes.groupBy("column_name").agg(F.count("*"), F.sum(entry_bytes)).collect()
-        empty = dict.fromkeys(columns, 0)
-        sizes = empty | {name: entries for name, entries, _ in measured}
-        return cls(missing, sizes, empty | {name: size for name, _, size in measured}, codes)
+        measured = codes.groupBy("column_name").agg(F.count("*"), F.sum(entry_bytes), F.sum("count")).collect()
+        sizes, sizes_in_bytes = (dict.fromkeys(columns, 0) | {row[0]: row[at] for row in measured} for at in (1, 2))
 
-    def encode(self, rows: DataFrame, suffix: str = "_enc") -> DataFrame:
-        """Add each column's code; null for a value that was not seen.
+        hot = {}
+        if large := [row for row in measured if row[2] > broadcast_limit(rows.sparkSession)]:
+            slices = F.ceil(F.col("count") / sum(row[3] for row in large) * slice_count(rows.sparkSession))
+            common = codes.where(F.col("column_name").isin([row[0] for row in large]) & (slices > 1))
+            hot = dict(common.select(F.xxhash64(*_CELL), slices).collect())
+        return cls(missing, sizes, sizes_in_bytes, hot, codes.drop("count"))
 
-        A column's codes are broadcast if their measured size allows, and joined with salting otherwise.
+    def encode(self, rows: DataFrame, key: str, suffix: str = "_enc") -> DataFrame:
+        """Add each column's code to rows with a unique ``key``; null for a value that was not seen.
+
+        A column's codes are broadcast if their measured size allows. All other columns are coded together in one
+        narrow, salted join, so the wide rows are shuffled once however many such columns there are.
         """
-        encoded, limit = rows, broadcast_limit(rows.sparkSession)
-        for name in self.sizes:
-            codes = self._codes.where(F.col("column_name") == name).select(
-                F.col("value").alias("_category"), F.col("code").alias(name + suffix)
-            )
-            category = F.coalesce(name, F.lit(self.missing)).alias("_category")
-            keyed = encoded.select("*", category)
-            if self._bytes[name] <= limit:
-                encoded = keyed.join(F.broadcast(codes), "_category", "left")
-            else:
-                encoded = salted_join(keyed, codes, ["_category"], "left", sample_from=rows.select(category))
-            encoded = encoded.drop("_category")
+        limit, encoded = broadcast_limit(rows.sparkSession), rows
+        large = [name for name in self.sizes if self._bytes[name] > limit]
+        if large:
+            cells = rows.select(key, *large).fillna(self.missing, large).unpivot([key], large, *_CELL)
+            coded = salted_join(cells, self._codes, _CELL, known_hot=self._hot)
+            codes = [F.max(F.when(F.col("column_name") == name, F.col("code"))).alias(name + suffix) for name in large]
+            encoded = rows.join(coded.groupBy(key).agg(*codes), key, "left")
+        for name in (name for name in self.sizes if name not in large):
+            own = self._codes.where(F.col("column_name") == name).select("value", "code").toDF("_value", name + suffix)
+            keyed = encoded.withColumn("_value", F.coalesce(name, F.lit(self.missing)))
+            encoded = keyed.join(F.broadcast(own), "_value", "left").drop("_value")
         return encoded
 
-    def one_hot(self, rows: DataFrame) -> DataFrame:
+    def one_hot(self, rows: DataFrame, key: str) -> DataFrame:
         """Add a sparse indicator vector over all the columns' categories: ``width`` and ``hot_positions``."""
         *offsets, width = accumulate(self.sizes.values(), initial=0)
         positions = [F.col(f"{name}_hot") + offset for name, offset in zip(self.sizes, offsets, strict=True)]
-        return self.encode(rows, "_hot").select(
+        return self.encode(rows, key, "_hot").select(
             *rows.columns, F.lit(width).alias("width"), F.array_compact(F.array(*positions)).alias("hot_positions")
         )

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from caretally.ml.scaling import Scale, fit_scales
 from caretally.ml.split import SEED
 from caretally.operators.quantiles import column_medians
-from caretally.runtime.parallelism import task_count
 from caretally.runtime.workspace import checkpoint
 
 UNKNOWN = "Unknown"
 PREDICTION = "prediction"
-MAX_INDICATORS = 100_000
-MIN_TRAINING_ROWS_PER_TASK = 2_000
+# Training rows are shared among up to this many tasks before any task gets more than the least number.
+USUAL_TRAINING_TASKS = 8
+TRAINING_ROWS_PER_TASK = (2_000, 250_000)
 
 
 @dataclass(frozen=True)
@@ -32,14 +32,16 @@ class Learner:
         estimator: Makes the MLlib regressor.
         standardise: Whether numeric features are centred and scaled first.
         averages_labels: Whether predictions are means of training labels, and so must lie in their range.
+        max_indicators: If set, text features with more categories than this are refused before they are gathered.
     """
 
     estimator: Callable[[], Estimator]
     standardise: bool
     averages_labels: bool
+    max_indicators: int | None = None
 
 
-def random_forest(trees: int = 100, depth: int = 8, bins: int = 128, features_per_split: str = "all") -> Learner:
+def random_forest(trees: int = 100, depth: int = 10, bins: int = 128, features_per_split: str = "all") -> Learner:
     """A regression forest on standardised features."""
 
     def estimator() -> Estimator:
@@ -82,12 +84,13 @@ class Regressor:
         count, least, greatest = training.agg(F.count("*"), F.min(label), F.max(label)).first()
         if not count:
             return None
-        preparation = Pipeline(stages=_preparation(training, features, learner.standardise)).fit(training)
+        preparation = Pipeline(stages=_preparation(training, features, learner)).fit(training)
         prepared = preparation.transform(training).select(key, "_features", label)
 
-        # Bootstrap samples are drawn per partition, so a fixed arrangement makes training repeatable. The
-        # checkpoint spares each of the learner's many passes the lineage of the features.
-        tasks = min(task_count(training.sparkSession), math.ceil(count / MIN_TRAINING_ROWS_PER_TASK))
+        # Bootstrap samples are drawn per partition, so an arrangement that depends on the rows alone gives the same
+        # model on any cluster. The checkpoint spares each of the learner's many passes the lineage of the features.
+        most_tasks, fewest_tasks = (math.ceil(count / rows) for rows in TRAINING_ROWS_PER_TASK)
+        tasks = max(min(most_tasks, USUAL_TRAINING_TASKS), fewest_tasks)
         estimator = learner.estimator().setParams(featuresCol="_features", labelCol=label, predictionCol="_raw")
         trees = estimator.fit(checkpoint(prepared.repartition(tasks, key).sortWithinPartitions(key)))
 
@@ -115,7 +118,7 @@ def mean_absolute_error(label: str, prediction: str = PREDICTION) -> Column:
     return F.avg(F.abs(F.col(label) - F.col(prediction)))
 
 
-def _preparation(rows: DataFrame, features: Sequence[str], standardise: bool) -> list[Estimator | Transformer]:
+def _preparation(rows: DataFrame, features: Sequence[str], learner: Learner) -> list[Estimator | Transformer]:
     """The stages that turn feature columns into the vector ``_features``, chosen by each column's type."""
     types = dict(rows.dtypes)
     text = [name for name in features if types[name] == "string"]
@@ -123,7 +126,7 @@ def _preparation(rows: DataFrame, features: Sequence[str], standardise: bool) ->
     stages, inputs = [], []
     if numeric:
         medians = column_medians(rows, numeric)
-        scales = fit_scales(rows, numeric) if standardise else dict.fromkeys(numeric, Scale(0.0, 1.0))
+        scales = fit_scales(rows, numeric) if learner.standardise else dict.fromkeys(numeric, Scale(0.0, 1.0))
         numbers = {
             f"_number_{name}": f"(coalesce(`{name}`, {_sql(medians[name])}) - {_sql(mean)}) / {_sql(deviation)}"
             for name, (mean, deviation) in scales.items()
@@ -131,7 +134,8 @@ def _preparation(rows: DataFrame, features: Sequence[str], standardise: bool) ->
         stages.append(_adding(numbers))
         inputs += numbers
     if text:
-        _require_few_categories(rows, text)
+        if learner.max_indicators is not None:
+            _require_few_categories(rows, text, learner.max_indicators)
         filled, indexed, hot = ([f"_{step}_{name}" for name in text] for step in ("text", "index", "hot"))
         stages += [
             # The encoder names each indicator after its category and refuses an empty name, hence the prefix.
@@ -144,10 +148,9 @@ def _preparation(rows: DataFrame, features: Sequence[str], standardise: bool) ->
     return [*stages, VectorAssembler(inputCols=inputs, outputCol="_features")]
 
 
-def _require_few_categories(rows: DataFrame, text: Sequence[str]) -> None:
-    """The categories become part of the model, so their number is checked before they are gathered."""
-    counts = rows.agg(*(F.approx_count_distinct(name).alias(name) for name in text)).first().asDict()
-    if sum(counts.values()) > MAX_INDICATORS:
+def _require_few_categories(rows: DataFrame, text: Sequence[str], limit: int) -> None:
+    counts = rows.agg(*(F.count_distinct(name).alias(name) for name in text)).first().asDict()
+    if sum(counts.values()) > limit:
         raise ValueError(f"Too many categories for indicators: {counts}. Use Vocabulary.encode for the large ones.")
 
 

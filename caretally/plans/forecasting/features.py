@@ -72,7 +72,7 @@ def with_full_features(claims: DataFrame) -> DataFrame:
     """
     charge, units = F.col("charge"), F.col("units")
     due_patient, due_insurance = _amounts(["due_patient", "due_insurance"])
-    coded = Vocabulary.fit(claims, CATEGORIES, MISSING_CATEGORY).encode(claims)
+    coded = Vocabulary.fit(claims, CATEGORIES, MISSING_CATEGORY).encode(claims, "claim_id")
     return with_basic_features(coded).withColumns({
         "last_payment_gap": F.datediff("paid_date", "last_payment_date"),
         "balance_remaining": due_patient + due_insurance,

@@ -43,7 +43,7 @@ def claim_one_hot_encoding(spark: SparkSession, data_dir: str, columns: Sequence
     """Turn each claim's categories into a sparse indicator vector. A value that no settled claim has sets none."""
     claims = read_typed_claims(spark, data_dir)
     vocabulary = Vocabulary.fit(claims.where(~is_open()), columns, UNKNOWN)
-    return vocabulary.one_hot(claims.select("claim_id", *columns)).drop(*columns)
+    return vocabulary.one_hot(claims.select("claim_id", *columns), "claim_id").drop(*columns)
 
 
 def open_claim_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

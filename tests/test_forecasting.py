@@ -1,6 +1,7 @@
 """Models: held-out accuracy with their full settings, and their bookkeeping with small ones."""
 
 import math
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -131,3 +132,20 @@ def test_a_resumed_stream_scores_like_the_model_before_it_was_saved(spark, awkwa
     assert model_files and data_files(tmp_path / "model") == model_files
     assert rows_of(scored.where("predicted_days = batch_days"), "claim_id") == rows_of(unsettled, "claim_id")
     assert scored.count() == unsettled.count()
+
+
+def test_a_forest_does_not_depend_on_the_size_of_the_cluster(spark):
+    training = spark.range(12_000).selectExpr("id", "double(id % 97) AS x", "id % 13 AS y")
+    small = Regressor.fit(training, "id", ["x"], "y", SMALL_FOREST)
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        large = Regressor.fit(training, "id", ["x"], "y", SMALL_FOREST)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert rows_of(large.predict(training.limit(97))) == rows_of(small.predict(training.limit(97)))
+
+
+def test_a_caller_can_limit_the_number_of_indicators(table):
+    training = table([(1, "a", 1), (2, "b", 2)], "id int, kind string, y int")
+    with pytest.raises(ValueError, match="Too many categories"):
+        Regressor.fit(training, "id", ["kind"], "y", replace(SMALL_FOREST, max_indicators=1))
