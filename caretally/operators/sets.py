@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+def stack(tables: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """All rows of equally shaped tables, led by a ``label`` column with the name of each row's table."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
     return reduce(DataFrame.unionByName, labelled)

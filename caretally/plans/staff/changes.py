@@ -37,7 +37,11 @@ def staff_apply_changes(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def staff_history_scd2(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_ends: Sequence[str] = ("2024-07-01",)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_ends: Sequence[str] = ("2024-07-01",),
+    buckets: int = 8,
 ) -> DataFrame:
     """Keep every version of each person's department, site, title and salary, with the time in which it held.
 
@@ -45,7 +49,7 @@ def staff_history_scd2(
     does not depend on the cuts, even for changes that were captured long after they were made.
     """
     staff, changes = _staff_and_changes(spark, data_dir)
-    history = HistoryTable(staff, output_folder(spark, "staff_history_scd2", output_dir), STAFF_LOG)
+    history = HistoryTable(staff, output_folder(spark, "staff_history_scd2", output_dir), STAFF_LOG, buckets)
     for batch in split_at(changes, "captured_at", batch_ends):
         history.merge(batch)
     return history.read()

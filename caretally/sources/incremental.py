@@ -10,8 +10,11 @@ from caretally.functions import not_null
 from caretally.operators.changes import ChangeLog
 from caretally.operators.joins import skew_join
 from caretally.operators.sequences import consecutive_keys
+from caretally.operators.sets import stack
+from caretally.runtime.filesystem import child_names, make_folder
 from caretally.runtime.workspace import stage
 from caretally.sources.numbered import AppendTable, VersionedTable
+from caretally.sources.parquet import write_partitioned
 
 _LOAD_RUN = StructField("load_run", IntegerType())
 
@@ -73,30 +76,60 @@ class HistoryTable:
 
     The changes are stored too. The history alone would not do: a change that altered nothing leaves no
     trace in it, yet starts to matter when an earlier one arrives late.
+
+    A merge reads only the buckets of changes that its keys fall in, and writes only those keys' periods, as a
+    revision that overrides what came before. Every ``fold_every`` revisions, the whole history is stored afresh.
     """
 
-    def __init__(self, snapshot: DataFrame, folder: str, log: ChangeLog):
-        """``snapshot`` is the table as it stood before the first change."""
+    def __init__(self, snapshot: DataFrame, folder: str, log: ChangeLog, buckets: int = 8, fold_every: int = 16):
+        """``snapshot`` is the table as it stood before the first change. A folder keeps its number of ``buckets``."""
         self._snapshot, self._folder, self._log = snapshot, folder, log
+        self._buckets, self._fold_every = buckets, fold_every
         self._versions = VersionedTable(snapshot.sparkSession, f"{folder}/history")
+        self._revisions = AppendTable(snapshot.sparkSession, f"{folder}/revisions")
 
     def merge(self, changes: DataFrame) -> DataFrame:
         """Work out anew the periods of the keys in this batch, keep all others, and return the history."""
-        stored = AppendTable(changes.sparkSession, f"{self._folder}/changes", changes.schema)
-        merged_up_to, batch = max(self._versions.numbers(), default=0), stored.next_number()
-        stored.write(changes, batch)
-        if not merged_up_to:
-            return self._versions.write(self._log.history(self._snapshot, stored.read()), batch)
+        spark, keys, bucket = changes.sparkSession, list(self._log.keys), f"bucket_of_{self._buckets}"
+        bucketed = changes.withColumn(bucket, F.pmod(F.hash(*keys), F.lit(self._buckets)))
+        stored = AppendTable(spark, f"{self._folder}/changes")
+        merged_up_to, batch = max([0, *self._versions.numbers(), *self._revisions.numbers()]), stored.next_number()
+        self._require_layout(spark, bucket)
+        write_partitioned(bucketed, stored.folder(batch), bucket, self._log.sequence)
 
-        # A version has the number of its last batch, so a batch stored just before a stop is picked up too.
-        keys = list(self._log.keys)
-        touched = stage(stored.read(range(merged_up_to + 1, batch + 1)).select(*keys).distinct())
-        rebuilt = self._log.history(
-            self._snapshot.join(touched, keys, "left_semi"), skew_join(stored.read(), touched, keys, "left_semi")
-        )
-        untouched = skew_join(self.read(), touched, keys, "left_anti")
-        return self._versions.write(untouched.unionByName(rebuilt), batch)
+        def stored_since(first: int) -> DataFrame:
+            reader = spark.read.schema(bucketed.schema).option("basePath", stored.path)
+            return reader.parquet(*map(stored.folder, range(first, batch + 1)))
+
+        if not merged_up_to:
+            return self._versions.write(self._log.history(self._snapshot, stored_since(1)), batch)
+
+        # A revision has the number of its last batch, so a batch stored just before a stop is picked up too.
+        touched = stage(stored_since(merged_up_to + 1).select(*keys, bucket).distinct())
+        nearby = stored_since(1).where(F.col(bucket).isin(touched.agg(F.collect_set(bucket)).first()[0]))
+        rebuilt = self._log.history(*(rows.join(touched, keys, "left_semi") for rows in (self._snapshot, nearby)))
+        # A row with nothing but a key marks it as revised, even if it has no period left.
+        self._revisions.write(rebuilt.unionByName(touched.drop(bucket), allowMissingColumns=True), batch)
+        if len(self._open_revisions()) >= self._fold_every:
+            self._versions.write(self.read(), batch)
+        return self.read()
 
     def read(self) -> DataFrame:
         """The history as of the last finished merge."""
-        return self._versions.read()
+        folded, keys = self._versions.read(), list(self._log.keys)
+        revisions = {number: self._revisions.read([number]) for number in self._open_revisions()}
+        if not revisions:
+            return folded
+        periods = stack({0: folded} | revisions, "_written").where(not_null("version_no")).alias("period")
+        marks = stack(revisions, "_revised").where(F.col("version_no").isNull()).alias("mark")
+        same_key = [F.col(f"period.{key}") == F.col(f"mark.{key}") for key in keys]
+        return periods.join(marks, [*same_key, F.col("_written") < F.col("_revised")], "left_anti").drop("_written")
+
+    def _open_revisions(self) -> list[int]:
+        folded = max(self._versions.numbers())
+        return [number for number in self._revisions.numbers() if number > folded and self._revisions.has(number)]
+
+    def _require_layout(self, spark: SparkSession, bucket: str) -> None:
+        if others := [name for name in child_names(spark, f"{self._folder}/_layout") if name != bucket]:
+            raise ValueError(f"The changes in {self._folder} are stored by {others[0]}, not by {bucket}.")
+        make_folder(spark, f"{self._folder}/_layout/{bucket}")

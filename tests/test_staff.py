@@ -64,7 +64,7 @@ def test_a_late_change_revives_one_that_had_changed_nothing(snapshot, log, tmp_p
 def test_changes_stored_just_before_a_stop_reach_the_history(snapshot, log, tmp_path, monkeypatch):
     history = HistoryTable(snapshot, str(tmp_path), STAFF_LOG)
     history.merge(log())
-    with stopping_at(monkeypatch, "version=2"):
+    with stopping_at(monkeypatch, "revisions/batch=2"):
         history.merge(log(change(3, 1, "Clinic")))
     current = history.merge(log(change(4, 2, None, "D"))).where("is_current")
     assert rows_of(current, "staff_id", "department") == [(1, "Clinic")]
@@ -110,3 +110,31 @@ def test_key_and_salt_stay_out_of_query_plans(spark, awkward_dir):
     plans = protect(read_table(spark, awkward_dir, "staff"), STAFF_POLICY, SALT, KEY)._jdf.queryExecution().toString()
     for secret in (KEY, SALT.encode()):
         assert secret.decode() not in plans and secret.hex() not in plans.lower()
+
+
+def test_no_export_is_written_without_a_key(spark, awkward_dir, tmp_path):
+    with pytest.raises(ValueError, match="Give the key"):
+        staff.staff_masked_export(spark, awkward_dir, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_merge_writes_only_its_own_keys_until_the_history_is_folded(spark, snapshot, log, tmp_path):
+    history = HistoryTable(snapshot, str(tmp_path), STAFF_LOG, fold_every=2)
+    history.merge(log(change(3, 7, "Clinic", "I")))
+    called_off = (4, *change(3, 7, None, "D")[1:])
+    assert rows_of(history.merge(log(called_off)), "staff_id") == [(1,), (2,)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "revisions")), "staff_id") == [(7,)]
+    merged = rows_of(history.merge(log(change(5, 2, "Clinic"))))
+    assert [row[:3] for row in merged] == [(1, 1, "Surgery"), (2, 1, "Surgery"), (2, 2, "Clinic")]
+    assert rows_of(spark.read.parquet(str(tmp_path / "history" / "version=3"))) == merged
+    with pytest.raises(ValueError, match="stored by bucket_of_8"):
+        HistoryTable(snapshot, str(tmp_path), STAFF_LOG, buckets=3).merge(log())
+
+
+def test_the_chosen_state_is_published_as_restored(spark, tmp_path):
+    moves = [(1, "Clinic", datetime(2024, 7, 1)), (2, "Office", datetime(2024, 7, 2))]
+    changes = [{"change_seq": n, "staff_id": 1, "op": "U", "department": to, "changed_at": at} for n, to, at in moves]
+    data_dir = write_tables(tmp_path, staff=[{"staff_id": 1, "department": "Surgery"}], staff_changes=changes)
+    states = staff.staff_as_of(spark, data_dir, str(tmp_path))
+    assert [department for _, department in rows_of(states, "as_of", "department")] == ["Surgery", "Clinic", "Office"]
+    assert rows_of(spark.read.parquet(str(tmp_path / "restored_staff")), "staff_id", "department") == [(1, "Clinic")]
