@@ -1,7 +1,17 @@
 """Claims: loading, quality, revenue, receivables and accounts."""
 
-from caretally.plans.claims.accounts import account_surrogate_keys, account_visit_sequence, claims_account_carriers
-from caretally.plans.claims.loading import claims_layered_load, claims_remove_duplicates, load_claims_extract
+from caretally.plans.claims.accounts import (
+    account_surrogate_keys,
+    account_visit_sequence,
+    claim_payer_check,
+    claims_account_carriers,
+)
+from caretally.plans.claims.loading import (
+    claims_layered_load,
+    claims_remove_duplicates,
+    load_claim_sources,
+    load_claims_extract,
+)
 from caretally.plans.claims.quality import (
     claims_column_profile,
     claims_quality_checks,
@@ -20,6 +30,7 @@ from caretally.plans.claims.revenue import (
     claim_payments_unpivot,
     claims_cube,
     claims_enriched,
+    fee_schedule_utilization,
     top_charge_per_category,
     top_procedures_per_category,
 )
@@ -34,6 +45,7 @@ __all__ = [
     "account_visit_sequence",
     "carrier_pair_comparison",
     "carrier_payment_stats",
+    "claim_payer_check",
     "claim_payment_ranks",
     "claim_payments_unpivot",
     "claims_account_carriers",
@@ -50,6 +62,8 @@ __all__ = [
     "claims_summary_stats",
     "claims_value_counts",
     "days_to_pay_median",
+    "fee_schedule_utilization",
+    "load_claim_sources",
     "load_claims_extract",
     "receivables_aging",
     "top_charge_per_category",

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from caretally.functions import not_null
 from caretally.functions.numeric import money_total
-from caretally.operators.joins import skew_join
+from caretally.operators.joins import skew_join, staged_if_large
+from caretally.operators.quantified import holds_for_all, holds_for_any, members
 from caretally.operators.windows import SplitWindow, lag, last_value, lead, nth_value
 from caretally.plans.claims.columns import read_typed_claims
 from caretally.plans.payments.messages import read_messages
@@ -22,8 +23,8 @@ FIRST_ACCOUNT_KEY = 100
 def account_visit_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each claim in its account's history: the visits around it, and the first, second and last procedure."""
     claims = read_typed_claims(spark, data_dir).select("claim_id", "account", "service_date", "cpt_code")
-    visits = claims.where(not_null("account", "service_date"))
-    history = SplitWindow.over(visits, ["account"], ["service_date", "claim_id"], sample_from=claims).navigate(
+    visits = staged_if_large(claims.where(not_null("account", "service_date")))
+    history = SplitWindow.over(visits, ["account"], ["service_date", "claim_id"]).navigate(
         previous_claim_id=lag("claim_id"),
         previous_date=lag("service_date"),
         next_claim_id=lead("claim_id"),
@@ -56,6 +57,28 @@ def claims_account_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def claim_payer_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each claim whether any or all of its payments came from its primary carrier, or from another.
+
+    A comparison with an unknown carrier is unknown, as in SQL. Without payments, "any" is false and "all" is true.
+    Messages are counted per carrier before they meet their claim, so a much-paid claim is no hot key.
+    """
+    messages = read_messages(spark, data_dir, "claim_id", "carrier").where(not_null("claim_id"))
+    payers = messages.groupBy("claim_id", "carrier").count()
+    claims = read_table(spark, data_dir, "claims").select("claim_id", "primary_carrier")
+    summarised = claims.join(payers, "claim_id", "left").groupBy(*claims.columns).agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("message_count"),
+        F.when(F.count("count") > 0, members("carrier")).alias("payers"),
+        F.bool_or(F.col("carrier") == F.col("primary_carrier")).alias("primary_paid"),
+    )
+    tests = [
+        holds("primary_carrier", comparison, "payers", is_member="primary_paid").alias(f"{quantifier}_{payer}")
+        for quantifier, holds in (("any", holds_for_any), ("all", holds_for_all))
+        for payer, comparison in (("primary", "="), ("other", "<>"))
+    ]
+    return summarised.select(*claims.columns, "message_count", *tests)
+
+
 def account_surrogate_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every account a consecutive key that later loads never change: first the case log's, then claims'."""
     folder = output_folder(spark, "account_surrogate_keys", output_dir)

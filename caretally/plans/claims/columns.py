@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,9 @@ NUMBER_COLUMNS = ("charge", "units", "expected", "allowed")
 PAYMENT_COLUMNS = ("payment_1", "payment_2", "payment_3", "payment_last")
 
 
-def typed_columns() -> dict[str, Column]:
+def typed_columns(read_date: Callable[[str], Column] = parse_date) -> dict[str, Column]:
     """Each date and number column as a typed value; null where its text is unreadable."""
-    return {name: parse_date(name) for name in DATE_COLUMNS} | {name: parse_number(name) for name in NUMBER_COLUMNS}
+    return {name: read_date(name) for name in DATE_COLUMNS} | {name: parse_number(name) for name in NUMBER_COLUMNS}
 
 
 def type_claims(claims: DataFrame) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.functions.numeric import count_true, total
-from caretally.functions.temporal import month_key, parse_date
+from caretally.functions.temporal import month_key, parse_date, parse_timestamp
 from caretally.operators.cleaning import blanks_to_null
 from caretally.operators.quality import split_rejects
 from caretally.operators.ranking import latest_rows
+from caretally.operators.sets import stack
 from caretally.plans.claims.columns import days_after_service, is_open, type_claims, typed_columns
 from caretally.runtime.workspace import output_folder
 from caretally.sources.csv_files import read_extract
@@ -21,16 +24,56 @@ from caretally.sources.tables import SCHEMAS, read_table
 
 SAME_SERVICE = ("account", "service_date", "cpt_code", "provider")
 
+_SOURCE_SCHEMA = "name string, folder string, headers map<string, string>, date_formats array<string>"
 
-def load_claims_extract(spark: SparkSession, export_dir: str, output_dir: str | None = None) -> DataFrame:
+
+class ClaimSource(NamedTuple):
+    """A sender of CSV exports: its folder, the claim column under each of its own headers, and its date formats."""
+
+    name: str
+    folder: str
+    headers: Mapping[str, str] | None
+    date_formats: Sequence[str]
+
+
+def load_claims_extract(
+    spark: SparkSession,
+    export_dir: str,
+    output_dir: str | None = None,
+    headers: Mapping[str, str] | None = None,
+    other_date_formats: Sequence[str] = (),
+) -> DataFrame:
     """Load a folder of spreadsheet exports into the typed table ``claims``.
 
-    ``unparsed_fields`` counts a claim's dates and numbers that were filled in but could not be read.
+    ``headers`` maps the export's own header names to claim columns. Dates are ``yyyy-MM-dd``, ``MM/dd/yyyy`` or in
+    one of the ``other_date_formats``. ``unparsed_fields`` counts a claim's dates and numbers that were filled in but
+    could not be read.
     """
-    extract, typed = blanks_to_null(read_extract(spark, export_dir, SCHEMAS["claims"])), typed_columns()
-    unparsed = count_true(F.col(name).isNotNull() & value.isNull() for name, value in typed.items())
-    folder = output_folder(spark, "load_claims_extract", output_dir)
-    return write_table(extract.withColumns(typed | {"unparsed_fields": unparsed}), f"{folder}/claims")
+    claims = _typed_extract(spark, export_dir, headers, partial(parse_date, other_formats=other_date_formats))
+    return write_table(claims, f"{output_folder(spark, 'load_claims_extract', output_dir)}/claims")
+
+
+def load_claim_sources(
+    spark: SparkSession, sources: Sequence[ClaimSource] | str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring the exports of senders with their own headers and date formats together in one typed table, ``claims``.
+
+    ``sources`` may also be the path of a JSON array of objects with the fields of :class:`ClaimSource`. A date is read
+    only by its own source's formats, so 03/04 can be March for one sender and April for another, and it keeps its
+    time of day. All headers are checked before anything is written.
+    """
+    if isinstance(sources, str):
+        listed = spark.read.json(sources, _SOURCE_SCHEMA, multiLine=True, mode="FAILFAST")
+        sources = [ClaimSource(*row) for row in listed.collect()]
+    if not sources or len({source.name for source in sources}) < len(sources):
+        raise ValueError("The configuration needs at least one source, and a different name for each.")
+    extracts = {
+        name: _typed_extract(spark, folder, headers, partial(parse_timestamp, formats=date_formats))
+        for name, folder, headers, date_formats in sources
+    }
+    claims = stack(extracts, "source")
+    ordered = claims.select("claim_id", *claims.drop("claim_id").columns)
+    return write_table(ordered, f"{output_folder(spark, 'load_claim_sources', output_dir)}/claims")
 
 
 def without_rebilled(claims: DataFrame) -> DataFrame:
@@ -90,3 +133,11 @@ def claims_layered_load(spark: SparkSession, data_dir: str, output_dir: str | No
     by_month = partial(write_partitioned, partition="month", row_key="claim_id")
     silver = layers.store("silver", refine_claims(valid), write=by_month)
     return layers.store("gold", monthly_revenue(silver))
+
+
+def _typed_extract(
+    spark: SparkSession, folder: str, headers: Mapping[str, str] | None, read_date: Callable[[str], Column]
+) -> DataFrame:
+    extract, typed = blanks_to_null(read_extract(spark, folder, SCHEMAS["claims"], headers)), typed_columns(read_date)
+    unparsed = count_true(F.col(name).isNotNull() & value.isNull() for name, value in typed.items())
+    return extract.withColumns(typed | {"unparsed_fields": unparsed})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions.numeric import nan_to_null, total
 from caretally.operators.cube import cube_with_distinct
-from caretally.operators.joins import shared_columns, skew_join, summary_join
+from caretally.operators.joins import shared_columns, skew_join, staged_if_large, summary_join
 from caretally.operators.ranking import top_rows
 from caretally.operators.windows import SplitWindow, ntile
 from caretally.plans.claims.columns import PAYMENT_COLUMNS, read_typed_claims
@@ -64,9 +64,8 @@ def claim_payment_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Neither the largest carrier nor the whole table is ever sorted in one task.
     """
-    paid = read_table(spark, data_dir, "claims").select(
-        "claim_id", "primary_carrier", nan_to_null("total_payments").alias("total_payments")
-    )
+    claims = read_table(spark, data_dir, "claims").withColumn("total_payments", nan_to_null("total_payments"))
+    paid = staged_if_large(claims.select("claim_id", "primary_carrier", "total_payments"))
     order = ["total_payments", "claim_id"]
     in_carrier = ["carrier_position", "carrier_rank", "carrier_dense"]
     overall = ["overall_position", "overall_rank", "overall_dense"]
@@ -76,6 +75,23 @@ def claim_payment_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(*paid.columns, *in_carrier, quartile, *overall)
 
 
+def fee_schedule_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each procedure was billed and how its charges compare with its list price, even if it never was.
+
+    Claims are totalled per procedure first, so a common procedure is no hot key in the join.
+    """
+    procedures = read_table(spark, data_dir, "fee_schedule")
+    billed = read_typed_claims(spark, data_dir).groupBy("cpt_code").agg(
+        F.count("*").alias("claim_count"),
+        F.count_distinct("account").alias("account_count"),
+        F.max("service_date").alias("last_service_date"),
+        F.avg("charge").alias("mean_charge"),
+    )
+    listed = billed.join(procedures, "cpt_code", "right").fillna(0, ["claim_count", "account_count"])
+    charge_to_list = F.try_divide("mean_charge", "list_price").alias("charge_to_list")
+    return listed.select(*procedures.columns, *billed.columns[1:], charge_to_list)
+
+
 def top_charge_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the claims whose charge is the highest in their procedure category, keeping ties."""
     claims = read_typed_claims(spark, data_dir).select("claim_id", "cpt_code", "charge")
@@ -87,14 +103,21 @@ def top_charge_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_procedures_per_category(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """Find the procedures with the highest mean revenue in each category. Ties go to the lower code."""
-    revenue = F.col("total_payments").try_cast("decimal(28,2)")
-    claims = read_table(spark, data_dir, "claims").dropna(subset="total_payments")
-    per_code = claims.groupBy("cpt_code").agg(F.count("*").alias("claim_count"), F.sum(revenue).alias("revenue"))
+    """Find the procedures with the highest mean revenue in each category. Ties go to the lower code.
+
+    Amounts are summed exactly, except those too large for a double to hold any cents, which are summed apart.
+    """
+    revenue, count = F.col("total_payments").try_cast("decimal(18,2)"), F.col("claim_count")
+    per_code = read_table(spark, data_dir, "claims").dropna(subset="total_payments").groupBy("cpt_code").agg(
+        F.count("*").alias("claim_count"),
+        F.coalesce(F.sum(revenue), F.lit(0)).alias("revenue"),
+        total(F.when(revenue.isNull(), F.col("total_payments"))).alias("outsized"),
+    )
     procedures = per_code.join(read_table(spark, data_dir, "fee_schedule"), "cpt_code")
-    order = [_exact_mean(F.col("revenue"), F.col("claim_count")).desc(), "cpt_code"]
-    mean_revenue = (F.col("revenue").cast("double") / F.col("claim_count")).alias("mean_revenue")
-    best = top_rows(procedures, ["category"], order, top, place="place")
+    exact = _exact_mean(F.col("revenue"), count)
+    rough = exact["cents"].cast("double") / 100 + F.col("outsized") / count
+    mean_revenue = ((F.col("revenue").cast("double") + F.col("outsized")) / count).alias("mean_revenue")
+    best = top_rows(procedures, ["category"], [rough.desc(), exact.desc(), "cpt_code"], top, place="place")
     return best.select("cpt_code", "category", "place", "procedure_name", "claim_count", mean_revenue)
 
 
@@ -105,4 +128,4 @@ def _exact_mean(amount: Column, count: Column) -> Column:
     """
     cents, count = (amount * 100).cast("decimal(30,0)"), count.cast("decimal(13,0)")
     rest = F.pmod(cents, count)
-    return F.struct((cents - rest) / count, rest.cast("decimal(25,12)") / count)
+    return F.struct(((cents - rest) / count).alias("cents"), rest.cast("decimal(25,12)") / count)

@@ -8,7 +8,7 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretally.runtime.filesystem import is_complete
+from caretally.runtime.filesystem import child_names, is_complete, make_folder
 from caretally.sources.parquet import read_like, write_table
 
 log = logging.getLogger(__name__)
@@ -18,13 +18,17 @@ class ResumableSteps:
     """The tables of one job, named in the order in which it writes them.
 
     After a stop, the tables before the first unfinished one are kept and the others are written. After a
-    finished run all are written afresh, so a rerun never serves results of outdated input.
+    finished run all are written afresh, so a rerun never serves results of outdated input. Each run ticks off its
+    tables under ``_runs``, since a complete table may also be left over from the run before.
     """
 
     def __init__(self, spark: SparkSession, folder: str, names: Sequence[str]):
-        self._folder = folder
-        finished = list(takewhile(lambda name: is_complete(spark, f"{folder}/{name}"), names))
-        self._kept = set(finished) if len(finished) < len(names) else set()
+        run = max(map(int, child_names(spark, f"{folder}/_runs")), default=1)
+        ticked = child_names(spark, f"{folder}/_runs/{run}")
+        if names[-1] in ticked:
+            run, ticked = run + 1, []
+        self._folder, self._ticks = folder, f"{folder}/_runs/{run}"
+        self._kept = set(takewhile(lambda name: name in ticked and is_complete(spark, f"{folder}/{name}"), names))
 
     def store(
         self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], DataFrame] = write_table
@@ -34,4 +38,6 @@ class ResumableSteps:
         if name in self._kept:
             log.info("Keeping %s from the interrupted run", path)
             return read_like(rows, path)
-        return write(rows, path)
+        stored = write(rows, path)
+        make_folder(rows.sparkSession, f"{self._ticks}/{name}")
+        return stored

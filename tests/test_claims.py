@@ -1,15 +1,21 @@
 """What the claims and case jobs store, refuse and skip."""
 
+import json
 import re
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caretally.operators.quality import QualityError, RowRule
 from caretally.operators.sets import differing_rows, fingerprint
 from caretally.plans import cases, claims
+from caretally.plans.claims.loading import ClaimSource
 from caretally.plans.claims.receivables import Band
+from caretally.sources.csv_files import HeaderError
+from caretally.sources.tables import SCHEMAS
 from tests.support import data_files, final_plan, rows_of, sample_dir, stopping_at, write_tables
 
 
@@ -102,3 +108,61 @@ def test_z_order_lets_a_filter_on_either_column_skip_most_files(spark, tmp_path)
     report = {row.probe: row for row in spark.read.parquet(str(tmp_path / "probe_skipping")).collect()}
     assert report["all"][1:] == (64, 0)
     assert 32 < min(report["march"].skippable_files, report["long"].skippable_files) < report["both"].skippable_files
+
+
+def test_amounts_too_large_for_a_decimal_count_too(spark, tmp_path):
+    payments = [("A", 1e27), ("A", 2.0), ("B", 3.0), ("C", -1e300), ("D", 1e20), ("D", -1e20), ("D", 12.0)]
+    rows = [{"claim_id": n, "cpt_code": code, "total_payments": paid} for n, (code, paid) in enumerate(payments)]
+    procedures = [{"cpt_code": code, "procedure_name": code} for code in "ABCD"]
+    top = claims.top_procedures_per_category(spark, write_tables(tmp_path, claims=rows, fee_schedule=procedures))
+    assert rows_of(top, "place", "mean_revenue") == [(1, 5e26), (2, 4), (3, 3), (4, -1e300)]
+
+
+def test_a_stopped_second_run_resumes_at_its_own_first_unfinished_layer(spark, tmp_path, monkeypatch):
+    january, february = (
+        write_tables(tmp_path / day, claims=[{"claim_id": 1, "account": "A1", "service_date": day, "charge": "10"}])
+        for day in ("2024-01-05", "2024-02-05")
+    )
+    claims.claims_layered_load(spark, january, str(tmp_path))
+    with stopping_at(monkeypatch, "silver"):
+        claims.claims_layered_load(spark, february, str(tmp_path))
+    bronze = data_files(tmp_path / "bronze")
+    assert rows_of(claims.claims_layered_load(spark, february, str(tmp_path)), "month") == [("2024-02",)]
+    assert data_files(tmp_path / "bronze") == bronze
+
+
+SHEET_HEADERS = {"ACCOUNT #": "account", "Date of Service": "service_date", "CHARGE $": "charge"}
+
+
+def spreadsheet(folder, claim_id, service_date):
+    cells = dict.fromkeys(StructType.fromDDL(SCHEMAS["claims"]).names, "") | {"claim_id": str(claim_id)}
+    for name in SHEET_HEADERS.values():
+        del cells[name]
+    cells |= {" ACCOUNT # ": "A1", "Date of Service": service_date, "CHARGE $": "10"}
+    folder.mkdir()
+    (folder / "export.csv").write_text(f"{','.join(cells)}\n{','.join(cells.values())}\n")
+    return str(folder)
+
+
+def test_an_export_with_its_own_headers_and_date_format_is_loaded(spark, tmp_path):
+    export = spreadsheet(tmp_path / "export", 1, "2024-03-01 00:00:00")
+    loaded = claims.load_claims_extract(spark, export, None, SHEET_HEADERS, ["yyyy-MM-dd HH:mm:ss"])
+    assert rows_of(loaded, "account", "service_date", "charge", "unparsed_fields") == [("A1", date(2024, 3, 1), 10, 0)]
+    with pytest.raises(HeaderError, match="lacks .* PAID"):
+        claims.load_claims_extract(spark, export, headers=SHEET_HEADERS | {"PAID": "paid_date"})
+
+
+def test_each_source_reads_dates_in_its_own_way(spark, tmp_path):
+    formats = {"east": "MM/dd/yyyy", "west": "dd/MM/yyyy", "north": "yyyy-MM-dd"}
+    sources = [
+        ClaimSource(name, spreadsheet(tmp_path / name, number, "03/04/2024"), SHEET_HEADERS, [formats[name]])._asdict()
+        for number, name in enumerate(formats)
+    ]
+    (tmp_path / "sources.json").write_text(json.dumps(sources, indent=1))
+    for _ in range(2):
+        loaded = claims.load_claim_sources(spark, str(tmp_path / "sources.json"), str(tmp_path))
+    assert rows_of(loaded, "claim_id", "source", "service_date", "unparsed_fields") == [
+        (0, "east", datetime(2024, 3, 4), 0),
+        (1, "west", datetime(2024, 4, 3), 0),
+        (2, "north", None, 1),
+    ]
