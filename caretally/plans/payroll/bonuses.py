@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caretally.functions.numeric import nan_to_null, round_half_even
+from caretally.functions.numeric import MONEY_TOTAL, nan_to_null, round_half_even
 from caretally.functions.text import is_any_of
-from caretally.operators.joins import skew_join
+from caretally.operators.joins import skew_join, staged_if_large
+from caretally.operators.windows import SplitWindow
 from caretally.plans.payroll.hours import PERSON, PERSON_MONTH, location_hours
 from caretally.runtime.workspace import output_folder, stage
 from caretally.sources.csv_files import write_csv
@@ -18,6 +19,8 @@ from caretally.sources.tables import read_table
 # Pay codes whose lines are not hours worked at a site. They match in any letter case.
 EXCLUDED_PAY_CODES = ("bonus", "call back", "expenses")
 
+_WHOLE_NUMBER = "decimal(22,0)"
+
 
 def location_shares(pay_hours: DataFrame, excluded_codes: Sequence[str] = EXCLUDED_PAY_CODES) -> DataFrame:
     """Each site's hours and percentage of a person's month; null percentage for a month of zero hours.
@@ -43,6 +46,39 @@ def allocate_bonus(shares: DataFrame, staff_bonus: DataFrame, bonus_keys: Sequen
     return paired.select(*shares.columns, "bonus", part.alias("bonus_distributed"))
 
 
+def allocate_to_the_cent(
+    pay_hours: DataFrame, staff_bonus: DataFrame, excluded_codes: Sequence[str] = EXCLUDED_PAY_CODES
+) -> DataFrame:
+    """Split each bonus over the sites of each month worked by largest remainder, so that the parts add up to it.
+
+    Sites weigh by their hours in whole hundredths. Each gets its exact quota rounded down, and the cents left over go
+    to the largest remainders, on a tie to the first site. A month whose hours add up to 0 gets null.
+    """
+    weight = F.try_sum(_hundredths("hours")).alias("weight")
+    sites = location_hours(pay_hours.where(~is_any_of("pay_code", excluded_codes)), PERSON, weight)
+    weighed = sites.withColumn("whole", F.nullif(F.sum("weight").over(Window.partitionBy(*PERSON_MONTH)), F.lit(0)))
+    paired = skew_join(staged_if_large(weighed), _numbered_bonuses(staff_bonus), PERSON, many_to_many=True)
+
+    divisor, signed_weight = F.abs("whole"), F.when(F.col("whole") < 0, -F.col("weight")).otherwise(F.col("weight"))
+    dividend = F.try_multiply("cents", signed_weight)
+    quotas = paired.withColumn("remainder", F.pmod(dividend, divisor))
+    quotas = quotas.withColumn("quota", F.try_divide(dividend - F.col("remainder"), divisor).try_cast(_WHOLE_NUMBER))
+    month = Window.partitionBy(*PERSON_MONTH, "bonus_no")
+    place = F.row_number().over(month.orderBy(F.desc("remainder"), "location_id"))
+    part = F.col("quota") + (place <= F.col("cents") - F.sum("quota").over(month)).cast("int")
+    money = {"bonus": F.col("cents"), "bonus_distributed": part}
+    amounts = [(cents / 100).try_cast(MONEY_TOTAL).alias(name) for name, cents in money.items()]
+    return quotas.select(*PERSON, "bonus_no", "month", "location_id", "location_hours", *amounts)
+
+
+def bonus_allocation_to_the_cent(
+    spark: SparkSession, data_dir: str, excluded_codes: Sequence[str] = EXCLUDED_PAY_CODES
+) -> DataFrame:
+    """Spread each bonus over the sites of each month worked, so that the month's parts add up to it exactly."""
+    pay_hours, staff_bonus = read_table(spark, data_dir, "pay_hours"), read_table(spark, data_dir, "staff_bonus")
+    return allocate_to_the_cent(pay_hours, staff_bonus, excluded_codes)
+
+
 def location_contribution(
     spark: SparkSession, data_dir: str, excluded_codes: Sequence[str] = EXCLUDED_PAY_CODES
 ) -> DataFrame:
@@ -64,3 +100,16 @@ def bonus_allocation_by_hours(
     shares = stage(location_shares(read_table(spark, data_dir, "pay_hours"), excluded_codes))
     write_csv(shares, f"{folder}/contribution_report")
     return allocate_bonus(shares, read_table(spark, data_dir, "staff_bonus"))
+
+
+def _hundredths(amount: str) -> Column:
+    return F.rint(F.col(amount) * 100).try_cast(_WHOLE_NUMBER)
+
+
+def _numbered_bonuses(staff_bonus: DataFrame) -> DataFrame:
+    """Each bonus in ``cents``, with its ``bonus_no`` by ascending amount. Equal ones are numbered as a run."""
+    known = staff_bonus.dropna(subset=[*PERSON, "bonus"])
+    amounts = stage(known.groupBy(*PERSON, _hundredths("bonus").alias("cents")).count())
+    runs = SplitWindow.over(amounts, PERSON, ["cents"]).running_sum("last_no", "count").result()
+    numbers = F.sequence(F.col("last_no") - F.col("count") + 1, "last_no").cast("array<int>")
+    return stage(runs.select(*PERSON, "cents", F.explode(numbers).alias("bonus_no")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions import not_null
 from caretally.functions.arrays import sorted_set
-from caretally.functions.numeric import or_zero
+from caretally.functions.numeric import nan_to_null
 from caretally.functions.temporal import month_key
 from caretally.functions.text import is_code
 from caretally.operators.joins import skew_join
@@ -29,17 +29,21 @@ PERSON = ("first_name", "last_name")
 PERSON_MONTH = (*PERSON, "month")
 
 
+def stated_hours() -> Column:
+    """A payroll line's hours; null if unknown. Time on call is not clocked, so it counts as planned."""
+    on_call = is_code("pay_code", ON_CALL_CODE)
+    return nan_to_null(F.when(on_call, F.col("scheduled_hours")).otherwise(F.col("hours_rounded")))
+
+
 def with_effective_hours(pay_hours: DataFrame) -> DataFrame:
-    """Add each payroll line's ``month`` and ``hours``. Time on call is not clocked, so it counts as planned."""
-    hours = F.when(is_code("pay_code", ON_CALL_CODE), F.col("scheduled_hours")).otherwise(F.col("hours_rounded"))
-    return pay_hours.withColumns({"month": month_key("period_start"), "hours": or_zero(hours)})
+    """Add each payroll line's ``month``, and its :func:`stated_hours` or else 0 as ``hours``."""
+    return pay_hours.withColumns({"month": month_key("period_start"), "hours": F.coalesce(stated_hours(), F.lit(0.0))})
 
 
-def location_hours(pay_hours: DataFrame, person: Sequence[str] = PERSON) -> DataFrame:
-    """Effective hours per person, month and site. Lines that lack any of these are left out."""
-    keys = [*person, "month", "location_id"]
-    lines = with_effective_hours(pay_hours.where(not_null("period_start")))
-    return lines.where(not_null(*person, "location_id")).groupBy(*keys).agg(F.sum("hours").alias("location_hours"))
+def location_hours(pay_hours: DataFrame, person: Sequence[str] = PERSON, *figures: Column) -> DataFrame:
+    """Effective hours, and any further ``figures``, per person, month and site. Lines that lack one are left out."""
+    lines = with_effective_hours(pay_hours.where(not_null("period_start"))).where(not_null(*person, "location_id"))
+    return lines.groupBy(*person, "month", "location_id").agg(F.sum("hours").alias("location_hours"), *figures)
 
 
 def hours_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
