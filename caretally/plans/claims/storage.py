@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,22 +77,22 @@ def claims_bucketed_reconciliation(
 
     The stored tables line up bucket by bucket, so this match and every later one needs no shuffle. But one
     task reads a whole bucket, so if one claim has a large share of the messages, they are read as plain files and
-    totalled in parallel instead.
+    totalled in parallel instead. Messages without a claim would all share one bucket, so they lie in a partition of
+    their own, which a match skips by filtering on ``has_claim``.
     """
     folder = output_folder(spark, "claims_bucketed_reconciliation", output_dir)
     database, buckets = ensure_database(spark, folder, database), buckets or task_count(spark)
-    tables = {
-        "claims_by_id": read_table(spark, data_dir, "claims"),
-        "payments_by_claim": read_table(spark, data_dir, "payment_events").distinct(),
-    }
-    writes = (
-        partial(replace_bucketed, rows, f"{database}.{name}", f"{folder}/{name}", "claim_id", buckets)
-        for name, rows in tables.items()
-    )
+    messages = read_table(spark, data_dir, "payment_events").distinct().withColumn("has_claim", not_null("claim_id"))
+
+    def store(rows: DataFrame, name: str, partition: str | None = None) -> Callable[[], DataFrame]:
+        return partial(replace_bucketed, rows, f"{database}.{name}", f"{folder}/{name}", "claim_id", buckets, partition)
+
+    claims = read_table(spark, data_dir, "claims")
+    writes = store(claims, "claims_by_id"), store(messages, "payments_by_claim", "has_claim")
     claims, messages = run_together(writes, spark)
-    if hot_keys(messages.where(not_null("claim_id")), ["claim_id"]):
+    if hot_keys(messages.where("has_claim"), ["claim_id"]):
         messages = read_like(messages, f"{folder}/payments_by_claim")
-    return reconcile_payments(claims, messages)
+    return reconcile_payments(claims, messages.where("has_claim"))
 
 
 def claims_partition_balance(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:

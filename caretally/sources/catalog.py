@@ -38,14 +38,16 @@ def declare_external(spark: SparkSession, table: str, folder: str, schema: Struc
     spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
 
 
-def replace_bucketed(rows: DataFrame, table: str, folder: str, key: str, buckets: int) -> DataFrame:
+def replace_bucketed(
+    rows: DataFrame, table: str, folder: str, key: str, buckets: int, partition: str | None = None
+) -> DataFrame:
     """Store rows bucketed and sorted by a key, so that joins and groupings on it need no shuffle.
 
     Rebalancing by bucket number gives one file per bucket, but lets several tasks share an oversized one.
     """
     by_bucket = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets))).hint("rebalance", "_bucket")
     writer = by_bucket.drop("_bucket").write.bucketBy(buckets, key).sortBy(key)
-    writer.saveAsTable(table, format="parquet", mode="overwrite", path=folder)
+    writer.saveAsTable(table, format="parquet", mode="overwrite", partitionBy=partition, path=folder)
     return rows.sparkSession.table(table)
 
 
