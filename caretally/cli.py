@@ -8,9 +8,10 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from types import ModuleType
 from typing import Any
 
-from caretally.jobs import AREAS, JOBS
+from caretally.jobs import AREAS, jobs_of
 from caretally.session import build_session
 from caretally.sources.csv_files import write_csv
 from caretally.sources.json_files import write_json
@@ -19,17 +20,19 @@ from caretally.sources.parquet import write_table
 _WRITERS = {"parquet": write_table, "csv": write_csv, "json": write_json}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Carry out one command."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, areas: Sequence[ModuleType] = AREAS) -> None:
+    """Carry out one command on the jobs that the ``areas`` export."""
+    parser, jobs = _parser(), jobs_of(areas)
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for area in AREAS:
+        for area in areas:
             print(_summary(area))
-            print(*(f"  {name:32}{_summary(JOBS[name])}" for name in area.__all__), sep="\n")
+            print(*(f"  {name:32}{_summary(jobs[name])}" for name in area.__all__), sep="\n")
         return
+    if options.job not in jobs:
+        parser.error(f"there is no job {options.job!r}; the command 'list' shows them all")
 
-    job = JOBS[options.job]
+    job = jobs[options.job]
     _, source, *parameters = inspect.signature(job).parameters.values()
     if options.command == "describe":
         print(f"{inspect.getdoc(job)}\n\nInput: {source.name}")
@@ -61,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     describe = commands.add_parser("describe", help="show what a job does, and its parameters")
     run = commands.add_parser("run", help="run a job")
     for command in (describe, run):
-        command.add_argument("job", type=_job_name)
+        command.add_argument("job")
     run.add_argument("--input", required=True, help="the folder that the job reads")
     run.add_argument("--output", help="the folder for the job's tables and its result; without it, rows are shown")
     run.add_argument("--format", choices=_WRITERS, default="parquet", help="the format of the result")
@@ -76,12 +79,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _job_name(name: str) -> str:
-    if name not in JOBS:
-        raise argparse.ArgumentTypeError(f"there is no job {name!r}; 'caretally list' shows them all")
-    return name
-
-
 def _setting(text: str) -> tuple[str, Any]:
     name, separator, value = text.partition("=")
     if not separator:

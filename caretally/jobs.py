@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,4 +12,10 @@ from caretally.plans import cases, claims, forecasting, landing, payments, payro
 
 AREAS = (payroll, scheduling, cases, claims, forecasting, payments, staff, landing, streaming)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {name: getattr(area, name) for area in AREAS for name in area.__all__}
+
+def jobs_of(areas: Sequence[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that some modules export, by name."""
+    return {name: getattr(area, name) for area in areas for name in area.__all__}
+
+
+JOBS = jobs_of(AREAS)
