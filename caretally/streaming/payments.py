@@ -208,4 +208,5 @@ def _replay_payments(
     needs_order: bool = False,
 ) -> None:
     events = read_table(spark, data_dir, "payment_events").select("message_id", *columns, "enqueued_at", "amount")
-    replay(events, "enqueued_at", f"{folder}/inbox", lambda stream: start(stream, folder), waves, needs_order=needs_order)
+    inbox = f"{folder}/inbox"
+    replay(events, "enqueued_at", inbox, lambda stream: start(stream, folder), waves, needs_order=needs_order)

@@ -285,3 +285,23 @@ def rounded(rows):
 def test_a_job_gives_the_rows_worked_out_by_hand(spark, practice_dir, name):
     rows, columns, where = EXPECTED[name]
     assert rounded(rows_of(JOBS[name](spark, practice_dir).where(where), *columns.split())) == rounded(rows)
+
+
+@pytest.mark.parametrize(
+    ("name", "stored", "column", "values"),
+    [
+        ("payroll_fact_load", "payroll_facts/month=2024-07", "full_name", ["Di Ash"]),
+        ("payroll_fact_load", "unmatched_lines", "full_name", ["Ann Ash", "Bo Groß", "Cy Ash", "Di Ash"]),
+        ("cases_error_routing", "clean_cases", "provider_2", ["Cher"]),
+        ("cases_error_routing", "rejected_cases", "patient", ["A1", "B2"]),
+        ("awards_malformed_records", "quarantine", "bad_line", ["Bo,S1,Q,2024-02-30,1"]),
+        ("account_surrogate_keys", "accounts", "account_key", [100, 101]),
+        ("staff_apply_changes", "staff/version=2", "staff_id", [1, 3, 4, 9]),
+        ("coverage_api_load", "dead_letters/version=2", "page", ["coverage_2.json"]),
+        ("stream_remittance_decode", "dead_letter", "message_id", [1, 1, 2, 5]),
+    ],
+)
+def test_a_stored_table_is_right_after_a_rerun(spark, practice_dir, tmp_path, name, stored, column, values):
+    for _ in range(2):
+        JOBS[name](spark, practice_dir, str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path / stored)), column) == [(value,) for value in values]
