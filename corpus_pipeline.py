@@ -7,6 +7,8 @@ column may be null too, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from caretally.llm.tokenization import cut_pieces, tokenize
 from caretally.runtime.filesystem import is_complete
 from caretally.runtime.parallelism import spread
 from caretally.runtime.workspace import output_folder
+from caretally.session import build_session
 from caretally.sources.parquet import write_table
 
 
@@ -70,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         path = f"{folder}/{name}"
         docs = spark.read.parquet(path) if is_complete(spark, path) else write_table(apply(spark, docs, sf_dir), path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.input, options.output)
