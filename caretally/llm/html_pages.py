@@ -18,6 +18,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to read a number of thousands of digits, and no character has one.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_A_NAME = re.compile(r"[^a-z_-]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -154,7 +156,8 @@ class _Reader:
     def _text(self, raw: str) -> None:
         _, container, muted = self.open[-1]
         if not muted:
-            self.parts.append(text := unescape(raw))
+            text = unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
+            self.parts.append(text)
             if self.open_counts["a"]:
                 container.link_characters += len(text.strip())
 
