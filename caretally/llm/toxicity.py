@@ -33,6 +33,7 @@ CATEGORY_WORDS = {
 _STEM_BYTES = 4
 _TERM_BITS = 40
 _MIN_Z_SCORE = 3.0
+_MIN_LIFT = 2.0
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,7 @@ def _fit_link(
         return np.concatenate([np.zeros(n_terms + 1 + len(earlier)), [-np.log(negatives + 100)]])
     in_positive, in_negative = present.column_sums(used * targets), present.column_sums(used * (1 - targets))
     rate = positives / (positives + negatives)
-    telling = _z_score(in_positive, in_positive + in_negative, rate) >= _MIN_Z_SCORE
+    telling = _is_telling(in_positive, in_positive + in_negative, rate)
     log_ratio = np.log((in_positive + rate) / (positives + 1)) - np.log((in_negative + 1) / (negatives + 1))
     cells = telling[present.columns] & (used[present.rows] > 0)
     screened = SparseMatrix(present.rows[cells], present.columns[cells], present.values[cells], present.shape)
@@ -145,13 +146,19 @@ def _z_score(positives: Counts, total: Counts, rate: float) -> Counts:
     return (positives - total * rate) / (total * rate * (1 - rate) + 1e-9) ** 0.5
 
 
+def _is_telling(positives: Counts, total: Counts, rate: float) -> Counts:
+    """Whether a term is surely, and much, likelier in positive examples. A large sample makes any slight lean sure."""
+    is_lifted = positives * (1 - rate) >= _MIN_LIFT * (total - positives) * rate
+    return is_lifted & (_z_score(positives, total, rate) >= _MIN_Z_SCORE)
+
+
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     flagged = examples.select("text", F.array_max("targets").alias("positive"))
     rate = flagged.agg(F.avg("positive")).first()[0] or 0.0
     term = F.explode_outer(text_function(_term_lists, "array<bigint>")("text")).alias("term")
-    z_score = _z_score(F.sum("positive"), F.count("*"), rate).alias("z")
-    scored = flagged.select(term, "positive").groupBy("term").agg(z_score)
-    best = scored.where(F.col("z") >= _MIN_Z_SCORE).dropna().orderBy(F.desc("z"), "term").limit(max_terms)
+    counted = flagged.select(term, "positive").groupBy("term").agg(F.sum("positive"), F.count("*")).dropna()
+    counts = counted[1], counted[2], rate
+    best = counted.where(_is_telling(*counts)).orderBy(_z_score(*counts).desc(), "term").limit(max_terms)
     return np.sort(best.toArrow()["term"].to_numpy())
 
 
