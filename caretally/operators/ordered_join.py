@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.operators.joins import fits_broadcast, skew_join, summary_join
+from caretally.operators.joins import fits_broadcast, salted_join
 from caretally.operators.windows import SplitWindow
 from caretally.runtime.parallelism import task_count
 from caretally.runtime.workspace import stage
@@ -27,12 +27,15 @@ def ordered_join(
         pairs = left.repartitionByRange(tasks, *left_order).join(F.broadcast(right), list(on))
         return pairs.sortWithinPartitions(*left_order, *right_order)
 
-    weighted = stage(summary_join(left, right.groupBy(*on).agg(F.count("*").alias("_pairs")), on))
+    # With the counts staged, both sides come straight from a shuffle, and adaptive execution splits a hot key.
+    weighted = stage(left.join(stage(right.groupBy(*on).agg(F.count("*").alias("_pairs"))), list(on)))
     total = weighted.agg(F.sum("_pairs")).first()[0] or 1
     counted = SplitWindow.over(weighted, [], left_order).running_sum("_so_far", "_pairs").result()
     share = (F.col("_so_far") - F.col("_pairs")) / total
     ranged = stage(counted.select(*left.columns, F.least(share * tasks, F.lit(tasks - 1)).cast("int").alias("_range")))
-    copies = right.join(stage(ranged.select(*on, "_range").distinct()), list(on))
+    visits = stage(ranged.select(*on, "_range").distinct())
+    widest = visits.groupBy(F.xxhash64(*on)).count().where("count > 1").orderBy(F.desc("count")).take(tasks)
+    copies = salted_join(right, visits, on, known_hot=dict(widest))
     # Partition n holds range n on both sides, and the join keeps it that way.
     ranged, copies = (side.repartitionById(tasks, "_range") for side in (ranged, copies))
     pairs = ranged.join(copies.hint("merge"), [*on, "_range"]).drop("_range")

@@ -135,21 +135,21 @@ def test_pages_are_retried_then_dead_lettered_then_fetched_by_the_next_run(spark
 
 @pytest.mark.parametrize("whole_file_bytes", [1, 7, 10**6])
 def test_a_files_size_changes_neither_its_mark_nor_its_last_line(spark, tmp_path, whole_file_bytes):
-    texts = {"a.csv": "﻿h\r\n﻿x\r\r\nh\ny\r", "b.csv": "\r\n\n\rh\n\r", "c.csv": "\r\n", "d.csv": "\n\r"}
+    texts = {"a.csv": "\ufeffh\r\n\ufeffx\r\r\nh\ny\r", "b.csv": "\r\n\n\rh\n\r", "c.csv": "\r\n", "d.csv": "\n\r"}
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
     records = read_records(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
     assert rows_of(records, "file_name", "header", "line") == [
-        *(("a.csv", ["﻿h"], line) for line in (None, "h", "y\r", "﻿x\r")),
+        *(("a.csv", ["\ufeffh"], line) for line in (None, "h", "y\r", "\ufeffx\r")),
         *(("b.csv", ["\rh"], line) for line in (None, "\r")),
         ("d.csv", ["\r"], None),
     ]
     lines = read_lines(spark, str(tmp_path), "a.csv", whole_file_bytes=whole_file_bytes)
-    assert rows_of(lines) == [("",), ("h",), ("y",), ("﻿h",), ("﻿x",)]
+    assert rows_of(lines) == [("",), ("h",), ("y",), ("\ufeffh",), ("\ufeffx",)]
 
 
 def test_streamed_files_are_read_exactly_and_in_bounded_batches(spark, inbox, tmp_path):
-    (inbox / "awards_2 é.csv").write_bytes("﻿\nBo Ash,S1,Quality,2024-01-01,5\r".encode())
+    (inbox / "awards_2 é.csv").write_bytes("\ufeff\nBo Ash,S1,Quality,2024-01-01,5\r".encode())
     target = str(tmp_path / "raw")
     catch_up(start_award_ingest(spark, str(inbox), target, str(tmp_path / "checkpoint"), max_batch_bytes=1))
     raw = AppendTable(spark, target)
