@@ -84,7 +84,8 @@ def _ranked(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
     """
     spark = pieces.sparkSession
     shares = np.ceil(histogram / max(histogram.sum(), 1) * _BUCKETS_PER_TASK * task_count(spark))
-    bucket = F.pmod(F.xxhash64(*pieces.columns), F.get(_int_array(shares), F.col("length").cast("int")))
+    narrow = [name for name, kind in pieces.dtypes if kind != "binary"]
+    bucket = F.pmod(F.xxhash64(*narrow), F.get(_int_array(shares), F.col("length").cast("int")))
     bucketed = pieces.select("length", bucket.alias("bucket"), F.struct("*").alias("row"))
 
     before: Counter[int] = Counter()

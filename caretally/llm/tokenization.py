@@ -7,6 +7,7 @@ import os
 import re
 import string
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from caretally.llm.texts import TextBlock, byte_set, chunks, whole_text
 
@@ -22,11 +24,11 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 ID_BYTES = 4
 
-_CHUNK_BYTES = 4 << 20
-_REMEMBERED_BYTES = 64 << 20
-_BYTES_PER_MEMORY = 128
+_CHUNK_BYTES = 3 << 20
+_REMEMBERED_BYTES = 24 << 20
+_ENCODED_BYTES = 2 << 20
 _STOPS = ".,;:!?"
-_PLAIN_ADDITION = re.compile(rf"[<\[][^\s{_STOPS}]*")
+_PLAIN_ADDITION = re.compile(r"[<\[][\w<>|/\[\]-]*", re.ASCII)
 _SPACES = [character.encode() for character in map(chr, range(0x3001)) if character.isspace()]
 _MAY_END_SPACE = byte_set(bytes(space[-1] for space in _SPACES))
 _IS_LETTER, _IS_STOP = byte_set(string.ascii_letters.encode()), byte_set(_STOPS.encode())
@@ -72,7 +74,8 @@ def splits_at_spaces(definition: str) -> bool:
         for token in parts.get("added_tokens", [])
     )
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    return is_byte_level and not (splitter.get("add_prefix_space") or parts.get("normalizer") or unusual_additions)
+    is_lossless = is_byte_level and all(byte in parts["model"]["vocab"] for byte in ByteLevel.alphabet())
+    return is_lossless and not (splitter.get("add_prefix_space") or parts.get("normalizer") or unusual_additions)
 
 
 class TextEncoder:
@@ -95,33 +98,50 @@ class FragmentEncoder(TextEncoder):
 
     def __init__(self, definition: str, end_id: int):
         super().__init__(definition, end_id)
+        # Spark runs one task on each core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The bytes of each text's ids, with the closing one."""
-        if self.remembered_bytes > _REMEMBERED_BYTES:
+        if self.known.nbytes + self.known_ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         fragments, text_offsets = _fragments(texts)
-        coded = pc.dictionary_encode(fragments)
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn([fragment for fragment in distinct if fragment not in self.known])
-        ids = pa.array([self.known[fragment] for fragment in distinct], pa.binary()).take(coded.indices)
-        _, offsets, content = ids.buffers()
-        bounds = np.frombuffer(offsets, np.int32)[text_offsets]
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds), content])
+        # A dictionary lists values as they first appear, so the known fragments keep their numbers.
+        n_known, coded = len(self.known), pc.dictionary_encode(pa.concat_arrays([self.known, fragments]))
+        self.known, new = coded.dictionary, coded.dictionary[n_known:]
+        learned = [self._ids_of(new[part]) for part in chunks(new, _ENCODED_BYTES) if len(new)]
+        self.known_ids = pa.concat_arrays([self.known_ids, *learned])
+        offsets, content = _layout(self.known_ids.take(coded.indices[n_known:]))
+        return _cut(content, offsets[text_offsets]).cast(pa.binary())
 
     def _forget(self) -> None:
-        self.known, self.remembered_bytes = {b"\xff": self.end}, 0
+        self.known, self.known_ids = (pa.array([value], pa.large_binary()) for value in (b"\xff", self.end))
 
-    def _learn(self, fragments: list[bytes]) -> None:
-        for part in chunks(pa.array(fragments, pa.binary())):
-            batch = fragments[part]
-            decoded = [fragment.decode() for fragment in batch]
-            encoding = self.tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, "<u4").tobytes()
-            bounds = (ID_BYTES * np.searchsorted(encoding.word_ids, np.arange(len(batch) + 1))).tolist()
-            self.known.update(zip(batch, map(ids.__getitem__, map(slice, bounds, bounds[1:])), strict=True))
-            self.remembered_bytes += 2 * len(ids) + _BYTES_PER_MEMORY * len(batch)
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        """Fragments that a space parts are encoded as one text, and the tokens' lengths tell whose each token is."""
+        offsets, content = _layout(fragments)
+        inner = offsets[1:-1]
+        is_parted = (content[inner] == ord(" ")) & ~np.frombuffer(_MAY_END_SPACE, np.bool_)[content[inner - 1]]
+        runs = _cut(content, np.concatenate([offsets[:1], inner[~is_parted], offsets[-1:]])).cast(pa.large_string())
+        encodings = self.tokenizer.encode_batch_fast(runs.to_pylist(), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
+        token_ends = offsets[0] + np.cumsum(self.token_bytes[ids])
+        return _cut(ids, ID_BYTES * np.searchsorted(token_ends, offsets, side="right"))
+
+
+def _layout(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets of large binary values, and the bytes that these point into."""
+    _, offsets, content = values.buffers()
+    return np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset), np.frombuffer(content, np.uint8)
+
+
+def _cut(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of :func:`_layout`."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
 def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -138,5 +158,4 @@ def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts[block.bounds] = cuts[ends] = True
     data, offsets = block.data.copy(), np.flatnonzero(cuts)
     data[ends] = 0xFF
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers), np.searchsorted(offsets, block.bounds)
+    return _cut(data, offsets), np.searchsorted(offsets, block.bounds)
