@@ -43,23 +43,34 @@ _PRIMES = np.array(
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """The stored table of a model's ``entries``, and the length of its longest n-grams."""
+    """The stored table of a model's ``entries``, the length of its longest n-grams, and whether it has halves."""
 
     entries: DataFrame
     order: int
+    in_halves: bool
 
+    def part(self) -> Column:
+        """A hash of the language, and of its half, by which a row is scored."""
+        return _language(self.in_halves, other_half=True)
 
-def fit_kneser_ney(documents: DataFrame, order: int = 5) -> KneserNeyModel:
-    """Count all n-grams of every ``text``, by ``lang``. Documents without a language form one of their own."""
+
+def fit_kneser_ney(documents: DataFrame, order: int = 5, *, in_halves: bool = True) -> KneserNeyModel:
+    """Count all n-grams of every ``text``, by ``lang``. Documents without a language form one of their own.
+
+    A model finds the texts that it has counted less surprising than they are, above all odd and much-copied ones. So
+    the corpus is counted ``in_halves``, by a hash of the text, and a text is later scored by the half that it is not
+    in. Turn that off to fit on one corpus and score another.
+    """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 1 to {MAX_ORDER}, not {order}.")
-    counts, level = stage(_adjusted_counts(documents, order)), ["language", "length"]
+    counts, level = stage(_adjusted_counts(documents, order, in_halves)), ["language", "length"]
     discounted = summary_join(counts, counts.groupBy(*level).agg(_discounts().alias("discounts")), level)
     discount = F.get("discounts", F.least("count", F.lit(3)).cast("int") - 1)
     grams = discounted.select(_key("gram", is_context=False), F.col("count") - discount, F.lit(0))
     contexts = discounted.groupBy(_key("gram & (shiftleft(1L, 8 * (length - 1)) - 1)", is_context=True))
     entries = grams.union(contexts.agg(F.sum(discount), F.sum("count"))).toDF("key", "weight", "total")
-    return KneserNeyModel(stage(entries.selectExpr("key", "float(weight) AS weight", "float(total) AS total")), order)
+    stored = stage(entries.selectExpr("key", "float(weight) AS weight", "float(total) AS total"))
+    return KneserNeyModel(stored, order, in_halves)
 
 
 def with_log_probability(
@@ -78,14 +89,15 @@ def with_log_probability(
         return _score_in_blocks(documents, model, block_bytes)
     arrays, order = documents.sparkSession.sparkContext.broadcast(_sorted_arrays(model.entries.toArrow())), model.order
     score = text_function(lambda *columns: _score(*columns, arrays.value, order), "double", _CHUNK_BYTES)
-    return documents.withColumn("log_probability", score("text", _language()))
+    return documents.withColumn("log_probability", score("text", model.part()))
 
 
-def _language() -> Column:
-    return F.xxhash64(F.col("lang").cast("string"))
+def _language(in_halves: bool, *, other_half: bool) -> Column:
+    half = F.pmod(F.hash(whole_text("text")), F.lit(2)) == int(other_half)
+    return F.xxhash64(F.col("lang").cast("string"), half if in_halves else F.lit(True))
 
 
-def _adjusted_counts(documents: DataFrame, order: int) -> DataFrame:
+def _adjusted_counts(documents: DataFrame, order: int, in_halves: bool) -> DataFrame:
     """How often each longest n-gram occurs, and after how many different bytes each shorter one does."""
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +106,7 @@ def _adjusted_counts(documents: DataFrame, order: int) -> DataFrame:
                 grams, counts = _count_grams(texts, order)
                 yield pa.record_batch({"language": np.full(len(grams), language), "gram": grams, "count": counts})
 
-    texts = documents.select(whole_text("text").alias("text"), _language().alias("language"))
+    texts = documents.select(whole_text("text"), _language(in_halves, other_half=False)).toDF("text", "language")
     partial = texts.mapInArrow(count_batches, "language bigint, gram bigint, count bigint")
     levels = {order: stage(partial.groupBy("language", "gram").agg(F.sum("count").alias("count")))}
     for length in range(order - 1, 0, -1):
@@ -195,18 +207,18 @@ def _probabilities(grams: np.ndarray, language: int, arrays: tuple[np.ndarray, .
 
 
 def _score_in_blocks(documents: DataFrame, model: KneserNeyModel, block_bytes: int) -> DataFrame:
-    order = model.order
+    order, language = model.order, model.part().alias("language")
     total_bytes = documents.agg(F.sum(F.octet_length(whole_text("text")) + 64)).first()[0] or 1
 
     def dealt(*others: Column) -> DataFrame:
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(total_bytes / block_bytes))).alias("block")
-        return documents.select(block, whole_text("text").alias("text"), _language().alias("language"), *others)
+        return documents.select(block, whole_text("text").alias("text"), language, *others)
 
     def wanted_keys(block: pa.Table) -> pa.Table:
         wanted = np.concatenate([
             np.unique(np.concatenate(level))
-            for language, _, texts in _by_language(block["text"].combine_chunks(), block["language"])
-            for level in _lookup_keys(_count_grams(texts, order)[0], language, order)
+            for code, _, texts in _by_language(block["text"].combine_chunks(), block["language"])
+            for level in _lookup_keys(_count_grams(texts, order)[0], code, order)
         ])
         return pa.table({"block": pa.repeat(block["block"][0], len(wanted)), "key": wanted})
 

@@ -1,7 +1,7 @@
 """Rejecting documents by plain counts and by a perplexity band for each language.
 
 Text above the band is unlike its language, such as noise and symbol soup. Text below it is too predictable, such
-as templates, lists, and a text whose copies fill so much of the corpus that the model knows it by heart.
+as templates and lists.
 """
 
 from __future__ import annotations
@@ -25,11 +25,14 @@ MAX_REPEATED_PERCENT = 20
 class Bands:
     """How a language's band follows from the log perplexities of its documents.
 
-    It reaches ``fence`` interquartile ranges beyond each quartile, but at least ``min_margin``, so that a mass of near
-    copies cannot squeeze it shut. A language with fewer than ``min_documents`` different texts has no band.
+    It reaches ``below`` interquartile ranges under the first quartile and ``above`` of them over the third, since a few
+    rare words raise a good text's perplexity far more easily than anything lowers it. Either way it reaches at least
+    ``min_margin``, so that a mass of near copies cannot squeeze it shut. Where the model has two halves, each has its
+    own band, as their perplexities need not be comparable. Fewer than ``min_documents`` different texts have no band.
     """
 
-    fence: float = 2.0
+    below: float = 2.0
+    above: float = 4.0
     min_margin: float = 0.5
     min_documents: int = 20
 
@@ -49,10 +52,11 @@ def apply_quality_rules(documents: DataFrame, model: KneserNeyModel, bands: Band
     measured = scored.withColumns({name: counts[name] for name in RULE_COUNTS}).withColumns({
         "base_failed": (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words),
         "log_perplexity": -F.col("log_probability") / (n_words + 1),
+        "part": model.part(),
     })
     measured = stage(measured.drop("text", "log_probability"))
 
-    banded = summary_join(measured, _language_bands(measured, bands or Bands()), ["lang"], "left", null_safe=True)
+    banded = summary_join(measured, _language_bands(measured, bands or Bands()), ["part"], "left")
     lowest, highest = _widened("lower_fence"), _widened("upper_fence")
     in_band = F.coalesce(F.col("log_perplexity").between(lowest, highest), F.lit(True))
     return banded.select(
@@ -69,20 +73,20 @@ def apply_quality_rules(documents: DataFrame, model: KneserNeyModel, bands: Band
 
 def _language_bands(measured: DataFrame, bands: Bands) -> DataFrame:
     """Quartiles over all different texts. Values are rounded first, which bounds the state of the exact percentile."""
-    texts = measured.where(~F.col("base_failed")).select("lang", *RULE_COUNTS, "log_perplexity").distinct()
-    summary = texts.groupBy("lang").agg(
+    texts = measured.where(~F.col("base_failed")).select("part", *RULE_COUNTS, "log_perplexity").distinct()
+    summary = texts.groupBy("part").agg(
         F.count("*").alias("texts"),
         F.percentile(F.round("log_perplexity", 3), [0.25, 0.5, 0.75]).alias("quartiles"),
         F.exp(F.median(F.round(F.log("n_words"), 2))).alias("usual_words"),
     )
     first, median, third = (F.col("quartiles")[position] for position in range(3))
-    margin = F.greatest(bands.fence * (third - first), F.lit(bands.min_margin))
+    below, above = (F.greatest(n * (third - first), F.lit(bands.min_margin)) for n in (bands.below, bands.above))
     return summary.where(F.col("texts") >= bands.min_documents).select(
-        "lang",
+        "part",
         "usual_words",
         median.alias("centre"),
-        (first - margin).alias("lower_fence"),
-        (third + margin).alias("upper_fence"),
+        (first - below).alias("lower_fence"),
+        (third + above).alias("upper_fence"),
     )
 
 
