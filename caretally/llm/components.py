@@ -13,19 +13,27 @@ from caretally.runtime.workspace import stage
 
 LINKS = "node bigint, parent bigint"
 LINKS_IN_MEMORY = 1 << 19
+ROWS_PER_TASK = 100_000
 
 
-def component_roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame, links_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """From links between a ``node`` and a ``parent``: each node with its component's least node as ``parent``.
 
     The least nodes themselves have no row. A pass contracts the links that share a task, and then moves every link up
     to the least parents of its ends, which halves the length of chains. The number of links never grows.
     """
+    links = lifted = stage(links)
     while True:
-        links = stage(links.distinct().mapInArrow(_contract_batches, LINKS))
+        gathered = no_finer_than(lifted.distinct(), links.count(), links_per_task)
+        links = stage(gathered.mapInArrow(_contract_batches, LINKS))
         if _is_settled(links):
             return links
-        links = _lifted(links)
+        lifted = _lifted(links)
+
+
+def no_finer_than(rows: DataFrame, count: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Merge the partitions of ``count`` narrow rows, for which the number that suits whole texts is far too large."""
+    return rows.coalesce(count // rows_per_task + 1)
 
 
 def contract(links: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.llm.components import LINKS, component_roots, contract
+from caretally.llm.components import LINKS, component_roots, contract, no_finer_than
 from caretally.llm.texts import NON_SPACE, TextBlock, text_digest, text_function, whole_text
 from caretally.operators.joins import skew_join, summary_join
 from caretally.runtime.parallelism import task_count
@@ -102,10 +102,10 @@ def fingerprint_links(distinct: DataFrame, settings: SimHash) -> DataFrame:
             for members, others in zip(batch["members"], batch["others"], strict=True):
                 yield _compare(members.values.to_numpy(), others.values.to_numpy(), settings.radius)
 
-    tiles = stage(cut_tiles(distinct, settings))
+    tiles, tasks = stage(cut_tiles(distinct, settings)), task_count(distinct.sparkSession)
     contents = tiles.select("tile", "members")
-    pairs = tile_pairs(tiles, settings.radius).repartition(task_count(distinct.sparkSession), "tile", "other_tile")
-    loaded = pairs.join(contents, "tile").join(contents.toDF("other_tile", "others"), "other_tile")
+    pairs = tile_pairs(tiles, settings.radius).repartition(tasks, "tile", "other_tile")
+    loaded = pairs.join(contents, "tile").join(contents.toDF("other_tile", "others"), "other_tile").coalesce(tasks)
     return loaded.select("members", "others").mapInArrow(lambda batches: contract(close_pairs(batches)), LINKS)
 
 
@@ -138,12 +138,13 @@ def cut_tiles(distinct: DataFrame, settings: SimHash) -> DataFrame:
     ]
     placed = distinct.select(F.explode(F.array(*groups)).alias("group"), F.bit_count("fingerprint").alias("ones"), "*")
     ordered = placed.orderBy("group", "ones", "fingerprint").withColumn("place", F.monotonically_increasing_id())
-    return ordered.groupBy("group", F.expr(f"place div {settings.tile_rows}").alias("run")).agg(
+    tiles = ordered.groupBy("group", F.expr(f"place div {settings.tile_rows}").alias("run")).agg(
         F.min("place").alias("tile"),
         F.min("ones").alias("fewest_ones"),
         F.max("ones").alias("most_ones"),
         F.collect_list("fingerprint").alias("members"),
     )
+    return no_finer_than(tiles, count * len(groups))
 
 
 def tile_pairs(tiles: DataFrame, radius: int) -> DataFrame:
@@ -158,7 +159,8 @@ def _with_roots(documents: DataFrame, settings: SimHash) -> DataFrame:
     """Replace ``text`` by its ``fingerprint`` and by the ``root``, the least fingerprint of its component."""
     fingerprint = text_function(lambda texts: fingerprints(texts, settings.shingle_words), "bigint")("text")
     hashed = stage(documents.withColumn("fingerprint", fingerprint).drop("text"))
-    roots = component_roots(fingerprint_links(stage(hashed.select("fingerprint").distinct()), settings))
+    distinct = stage(no_finer_than(hashed.select("fingerprint").distinct(), hashed.count()))
+    roots = component_roots(fingerprint_links(distinct, settings))
     rooted = skew_join(hashed, roots.toDF("fingerprint", "root"), ["fingerprint"], "left")
     return stage(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
