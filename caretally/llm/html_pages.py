@@ -19,7 +19,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Python refuses to read a number of thousands of digits, and no character has one.
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_ENDLESS_REFERENCE = re.compile(r"&#([0-9]{100,});?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_A_NAME = re.compile(r"[^a-z_-]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -28,7 +28,8 @@ _IGNORED_TAGS = set("area base body col embed head html img input link meta para
 _BREAK_TAGS = {"br", "hr"}
 _CONTAINER_TAGS = set("article aside center dialog div footer form header main menu nav section td".split())
 _LIST_TAGS = {"dl", "ol", "ul"}
-_LINE_TAGS = ("p", "h1", "h2", "h3", "h4", "h5", "h6")
+_HEADING_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_LINE_TAGS = ("p", *_HEADING_TAGS)
 _OTHER_BLOCK_TAGS = "address blockquote caption dd details dt fieldset figcaption figure li pre summary table th tr"
 _BLOCK_TAGS = {*_CONTAINER_TAGS, *_LIST_TAGS, *_LINE_TAGS, *_OTHER_BLOCK_TAGS.split()}
 # The open blocks that a tag closes without an end tag, innermost first.
@@ -42,7 +43,7 @@ _CLOSED_BY = {
 }
 
 # Tags, and words of a class, id or role, that mark what surrounds an article.
-_CLUTTER_TAGS = set("aside audio button dialog footer form menu nav object select svg template video".split())
+_CLUTTER_TAGS = set("aside audio button dialog footer form label menu nav object select svg template video".split())
 _CLUTTER_WORDS = set(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies footer gdpr login masthead menu modal nav navbar navigation
@@ -52,11 +53,16 @@ _CLUTTER_WORDS = set(
 _CONTENT_WORDS = set("article body content entry main post story text".split())
 # Classes that begin like this describe a page's subject or state, as in category-social or has-sidebar.
 _DESCRIPTIVE_CLASSES = ("category-", "has-", "no-", "tag-", "with-")
+# So do further classes that end like this, as in comments-open.
+_STATE_ENDINGS = ("-closed", "-disabled", "-enabled", "-open")
+# Clutter words after which the box around a whole layout is often named too, as in sidebar-left.
+_LAYOUT_WORDS = {"ad", "ads", "menu", "nav", "navbar", "sidebar"}
 
 _LINK_PENALTY = 1.5
 _CHILD_SHARE = 0.7
 _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.8
+_MIN_WRAPPED_CHARACTERS = 100
 
 
 class Container:
@@ -65,7 +71,7 @@ class Container:
     def __init__(self, parent: Container | None, step: str, *, is_clutter: bool = False, weight: float = 1.0):
         self.parent, self.step, self.is_clutter, self.weight = parent, step, is_clutter, weight
         self.depth = parent.depth + 1 if parent else 0
-        self.in_clutter = is_clutter or bool(parent and parent.in_clutter)
+        self.in_clutter = self.may_be_wrapper = self.holds_main = False
         self.value = 0.0
         self.characters = self.link_characters = self.links = 0
 
@@ -94,7 +100,9 @@ class Page:
     def __init__(self, html: str):
         reader = _Reader(html)
         self.containers, self.blocks = reader.containers, reader.blocks
+        self._clear_wrappers()
         for container in self.containers:
+            container.in_clutter = container.is_clutter or bool(container.parent and container.parent.in_clutter)
             container.value = container.characters - _LINK_PENALTY * container.link_characters
         for container in reversed(self.containers):
             if container.parent and not container.is_clutter:
@@ -127,6 +135,16 @@ class Page:
                 inside.add(container)
         return "\n".join(text for container, text in self.blocks if container in inside)
 
+    def _clear_wrappers(self) -> None:
+        """A form or layout box is no clutter if it holds the main element, or inner boxes with all the page's text."""
+        enough = max(sum(container.characters for container in self.containers), _MIN_WRAPPED_CHARACTERS)
+        nested = dict.fromkeys(self.containers, 0)
+        for container in reversed(self.containers[1:]):
+            if container.may_be_wrapper and (container.holds_main or nested[container] >= enough):
+                container.is_clutter = False
+            nested[container.parent] += nested[container] + container.characters
+            container.parent.holds_main |= container.holds_main
+
 
 class _Reader:
     """One pass over the markup, with a stack of open elements and a stack of the open blocks among them."""
@@ -156,7 +174,7 @@ class _Reader:
     def _text(self, raw: str) -> None:
         _, container, muted = self.open[-1]
         if not muted:
-            text = unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
+            text = unescape(_ENDLESS_REFERENCE.sub(_shortened, raw)) if "&" in raw else raw
             self.parts.append(text)
             if self.open_counts["a"]:
                 container.link_characters += len(text.strip())
@@ -179,7 +197,11 @@ class _Reader:
         elif tag == "a":
             self.open[-1][1].links += 1
 
-        name, words, is_hidden = _describe(attributes) if attributes else ("", set(), False)
+        in_heading = self.open_blocks[-1] in _HEADING_TAGS
+        name, words, is_hidden = _describe(attributes, in_heading) if attributes else ("", set(), False)
+        if words and (self.open_counts["pre"] or self.open_counts["code"]) and tag not in _BLOCK_TAGS:
+            # These are a syntax highlighter's classes, such as comment.
+            words = set()
         is_page_header = (tag == "header" or "header" in words) and not self.open_counts["article"]
         is_clutter = is_hidden or tag in _CLUTTER_TAGS or not words.isdisjoint(_CLUTTER_WORDS)
         is_clutter |= is_page_header and words.isdisjoint(_CONTENT_WORDS - {"main"})
@@ -189,6 +211,8 @@ class _Reader:
         elif is_clutter or tag in _CONTAINER_TAGS or tag in _LIST_TAGS:
             step = f"{tag}.{name}" if name else tag
             container = Container(container, step, is_clutter=is_clutter, weight=_weight(tag, words))
+            container.holds_main = tag == "main"
+            container.may_be_wrapper = not is_hidden and not is_page_header and _may_be_wrapper(tag, words)
             self.containers.append(container)
         self.open.append((tag, container, muted))
         self.open_counts[tag] += 1
@@ -208,11 +232,23 @@ class _Reader:
                 return
 
 
-def _describe(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's generalised name, the words of its class, id and role, and whether it is hidden."""
+def _shortened(reference: re.Match) -> str:
+    return f"&#{reference[1].lstrip('0')[:8] or 0};"
+
+
+def _may_be_wrapper(tag: str, words: set[str]) -> bool:
+    return tag in ("div", "form", "main", "section") and words & _CLUTTER_WORDS <= _LAYOUT_WORDS
+
+
+def _describe(attributes: str, in_heading: bool) -> tuple[str, set[str], bool]:
+    """An element's generalised name, the words of its class, id and role, and whether it is hidden.
+
+    An id in a heading is left out, because it only repeats the heading's words.
+    """
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
     names = [name for name in values.get("class", "").split() if not name.startswith(_DESCRIPTIVE_CLASSES)]
-    names += values.get("id", "").split()
+    names[1:] = [name for name in names[1:] if not name.endswith(_STATE_ENDINGS)]
+    names += [] if in_heading else values.get("id", "").split()
     described = " ".join([*names, values.get("role", ""), values.get("itemprop", "")])
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     name = _NOT_A_NAME.sub("#", names[0].lower()) if names else ""

@@ -48,6 +48,29 @@ def test_a_page_gives_its_article_alone(markup, text):
     assert own_text(markup) == text
 
 
+@pytest.mark.parametrize(
+    ("layout", "text"),
+    [
+        ('<div class="layout sidebar-left"><div class=col><p>{0}</div><div class=sidebar>About</div></div>', "{0}"),
+        ("<div class=sidebar-right><main><p>{0}</main><aside>About</aside></div><div>Legal</div>", "{0}"),
+        ("<form><div class=x><p>{0}</p><label>Search</label></div><footer>Legal</footer></form>", "{0}"),
+        ('<article class="post comments-open"><p>{0}</article><div>Legal</div>', "{0}"),
+        ("<article><p>{0}<pre>x = 1 <span class=comment># why</span></pre></article>", "{0}\nx = 1 # why"),
+        ("<article><h2 id=related-work>Related work</h2><p>{0}<h2 class=related>More</article>", "Related work\n{0}"),
+        ("<p>&#" + "0" * 5000 + "66;", "B"),
+        ("<div class=sidebar><div><p>{0}</div></div><footer>Legal</footer>", ""),
+        ("<div class=comments><div><p>{0}</div></div>", ""),
+        ("<div hidden class=sidebar-left><div><p>{0}</div></div>", ""),
+        ("<form><p>{0}</form>", ""),
+        ("<form><div>Your name <input></div></form>", ""),
+    ],
+    ids=range(12),
+)
+def test_clutter_is_told_from_what_is_only_named_like_it(layout, text):
+    story = " ".join(["A sentence of the story."] * 6)
+    assert own_text(layout.format(story)) == text.format(story)
+
+
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_the_host_outvotes_a_page_that_misleads(request, table, broadcast):
     if not broadcast:
