@@ -207,12 +207,14 @@ def _probabilities(grams: np.ndarray, language: int, arrays: tuple[np.ndarray, .
 
 
 def _score_in_blocks(documents: DataFrame, model: KneserNeyModel, block_bytes: int) -> DataFrame:
-    order, language = model.order, model.part().alias("language")
+    order, language, tasks = model.order, model.part().alias("language"), task_count(documents.sparkSession)
     total_bytes = documents.agg(F.sum(F.octet_length(whole_text("text")) + 64)).first()[0] or 1
 
-    def dealt(*others: Column) -> DataFrame:
+    def dealt(columns: str) -> DataFrame:
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(total_bytes / block_bytes))).alias("block")
-        return documents.select(block, whole_text("text").alias("text"), language, *others)
+        moved = documents.select(block, language, F.struct(columns).alias("row")).repartition(tasks, "block")
+        # Reading the text from the row after the shuffle keeps a second copy of it off the network.
+        return moved.withColumn("text", whole_text("row.text"))
 
     def wanted_keys(block: pa.Table) -> pa.Table:
         wanted = np.concatenate([
@@ -227,8 +229,8 @@ def _score_in_blocks(documents: DataFrame, model: KneserNeyModel, block_bytes: i
         scores = [_score(texts[part], block["language"][part], arrays, order) for part in chunks(texts, _CHUNK_BYTES)]
         return pa.table({"row": block["row"], "score": pa.concat_arrays(scores)})
 
-    wanted = stage(dealt().groupBy("block").applyInArrow(wanted_keys, "block bigint, key bigint"))
-    entries, rows = skew_join(wanted, model.entries, ["key"]), dealt(F.struct("*").alias("row"))
+    wanted = stage(dealt("text").drop("row").groupBy("block").applyInArrow(wanted_keys, "block bigint, key bigint"))
+    entries, rows = skew_join(wanted, model.entries, ["key"]).repartition(tasks, "block"), dealt("*")
     result = StructType([rows.schema["row"], StructField("score", DoubleType())])
     scored = rows.groupBy("block").cogroup(entries.groupBy("block")).applyInArrow(score_block, result)
     return scored.select(F.col("row").withField("log_probability", F.col("score")).alias("row")).select("row.*")

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import string
 from collections import Counter, defaultdict
 
@@ -10,7 +11,7 @@ import pytest
 from caretally.llm.jobs import perplexity_verdicts
 from caretally.llm.kneser_ney import fit_kneser_ney, with_log_probability
 from tests.llm.support import ODD_TEXTS, as_documents, assert_agrees_with_sql, prose, write_corpus
-from tests.support import rows_of, sample_dir
+from tests.support import final_plan, rows_of, sample_dir
 
 ORDER = 3
 
@@ -64,6 +65,13 @@ def test_both_ways_of_scoring_agree_with_the_textbook(table):
         assert [value for _, value in rows_of(scored, "doc_id", "log_probability")] == pytest.approx(expected, rel=1e-5)
 
 
+def test_scoring_in_blocks_shuffles_each_row_without_a_copy_of_its_text(documents):
+    texts = documents(["one text", "another"])
+    plan = final_plan(with_log_probability(texts, fit_kneser_ney(texts, 1), max_broadcast_entries=0))
+    shuffled = re.findall(r"Exchange hashpartitioning\(block.*\n(.*\brow#.*)", plan)
+    assert len(shuffled) == 1 and not re.search(r"AS text#|TableScan .*\btext#", shuffled[0])
+
+
 def test_each_language_has_its_own_band_with_two_ends(spark, tmp_path):
     draw, terse = random.Random(1), "wa xe yo".split()
     ordinary = [(prose(draw, 200), "en") for _ in range(60)] + [(prose(draw, 200, terse), None) for _ in range(60)]
