@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.llm.texts import whole_text
+from caretally.operators.sets import stack
 
 HELD_OUT_ONE_IN = 5
 
@@ -21,6 +22,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def file_checksums(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
+    """Each ``table`` with a checksum of its files' names, sizes and times, none of which is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    checksum = F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("checksum")
+    return stack({name: reader.load(f"{data_dir}/{name}.parquet").agg(checksum) for name in names}, "table")
+
+
 def is_held_out() -> Column:
     """Whether a document is in the fifth that is kept back to measure classifiers. One without an id is not."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))

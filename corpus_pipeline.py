@@ -18,7 +18,7 @@ from caretally.llm.quality_classifier import drop_low_quality, fit_quality_model
 from caretally.llm.secret_examples import bootstrap_findings
 from caretally.llm.secret_scans import fit_secret_model, redact_secrets
 from caretally.llm.simhash import SimHash, drop_near_duplicates
-from caretally.llm.tables import read_corpus_table, training_labels
+from caretally.llm.tables import file_checksums, read_corpus_table, training_labels
 from caretally.llm.tokenization import cut_pieces, tokenize
 from caretally.runtime.filesystem import is_complete
 from caretally.runtime.parallelism import spread
@@ -66,15 +66,28 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take a folder's ``documents`` through all stages, storing each one's result, and return the last.
 
-    Running again with the same ``output_dir`` resumes after the last finished stage, so use a new one for new input.
+    Running again with the same ``output_dir`` resumes after the last finished stage.
+
+    Raises:
+        ValueError: If ``output_dir`` was begun with other input files, whose results would be taken for these ones'.
     """
     folder, docs = output_folder(spark, "corpus_pipeline", output_dir), read_corpus_table(spark, sf_dir, "documents")
+    if output_dir:
+        _require_same_input(spark, sf_dir, f"{folder}/input_checksums")
     for name, apply in STAGES:
         path = f"{folder}/{name}"
         docs = spark.read.parquet(path) if is_complete(spark, path) else write_table(apply(spark, docs, sf_dir), path)
     return docs
 
 
+def _require_same_input(spark: SparkSession, sf_dir: str, record: str) -> None:
+    current = file_checksums(spark, sf_dir, ["documents", "labels", "benchmark"])
+    if not is_complete(spark, record):
+        write_table(current, record)
+    elif changed := sorted(row.table for row in current.subtract(spark.read.parquet(record)).collect()):
+        raise ValueError(f"These tables changed after {record} was written: {', '.join(changed)}. Use a new folder.")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--input", required=True, help="the folder with documents, labels and benchmark")

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import as_documents, prose, write_corpus
 from tests.support import data_files, rows_of, stopping_at
@@ -30,3 +32,12 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, monk
     assert masked == [*rows[:40], (62, redacted, "en", "web", len(redacted))]
     assert rows_of(packed.where("piece = 0"), "doc_id") == [row[:1] for row in masked]
     assert packed.where("octet_length(token_ids) <> 4 * length OR offset + length > 1024").isEmpty()
+
+
+def test_a_folder_is_not_resumed_with_other_input(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, data_dir: docs)])
+    data_dir, output = write_corpus(tmp_path / "in", documents=as_documents(["one"])), str(tmp_path / "out")
+    assert [corpus_pipeline.run(spark, data_dir, output).count() for _ in range(2)] == [1, 1]
+    write_corpus(tmp_path / "in", documents=as_documents(["one", "two"]))
+    with pytest.raises(ValueError, match="changed.*documents"):
+        corpus_pipeline.run(spark, data_dir, output)
