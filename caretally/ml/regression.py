@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
@@ -12,7 +12,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.ml.scaling import Scale, fit_scales
+from caretally.ml.scaling import Scale, moments, scales_from
 from caretally.ml.split import SEED
 from caretally.operators.quantiles import column_medians
 from caretally.runtime.workspace import checkpoint
@@ -81,10 +81,16 @@ class Regressor:
         Numeric features are filled with their training median. Text features become indicators, with null
         as ``Unknown`` and none set for an unseen value.
         """
-        count, least, greatest = training.agg(F.count("*"), F.min(label), F.max(label)).first()
+        types = dict(training.dtypes)
+        text = [name for name in features if types[name] == "string"]
+        numeric = [name for name in features if name not in text]
+        scaled = numeric if learner.standardise else []
+        summary = training.agg(F.count("*"), F.min(label), F.max(label), *map(moments, scaled))
+        count, least, greatest, *figures = summary.first()
         if not count:
             return None
-        preparation = Pipeline(stages=_preparation(training, features, learner)).fit(training)
+        scales = dict.fromkeys(numeric, Scale(0.0, 1.0)) | scales_from(scaled, figures)
+        preparation = Pipeline(stages=_preparation(training, scales, text, learner)).fit(training)
         prepared = preparation.transform(training).select(key, "_features", label)
 
         # Bootstrap samples are drawn per partition, so an arrangement that depends on the rows alone gives the same
@@ -118,15 +124,13 @@ def mean_absolute_error(label: str, prediction: str = PREDICTION) -> Column:
     return F.avg(F.abs(F.col(label) - F.col(prediction)))
 
 
-def _preparation(rows: DataFrame, features: Sequence[str], learner: Learner) -> list[Estimator | Transformer]:
-    """The stages that turn feature columns into the vector ``_features``, chosen by each column's type."""
-    types = dict(rows.dtypes)
-    text = [name for name in features if types[name] == "string"]
-    numeric = [name for name in features if name not in text]
+def _preparation(
+    rows: DataFrame, scales: Mapping[str, Scale], text: Sequence[str], learner: Learner
+) -> list[Estimator | Transformer]:
+    """The stages that turn the numeric features of ``scales`` and the ``text`` ones into the vector ``_features``."""
     stages, inputs = [], []
-    if numeric:
-        medians = column_medians(rows, numeric)
-        scales = fit_scales(rows, numeric) if learner.standardise else dict.fromkeys(numeric, Scale(0.0, 1.0))
+    if scales:
+        medians = column_medians(rows, list(scales))
         numbers = {
             f"_number_{name}": f"(coalesce(`{name}`, {_sql(medians[name])}) - {_sql(mean)}) / {_sql(deviation)}"
             for name, (mean, deviation) in scales.items()

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -25,5 +25,14 @@ class Scale(NamedTuple):
 
 def fit_scales(training: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """The scale of each column's non-null values, all from one scan."""
-    figures = training.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
+    return scales_from(columns, training.agg(*map(moments, columns)).first())
+
+
+def moments(column: str) -> Column:
+    """Aggregate: a column's mean and population deviation."""
+    return F.struct(F.avg(column), F.stddev_pop(column))
+
+
+def scales_from(columns: Sequence[str], figures: Sequence[Row]) -> dict[str, Scale]:
+    """The scale of each column, given its :func:`moments`."""
     return {name: Scale(mean, spread or 1.0) for name, (mean, spread) in zip(columns, figures, strict=True)}
