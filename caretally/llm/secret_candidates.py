@@ -36,11 +36,12 @@ _UNLIKE_A_WORD = re.compile(r"[0-9]|[a-z][A-Z]")
 
 
 class Candidate(NamedTuple):
-    """A stretch of a text, in code points and with an exclusive end."""
+    """A value in a text, in code points and with an exclusive end. Its cue, if any, begins at ``match_start``."""
 
     kind: str
     start: int
     end: int
+    match_start: int
 
     def in_context(self, text: str) -> InContext:
         """What stands before it, the candidate itself, and what stands after it."""
@@ -58,5 +59,5 @@ def find_candidates(texts: pa.Array) -> list[list[Candidate]]:
             for match in compiled.finditer(texts[row].as_py()):
                 value = match[compiled.groups]
                 if len(value) >= min_length and (kind != "opaque" or _UNLIKE_A_WORD.search(value)):
-                    found[row].append(Candidate(kind, *match.span(compiled.groups)))
+                    found[row].append(Candidate(kind, *match.span(compiled.groups), match.start()))
     return [sorted(candidates, key=lambda candidate: candidate.start) for candidates in found]

@@ -15,12 +15,18 @@ from caretally.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from caretally.llm.secret_candidates import KINDS, RULE_KINDS, find_candidates
 from caretally.llm.texts import text_function, whole_text
 
-Secret = tuple[str, int, int, float]
+Secret = tuple[str, int, int, float, int]
 
 REDACTED = "[REDACTED]"
 
-_SECRETS = "array<struct<kind: string, start: bigint, end: bigint, probability: double>>"
-_SECRET = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()})
+_SECRETS = "array<struct<kind: string, start: bigint, end: bigint, probability: double, match_start: bigint>>"
+_SECRET = pa.struct({
+    "kind": pa.string(),
+    "start": pa.int64(),
+    "end": pa.int64(),
+    "probability": pa.float64(),
+    "match_start": pa.int64(),
+})
 _CALIBRATION_ONE_IN = 4
 
 
@@ -78,6 +84,7 @@ def find_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
 
     Positions count code points. What the rules of :mod:`~caretally.llm.secret_candidates` find always stays. Any
     other candidate is added if it reaches its kind's threshold and is not inside a secret that comes before it.
+    ``start`` is that of the value; ``match_start`` takes in the cue before it, such as ``password =``.
     """
     scan = text_function(lambda texts: pa.array(_scan(texts, model), pa.list_(_SECRET)), _SECRETS)
     return documents.withColumn("secrets", scan("text"))
@@ -116,9 +123,9 @@ def _scan(texts: pa.Array, model: SecretModel) -> list[list[Secret]]:
     by_text = []
     for candidates in found:
         secrets, covered_to = [], 0
-        for (kind, start, end), chance in zip(candidates, chances, strict=False):
+        for (kind, start, end, match_start), chance in zip(candidates, chances, strict=False):
             if kind in RULE_KINDS or (chance >= model.thresholds[kind] and end > covered_to):
-                secrets.append((kind, start, end, chance))
+                secrets.append((kind, start, end, chance, match_start))
                 covered_to = max(covered_to, end)
         by_text.append(secrets)
     return by_text
@@ -126,7 +133,7 @@ def _scan(texts: pa.Array, model: SecretModel) -> list[list[Secret]]:
 
 def _without(text: str, secrets: list[Secret], marker: str) -> str:
     kept, position = [], 0
-    for _, start, end, _ in secrets:
+    for _, start, end, *_ in secrets:
         if start > position or not kept:
             kept += [text[position:start], marker]
         position = max(position, end)
