@@ -1 +1 @@
-"""Feature preparation and tree ensembles, on MLlib."""
+"""Feature preparation and tree ensembles, on MLlib and, for large training sets, on histograms."""

@@ -12,6 +12,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretally.ml.ensembles import fit_ensemble
 from caretally.ml.scaling import Scale, moments, scales_from
 from caretally.ml.split import SEED
 from caretally.operators.quantiles import column_medians
@@ -33,12 +34,14 @@ class Learner:
         standardise: Whether numeric features are centred and scaled first.
         averages_labels: Whether predictions are means of training labels, and so must lie in their range.
         max_indicators: If set, text features with more categories than this are refused before they are gathered.
+        histograms_from: From this many training rows on, :func:`fit_ensemble` grows the regressor's trees if it can.
     """
 
     estimator: Callable[[], Estimator]
     standardise: bool
     averages_labels: bool
     max_indicators: int | None = None
+    histograms_from: int = 100_000
 
 
 def random_forest(trees: int = 100, depth: int = 10, bins: int = 128, features_per_split: str = "all") -> Learner:
@@ -91,14 +94,14 @@ class Regressor:
             return None
         scales = dict.fromkeys(numeric, Scale(0.0, 1.0)) | scales_from(scaled, figures)
         preparation = Pipeline(stages=_preparation(training, scales, text, learner)).fit(training)
-        prepared = preparation.transform(training).select(key, "_features", label)
+        prepared = preparation.transform(training)
 
-        # Bootstrap samples are drawn per partition, so an arrangement that depends on the rows alone gives the same
-        # model on any cluster. The checkpoint spares each of the learner's many passes the lineage of the features.
-        most_tasks, fewest_tasks = (math.ceil(count / rows) for rows in TRAINING_ROWS_PER_TASK)
-        tasks = max(min(most_tasks, USUAL_TRAINING_TASKS), fewest_tasks)
         estimator = learner.estimator().setParams(featuresCol="_features", labelCol=label, predictionCol="_raw")
-        trees = estimator.fit(checkpoint(prepared.repartition(tasks, key).sortWithinPartitions(key)))
+        trees = None
+        if count >= learner.histograms_from:
+            numbers, indexed = [f"_number_{name}" for name in numeric], [f"_index_{name}" for name in text]
+            trees = fit_ensemble(estimator, prepared, key, numbers, indexed)
+        trees = trees or _fit_on_vectors(estimator, prepared.select(key, "_features", label), key, count)
 
         # Rounding can carry a mean a hair outside the range of the values that it was taken from.
         in_range = f"least(greatest(_raw, {_sql(least)}), {_sql(greatest)})"
@@ -124,6 +127,14 @@ def mean_absolute_error(label: str, prediction: str = PREDICTION) -> Column:
     return F.avg(F.abs(F.col(label) - F.col(prediction)))
 
 
+def _fit_on_vectors(estimator: Estimator, rows: DataFrame, key: str, count: int) -> Transformer:
+    # Bootstrap samples are drawn per partition, so an arrangement that depends on the rows alone gives the same
+    # model on any cluster. The checkpoint spares each of the learner's many passes the lineage of the features.
+    most_tasks, fewest_tasks = (math.ceil(count / size) for size in TRAINING_ROWS_PER_TASK)
+    tasks = max(min(most_tasks, USUAL_TRAINING_TASKS), fewest_tasks)
+    return estimator.fit(checkpoint(rows.repartition(tasks, key).sortWithinPartitions(key)))
+
+
 def _preparation(
     rows: DataFrame, scales: Mapping[str, Scale], text: Sequence[str], learner: Learner
 ) -> list[Estimator | Transformer]:

@@ -47,6 +47,15 @@ def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
     return dict.fromkeys(columns) | {row.column_name: row.median for row in found.collect()}
 
 
+def column_distributions(rows: DataFrame, columns: Sequence[str], steps: int) -> dict[str, list[tuple[float, float]]]:
+    """Each column's distinct values at ``steps`` evenly spaced quantiles, with the share of values up to each."""
+    counts = _accumulated(numeric_values(rows, columns), ["column_name"], "value")
+    last, size = F.col("_last_position"), F.col("_size")
+    on_a_step = counts.where(F.floor(last * steps / size) > F.floor((last - F.col("_count")) * steps / size))
+    found = on_a_step.groupBy("column_name").agg(F.sort_array(F.collect_list(F.array("value", last / size))))
+    return {name: [] for name in columns} | {name: list(map(tuple, points)) for name, points in found.collect()}
+
+
 def _accumulated(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Each distinct value with the last position that it occupies, and the size of its group."""
     counts = stage(rows.groupBy(*by, value).agg(F.count("*").alias("_count")))
