@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretally.runtime.parallelism import task_count
+from caretally.runtime.workspace import stage
+
+COPIES_PER_TASK = 1_000_000
+
 
 def cube_with_distinct(totals: DataFrame, dimensions: Sequence[str], counted: str, sums: Sequence[str]) -> DataFrame:
     """For every subset of the dimensions: the ``sums``, and ``<counted>_count``, the distinct non-null values.
@@ -15,9 +21,12 @@ def cube_with_distinct(totals: DataFrame, dimensions: Sequence[str], counted: st
     ``rolled_up`` is the subset's ``grouping_id``.
 
     ``cube`` with ``count_distinct`` shuffles each value once for every subset. Partitioned by the counted column,
-    the rows can be copied and made distinct where they are, and only the cells' totals move.
+    the rows can be copied and made distinct where they are, and only the cells' totals move. Tasks are sized by
+    the number of copies: left to itself, Spark would size them by the far fewer bytes that are shuffled.
     """
-    subsets = totals.repartition(counted).withColumn("rolled_up", F.explode(F.lit(list(range(1 << len(dimensions))))))
+    stored, subset_ids = stage(totals), list(range(1 << len(dimensions)))
+    tasks = max(task_count(totals.sparkSession), math.ceil(stored.count() * len(subset_ids) / COPIES_PER_TASK))
+    subsets = stored.repartition(tasks, counted).withColumn("rolled_up", F.explode(F.lit(subset_ids)))
     cells = subsets.withColumns({
         name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(dimensions))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caretally.operators import cube
 from caretally.operators.quality import QualityError, RowRule
 from caretally.operators.sets import differing_rows, fingerprint
 from caretally.plans import cases, claims
@@ -166,3 +167,12 @@ def test_each_source_reads_dates_in_its_own_way(spark, tmp_path):
         (1, "west", datetime(2024, 4, 3), 0),
         (2, "north", None, 1),
     ]
+
+
+@pytest.mark.parametrize(("accounts", "tasks"), [(100, 8), (300, 24)])
+def test_a_cube_takes_more_tasks_for_more_accounts(spark, tmp_path, monkeypatch, accounts, tasks):
+    monkeypatch.setattr(cube, "COPIES_PER_TASK", 100, raising=False)
+    rows = [{"claim_id": number, "account": f"A{number // 2}", "total_payments": 1.0} for number in range(2 * accounts)]
+    totals = claims.claims_cube(spark, write_tables(tmp_path, claims=rows))
+    assert rows_of(totals) == [(subset, None, None, None, 2 * accounts, accounts, 2 * accounts) for subset in range(8)]
+    assert re.search(rf"hashpartitioning\(account#\d+, {tasks}\), REPARTITION_BY_NUM", final_plan(totals))
