@@ -17,7 +17,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols, HasOutputCol
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -29,10 +29,12 @@ QUANTILE_STEPS = 10_000
 MAX_HISTOGRAM_CELLS = 2_000_000
 CELLS_PER_PASS = 12_000_000
 ROWS_PER_TASK = (50_000, 4_000_000)
+ROUNDS_PER_LINEAGE = 20
 
 _SHARED_SETTINGS = {"featuresCol", "labelCol", "predictionCol", "maxDepth", "maxBins", "cacheNodeIds", "seed"}
 _SETTINGS = {
     RandomForestRegressor: _SHARED_SETTINGS | {"numTrees", "featureSubsetStrategy", "bootstrap"},
+    GBTRegressor: _SHARED_SETTINGS | {"maxIter", "stepSize"},
 }
 
 
@@ -76,7 +78,10 @@ def fit_ensemble(
     columns = rows.select(*numbers, *indexed, rounded.alias("_label"), row_hash.alias("_hash"))
     blocks = _blocks(columns, count, edges, widths).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        trees = _bag(estimator, blocks, widths, len(edges))
+        if isinstance(estimator, GBTRegressor):
+            trees = _boost(estimator, blocks, widths, len(edges), unit)
+        else:
+            trees = _bag(estimator, blocks, widths, len(edges))
     finally:
         blocks.unpersist()
     model = [edges, widths, depth, base64.b64encode(trees.tobytes()).decode()]
@@ -136,6 +141,29 @@ def _bag(forest: RandomForestRegressor, blocks: RDD[Block], widths: Sequence[int
     return trees
 
 
+def _boost(boosting: GBTRegressor, blocks: RDD[Block], widths: Sequence[int], ordered: int, unit: float) -> np.ndarray:
+    """Trees on the residuals. As in MLlib, the first has full weight and the gradient is twice the residual."""
+    depth, trees, cached = boosting.getMaxDepth(), [], []
+    try:
+        for number in range(boosting.getMaxIter()):
+            # Going back to the labels now and then keeps the lineage short without writing checkpoints.
+            source, applied = (cached[-1], trees[-1:]) if number % ROUNDS_PER_LINEAGE else (blocks, trees[:])
+            cached.append(_residuals(source, applied, depth).persist(StorageLevel.MEMORY_AND_DISK))
+            (tree,) = _grow(cached[-1], [None], depth, widths, ordered)
+            tree["value"] = np.rint(tree["value"] * (2 * boosting.getStepSize() if number else 1) / unit) * unit
+            trees.append(tree)
+            if number:
+                cached.pop(0).unpersist()
+    finally:
+        for residuals in cached:
+            residuals.unpersist()
+    return np.array(trees)
+
+
+def _residuals(blocks: RDD[Block], trees: Sequence[np.ndarray], depth: int) -> RDD[Block]:
+    return blocks.map(lambda block: (block[0], block[1] - predict(trees, block[0], depth), None))
+
+
 def _grow(
     blocks: RDD[Block], salts: Sequence[int | None], depth: int, widths: Sequence[int], ordered: int
 ) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from caretally.ml.ensembles import TreeEnsemble
 from caretally.ml.histograms import NODE, histogram
-from caretally.ml.regression import Regressor, random_forest
+from caretally.ml.regression import Regressor, boosted_trees, random_forest
 from caretally.operators.quantiles import column_distributions
 from tests.support import rows_of
 
@@ -77,3 +77,11 @@ def test_settings_that_histograms_lack_are_left_to_mllib(spark):
 def test_distributions_hold_the_values_at_even_quantiles(spark):
     rows = spark.range(100).selectExpr("greatest(id, 59) AS x", "int(NULL) AS empty")
     assert column_distributions(rows, ["x", "empty"], 4) == {"x": [(59, 0.6), (74, 0.75), (99, 1)], "empty": []}
+
+
+def test_boosting_from_histograms_predicts_what_mllib_does(spark, monkeypatch):
+    monkeypatch.setattr("caretally.ml.ensembles.ROUNDS_PER_LINEAGE", 3)
+    rows, boosting = noisy_rows(spark, 3000), boosted_trees(trees=5, depth=3)
+    own = fitted(rows, boosting, histograms_from=0)
+    assert isinstance(own.pipeline.stages[-2], TreeEnsemble)
+    assert predictions(own, rows) == pytest.approx(predictions(fitted(rows, boosting), rows), abs=1e-6)
