@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,16 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from caretally.ml.histograms import NODE, Block, Packed, histogram, predict, split_level, to_bins
-from caretally.operators.quantiles import column_distributions
 
-QUANTILE_STEPS = 10_000
+Distribution = Sequence[tuple[float, float]]
+
 MAX_HISTOGRAM_CELLS = 2_000_000
 CELLS_PER_PASS = 12_000_000
 ROWS_PER_TASK = (50_000, 4_000_000)
 ROUNDS_PER_LINEAGE = 20
 
+# Serialised blocks would be decompressed anew in each of hundreds of passes.
+_CACHE = StorageLevel.MEMORY_AND_DISK_DESER
 _SHARED_SETTINGS = {"featuresCol", "labelCol", "predictionCol", "maxDepth", "maxBins", "cacheNodeIds", "seed"}
 _SETTINGS = {
     RandomForestRegressor: _SHARED_SETTINGS | {"numTrees", "featureSubsetStrategy", "bootstrap"},
@@ -54,18 +56,18 @@ class TreeEnsemble(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadabl
 
 
 def fit_ensemble(
-    estimator: Estimator, rows: DataFrame, key: str, numbers: Sequence[str], indexed: Sequence[str]
+    estimator: Estimator, rows: DataFrame, key: str, numbers: Mapping[str, Distribution], indexed: Sequence[str]
 ) -> TreeEnsemble | None:
     """Grow the trees that an MLlib regressor describes, on all rows of ``numbers`` and ``StringIndexer`` columns.
 
+    Each of the ``numbers`` comes with its quantiles, as pairs of a value and the share of rows up to it.
     Returns None, leaving the work to the regressor itself, if it has settings beyond ``_SETTINGS``, tries only some
     features at each split, or would need more than ``MAX_HISTOGRAM_CELLS`` for one level of one tree.
     """
     if not _is_supported(estimator):
         return None
     depth, label = estimator.getMaxDepth(), F.col(estimator.getLabelCol()).cast("double")
-    distributions = column_distributions(rows, numbers, QUANTILE_STEPS) if numbers else {}
-    edges = [_edges(distributions[name], estimator.getMaxBins()) for name in numbers]
+    edges = [_edges(distribution, estimator.getMaxBins()) for distribution in numbers.values()]
     categories = [rows.schema[name].metadata["ml_attr"]["vals"] for name in indexed]
     widths = [*(len(cuts) + 1 for cuts in edges), *map(len, categories)]
     if sum(widths) << (depth - 1) > MAX_HISTOGRAM_CELLS:
@@ -76,7 +78,7 @@ def fit_ensemble(
     unit = 2.0 ** (math.frexp(math.sqrt(count * squares))[1] - 50)
     rounded, row_hash = F.rint(label / unit) * unit, F.xxhash64(key, label)
     columns = rows.select(*numbers, *indexed, rounded.alias("_label"), row_hash.alias("_hash"))
-    blocks = _blocks(columns, count, edges, widths).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = _blocks(columns, count, edges, widths).persist(_CACHE)
     try:
         if isinstance(estimator, GBTRegressor):
             trees = _boost(estimator, blocks, widths, len(edges), unit)
@@ -97,7 +99,7 @@ def _is_supported(estimator: Estimator) -> bool:
     return is_plain and estimator.getFeatureSubsetStrategy() == "all" and estimator.getMaxDepth() > 0
 
 
-def _edges(distribution: Sequence[tuple[float, float]], bins: int) -> list[float]:
+def _edges(distribution: Distribution, bins: int) -> list[float]:
     """Midpoints between values that cut a column into ``bins`` of about equal size, or one for each of fewer values."""
     values, shares = np.array(distribution).T
     edges, first, covered = [], 0, 0.0
@@ -148,7 +150,7 @@ def _boost(boosting: GBTRegressor, blocks: RDD[Block], widths: Sequence[int], or
         for number in range(boosting.getMaxIter()):
             # Going back to the labels now and then keeps the lineage short without writing checkpoints.
             source, applied = (cached[-1], trees[-1:]) if number % ROUNDS_PER_LINEAGE else (blocks, trees[:])
-            cached.append(_residuals(source, applied, depth).persist(StorageLevel.MEMORY_AND_DISK))
+            cached.append(_residuals(source, applied, depth).persist(_CACHE))
             (tree,) = _grow(cached[-1], [None], depth, widths, ordered)
             tree["value"] = np.rint(tree["value"] * (2 * boosting.getStepSize() if number else 1) / unit) * unit
             trees.append(tree)

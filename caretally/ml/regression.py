@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caretally.ml.ensembles import fit_ensemble
 from caretally.ml.scaling import Scale, moments, scales_from
 from caretally.ml.split import SEED
-from caretally.operators.quantiles import column_medians
+from caretally.operators.quantiles import ColumnValues
 from caretally.runtime.workspace import checkpoint
 
 UNKNOWN = "Unknown"
@@ -23,6 +23,7 @@ PREDICTION = "prediction"
 # Training rows are shared among up to this many tasks before any task gets more than the least number.
 USUAL_TRAINING_TASKS = 8
 TRAINING_ROWS_PER_TASK = (2_000, 250_000)
+QUANTILE_STEPS = 10_000
 
 
 @dataclass(frozen=True)
@@ -93,14 +94,20 @@ class Regressor:
         if not count:
             return None
         scales = dict.fromkeys(numeric, Scale(0.0, 1.0)) | scales_from(scaled, figures)
-        preparation = Pipeline(stages=_preparation(training, scales, text, learner)).fit(training)
+        values = ColumnValues(training, numeric) if numeric else None
+        medians = values.medians() if values else {}
+        preparation = Pipeline(stages=_preparation(training, scales, medians, text, learner)).fit(training)
         prepared = preparation.transform(training)
 
         estimator = learner.estimator().setParams(featuresCol="_features", labelCol=label, predictionCol="_raw")
         trees = None
         if count >= learner.histograms_from:
-            numbers, indexed = [f"_number_{name}" for name in numeric], [f"_index_{name}" for name in text]
-            trees = fit_ensemble(estimator, prepared, key, numbers, indexed)
+            quantiles = values.distributions(QUANTILE_STEPS) if values else {}
+            numbers = {
+                f"_number_{name}": [((value - mean) / deviation, share) for value, share in quantiles[name]]
+                for name, (mean, deviation) in scales.items()
+            }
+            trees = fit_ensemble(estimator, prepared, key, numbers, [f"_index_{name}" for name in text])
         trees = trees or _fit_on_vectors(estimator, prepared.select(key, "_features", label), key, count)
 
         # Rounding can carry a mean a hair outside the range of the values that it was taken from.
@@ -136,12 +143,11 @@ def _fit_on_vectors(estimator: Estimator, rows: DataFrame, key: str, count: int)
 
 
 def _preparation(
-    rows: DataFrame, scales: Mapping[str, Scale], text: Sequence[str], learner: Learner
+    rows: DataFrame, scales: Mapping[str, Scale], medians: Mapping[str, float], text: Sequence[str], learner: Learner
 ) -> list[Estimator | Transformer]:
     """The stages that turn the numeric features of ``scales`` and the ``text`` ones into the vector ``_features``."""
     stages, inputs = [], []
     if scales:
-        medians = column_medians(rows, list(scales))
         numbers = {
             f"_number_{name}": f"(coalesce(`{name}`, {_sql(medians[name])}) - {_sql(mean)}) / {_sql(deviation)}"
             for name, (mean, deviation) in scales.items()

@@ -26,9 +26,7 @@ def numeric_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]
 
 def medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Each group's ``median``, the mean of its middle values, and ``value_count``. Values must not be null."""
-    lower = _value_at(value, floor_div(F.col("_size") + 1, 2))
-    upper = _value_at(value, floor_div(F.col("_size"), 2) + 1)
-    figures = [(lower / 2 + upper / 2).alias("median"), F.max("_size").alias("value_count")]
+    figures = [_median(value).alias("median"), F.max("_size").alias("value_count")]
     return _accumulated(rows, by, value).groupBy(*by).agg(*figures)
 
 
@@ -43,17 +41,32 @@ def quantiles(rows: DataFrame, by: Sequence[str], value: str, fractions: Mapping
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The median of each column; None for a column without values."""
-    found = medians(numeric_values(rows, columns), ["column_name"], "value")
-    return dict.fromkeys(columns) | {row.column_name: row.median for row in found.collect()}
+    return ColumnValues(rows, columns).medians()
+
+
+class ColumnValues:
+    """The numbers in some columns, counted in one scan for any number of questions."""
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        self._columns = columns
+        self._counts = _accumulated(numeric_values(rows, columns), ["column_name"], "value")
 
+    def medians(self) -> dict[str, float | None]:
+        """The median of each column; None for a column without values."""
+        return dict.fromkeys(self._columns) | dict(self._counts.groupBy("column_name").agg(_median("value")).collect())
 
-def column_distributions(rows: DataFrame, columns: Sequence[str], steps: int) -> dict[str, list[tuple[float, float]]]:
-    """Each column's distinct values at ``steps`` evenly spaced quantiles, with the share of values up to each."""
-    counts = _accumulated(numeric_values(rows, columns), ["column_name"], "value")
-    last, size = F.col("_last_position"), F.col("_size")
-    on_a_step = counts.where(F.floor(last * steps / size) > F.floor((last - F.col("_count")) * steps / size))
-    found = on_a_step.groupBy("column_name").agg(F.sort_array(F.collect_list(F.array("value", last / size))))
-    return {name: [] for name in columns} | {name: list(map(tuple, points)) for name, points in found.collect()}
+    def distributions(self, steps: int) -> dict[str, list[tuple[float, float]]]:
+        """Each column's distinct values at ``steps`` evenly spaced quantiles, with the share of values up to each."""
+        last, size = F.col("_last_position"), F.col("_size")
+        on_a_step = self._counts.where(F.floor(last * steps / size) > F.floor((last - F.col("_count")) * steps / size))
+        found = on_a_step.groupBy("column_name").agg(F.sort_array(F.collect_list(F.array("value", last / size))))
+        return {name: [] for name in self._columns} | {name: list(map(tuple, own)) for name, own in found.collect()}
+
+
+def _median(value: str) -> Column:
+    lower = _value_at(value, floor_div(F.col("_size") + 1, 2))
+    upper = _value_at(value, floor_div(F.col("_size"), 2) + 1)
+    return lower / 2 + upper / 2
 
 
 def _accumulated(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:

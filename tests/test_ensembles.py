@@ -1,6 +1,7 @@
 """Trees grown from histograms, held to MLlib's on rows that are made up for the tests."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from caretally.ml.ensembles import TreeEnsemble
 from caretally.ml.histograms import NODE, histogram
 from caretally.ml.regression import Regressor, boosted_trees, random_forest
-from caretally.operators.quantiles import column_distributions
+from caretally.operators import quantiles
 from tests.support import rows_of
 
 FEATURES = ["x", "z", "constant", "kind"]
@@ -76,7 +77,8 @@ def test_settings_that_histograms_lack_are_left_to_mllib(spark):
 
 def test_distributions_hold_the_values_at_even_quantiles(spark):
     rows = spark.range(100).selectExpr("greatest(id, 59) AS x", "int(NULL) AS empty")
-    assert column_distributions(rows, ["x", "empty"], 4) == {"x": [(59, 0.6), (74, 0.75), (99, 1)], "empty": []}
+    found = quantiles.ColumnValues(rows, ["x", "empty"]).distributions(4)
+    assert found == {"x": [(59, 0.6), (74, 0.75), (99, 1)], "empty": []}
 
 
 def test_boosting_from_histograms_predicts_what_mllib_does(spark, monkeypatch):
@@ -85,3 +87,9 @@ def test_boosting_from_histograms_predicts_what_mllib_does(spark, monkeypatch):
     own = fitted(rows, boosting, histograms_from=0)
     assert isinstance(own.pipeline.stages[-2], TreeEnsemble)
     assert predictions(own, rows) == pytest.approx(predictions(fitted(rows, boosting), rows), abs=1e-6)
+
+
+def test_medians_and_bins_come_from_one_count_of_the_values(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "numeric_values", scans := Mock(wraps=quantiles.numeric_values))
+    fitted(noisy_rows(spark, 100), boosted_trees(trees=1, depth=1), histograms_from=0)
+    assert scans.call_count == 1
