Fill tasks with many small files in landing_load_by_name

Symptom: landing_load_by_name spent most of its CPU starting tasks and opening tiny Parquet files rather than parsing records.
Evidence: Spark counts 4 MB for each file, so 6,103 files holding 14 MB took 1,526 tasks, each sorting and writing its own small files; the whole load ran 5,066 tasks.
Fix: The load counts 64 KB for a file, and writes its partitions side by side so that the fuller tasks need no sort; a session's own settings still win.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1027 -> 368 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.38 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 107 -> 36 MB; at 6 GB of input CPU 3894 -> 1096 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 2.24 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 155 -> 84 MB; with hot keys, at 1 GB of input CPU 1171 -> 372 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.38 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 107 -> 36 MB.

@@ -16,6 +16,7 @@ from caretally.operators.records import by_header_name, fits_header
 from caretally.operators.sets import stack
 from caretally.plans.landing.archive import AWARD_FILES, HOURS_FILES, MILEAGE_FILES, archived_files, restore_files
 from caretally.runtime.parallelism import run_together
+from caretally.runtime.settings import default_settings
 from caretally.runtime.workspace import output_folder, stage
 from caretally.sources.landing import list_files, read_records
 from caretally.sources.numbered import AppendTable
@@ -31,6 +32,13 @@ Routes = DataFrame | Sequence[tuple[str, str]]
 
 _LEDGER = "file_name string, loaded_rows bigint, rejected_rows bigint"
 
+_MANY_SMALL_FILES = {
+    # Spark counts 4 MB for each file as it fills a task, so a task would get just a few KB and write tiny files too.
+    "spark.sql.files.openCostInBytes": "64k",
+    # A task writes up to this many partitions side by side, instead of holding all its records to sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+
 
 def check_arrivals(announced: DataFrame, landing_dir: str) -> DataFrame:
     """Set each announced ``file_name``, ``arrived_at`` and ``declared_rows`` against the landing folder.
@@ -92,10 +100,12 @@ def load_landing_folder(
     if targets := [row.target_table for row in new_files.select("target_table").distinct().collect()]:
         records = read_records(spark, landing_dir, *(pattern for pattern, table in routes if table in targets))
         kind = F.when(F.col("line").isNull(), "header").when(fits_header(), "loaded").otherwise("rejected")
-        sorted_out = skew_join(records, new_files, ["file_name"]).withColumn("kind", kind)
-        # The files are parsed once, and each later step reads only the partitions that it needs.
-        parsed = stage(sorted_out, "target_table", "kind")
-        run_together((partial(_load_target, parsed, new_files, ledgers[name], folder, name) for name in targets), spark)
+        with default_settings(spark, _MANY_SMALL_FILES):
+            sorted_out = skew_join(records, new_files, ["file_name"]).withColumn("kind", kind)
+            # The files are parsed once, and each later step reads only the partitions that it needs.
+            parsed = stage(sorted_out, "target_table", "kind")
+            loads = [partial(_load_target, parsed, new_files, ledgers[name], folder, name) for name in targets]
+            run_together(loads, spark)
     return files.join(entries(), files.columns, "left").fillna(0)
 
 

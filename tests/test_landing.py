@@ -7,8 +7,10 @@ import pytest
 
 from caretally.operators.quality import QualityError
 from caretally.plans import landing
+from caretally.plans.landing import intake
 from caretally.plans.landing.archive import archived_files
 from caretally.plans.landing.coverage import load_coverage
+from caretally.runtime.workspace import stage
 from caretally.sources.landing import list_files, read_lines, read_records, records_of_texts
 from caretally.sources.numbered import AppendTable, VersionedTable
 from caretally.sources.transfer import lay_out, stored_name
@@ -193,3 +195,43 @@ def test_a_page_that_is_nested_too_deeply_fails_alone(spark, table, tmp_path):
     loaded = load_coverage(requests, lambda request: answers[request["page"]], str(tmp_path), RetryPolicy(1))
     assert rows_of(loaded, "page") == [("good",)]
     assert rows_of(VersionedTable(spark, str(tmp_path / "dead_letters")).read(), "page") == [("deep",)]
+
+
+def test_small_files_share_their_tasks(spark, inbox, monkeypatch):
+    for number in range(2, 401):
+        (inbox / f"awards_{number}.csv").write_text(AWARDS)
+    tasks = []
+
+    def counting_stage(rows, *partition_by):
+        tasks.append(rows.rdd.getNumPartitions())
+        return stage(rows, *partition_by)
+
+    monkeypatch.setattr(intake, "stage", counting_stage)
+    report = landing.load_landing_folder(spark, str(inbox))
+    assert rows_of(report, "loaded_rows", "rejected_rows") == [(1, 1)] * 400
+    assert max(tasks) <= spark.sparkContext.defaultParallelism
+
+
+def test_a_stopped_load_leaves_the_sessions_settings_as_they_were(spark, inbox, monkeypatch):
+    spark.conf.set("spark.sql.files.openCostInBytes", "1m")
+    try:
+        before = spark.conf.getAll
+        with stopping_at(monkeypatch, "ledger/"):
+            landing.load_landing_folder(spark, str(inbox))
+        assert spark.conf.getAll == before
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_odd_files_are_accounted_for_among_many_targets(spark, tmp_path):
+    feeds = [f"feed{number}" for number in range(7)]
+    repeating = {f"{feed}_{copy}": "a,b\n1,2\n\n1,2\r\n,\n3" for copy in range(8) for feed in feeds}
+    odd = {"feed0_absent": None, "feed0_empty": "", "feed0_blank": "\r\n\n", "feed0_header": "a,b", "stray": "a\n1"}
+    delivered = [{"file_name": name, "file_text": text} for name, text in (repeating | odd).items()]
+    routes = [(f"{feed}_*", feed) for feed in feeds]
+    report = landing.landing_load_by_name(spark, write_tables(tmp_path, landing_files=delivered), routes=routes)
+    assert rows_of(report) == sorted([
+        *((name, name.partition("_")[0], 3, 1) for name in repeating),
+        *((name, "feed0", 0, 0) for name in ("feed0_empty", "feed0_blank", "feed0_header")),
+        ("stray", None, 0, 0),
+    ])
