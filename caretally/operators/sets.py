@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -25,10 +25,19 @@ def occurrences(tables: Mapping[str, DataFrame]) -> DataFrame:
     return rows.groupBy(*rows.columns[1:]).agg(*counts)
 
 
-def fingerprint(rows: DataFrame) -> int:
-    """A checksum of all rows, in any order: the sum of their 64-bit hashes. Hashing skips nulls, so they are marked."""
+def fingerprint(rows: DataFrame, during: Callable[[DataFrame], None] | None = None) -> int:
+    """A checksum of all rows, in any order: the sum of their 64-bit hashes. Hashing skips nulls, so they are marked.
+
+    ``during`` is an action that reads all the rows which it is given. The checksum is then taken as they pass, without
+    a scan of its own. A repeated stage may add its rows twice, so a mismatch is then no proof of a difference.
+    """
     row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
-    return int(rows.agg(F.sum(row_hash.cast("decimal(28,0)"))).first()[0] or 0)
+    hashed, checksum = rows.withColumn("_row_hash", row_hash), F.sum(F.col("_row_hash").cast("decimal(28,0)"))
+    if during is None:
+        return int(hashed.agg(checksum).first()[0] or 0)
+    observed = Observation()
+    during(hashed.observe(observed, checksum.alias("checksum")).drop("_row_hash"))
+    return int(observed.get["checksum"] or 0)
 
 
 def differing_rows(left: DataFrame, right: DataFrame) -> int:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from caretally.functions.numeric import money_total, total
 from caretally.operators.joins import hot_keys, rebalance
 from caretally.operators.sets import differing_rows, fingerprint, stack
 from caretally.runtime.filesystem import folder_size
+from caretally.runtime.literals import literal_table
 from caretally.runtime.parallelism import run_together, task_count
 from caretally.runtime.workspace import output_folder
 from caretally.sources.catalog import ensure_database, replace_bucketed
@@ -22,6 +23,11 @@ from caretally.sources.tables import read_table
 FORMATS = (("parquet", "snappy"), ("parquet", "gzip"), ("orc", "snappy"), ("orc", "zlib"))
 HALF_A_CENT = 0.005
 
+_CONVERSION_REPORT = """
+    file_format string not null, codec string not null, row_count bigint not null, account_count bigint not null,
+    payments double not null, differing_rows bigint not null, size_bytes bigint not null
+"""
+
 
 def claims_format_conversion(
     spark: SparkSession,
@@ -32,28 +38,30 @@ def claims_format_conversion(
     """Store claims in each pair of file format and codec, confirm that nothing is lost, and compare sizes.
 
     A copy whose checksum equals the input's has no differing rows. Only one whose checksum does not is compared
-    row by row, which takes a shuffle of both tables.
+    row by row, which takes a shuffle of both tables. The input's checksum is taken as the first copy is written,
+    and each copy's as it is totalled.
     """
     folder = output_folder(spark, "claims_format_conversion", output_dir)
     claims = read_table(spark, data_dir, "claims")
-    original = fingerprint(claims)
 
-    def convert(file_format: str, codec: str) -> DataFrame:
+    def store(file_format: str, codec: str, rows: DataFrame) -> None:
         target = f"{folder}/{file_format}_{codec}"
-        replacing_writer(claims, target).save(target, file_format, compression=codec)
+        replacing_writer(rows, target).save(target, file_format, compression=codec)
+
+    first, *others = (partial(store, *layout) for layout in formats)
+    writes = [partial(fingerprint, claims, during=first), *(partial(write, claims) for write in others)]
+    original = run_together(writes, spark)[0]
+
+    def read_back(file_format: str, codec: str) -> tuple:
+        target, totals = f"{folder}/{file_format}_{codec}", []
         copy = spark.read.load(target, file_format, claims.schema)
-        differing = 0 if fingerprint(copy) == original else differing_rows(claims, copy)
-        return copy.agg(
-            F.lit(file_format).alias("file_format"),
-            F.lit(codec).alias("codec"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("account").alias("account_count"),
-            total("total_payments").alias("payments"),
-            F.lit(differing).cast("long").alias("differing_rows"),
-            F.lit(folder_size(spark, target).size_bytes).cast("long").alias("size_bytes"),
-        )
-
-    return reduce(DataFrame.unionByName, run_together((partial(convert, *layout) for layout in formats), spark))
+        measures = F.count("*"), F.count_distinct("account"), total("total_payments")
+        checksum = fingerprint(copy, during=lambda rows: totals.extend(rows.agg(*measures).first()))
+        differing = 0 if checksum == original else differing_rows(claims, copy)
+        return file_format, codec, *totals, differing, folder_size(spark, target).size_bytes
+
+    report = run_together((partial(read_back, *layout) for layout in formats), spark)
+    return literal_table(spark, report, _CONVERSION_REPORT)
 
 
 def reconcile_payments(claims: DataFrame, messages: DataFrame) -> DataFrame:

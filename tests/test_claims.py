@@ -6,6 +6,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,9 +14,11 @@ from caretally.operators import cube
 from caretally.operators.quality import QualityError, RowRule
 from caretally.operators.sets import differing_rows, fingerprint
 from caretally.plans import cases, claims
+from caretally.plans.claims import storage
 from caretally.plans.claims.loading import ClaimSource
 from caretally.plans.claims.receivables import Band
 from caretally.sources.csv_files import HeaderError
+from caretally.sources.parquet import replacing_writer
 from caretally.sources.tables import SCHEMAS
 from tests.support import data_files, final_plan, rows_of, sample_dir, stopping_at, write_tables
 
@@ -61,6 +64,61 @@ def test_a_value_that_moves_to_the_next_column_is_a_difference(table):
     assert differing_rows(original, copy) == 2
 
 
+def test_a_conversion_reads_rows_only_to_write_each_copy_and_to_total_it(spark, tmp_path, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def counting(read):
+        def counted_read(*arguments, **options):
+            rows = read(*arguments, **options)
+            return rows.mapInArrow(count, rows.schema) if "claim_id" in rows.columns else rows
+
+        return counted_read
+
+    for name in ("parquet", "load"):
+        monkeypatch.setattr(DataFrameReader, name, counting(getattr(DataFrameReader, name)))
+    data_dir = write_tables(tmp_path, claims=[{"claim_id": number} for number in range(10)])
+    assert rows_of(claims.claims_format_conversion(spark, data_dir), "row_count", "differing_rows") == [(10, 0)] * 4
+    assert rows_read.value == 2 * 4 * 10
+
+
+ODD_CLAIMS = [
+    *[{"claim_id": 1, "account": "A1", "total_payments": 2.5}] * 2,
+    {"claim_id": 1, "account": "a1 ", "total_payments": float("nan")},
+    {"claim_id": 2, "account": ""},
+    {},
+]
+
+
+@pytest.mark.parametrize(("rows", "totals"), [(ODD_CLAIMS, (5, 3, 5, 0)), ([], (0, 0, 0, 0))])
+def test_odd_and_empty_tables_are_converted_whole(spark, tmp_path, rows, totals):
+    report = claims.claims_format_conversion(spark, write_tables(tmp_path, claims=rows))
+    assert rows_of(report, "row_count", "account_count", "payments", "differing_rows") == [totals] * 4
+
+
+def test_a_table_without_files_is_converted(spark, tmp_path):
+    (tmp_path / "claims.parquet").mkdir()
+    report = claims.claims_format_conversion(spark, str(tmp_path))
+    assert rows_of(report, "row_count", "account_count", "payments", "differing_rows") == [(0, 0, 0, 0)] * 4
+
+
+@pytest.mark.parametrize("damaged", ["snappy", "zlib"])
+def test_a_copy_that_lost_rows_is_reported_as_it_was_read(spark, tmp_path, monkeypatch, damaged):
+    def lossy_writer(rows, path):
+        return replacing_writer(rows.where("claim_id IS DISTINCT FROM 1") if path.endswith(damaged) else rows, path)
+
+    monkeypatch.setattr(storage, "replacing_writer", lossy_writer)
+    formats = [("parquet", "snappy"), ("orc", "zlib")]
+    report = claims.claims_format_conversion(spark, write_tables(tmp_path, claims=ODD_CLAIMS), formats=formats)
+    assert rows_of(report, "codec", "row_count", "payments", "differing_rows") == [
+        (codec, 2, 0, 3) if codec == damaged else (codec, 5, 5, 0) for _, codec in formats
+    ]
+
+
 def test_bucketed_tables_are_matched_without_a_shuffle(spark, tmp_path):
     result = claims.claims_bucketed_reconciliation(spark, sample_dir("sf0.001"), str(tmp_path), buckets=5)
     assert "Exchange" not in final_plan(result)
