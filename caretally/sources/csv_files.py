@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from caretally.functions.delimited import split_fields, trim_names
-from caretally.sources.landing import scanned_name
+from caretally.sources.file_parts import read_first_lines
+from caretally.sources.landing import located_files, scanned_name
 from caretally.sources.parquet import replacing_writer
 
 # A file whose values may hold line breaks cannot be split among tasks, so none is allowed to grow large.
@@ -50,8 +51,7 @@ def read_extract(spark: SparkSession, folder: str, schema: str, rename: Mapping[
     if len(header_of) < len(rename or {}) or not set(header_of) <= set(declared.names):
         raise ValueError(f"Each header must be mapped to a different one of {declared.names}.")
     wanted = {header_of.get(field.name, field.name).strip(" "): field for field in declared}
-    # Two different headers are enough to refuse the folder.
-    found = _headers(spark, folder).groupBy("names").agg(F.min("file_name").alias("example")).take(2)
+    found = _headers(spark, folder)
     for names, example in found:
         if missing := [name for name in wanted if name not in names]:
             raise HeaderError(f"{example} in {folder} lacks the expected columns: {', '.join(missing)}.")
@@ -63,8 +63,23 @@ def read_extract(spark: SparkSession, folder: str, schema: str, rename: Mapping[
     return read_csv(spark, folder, StructType(fields)).select(*declared.names)
 
 
-def _headers(spark: SparkSession, folder: str) -> DataFrame:
-    """The trimmed ``names`` in each file's first non-empty line, without a byte-order mark."""
+def _headers(spark: SparkSession, folder: str) -> list[Row]:
+    """The trimmed ``names`` in the files' first non-empty lines, each with an ``example`` file.
+
+    Only the start of each file is read, unless the folder holds files that need Spark's own reader.
+    """
+
+    def different(first_lines: DataFrame) -> list[Row]:
+        by_names = first_lines.groupBy(trim_names(split_fields("line")).alias("names"))
+        # Two different headers are enough to refuse the folder.
+        return by_names.agg(F.min("file_name").alias("example")).take(2)
+
+    found = different(read_first_lines(located_files(spark.read.load(folder, "binaryFile"))))
+    return found if all(names for names, _ in found) else different(_scanned_first_lines(spark, folder))
+
+
+def _scanned_first_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's first non-empty ``line``, without a byte-order mark, from a scan of all its lines."""
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position")
     lines = spark.read.text(folder).select(scanned_name(), "value", position).where(F.col("value") != "")
-    return lines.groupBy("file_name").agg(trim_names(split_fields(F.min_by("value", "position"))).alias("names"))
+    return lines.groupBy("file_name").agg(F.min_by("value", "position").alias("line"))

@@ -7,6 +7,7 @@ where a line has to come out exactly as it was sent.
 from __future__ import annotations
 
 import re
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,10 +21,15 @@ from caretally.sources.transfer import connect
 ship_with_tasks(__name__)
 
 _PEEK_BYTES = 64 * 1024
+_FIRST_LINES_PER_TASK = 64
 _LINE_FEED = re.compile(rb"\n")
 _ANY_LINE_END = re.compile(rb"\n|\r(?=[^\n])")
 _LINE_CONTENT = re.compile(rb"[^\r\n]|\r(?=[^\n])")
+_NO_LINE_END = re.compile(rb"[^\r\n]")
 _PART = pa.schema({"file_name": pa.string(), "continues": pa.bool_(), "file_text": pa.binary()})
+_FIRST_LINE = pa.schema({"file_name": pa.string(), "line": pa.binary()})
+# Spark chooses a codec by the suffix, so a file with any other may be compressed.
+_PLAIN_SUFFIXES = (".csv", ".txt")
 
 
 def read_parts(files: DataFrame, part_bytes: int, *, headed: bool) -> DataFrame:
@@ -50,6 +56,36 @@ def read_parts(files: DataFrame, part_bytes: int, *, headed: bool) -> DataFrame:
     return parts.withColumn("file_text", F.col("file_text").cast("string"))
 
 
+def read_first_lines(files: DataFrame) -> DataFrame:
+    """For each ``file_name`` and ``uri`` of a scan, the file's first non-empty ``line`` if any. The rest is not read.
+
+    As in Spark's line reader, lines end in LF, CRLF or CR, and a byte-order mark is dropped. ``line`` is null for a
+    file that needs that reader, because it may be compressed or PyArrow cannot reach it.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = [_first_line(uri) for uri in batch["uri"].to_pylist()]
+            yield pa.record_batch([batch["file_name"].to_pylist(), lines], _FIRST_LINE)
+
+    tasks = len(files._jdf.inputFiles()) // _FIRST_LINES_PER_TASK + 1
+    lines = files.select("file_name", "uri").coalesce(tasks).mapInArrow(read, "file_name string, line binary")
+    return lines.withColumn("line", F.col("line").cast("string")).where(~F.col("line").eqNullSafe(""))
+
+
+def _first_line(uri: str) -> bytes | None:
+    if not uri.lower().endswith(_PLAIN_SUFFIXES):
+        return None
+    try:
+        file_system, path = connect(uri)
+        with file_system.open_input_file(path) as file:
+            start = len(BOM_UTF8) if file.read_at(len(BOM_UTF8), 0) == BOM_UTF8 else 0
+            end = _end_of_match(file, _ANY_LINE_END, _end_of_match(file, _NO_LINE_END, start))
+            return file.read_at(end - start, start).strip(b"\r\n")
+    except (OSError, pa.ArrowException):
+        return None
+
+
 def _part_text(file: pa.NativeFile, start: int, stop: int, headed: bool) -> bytes:
     """The lines that begin in a range of bytes, under the header if the file has one."""
     line_end = _LINE_FEED if headed else _ANY_LINE_END

@@ -1,10 +1,12 @@
 """Stored tables, CSV extracts, the shared folder and databases."""
 
+import gzip
 from datetime import date
 from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from caretally.plans.scheduling.publishing import publish_shifts
@@ -70,6 +72,53 @@ def test_an_extract_with_a_wrong_header_is_refused(spark, tmp_path, header, comp
         read_extract(spark, str(tmp_path), "id int, day date")
 
 
+def test_headers_are_checked_without_scanning_the_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(DataFrameReader, "text", lambda *_: pytest.fail("Every line was scanned."))
+    for number in range(150):
+        (tmp_path / f"{number}.csv").write_text(f"id,note\n{number},x\n")
+    assert read_extract(spark, str(tmp_path), "id int, note string").count() == 150
+    (tmp_path / "75.csv").write_text("id\n75\n")
+    with pytest.raises(HeaderError, match=r"75\.csv .* lacks .* note"):
+        read_extract(spark, str(tmp_path), "id int, note string")
+
+
+def test_odd_files_of_an_extract_are_read_whole(spark, tmp_path):
+    assert read_extract(spark, str(tmp_path), "id int, note string").isEmpty()
+    # These contents are made up for the test.
+    contents = {
+        "empty.csv": b"",
+        "blank.csv": b"\r\n\r\n",
+        "mark.csv": b"\xef\xbb\xbf",
+        "header.csv": b"id,note",
+        "late 100%+.CSV": b"\n" * 70_000 + b"id,note\n1,a\n1,a\n,\n",
+        "returns.txt": b"\rid,note\r2,b\r",
+        "windows.csv": b'\r\n"id", note \r\n3,\r\n',
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    extract = read_extract(spark, str(tmp_path), "id int, note string")
+    assert rows_of(extract) == [(None, None), (1, "a"), (1, "a"), (2, "b"), (3, None)]
+
+
+def test_the_header_of_a_compressed_file_is_checked_too(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("note,id\na,1\n")
+    (tmp_path / "two.csv.gz").write_bytes(gzip.compress(b"note,id\nb,2\n"))
+    assert rows_of(read_extract(spark, str(tmp_path), "id int, note string")) == [(1, "a"), (2, "b")]
+    (tmp_path / "three.csv.gz").write_bytes(gzip.compress(b"id,note\n3,c\n"))
+    with pytest.raises(HeaderError, match="different headers"):
+        read_extract(spark, str(tmp_path), "id int, note string")
+
+
+def test_an_extract_may_lie_where_only_spark_can_read(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("note,id\na,1\n")
+    mount = "fs.viewfs.mounttable.exports.link./claims"
+    spark.conf.set(mount, tmp_path.as_uri())
+    try:
+        assert rows_of(read_extract(spark, "viewfs://exports/claims", "id int, note string")) == [(1, "a")]
+    finally:
+        spark.conf.unset(mount)
+
+
 @pytest.fixture(scope="module")
 def database(spark, tmp_path_factory):
     """A database inside the session's own JVM, which needs no server."""
